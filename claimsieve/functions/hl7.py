@@ -5,8 +5,7 @@ line, and lines wrapped anywhere, even inside a word. `unwrap` undoes all of tha
 *body*, in which a carriage return precedes each segment and occurs nowhere else. The other
 functions address values in a body, or in any run of segments cut from one:
 
-    body = unwrap(message_text("msg_value"))
-    value(body, "PID-2.1")
+    value(unwrap(message_text("msg_value"), "PID"), "PID-2.1")
 """
 
 import re
@@ -23,6 +22,9 @@ SEGMENT_IDS = "MSH EVN PID PV1 PV2 MRG OBX AL1 DG1 ORC RXE RXR NTE ADT".split()
 DELIMITERS = {"F": "|", "S": "^", "R": "~", "E": "\\", "T": "&"}
 
 _SEGMENT_START = rf"(?:{'|'.join(SEGMENT_IDS)})\|"
+_MARGIN = r"[ \t]*\|"
+# Java wants a look-behind to have a greatest length; no message comes near this one.
+_MARGIN_BEHIND = r"[ \t]{0,999999999}\|"
 _ADDRESS = re.compile(r"(\w{3})-([1-9]\d*)(?:\.([1-9]\d*))?(?:\.([1-9]\d*))?")
 _BEFORE_DRUG = r"\rRXE\|[^|\r]*\|[^|~^\r]*\^"
 _DRUG = "[A-Za-z]+"
@@ -33,23 +35,29 @@ def message_text(payload: str) -> Column:
     return F.make_valid_utf8(F.col(payload).cast("string"))
 
 
-def unwrap(text: Column) -> Column:
-    """The body of a message. Text before the first segment stays in front and is never read."""
-    lines = F.concat(F.lit("\r"), text)
-    has_margin = text.rlike(rf"\A[ \t]*\|{_SEGMENT_START}")
-    flush = F.when(has_margin, F.regexp_replace(lines, r"[\r\n][ \t]*\|", "\r")).otherwise(lines)
-    unwrapped = F.regexp_replace(flush, rf"[\r\n](?!{_SEGMENT_START})", "")
-    return F.replace(unwrapped, F.lit("\n"), F.lit("\r"))
+def unwrap(text: Column | str, segment_id: str | None = None) -> Column:
+    """The body of a message, or just its segments of one id; empty if there are none.
 
+    Asking for one id is several times quicker, as the search leaps over the rest of the text.
+    """
+    start = rf"{segment_id}\|" if segment_id else _SEGMENT_START
+    at_line_start = rf"(?<![^\r\n]{start})"
+    after_margin = rf"(?<=(?<![^\r\n]){_MARGIN_BEHIND}{start})"
 
-def wire_text(body: Column | str) -> Column:
-    """The segments of a body that has any, joined by carriage returns as HL7 prescribes."""
-    return F.substr(body, F.instr(body, "\r") + 1)
+    def read(opens_line: str, margin: str) -> Column:
+        wraps = rf"(?:[\r\n]{margin}(?!{_SEGMENT_START})[^\r\n]*)*+"
+        found = F.regexp_extract_all(text, F.lit(rf"{start}{opens_line}[^\r\n]*{wraps}"), 0)
+        wrapped = F.concat_ws("\r", F.lit(""), found)
+        return F.regexp_replace(wrapped, rf"[\r\n](?!{_SEGMENT_START}){margin}", "")
 
+    has_margin = F.rlike(text, F.lit(rf"\A{_MARGIN}{_SEGMENT_START}"))
+    with_margin = read(f"(?:{at_line_start}|{after_margin})", f"(?:{_MARGIN})?+")
+    return F.when(has_margin, with_margin).otherwise(read(at_line_start, ""))
 
-def has_segment(body: Column | str, segment_id: str = "") -> Column:
-    """Whether the body has a segment with that id, or any segment if no id is given."""
-    return F.contains(body, F.lit(f"\r{segment_id}"))
+
+def wire_text(body: Column | str) -> Column:
+    """The segments of a body joined by carriage returns, as HL7 prescribes."""
+    return F.substr(body, F.lit(2))
 
 
 def segments(body: Column | str, segment_id: str) -> Column:
@@ -68,16 +76,17 @@ def value(body: Column | str, address: str) -> Column:
         raise ValueError(f"{address!r} is not an HL7 address like PID-2.1")
     segment_id, field, component, subcomponent = parts.groups()
     if (segment_id, field) == ("MSH", "1"):
-        return F.when(has_segment(body, "MSH"), "|")
+        return extract(body, r"\rMSH(\|)")
     # MSH-1 is the field separator itself, so the fields of MSH come one piece earlier.
     piece = int(field) - (segment_id == "MSH")
-    path, content = rf"(?:[^|\r]*\|){{{piece - 1}}}", r"[^|\r]*"
+    content = r"[^|\r]*"
+    path = rf"{content}\|" * (piece - 1)
     if component:
         content = r"[^|~^\r]*"
-        path += rf"(?:{content}\^){{{int(component) - 1}}}"
+        path += rf"{content}\^" * (int(component) - 1)
     if subcomponent:
         content = r"[^|~^&\r]*"
-        path += rf"(?:{content}&){{{int(subcomponent) - 1}}}"
+        path += f"{content}&" * (int(subcomponent) - 1)
     # The optional tail makes the first segment match even where it lacks the value.
     return extract(body, rf"\r{segment_id}\|(?:{path}({content}))?")
 

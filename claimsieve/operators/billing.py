@@ -9,12 +9,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions import hl7, money, times
+from claimsieve.functions import money, times
 from claimsieve.functions.text import pad_patient_id
 from claimsieve.functions.times import DAY, HOUR
 from claimsieve.operators.baselines import outliers_within
 from claimsieve.operators.duplicates import duplicate_rx, with_partner
-from claimsieve.operators.messages import patient_messages
+from claimsieve.operators.messages import diagnose, patient_messages
 from claimsieve.operators.ordered import Ordered, largest, with_place
 from claimsieve.operators.outliers import mark_suspicious
 from claimsieve.session import materialize
@@ -127,8 +127,8 @@ def reconcile_feeds(claims: DataFrame, records: DataFrame) -> DataFrame:
         "amount",
     )
     messaged = (
-        patient_messages(records)
-        .where(hl7.first_drug("body").isNotNull())
+        diagnose(records)
+        .where(F.col("reason").isNull())
         .groupBy(F.col("patient_id").alias("patient_key"), F.unhex(F.sha2("msg_value", 256)))
         .agg(times.utc_day(F.min("ts")).alias("feed_day"))
         .select("patient_key", "feed_day", F.lit(True).alias("is_message"))

@@ -48,13 +48,30 @@ def stripped_messages(records: DataFrame) -> DataFrame:
     return stripped.select("message_id", "stripped", removed.alias("removed_count"))
 
 
+def header_value(name: str) -> Column:
+    """A `HEADER` column, read from a message's `text`."""
+    address = HEADER[name]
+    return hl7.value(hl7.unwrap("text", address[:3]), address).alias(name)
+
+
+def segments_with_id(segment_id: str) -> Column:
+    """The array of the segments with that id in a message's `text`."""
+    return hl7.segments(hl7.unwrap("text", segment_id), segment_id)
+
+
+def computed_once(*columns: Column | str) -> Column:
+    """Select costly `columns` so that later filters use their values.
+
+    Spark pushes a filter through a projection by copying the expressions into it, and then
+    evaluates them twice. It cannot do so through a generator, even one that yields a single row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def parse(records: DataFrame, *header: str) -> DataFrame:
-    """Add the unwrapped `body` and the named `HEADER` columns; all are null for a tombstone."""
-    texts = records.withColumn("_text", hl7.message_text("msg_value"))
-    # Filters cannot pass a generator, so the optimizer does not repeat the unwrapping in each.
-    bodies = texts.withColumn("body", F.explode(F.array(hl7.unwrap(F.col("_text")))))
-    values = [hl7.value("body", HEADER[name]).alias(name) for name in header]
-    return bodies.select(*records.columns, "body", *values)
+    """Add the `text` and the named `HEADER` columns; all are null for a tombstone."""
+    texts = records.withColumn("text", hl7.message_text("msg_value"))
+    return texts.select(*records.columns, computed_once("text", *map(header_value, header)))
 
 
 def patient_messages(records: DataFrame, *header: str) -> DataFrame:
@@ -71,20 +88,23 @@ def explode_numbered(rows: DataFrame, items: Column, number: str, item: str) ->
 
 def explode_drugs(parsed: DataFrame) -> DataFrame:
     """One row per prescription of parsed messages, adding `rxe_no`, `rxe` and `rxe_drug`."""
-    orders = explode_numbered(parsed, hl7.segments("body", "RXE"), "rxe_no", "rxe")
-    named = orders.withColumn("rxe_drug", hl7.first_drug("rxe"))
+    orders = explode_numbered(parsed, segments_with_id("RXE"), "rxe_no", "rxe")
+    named = orders.select("*", computed_once(hl7.first_drug("rxe").alias("rxe_drug")))
     return named.where(F.col("rxe_drug").isNotNull())
 
 
 def hl7_records(records: DataFrame) -> DataFrame:
     """One row per prescription: an RXE segment that names a drug, in a message with a patient."""
-    header = ["patient_id_internal", "doctor_id"]
-    return explode_drugs(patient_messages(records, *header)).select(
+    messages = patient_messages(records).select(
+        "*", header_value("patient_id_internal"), header_value("doctor_id")
+    )
+    return explode_drugs(messages).select(
         "message_id",
         "rxe_no",
         "ts",
         "patient_id",
-        *header,
+        "patient_id_internal",
+        "doctor_id",
         "rxe_drug",
         hl7.brand("rxe").alias("rxe_brand"),
         hl7.value("rxe", "RXE-2.1").alias("drug_code"),
@@ -93,17 +113,25 @@ def hl7_records(records: DataFrame) -> DataFrame:
 
 
 def diagnose(records: DataFrame, *header: str) -> DataFrame:
-    """Parsed records with the `reason` why each yields no prescription; null if it yields one."""
+    """Parsed records with the `reason` why each yields no prescription; null if it yields one.
+
+    Those that do have their RXE segments in the array `orders`.
+    """
+    lacks_patient = F.col("patient_id").isNull()
     reason = (
         F.when(F.col("msg_value").isNull(), "tombstone")
-        .when(F.col("patient_id").isNotNull() & hl7.first_drug("body").isNotNull(), F.lit(None))
-        .when(~hl7.has_segment("body"), "no_segments")
-        .when(~hl7.has_segment("body", "PID"), "no_pid")
-        .when(F.col("patient_id").isNull(), "no_patient")
-        .when(~hl7.has_segment("body", "RXE"), "no_rxe")
-        .otherwise("no_drug")
+        .when(lacks_patient & (hl7.unwrap("text") == ""), "no_segments")
+        .when(lacks_patient & (hl7.unwrap("text", "PID") == ""), "no_pid")
+        .when(lacks_patient, "no_patient")
+        .when(F.col("orders") == "", "no_rxe")
+        .when(hl7.first_drug("orders").isNull(), "no_drug")
+    )
+    return (
+        parse(records, "patient_id", *header)
+        .withColumn("orders", hl7.unwrap("text", "RXE"))
+        .select("*", computed_once(reason.alias("reason")))
+        .withColumn("orders", F.when(F.col("reason").isNull(), hl7.segments("orders", "RXE")))
     )
-    return parse(records, "patient_id", *header).withColumn("reason", reason)
 
 
 def hl7_quarantine(records: DataFrame) -> DataFrame:
@@ -111,22 +139,20 @@ def hl7_quarantine(records: DataFrame) -> DataFrame:
     return rejected(diagnose(records))
 
 
-def triage(records: DataFrame, *header: str) -> DataFrame:
+def triage(records: DataFrame) -> DataFrame:
     """Prescriptions and unusable messages from a single pass; see `accepted` and `rejected`.
 
     A prescription is a row with a null `reason`. A message without any is one row with its
     reason and its bytes. Tombstones are skipped.
     """
     usable = F.col("reason").isNull()
-    diagnosed = diagnose(without_tombstones(records), *header)
-    orders = F.when(usable, hl7.segments("body", "RXE"))
-    rows = explode_numbered(diagnosed, orders, "rxe_no", "rxe").select(
+    diagnosed = diagnose(without_tombstones(records))
+    rows = explode_numbered(diagnosed, F.col("orders"), "rxe_no", "rxe").select(
         "message_id",
         "rxe_no",
         "ts",
         "patient_id",
         hl7.first_drug("rxe").alias("rxe_drug"),
-        *header,
         "reason",
         F.when(~usable, F.col("msg_value")).alias("msg_value"),
     )
@@ -142,34 +168,30 @@ def rejected(triaged: DataFrame) -> DataFrame:
     """The quarantine rows among the rows of `triage`."""
     unusable = triaged.where(F.col("reason").isNotNull())
     parsed = parse(unusable.select("message_id", "ts", "reason", "msg_value"), "message_type")
-    raw = hl7.message_text("msg_value").alias("raw")
+    raw = F.col("text").alias("raw")
     return parsed.select("message_id", "ts", "reason", "message_type", raw, "msg_value")
 
 
 def hl7_segments(records: DataFrame) -> DataFrame:
     """One row per segment, numbered within its message and among the segments of its id."""
-
-    def describe(text: Column, index: Column) -> Column:
-        return F.struct(
-            index.alias("segment_no"),
-            F.substring(text, 1, 3).alias("segment_id"),
-            text.alias("segment_text"),
-        )
-
-    def with_id(segment_id: Column) -> Column:
-        return F.filter("segments", lambda segment: segment.segment_id == segment_id)
-
-    # Piece 0 is whatever precedes the first segment.
-    described = F.filter(F.transform(F.split("body", "\r"), describe), lambda s: s.segment_no > 0)
-    messages = parse(without_tombstones(records)).select("message_id", described.alias("segments"))
-    by_id = F.transform(F.array_distinct("segments.segment_id"), with_id)
-    alike = messages.select("message_id", F.explode(by_id).alias("alike"))
-    return explode_numbered(alike, F.col("alike"), "occurrence", "segment").select(
+    ids = F.regexp_extract_all("body", F.lit(r"\r(...)[^\r]*"), 1)
+    messages = parse(without_tombstones(records)).withColumn("body", hl7.unwrap("text"))
+    # Sorted by id and number, a segment's occurrence is its distance from the first of its id.
+    numbers = F.sequence(F.lit(1), F.size("ids")).alias("numbers")
+    by_id = F.sort_array(F.arrays_zip("ids", numbers))
+    rows = (
+        messages.select("message_id", computed_once("body", ids.alias("ids")))
+        .where(F.size("ids") > 0)
+        .select("message_id", F.split("body", "\r").alias("texts"), by_id.alias("by_id"))
+        .withColumn("sorted_ids", F.col("by_id.ids"))
+    )
+    occurrence = F.col("place") - F.array_position("sorted_ids", F.col("segment.ids")) + 1
+    return explode_numbered(rows, F.col("by_id"), "place", "segment").select(
         "message_id",
-        "segment.segment_no",
-        "segment.segment_id",
-        "occurrence",
-        "segment.segment_text",
+        F.col("segment.numbers").alias("segment_no"),
+        F.col("segment.ids").alias("segment_id"),
+        occurrence.cast("int").alias("occurrence"),
+        F.col("texts")[F.col("segment.numbers")].alias("segment_text"),
     )
 
 
@@ -184,9 +206,10 @@ def hl7_fields(records: DataFrame) -> DataFrame:
         exploded = explode_numbered(rows, pieces, number, "piece").where(F.col("piece") != "")
         return exploded.drop("content").withColumnRenamed("piece", "content")
 
+    segments = F.posexplode(F.split(hl7.unwrap("text"), "\r"))
     rows = (
         parse(without_tombstones(records))
-        .select("message_id", F.posexplode(F.split("body", "\r")).alias("segment_no", "content"))
+        .select("message_id", segments.alias("segment_no", "content"))
         .where(F.col("segment_no") > 0)
         .withColumn("segment_id", F.substring(content, 1, 3))
     )
@@ -203,7 +226,7 @@ def hl7_fields(records: DataFrame) -> DataFrame:
 def order_details(records: DataFrame) -> DataFrame:
     """Dose, quantity and timing of each prescription, with the ORC before and the RXR after it."""
     # Cutting the body at each RXE leaves one stretch per order, and one before the first.
-    stretches = F.split("body", r"\rRXE\|")
+    stretches = F.split(hl7.unwrap("text"), r"\rRXE\|")
     messages = patient_messages(records).select("message_id", stretches.alias("before"))
     pairs = F.arrays_zip("before", F.slice("before", 2, F.size("before")).alias("own"))
     orders = explode_numbered(messages, pairs, "rxe_no", "pair").select(
@@ -230,9 +253,7 @@ def order_details(records: DataFrame) -> DataFrame:
 
 def observations(records: DataFrame) -> DataFrame:
     """One row per OBX segment of a patient's message; lengths and weights also in metric units."""
-    segments = explode_numbered(
-        patient_messages(records), hl7.segments("body", "OBX"), "obx_no", "obx"
-    )
+    segments = explode_numbered(patient_messages(records), segments_with_id("OBX"), "obx_no", "obx")
     rows = segments.where(F.col("obx").isNotNull()).select(
         "message_id",
         "obx_no",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions import hl7
-from claimsieve.operators.messages import explode_drugs, patient_messages
+from claimsieve.operators.messages import computed_once, explode_drugs, patient_messages
 from claimsieve.operators.skew import lookup, salted_join
 from claimsieve.operators.synonyms import alternative_names, resolve_synonyms
 from claimsieve.session import materialize
@@ -20,8 +20,9 @@ def substitute_drug(records: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.get("alternatives", 0).alias("new_drug"),
         F.when(F.size("alternatives") > 0, "rewritten").otherwise("no_alternative").alias("outcome"),
     )
-    messages = patient_messages(records).select(
-        "message_id", "body", hl7.first_drug("body").alias("old_drug")
+    bodies = patient_messages(records).withColumn("body", hl7.unwrap("text"))
+    messages = bodies.select(
+        "message_id", computed_once("body", hl7.first_drug("body").alias("old_drug"))
     )
     return lookup(messages.where(F.isnotnull("old_drug")), choices, ["old_drug"]).select(
         "message_id",
@@ -38,7 +39,7 @@ def renamed_copies(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     Each message is reduced to a SHA-256 `likeness` of its text without the drugs and of their
     groups, so only digests are shuffled and a message is compared with its original alone.
     """
-    digest = F.sha2(hl7.wire_text(hl7.without_drugs("body")), 256)
+    digest = F.sha2(hl7.without_drugs(hl7.unwrap("text")), 256)
     # The digest is taken before the explosion, so once per message.
     drugs = explode_drugs(patient_messages(records).withColumn("digest", digest))
     orders = F.sort_array(F.collect_list(F.struct("rxe_no", "grp", "rxe_drug")))

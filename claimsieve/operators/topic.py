@@ -18,8 +18,7 @@ def quality_by_sender(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     messages = diagnose(without_tombstones(records), "sender").withColumn(
         "is_garbled", ~F.is_valid_utf8(F.col("msg_value").cast("string"))
     )
-    orders = F.when(F.col("reason").isNull(), hl7.segments("body", "RXE"))
-    rows = explode_numbered(messages, orders, "rxe_no", "rxe").select(
+    rows = explode_numbered(messages, F.col("orders"), "rxe_no", "rxe").select(
         F.coalesce("sender", F.lit("")).alias("sender"),
         times.utc_month("ts").alias("message_month"),
         "message_id",
@@ -75,7 +74,7 @@ def archive_rows(records: DataFrame) -> DataFrame:
         "message_id",
         times.utc_day("ts").alias("message_day"),
         *ARCHIVE_HEADER,
-        (F.size(F.split("body", "\r")) - 1).alias("segment_count"),
+        (F.size(F.split(hl7.unwrap("text"), "\r")) - 1).alias("segment_count"),
         F.octet_length("msg_value").alias("byte_count"),
         "ts",
         "msg_value",
