@@ -1,14 +1,20 @@
 r"""Reading HL7 v2 text with built-in column expressions.
 
 Senders lay one message out in many ways: any line end, a margin of blanks and `|` before each
-line, and lines wrapped anywhere, even inside a word. `unwrap` undoes all of that and yields the
-*body*, in which a carriage return precedes each segment and occurs nowhere else. The other
-functions address values in a body, or in any run of segments cut from one:
+line, and lines wrapped anywhere, even inside a word. There are two ways through that.
 
-    value(unwrap(message_text("msg_value"), "PID"), "PID-2.1")
+`value`, `values` and `drugs` leap to a segment and read a single address, stepping over wraps.
+They look at few characters and are the quick way to get some columns out of a message:
+
+    value(message_text("msg_value"), "PID-2.1")
+
+`unwrap` rewrites the whole text as a *body*, in which a carriage return precedes each segment
+and occurs nowhere else. It serves jobs that need all of a message.
 """
 
 import re
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +29,53 @@ DELIMITERS = {"F": "|", "S": "^", "R": "~", "E": "\\", "T": "&"}
 
 _SEGMENT_START = rf"(?:{'|'.join(SEGMENT_IDS)})\|"
 _MARGIN = r"[ \t]*\|"
-# Java wants a look-behind to have a greatest length; no message comes near this one.
-_MARGIN_BEHIND = r"[ \t]{0,999999999}\|"
 _ADDRESS = re.compile(r"(\w{3})-([1-9]\d*)(?:\.([1-9]\d*))?(?:\.([1-9]\d*))?")
-_BEFORE_DRUG = r"\rRXE\|[^|\r]*\|[^|~^\r]*\^"
-_DRUG = "[A-Za-z]+"
+# From fields down to subcomponents: what parts them, and the characters that one may hold.
+_LEVELS = ((r"\|", r"[^|\r\n]"), (r"\^", r"[^|~^\r\n]"), ("&", r"[^|~^&\r\n]"))
+_LETTER = "[A-Za-z]"
+_DRUG_ADDRESS = "RXE-2.2"
+
+
+class _Layout(NamedTuple):
+    """Builds the regular expressions for one way of laying out lines."""
+
+    margin: str
+    margin_behind: str
+
+    def opening(self, segment_id: str) -> str:
+        """The start of a segment. With the id in front, the search leaps from one to the next."""
+        return rf"{segment_id}\|(?<=(?<![^\r\n]){self.margin_behind}{segment_id}\|)"
+
+    def wrap(self) -> str:
+        """The end of a line that the next one continues."""
+        return rf"[\r\n]{self.margin}(?!{_SEGMENT_START})"
+
+    def run(self, character: str) -> str:
+        """As many such characters as there are, with any wraps among them."""
+        return f"{character}*(?:{self.wrap()}{character}*)*+"
+
+    def locate(self, address: str, content: str | None = None) -> str:
+        """Any segment of the address's id, capturing the value or the `content` it starts with."""
+        parts = _ADDRESS.fullmatch(address)
+        if not parts or parts[1] not in SEGMENT_IDS or address.split(".")[0] == "MSH-1":
+            raise ValueError(f"{address!r} is not the address of an HL7 value, like PID-2.1")
+        segment_id, *numbers = filter(None, parts.groups())
+        skipped = [int(number) - 1 for number in numbers]
+        # MSH-1 is the field separator itself, so the fields of MSH come one piece earlier.
+        skipped[0] -= segment_id == "MSH"
+        path = "".join(
+            f"(?:{self.run(character)}{delimiter}){{{count}}}"
+            for count, (delimiter, character) in zip(skipped, _LEVELS)
+            if count
+        )
+        content = content or f"({self.run(_LEVELS[len(numbers) - 1][1])})"
+        # The optional tail makes a segment match even where it lacks the value.
+        return f"{self.opening(segment_id)}(?:{path}{content})?"
+
+
+_FLUSH = _Layout(margin="", margin_behind="")
+# Java wants a look-behind to have a greatest length; no message comes near this one.
+_INDENTED = _Layout(margin=f"(?:{_MARGIN})?+", margin_behind=r"(?:[ \t]{0,999999999}\|)?")
 
 
 def message_text(payload: str) -> Column:
@@ -35,83 +83,85 @@ def message_text(payload: str) -> Column:
     return F.make_valid_utf8(F.col(payload).cast("string"))
 
 
-def unwrap(text: Column | str, segment_id: str | None = None) -> Column:
-    """The body of a message, or just its segments of one id; empty if there are none.
+def value(text: Column | str, address: str) -> Column:
+    """The value at an address in the first segment of its id; null if empty or absent.
 
-    Asking for one id is several times quicker, as the search leaps over the rest of the text.
+    `PID-5` is a whole field, `PID-5.2` a component of the field's first repetition and
+    `RXE-1.2.1` a subcomponent.
     """
-    start = rf"{segment_id}\|" if segment_id else _SEGMENT_START
-    at_line_start = rf"(?<![^\r\n]{start})"
-    after_margin = rf"(?<=(?<![^\r\n]){_MARGIN_BEHIND}{start})"
+    return joined(_in_layout(text, lambda lines: F.regexp_extract(text, lines.locate(address), 1)))
 
-    def read(opens_line: str, margin: str) -> Column:
-        wraps = rf"(?:[\r\n]{margin}(?!{_SEGMENT_START})[^\r\n]*)*+"
-        found = F.regexp_extract_all(text, F.lit(rf"{start}{opens_line}[^\r\n]*{wraps}"), 0)
-        wrapped = F.concat_ws("\r", F.lit(""), found)
-        return F.regexp_replace(wrapped, rf"[\r\n](?!{_SEGMENT_START}){margin}", "")
 
-    has_margin = F.rlike(text, F.lit(rf"\A{_MARGIN}{_SEGMENT_START}"))
-    with_margin = read(f"(?:{at_line_start}|{after_margin})", f"(?:{_MARGIN})?+")
-    return F.when(has_margin, with_margin).otherwise(read(at_line_start, ""))
+def values(text: Column | str, address: str) -> Column:
+    """An array with what each segment of the id has at that address, still to be `joined`."""
+    return _find_all(text, lambda lines: lines.locate(address))
 
 
-def wire_text(body: Column | str) -> Column:
-    """The segments of a body joined by carriage returns, as HL7 prescribes."""
-    return F.substr(body, F.lit(2))
+def drugs(text: Column | str) -> Column:
+    """Like `values`, the drug of each RXE segment: the ASCII letters that RXE-2.2 starts with.
 
+    An entry is empty exactly if its segment names no drug.
+    """
 
-def segments(body: Column | str, segment_id: str) -> Column:
-    """All segments with that id, in order, each as a body of its own."""
-    return F.regexp_extract_all(body, F.lit(rf"\r{segment_id}\|[^\r]*"), 0)
+    def pattern(lines: _Layout) -> str:
+        return lines.locate(_DRUG_ADDRESS, f"(?:{lines.wrap()})*+({_LETTER}{lines.run(_LETTER)})")
 
+    return _find_all(text, pattern)
 
-def value(body: Column | str, address: str) -> Column:
-    """The value at an address in the first segment of its id; null if empty or absent.
 
-    `PID-5` is a whole field, `PID-5.2` a component of the field's first repetition and
-    `RXE-1.2.1` a subcomponent.
-    """
-    parts = _ADDRESS.fullmatch(address)
-    if not parts or parts[1] not in SEGMENT_IDS:
-        raise ValueError(f"{address!r} is not an HL7 address like PID-2.1")
-    segment_id, field, component, subcomponent = parts.groups()
-    if (segment_id, field) == ("MSH", "1"):
-        return extract(body, r"\rMSH(\|)")
-    # MSH-1 is the field separator itself, so the fields of MSH come one piece earlier.
-    piece = int(field) - (segment_id == "MSH")
-    content = r"[^|\r]*"
-    path = rf"{content}\|" * (piece - 1)
-    if component:
-        content = r"[^|~^\r]*"
-        path += rf"{content}\^" * (int(component) - 1)
-    if subcomponent:
-        content = r"[^|~^&\r]*"
-        path += f"{content}&" * (int(subcomponent) - 1)
-    # The optional tail makes the first segment match even where it lacks the value.
-    return extract(body, rf"\r{segment_id}\|(?:{path}({content}))?")
-
-
-def first_drug(body: Column | str) -> Column:
-    """The first drug named: the leading ASCII letters of an RXE-2.2."""
-    return extract(body, f"{_BEFORE_DRUG}({_DRUG})")
+def first_drug(text: Column | str) -> Column:
+    """The first drug that a message names; null if it names none."""
+    return joined(F.get(F.array_remove(drugs(text), ""), 0))
+
+
+def joined(entry: Column | str) -> Column:
+    """An entry of `values` or `drugs` without its wraps; null if that leaves nothing."""
+    return F.nullif(F.regexp_replace(entry, rf"[\r\n](?:{_MARGIN})?", ""), F.lit(""))
+
+
+def segment_count(text: Column | str, segment_id: str | None = None) -> Column:
+    """The number of segments in a text, or of those with one id."""
+    start = rf"{segment_id}\|" if segment_id else _SEGMENT_START
+    all_lines = F.concat(F.lit("\r"), text)
+    return _in_layout(
+        text, lambda lines: F.regexp_count(all_lines, F.lit(rf"[\r\n]{lines.margin}{start}"))
+    )
+
+
+def unwrap(text: Column | str) -> Column:
+    """The body of a message; empty if it has no segments."""
+    lines = F.concat(F.lit("\r"), F.replace(text, F.lit("\n"), F.lit("\r")))
+    flush = F.when(_has_margin(text), F.regexp_replace(lines, rf"\r{_MARGIN}", "\r"))
+    whole_segments = F.regexp_replace(flush.otherwise(lines), rf"\r(?!{_SEGMENT_START})", "")
+    return F.regexp_replace(whole_segments, r"\A[^\r]+", "")
+
+
+def body_value(body: Column | str, address: str) -> Column:
+    """`value` for a body, or a run of segments cut from one, where no wraps need undoing."""
+    return extract(body, _FLUSH.locate(address))
+
+
+def wire_text(body: Column | str) -> Column:
+    """The segments of a body joined by carriage returns, as HL7 prescribes."""
+    return F.substr(body, F.lit(2))
 
 
 def without_drugs(body: Column | str) -> Column:
     """The body with the drug cut from the start of every RXE-2.2."""
-    return F.regexp_replace(body, f"({_BEFORE_DRUG}){_DRUG}", "$1")
+    return F.regexp_replace(body, rf"\rRXE\|([^|\r]*\|[^|~^\r]*\^){_LETTER}+", "\rRXE|$1")
 
 
-def brand(rxe: Column | str) -> Column:
+def brand(drug_text: Column | str) -> Column:
     """The first parenthesised word of RXE-2.2. It need not change when the drug is renamed."""
-    return extract(value(rxe, "RXE-2.2"), r"\(([A-Za-z]+)\)")
+    return extract(drug_text, rf"\(({_LETTER}+)\)")
 
 
-def plain_number(text: Column) -> Column:
+def plain_number(text: Column | str) -> Column:
     """Digits with an optional fraction as a double; null for any other text."""
     return extract(text, r"\A([0-9]+(?:\.[0-9]+)?)\z").cast("double")
 
 
-def local_minute(text: Column) -> Column:
+def local_minute(text: Column | str) -> Column:
     """Twelve digits from year to minute as a local time; null unless they form a real one."""
     digits = extract(text, r"\A(?!0000)([0-9]{12})\z")
     spelled = F.regexp_replace(digits, "(....)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:00")
@@ -137,3 +187,15 @@ def strip_delimiters(text: Column | str) -> Column:
 def fill_template(template: Column | str, patient_key: Column | str, drug: Column | str) -> Column:
     """A message layout with `{patient}` and then `{drug}` replaced literally."""
     return F.replace(F.replace(template, F.lit("{patient}"), patient_key), F.lit("{drug}"), drug)
+
+
+def _has_margin(text: Column | str) -> Column:
+    return F.rlike(text, F.lit(rf"\A{_MARGIN}{_SEGMENT_START}"))
+
+
+def _in_layout(text: Column | str, read: Callable[[_Layout], Column]) -> Column:
+    return F.when(_has_margin(text), read(_INDENTED)).otherwise(read(_FLUSH))
+
+
+def _find_all(text: Column | str, pattern: Callable[[_Layout], str]) -> Column:
+    return _in_layout(text, lambda lines: F.regexp_extract_all(text, F.lit(pattern(lines)), 1))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 def pad_patient_id(patient_id: Column | str) -> Column:
     """The patient key that messages use: the id padded with zeros to seven places, never cut."""
-    return F.when(F.isnotnull(patient_id), F.format_string("%07d", patient_id))
+    number = F.col(patient_id) if isinstance(patient_id, str) else patient_id
+    # This is the format %07d, spelled out because `format_string` is slow.
+    return (
+        F.when(number.between(0, 999_999), F.lpad(number.cast("string"), 7, "0"))
+        .when(number.between(-99_999, -1), F.lpad((-number).cast("string"), 7, "-00000"))
+        .otherwise(number.cast("string"))
+    )
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -26,13 +26,6 @@ def claim_facts(claims: DataFrame, resolved: DataFrame, window: timedelta = HOUR
     return materialize(matched.select("id", "amount", "created_at", "previous_id", *of_match))
 
 
-def verdicts(reviews: DataFrame) -> DataFrame:
-    """Per claim `id`, `is_fraud` and `reviewed_at` of its last decided review."""
-    decided = reviews.where(F.col("is_fraud").isNotNull())
-    last = [F.max_by(name, "review_id").alias(name) for name in ("is_fraud", "reviewed_at")]
-    return decided.groupBy(F.col("claim_id").alias("id")).agg(*last)
-
-
 @dataclass(frozen=True)
 class FraudModel:
     """A logistic regression on a few signs of fraud, so that each score can be explained."""

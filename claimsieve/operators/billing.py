@@ -6,7 +6,7 @@ feeds are combined by union and then aggregated or scanned, so busy patients nev
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions import money, times
@@ -15,8 +15,8 @@ from claimsieve.functions.times import DAY, HOUR
 from claimsieve.operators.baselines import outliers_within
 from claimsieve.operators.duplicates import duplicate_rx, with_partner
 from claimsieve.operators.messages import diagnose, patient_messages
-from claimsieve.operators.ordered import Ordered, largest, with_place
-from claimsieve.operators.outliers import mark_suspicious
+from claimsieve.operators.ordered import Ordered, largest, smallest, with_place
+from claimsieve.operators.outliers import claim_threshold, mark_suspicious
 from claimsieve.session import materialize
 
 
@@ -48,26 +48,53 @@ def with_match(claims: DataFrame, prescriptions: DataFrame, window: timedelta =
     """
     carried = [name for name in prescriptions.columns if name != "patient_id"]
     candidate = F.struct("ts", "message_id", -F.col("rxe_no"), F.struct(*carried).alias("rx"))
-    prescribed = prescriptions.select(
-        F.col("patient_id").alias("_patient"),
-        F.col("ts").alias("created_at"),
-        F.col("message_id").alias("id"),
-        F.lit(False).alias("_is_claim"),
-        candidate.alias("_candidate"),
-    )
-    claimed = claims.withColumns(
-        {"_patient": pad_patient_id("patient_id"), "_is_claim": F.lit(True)}
-    )
-    events = claimed.unionByName(prescribed, allowMissingColumns=True)
-    timeline = Ordered.balanced(events, ["_patient"], ["created_at", "_is_claim", "id"])
+    timeline = _patient_timeline(claims, prescriptions, candidate)
     is_recent = times.micros_between("_latest.ts", "created_at") < times.micros(window)
     return (
-        timeline.earlier(_latest=largest(F.col("_candidate")))
+        timeline.earlier(_latest=largest(F.col("_prescription")))
         .rows.where("_is_claim")
         .select(*claims.columns, F.when(is_recent, F.col("_latest.rx")).alias("match"))
     )
 
 
+def unbilled(claims: DataFrame, prescriptions: DataFrame, window: timedelta = HOUR) -> DataFrame:
+    """The prescriptions that no claim of their patient follows within `window`."""
+    dated = claims.select("id", "patient_id", "created_at").dropna(subset="created_at")
+    timeline = _patient_timeline(dated, prescriptions, F.struct(*prescriptions.columns))
+    is_billed = times.micros_between("created_at", "_next_claim") < times.micros(window)
+    return (
+        timeline.later(_next_claim=smallest(F.when(F.col("_is_claim"), F.col("created_at"))))
+        .rows.where(~F.col("_is_claim") & ~F.coalesce(is_billed, F.lit(False)))
+        .select("_prescription.*")
+    )
+
+
+def doctor_flag_rates(
+    claims: DataFrame, prescriptions: DataFrame, k: float = 1.0, window: timedelta = HOUR
+) -> DataFrame:
+    """Per doctor, the claims that bill their prescriptions and how many of those are flagged.
+
+    `z_score` is the excess over `expected_flagged`, the number that the rate of all doctors
+    together predicts, in binomial standard deviations. It keeps small practices from topping the
+    list by chance.
+    """
+    billed = with_match(claims, prescriptions, window).where(F.isnotnull("match.doctor_id"))
+    is_flagged = F.col("amount") > claim_threshold(claims, k).scalar()
+    doctors = materialize(
+        billed.select("match.doctor_id", F.when(is_flagged, F.col("amount")).alias("flagged"))
+        .groupBy("doctor_id")
+        .agg(
+            F.count("*").alias("claim_count"),
+            F.count("flagged").alias("flagged_count"),
+            money.sum_amounts("flagged").alias("flagged_amount"),
+        )
+    )
+    rate = doctors.agg(F.sum("flagged_count") / F.sum("claim_count")).scalar()
+    expected = F.col("claim_count") * rate
+    z_score = F.try_divide(F.col("flagged_count") - expected, F.sqrt(expected * (1 - rate)))
+    return doctors.withColumns({"expected_flagged": expected, "z_score": z_score})
+
+
 def drug_group_outliers(
     claims: DataFrame, resolved: DataFrame, k: float = 1.0, window: timedelta = HOUR
 ) -> DataFrame:
@@ -162,3 +189,22 @@ def case_list(claims: DataFrame, resolved: DataFrame, k: float = 1.0) -> DataFra
     )
     worst_first = [-F.col(name) for name in ("rules_hit", "flagged_amount", "duplicate_groups")]
     return with_place(cases, [*worst_first, F.col("patient_key")])
+
+
+def _patient_timeline(claims: DataFrame, prescriptions: DataFrame, details: Column) -> Ordered:
+    """Both feeds by patient and `created_at`. At one instant, prescriptions come before claims.
+
+    A prescription's row has its `details` in `_prescription`; a claim's row has `_is_claim`.
+    """
+    prescribed = prescriptions.select(
+        F.col("patient_id").alias("_patient"),
+        F.col("ts").alias("created_at"),
+        F.col("message_id").alias("id"),
+        F.lit(False).alias("_is_claim"),
+        details.alias("_prescription"),
+    )
+    claimed = claims.withColumns(
+        {"_patient": pad_patient_id("patient_id"), "_is_claim": F.lit(True)}
+    )
+    events = claimed.unionByName(prescribed, allowMissingColumns=True)
+    return Ordered.balanced(events, ["_patient"], ["created_at", "_is_claim", "id"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import times
 from claimsieve.functions.text import ascii_lower, sorted_set
-from claimsieve.functions.times import HOUR
+from claimsieve.functions.times import DAY, HOUR
 from claimsieve.operators.ordered import Ordered, largest, smallest
 from claimsieve.operators.skew import salted_join
 from claimsieve.operators.synonyms import resolve_synonyms
@@ -141,17 +141,7 @@ def duplicate_rx_sessions(resolved: DataFrame, gap: timedelta = HOUR) -> DataFra
         session = F.session_window("ts", times.interval(gap - timedelta(microseconds=1)))
         episodes = resolved.groupBy(*CASE, session).agg(*case_summary())
     else:
-        # Nothing inside a gap-long period can be parted, so only one row per period is ordered.
-        in_time = Window.partitionBy(*CASE).orderBy("period")
-        pause = times.micros_between(F.lag("last_ts").over(in_time), "first_ts")
-        episodes = (
-            resolved.groupBy(*CASE, times.slot("ts", gap).alias("period"))
-            .agg(*case_summary())
-            .withColumn("follows_pause", pause >= times.micros(gap))
-            .withColumn("episode", F.count_if("follows_pause").over(in_time))
-            .groupBy(*CASE, "episode")
-            .agg(*merged_summary())
-        )
+        episodes = _episodes(resolved, gap)
     alerts = episodes.where(has_several_names())
     return alerts.select(*CASE, "first_ts", "last_ts", "drugs", "rx_count")
 
@@ -191,6 +181,38 @@ def name_switches(resolved: DataFrame, window: timedelta = HOUR) -> DataFrame:
     )
 
 
+def early_refills(orders: DataFrame, window: timedelta = HOUR, share: float = 0.75) -> DataFrame:
+    """Prescriptions that renew a drug, by any name, before `share` of its supply can be used up.
+
+    `orders` are resolved prescriptions with their `supply_days`. A repeat within `window` is a
+    resend or a duplicate, not a refill.
+    """
+    last = F.struct(*PRESCRIPTION_ORDER, "rxe_drug", "supply_days")
+    gap = times.micros_between("previous.ts", "ts")
+    days_between = gap / times.micros(DAY)
+    return (
+        Ordered.balanced(orders, CASE, PRESCRIPTION_ORDER)
+        .earlier(previous=largest(last))
+        .rows.where(gap >= times.micros(window))
+        .where(days_between < F.col("previous.supply_days") * share)
+        .select(
+            "message_id",
+            "rxe_no",
+            *CASE,
+            "rxe_drug",
+            F.col("previous.message_id").alias("previous_message_id"),
+            F.col("previous.rxe_drug").alias("previous_drug"),
+            "previous.supply_days",
+            days_between.alias("days_between"),
+        )
+    )
+
+
+def supply_days() -> Column:
+    """How long an order lasts at one unit per giving time; null if it is taken as needed."""
+    return F.try_divide("quantity", F.size("give_times")).alias("supply_days")
+
+
 def duplicate_rx_pairs(
     resolved: DataFrame, window: timedelta = HOUR, tile_rows: int = 512
 ) -> DataFrame:
@@ -240,6 +262,31 @@ def duplicate_rx_pairs(
     )
 
 
+def _episodes(resolved: DataFrame, gap: timedelta) -> DataFrame:
+    """The `case_summary` of every episode that may have several names.
+
+    Nothing inside a gap-long period can be parted, so only one row per period is put in order.
+    """
+
+    def is_short(start: Column | str, end: Column | str) -> Column:
+        return F.coalesce(times.micros_between(start, end) < times.micros(gap), F.lit(False))
+
+    in_time = Window.partitionBy(*CASE).orderBy("period")
+    links = {
+        "continues": is_short(F.lag("last_ts").over(in_time), "first_ts"),
+        "is_continued": is_short("last_ts", F.lead("first_ts").over(in_time)),
+    }
+    return (
+        resolved.groupBy(*CASE, times.slot("ts", gap).alias("period"))
+        .agg(*case_summary())
+        .withColumns(links)
+        .where(F.col("continues") | F.col("is_continued") | has_several_names())
+        .withColumn("episode", F.count_if(~F.col("continues")).over(in_time))
+        .groupBy(*CASE, "episode")
+        .agg(*merged_summary())
+    )
+
+
 def _burst_pairs(bursts: DataFrame, reach: int) -> DataFrame:
     """Two rows, one for each `side` and its `burst`, per `pair` of bursts that may yield pairs."""
     summary = F.struct("burst", "start", "end", "tiles")

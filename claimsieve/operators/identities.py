@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions import hl7
 from claimsieve.functions.text import sorted_set
 from claimsieve.operators.components import connected_components
-from claimsieve.operators.messages import explode_numbered, patient_messages, segments_with_id
+from claimsieve.operators.messages import explode_segments, patient_messages
 from claimsieve.operators.skew import salted_join
 from claimsieve.operators.synonyms import resolve_synonyms
 from claimsieve.session import materialize, shuffle_partitions
@@ -40,8 +40,8 @@ def duplicates_across_identities(records: DataFrame, dictionary: DataFrame) -> D
     """Persons who got one drug group under several names and under several of their ids."""
     messages = patient_messages(records, "earlier_patient_id")
     uses = materialize(
-        explode_numbered(messages, segments_with_id("RXE"), "rxe_no", "rxe")
-        .groupBy("patient_id", "earlier_patient_id", hl7.first_drug("rxe").alias("rxe_drug"))
+        explode_segments(messages, "rxe_no", rxe_drug=hl7.drugs("text"))
+        .groupBy("patient_id", "earlier_patient_id", "rxe_drug")
         .count()
     )
     prescribed = resolve_synonyms(uses.where(F.col("rxe_drug").isNotNull()), dictionary)

@@ -50,13 +50,7 @@ def stripped_messages(records: DataFrame) -> DataFrame:
 
 def header_value(name: str) -> Column:
     """A `HEADER` column, read from a message's `text`."""
-    address = HEADER[name]
-    return hl7.value(hl7.unwrap("text", address[:3]), address).alias(name)
-
-
-def segments_with_id(segment_id: str) -> Column:
-    """The array of the segments with that id in a message's `text`."""
-    return hl7.segments(hl7.unwrap("text", segment_id), segment_id)
+    return hl7.value("text", HEADER[name]).alias(name)
 
 
 def computed_once(*columns: Column | str) -> Column:
@@ -86,11 +80,23 @@ def explode_numbered(rows: DataFrame, items: Column, number: str, item: str) ->
     return exploded.withColumn(number, F.col(number) + 1)
 
 
-def explode_drugs(parsed: DataFrame) -> DataFrame:
-    """One row per prescription of parsed messages, adding `rxe_no`, `rxe` and `rxe_drug`."""
-    orders = explode_numbered(parsed, segments_with_id("RXE"), "rxe_no", "rxe")
-    named = orders.select("*", computed_once(hl7.first_drug("rxe").alias("rxe_drug")))
-    return named.where(F.col("rxe_drug").isNotNull())
+def explode_segments(parsed: DataFrame, number: str, **arrays: Column) -> DataFrame:
+    """One row per segment, numbered from 1, with a column for each of its `hl7.values` arrays.
+
+    The first array says how many segments there are. A message without any stays, with nulls.
+    """
+    (lead, entries), *others = arrays.items()
+    rows = explode_numbered(parsed.withColumns(dict(others)), entries, number, "_entry")
+    own = {name: hl7.joined(F.get(name, F.col(number) - 1)) for name, _ in others}
+    rows = rows.select("*", computed_once(hl7.joined("_entry").alias(lead)))
+    return rows.withColumns(own).drop("_entry")
+
+
+def explode_drugs(parsed: DataFrame, **addresses: str) -> DataFrame:
+    """One row per prescription of parsed messages: `rxe_no`, `rxe_drug` and other RXE values."""
+    arrays = {name: hl7.values("text", address) for name, address in addresses.items()}
+    orders = explode_segments(parsed, "rxe_no", rxe_drug=hl7.drugs("text"), **arrays)
+    return orders.where(F.col("rxe_drug").isNotNull())
 
 
 def hl7_records(records: DataFrame) -> DataFrame:
@@ -98,7 +104,8 @@ def hl7_records(records: DataFrame) -> DataFrame:
     messages = patient_messages(records).select(
         "*", header_value("patient_id_internal"), header_value("doctor_id")
     )
-    return explode_drugs(messages).select(
+    orders = explode_drugs(messages, drug_code="RXE-2.1", drug_text="RXE-2.2", quantity="RXE-10")
+    return orders.select(
         "message_id",
         "rxe_no",
         "ts",
@@ -106,31 +113,31 @@ def hl7_records(records: DataFrame) -> DataFrame:
         "patient_id_internal",
         "doctor_id",
         "rxe_drug",
-        hl7.brand("rxe").alias("rxe_brand"),
-        hl7.value("rxe", "RXE-2.1").alias("drug_code"),
-        hl7.plain_number(hl7.value("rxe", "RXE-10")).alias("quantity"),
+        hl7.brand("drug_text").alias("rxe_brand"),
+        "drug_code",
+        hl7.plain_number("quantity").alias("quantity"),
     )
 
 
 def diagnose(records: DataFrame, *header: str) -> DataFrame:
     """Parsed records with the `reason` why each yields no prescription; null if it yields one.
 
-    Those that do have their RXE segments in the array `orders`.
+    Those that do have their `hl7.drugs` in the array `drugs`.
     """
     lacks_patient = F.col("patient_id").isNull()
     reason = (
         F.when(F.col("msg_value").isNull(), "tombstone")
-        .when(lacks_patient & (hl7.unwrap("text") == ""), "no_segments")
-        .when(lacks_patient & (hl7.unwrap("text", "PID") == ""), "no_pid")
+        .when(lacks_patient & (hl7.segment_count("text") == 0), "no_segments")
+        .when(lacks_patient & (hl7.segment_count("text", "PID") == 0), "no_pid")
         .when(lacks_patient, "no_patient")
-        .when(F.col("orders") == "", "no_rxe")
-        .when(hl7.first_drug("orders").isNull(), "no_drug")
+        .when(F.size("drugs") == 0, "no_rxe")
+        .when(F.array_max("drugs") == "", "no_drug")
     )
     return (
         parse(records, "patient_id", *header)
-        .withColumn("orders", hl7.unwrap("text", "RXE"))
+        .withColumn("drugs", hl7.drugs("text"))
         .select("*", computed_once(reason.alias("reason")))
-        .withColumn("orders", F.when(F.col("reason").isNull(), hl7.segments("orders", "RXE")))
+        .withColumn("drugs", F.when(F.col("reason").isNull(), F.col("drugs")))
     )
 
 
@@ -147,12 +154,12 @@ def triage(records: DataFrame) -> DataFrame:
     """
     usable = F.col("reason").isNull()
     diagnosed = diagnose(without_tombstones(records))
-    rows = explode_numbered(diagnosed, F.col("orders"), "rxe_no", "rxe").select(
+    rows = explode_segments(diagnosed, "rxe_no", rxe_drug=F.col("drugs")).select(
         "message_id",
         "rxe_no",
         "ts",
         "patient_id",
-        hl7.first_drug("rxe").alias("rxe_drug"),
+        "rxe_drug",
         "reason",
         F.when(~usable, F.col("msg_value")).alias("msg_value"),
     )
@@ -174,24 +181,24 @@ def rejected(triaged: DataFrame) -> DataFrame:
 
 def hl7_segments(records: DataFrame) -> DataFrame:
     """One row per segment, numbered within its message and among the segments of its id."""
-    ids = F.regexp_extract_all("body", F.lit(r"\r(...)[^\r]*"), 1)
-    messages = parse(without_tombstones(records)).withColumn("body", hl7.unwrap("text"))
+    texts = F.array_remove(F.split(hl7.unwrap("text"), "\r"), "")
+    ids = F.transform("texts", lambda text: F.substring(text, 1, 3))
     # Sorted by id and number, a segment's occurrence is its distance from the first of its id.
-    numbers = F.sequence(F.lit(1), F.size("ids")).alias("numbers")
-    by_id = F.sort_array(F.arrays_zip("ids", numbers))
-    rows = (
-        messages.select("message_id", computed_once("body", ids.alias("ids")))
-        .where(F.size("ids") > 0)
-        .select("message_id", F.split("body", "\r").alias("texts"), by_id.alias("by_id"))
-        .withColumn("sorted_ids", F.col("by_id.ids"))
+    by_id = F.arrays_zip(ids.alias("id"), F.sequence(F.lit(1), F.size("texts")).alias("number"))
+    messages = (
+        parse(without_tombstones(records))
+        .select("message_id", computed_once(texts.alias("texts")))
+        .where(F.size("texts") > 0)
+        .withColumn("by_id", F.sort_array(by_id))
+        .withColumn("sorted_ids", F.col("by_id.id"))
     )
-    occurrence = F.col("place") - F.array_position("sorted_ids", F.col("segment.ids")) + 1
-    return explode_numbered(rows, F.col("by_id"), "place", "segment").select(
+    occurrence = F.col("place") - F.array_position("sorted_ids", F.col("segment.id")) + 1
+    return explode_numbered(messages, F.col("by_id"), "place", "segment").select(
         "message_id",
-        F.col("segment.numbers").alias("segment_no"),
-        F.col("segment.ids").alias("segment_id"),
+        F.col("segment.number").alias("segment_no"),
+        F.col("segment.id").alias("segment_id"),
         occurrence.cast("int").alias("occurrence"),
-        F.col("texts")[F.col("segment.numbers")].alias("segment_text"),
+        F.element_at("texts", F.col("segment.number")).alias("segment_text"),
     )
 
 
@@ -225,46 +232,45 @@ def hl7_fields(records: DataFrame) -> DataFrame:
 
 def order_details(records: DataFrame) -> DataFrame:
     """Dose, quantity and timing of each prescription, with the ORC before and the RXR after it."""
+
+    def of_order(address: str) -> Column:
+        return hl7.body_value("order", address)
+
     # Cutting the body at each RXE leaves one stretch per order, and one before the first.
-    stretches = F.split(hl7.unwrap("text"), r"\rRXE\|")
-    messages = patient_messages(records).select("message_id", stretches.alias("before"))
-    pairs = F.arrays_zip("before", F.slice("before", 2, F.size("before")).alias("own"))
-    orders = explode_numbered(messages, pairs, "rxe_no", "pair").select(
+    marked = F.replace(hl7.unwrap("text"), F.lit("\rRXE|"), F.lit("\nRXE|"))
+    messages = patient_messages(records).withColumn("stretches", F.split(marked, "\n"))
+    orders = explode_drugs(messages).withColumn("order", F.get("stretches", "rxe_no"))
+    controls = hl7.values(F.get("stretches", F.col("rxe_no") - 1), "ORC-1")
+    times = F.split(F.coalesce(of_order("RXE-1.2.2"), F.lit("")), ",")
+    return orders.select(
         "message_id",
         "rxe_no",
-        F.concat(F.lit("\rRXE|"), F.col("pair.own")).alias("order"),
-        F.try_element_at(hl7.segments("pair.before", "ORC"), F.lit(-1)).alias("control"),
-    )
-    times = F.split(F.coalesce(hl7.value("order", "RXE-1.2.2"), F.lit("")), ",")
-    return orders.where(hl7.first_drug("order").isNotNull()).select(
-        "message_id",
-        "rxe_no",
-        hl7.value("order", "RXE-2.1").alias("drug_code"),
-        hl7.plain_number(hl7.value("order", "RXE-3")).alias("dose"),
-        hl7.value("order", "RXE-5.1").alias("dose_unit"),
-        hl7.plain_number(hl7.value("order", "RXE-10")).alias("quantity"),
-        hl7.value("order", "RXE-1.2.1").alias("frequency"),
+        "ts",
+        "patient_id",
+        "rxe_drug",
+        of_order("RXE-2.1").alias("drug_code"),
+        hl7.plain_number(of_order("RXE-3")).alias("dose"),
+        of_order("RXE-5.1").alias("dose_unit"),
+        hl7.plain_number(of_order("RXE-10")).alias("quantity"),
+        of_order("RXE-1.2.1").alias("frequency"),
         F.array_remove(times, "").alias("give_times"),
-        hl7.local_minute(hl7.value("order", "RXE-1.4")).alias("start_at"),
-        hl7.value("control", "ORC-1").alias("order_control"),
-        hl7.value("order", "RXR-1.2").alias("route"),
+        hl7.local_minute(of_order("RXE-1.4")).alias("start_at"),
+        hl7.joined(F.try_element_at(controls, F.lit(-1))).alias("order_control"),
+        of_order("RXR-1.2").alias("route"),
     )
 
 
 def observations(records: DataFrame) -> DataFrame:
     """One row per OBX segment of a patient's message; lengths and weights also in metric units."""
-    segments = explode_numbered(patient_messages(records), segments_with_id("OBX"), "obx_no", "obx")
-    rows = segments.where(F.col("obx").isNotNull()).select(
-        "message_id",
-        "obx_no",
-        "patient_id",
-        "ts",
-        hl7.value("obx", "OBX-3.1").alias("obs_code"),
-        hl7.value("obx", "OBX-5").alias("obs_text"),
-        hl7.value("obx", "OBX-6.1").alias("obs_unit"),
+    addresses = {"obs_code": "OBX-3.1", "obs_text": "OBX-5", "obs_unit": "OBX-6.1"}
+    arrays = {name: hl7.values("text", address) for name, address in addresses.items()}
+    rows = (
+        explode_segments(patient_messages(records), "obx_no", **arrays)
+        .where(F.col("obx_no").isNotNull())
+        .select("message_id", "obx_no", "patient_id", "ts", *addresses)
     )
     unit = F.col("obs_unit")
     factor = F.coalesce(*[F.when(unit == name, to[1]) for name, to in METRIC_UNITS.items()])
     metric_unit = F.coalesce(*[F.when(unit == name, to[0]) for name, to in METRIC_UNITS.items()])
-    converted = rows.withColumn("metric_value", hl7.plain_number(F.col("obs_text")) * factor)
+    converted = rows.withColumn("metric_value", hl7.plain_number("obs_text") * factor)
     return converted.withColumn("metric_unit", F.when(F.isnotnull("metric_value"), metric_unit))

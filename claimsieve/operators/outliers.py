@@ -64,14 +64,20 @@ def suspicious_patients(claims: DataFrame, k: float = 1.0) -> DataFrame:
     return patients.where(F.col("flagged_count") > 0)
 
 
-def threshold_sweep(claims: DataFrame, factors: Sequence[Decimal] = SWEEP_FACTORS) -> DataFrame:
-    """For each factor `k`, its bound and the claims, patients and money above it."""
+def sweep_levels(claims: DataFrame, factors: Sequence[Decimal]) -> Column:
+    """`levels`: an array, the same in every row, of each factor `k` with `bound` and `cutoff`."""
 
     def describe(k: Column) -> Column:
-        return F.struct(k.alias("k"), money.bound(k).alias("bound"), money.cutoff(k).alias("cutoff"))
+        limits = money.bound(k).alias("bound"), money.cutoff(k).alias("cutoff")
+        return F.struct(k.alias("k"), *limits)
 
     stats = claims.agg(*money.moments())
-    levels = stats.select(F.transform(F.lit(list(factors)), describe)).scalar().alias("levels")
+    return stats.select(F.transform(F.lit(list(factors)), describe)).scalar().alias("levels")
+
+
+def threshold_sweep(claims: DataFrame, factors: Sequence[Decimal] = SWEEP_FACTORS) -> DataFrame:
+    """For each factor `k`, its bound and the claims, patients and money above it."""
+    levels = sweep_levels(claims, factors)
     every_level = claims.sparkSession.range(1).select(levels).select(F.inline_outer("levels"))
     flagged = (
         claims.select("patient_id", "amount", levels)
@@ -132,16 +138,3 @@ def largest_by_month(claims: DataFrame, k: float = 1.0, count: int = 20) -> Data
     monthly = mark_suspicious(claims, k).withColumn("claim_month", utc_month("created_at"))
     largest = top_k(monthly, ["claim_month"], [F.desc("amount"), "id"], count)
     return largest.select("id", "claim_month", "place", "patient_id", "amount", "above_bound")
-
-
-def audit_sample(claims: DataFrame, k: float = 1.0, size: int = 50, seed: int = 0) -> DataFrame:
-    """`size` flagged and `size` unflagged claims per month, each with the `weight` it stands for.
-
-    The draw follows a hash of the id and `seed`, so it repeats whatever the row order.
-    """
-    stratum = F.struct(utc_month("created_at").alias("claim_month"), "above_bound")
-    strata = mark_suspicious(claims, k).select("id", "amount", stratum.alias("stratum"))
-    drawn = top_k(strata, ["stratum"], [F.xxhash64("id", F.lit(seed)), "id"], size)
-    weight = F.col("count") / F.least("count", F.lit(size))
-    sized = drawn.join(strata.groupBy("stratum").count(), "stratum")
-    return sized.select("id", "amount", "stratum.*", weight.alias("weight"))

@@ -9,7 +9,7 @@ from claimsieve.functions import hl7, times
 from claimsieve.functions.times import HOUR
 from claimsieve.operators.components import connected_components
 from claimsieve.operators.duplicates import CASE, involved_prescriptions, with_partner
-from claimsieve.operators.messages import explode_numbered, patient_messages, segments_with_id
+from claimsieve.operators.messages import explode_segments, patient_messages
 from claimsieve.operators.ordered import Ordered, total
 from claimsieve.operators.skew import salted_join
 from claimsieve.operators.synonyms import resolve_synonyms
@@ -92,15 +92,16 @@ def duplicate_rings(resolved: DataFrame, window: timedelta = HOUR) -> DataFrame:
 
 def allergy_conflicts(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Prescriptions of a group that was reported as the patient's allergen, under any name."""
-    # One pass yields drugs and allergens. RXE segments come first and so keep their numbers.
-    segments = F.concat(segments_with_id("RXE"), segments_with_id("AL1"))
-    named = explode_numbered(patient_messages(records), segments, "rxe_no", "segment").select(
+    messages = patient_messages(records).withColumn("drugs", hl7.drugs("text"))
+    # One pass yields drugs and allergens. The drugs come first and so keep their numbers.
+    names = F.concat("drugs", hl7.values("text", "AL1-3.2"))
+    named = explode_segments(messages, "rxe_no", name=names).select(
         "message_id",
         "rxe_no",
         "ts",
         "patient_id",
-        F.col("segment").startswith("\rAL1").alias("is_allergen"),
-        F.coalesce(hl7.first_drug("segment"), hl7.value("segment", "AL1-3.2")).alias("name"),
+        (F.col("rxe_no") > F.size("drugs")).alias("is_allergen"),
+        "name",
     )
     mentions = materialize(resolve_synonyms(named.where(F.isnotnull("name")), dictionary, "name"))
     reports = (

@@ -20,15 +20,14 @@ def substitute_drug(records: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.get("alternatives", 0).alias("new_drug"),
         F.when(F.size("alternatives") > 0, "rewritten").otherwise("no_alternative").alias("outcome"),
     )
-    bodies = patient_messages(records).withColumn("body", hl7.unwrap("text"))
-    messages = bodies.select(
-        "message_id", computed_once("body", hl7.first_drug("body").alias("old_drug"))
-    )
+    old_drug = computed_once(hl7.first_drug("text").alias("old_drug"))
+    messages = patient_messages(records).select("message_id", "text", old_drug)
+    rewritten = F.replace(hl7.wire_text(hl7.unwrap("text")), "old_drug", "new_drug")
     return lookup(messages.where(F.isnotnull("old_drug")), choices, ["old_drug"]).select(
         "message_id",
         "old_drug",
         "new_drug",
-        F.replace(hl7.wire_text("body"), "old_drug", "new_drug").alias("new_text"),
+        rewritten.alias("new_text"),
         F.coalesce("outcome", F.lit("unlisted_drug")).alias("outcome"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions import hl7, times
-from claimsieve.operators.messages import diagnose, explode_numbered, parse, without_tombstones
+from claimsieve.operators.messages import diagnose, explode_segments, parse, without_tombstones
 from claimsieve.operators.ordered import Ordered, largest
 from claimsieve.operators.synonyms import resolve_synonyms
 
@@ -18,14 +18,14 @@ def quality_by_sender(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     messages = diagnose(without_tombstones(records), "sender").withColumn(
         "is_garbled", ~F.is_valid_utf8(F.col("msg_value").cast("string"))
     )
-    rows = explode_numbered(messages, F.col("orders"), "rxe_no", "rxe").select(
+    rows = explode_segments(messages, "rxe_no", rxe_drug=F.col("drugs")).select(
         F.coalesce("sender", F.lit("")).alias("sender"),
         times.utc_month("ts").alias("message_month"),
         "message_id",
         "is_garbled",
         "reason",
         (F.coalesce("rxe_no", F.lit(1)) == 1).alias("stands_for_message"),
-        hl7.first_drug("rxe").alias("rxe_drug"),
+        "rxe_drug",
     )
     once, reason = F.col("stands_for_message"), F.col("reason")
     return (
@@ -74,7 +74,7 @@ def archive_rows(records: DataFrame) -> DataFrame:
         "message_id",
         times.utc_day("ts").alias("message_day"),
         *ARCHIVE_HEADER,
-        (F.size(F.split(hl7.unwrap("text"), "\r")) - 1).alias("segment_count"),
+        hl7.segment_count("text").alias("segment_count"),
         F.octet_length("msg_value").alias("byte_count"),
         "ts",
         "msg_value",

@@ -20,6 +20,25 @@ def claim_prescription_match(
     return matched.select("id", "patient_id", "amount", *of_match)
 
 
+def unbilled_prescriptions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the prescriptions that no claim follows within the window, a sign of lost claims."""
+    workspace = Workspace(spark, data_dir, settings)
+    resolved = workspace.stored_prescriptions(*RULE_COLUMNS)
+    return billing.unbilled(workspace.table("claims"), resolved, settings.window)
+
+
+def doctor_flag_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compare doctors by how often their prescriptions are billed above the outlier bound."""
+    workspace = Workspace(spark, data_dir, settings)
+    resolved = workspace.stored_prescriptions(*PRESCRIPTION_ORDER, "patient_id", "doctor_id")
+    claims = workspace.table("claims")
+    return billing.doctor_flag_rates(claims, resolved, settings.k, settings.window)
+
+
 def feed_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

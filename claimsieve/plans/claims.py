@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions import times
-from claimsieve.operators import baselines, billing, distribution, outliers
+from claimsieve.operators import audits, baselines, billing, distribution, outliers
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources import folders
 from claimsieve.workspace import Workspace
@@ -87,7 +87,15 @@ def claim_audit_sample(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Draw fifty flagged and fifty unflagged claims per month, to measure the rule by audit."""
-    return outliers.audit_sample(_claims(spark, data_dir, settings), settings.k)
+    return audits.audit_sample(_claims(spark, data_dir, settings), settings.k)
+
+
+def outlier_rule_accuracy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Hold the outlier rule against the auditors' verdicts, at factors from 0.5 to 6."""
+    workspace = Workspace(spark, data_dir, settings)
+    return audits.rule_accuracy(workspace.table("claims"), workspace.table("claim_reviews"))
 
 
 def suspicious_claims_by_day(
@@ -98,7 +106,7 @@ def suspicious_claims_by_day(
     claims = workspace.table("claims").where(times.on_days("created_at", settings.days))
     flagged = baselines.daily_outliers(claims, settings.k)
     path = workspace.output("daily_suspicious_claims")
-    return folders.replace_days(flagged, path, "claim_day", "id", settings.days)
+    return folders.replace_days(flagged, path, "claim_day", settings.days)
 
 
 def trailing_bound_claims(

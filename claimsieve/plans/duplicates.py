@@ -58,8 +58,7 @@ def duplicate_rx_hourly_backfill(
     alerts = duplicates.windowed_evidence(resolved, settings.window)
     daily = alerts.withColumn("alert_day", times.utc_day("window_start"))
     path = workspace.output("daily_duplicate_alerts")
-    stored = folders.replace_days(daily, path, "alert_day", "patient_id", settings.days)
-    return stored.drop("alert_day")
+    return folders.replace_days(daily, path, "alert_day", settings.days).drop("alert_day")
 
 
 def duplicate_rx_sessions(
@@ -110,6 +109,15 @@ def multi_doctor_patients(
     return prescribers.multi_doctor_patients(Workspace(spark, data_dir, settings).prescriptions())
 
 
+def early_refills(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find renewals of a drug, by any name, while over a quarter of the last supply is left."""
+    workspace = Workspace(spark, data_dir, settings)
+    details = messages.order_details(workspace.table("hl7_messages"))
+    resolved = synonyms.resolve_synonyms(details, workspace.table("drug_synonyms"))
+    orders = materialize(resolved.select(*RULE_COLUMNS, duplicates.supply_days()))
+    return duplicates.early_refills(orders, settings.window)
+
+
 def duplicate_rx_rings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.times import midnight
 from claimsieve.models import fraud, mixture, patients
 from claimsieve.models.prices import PRICE_INPUTS, PriceModel
+from claimsieve.operators import audits
 from claimsieve.operators.billing import with_match
 from claimsieve.operators.duplicates import PRESCRIPTION_ORDER, RULE_COLUMNS
 from claimsieve.session import materialize
@@ -16,14 +17,20 @@ from claimsieve.workspace import Workspace
 def claim_fraud_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn from audits before `holdout_from`, save the model, and score every claim with it."""
+    """Learn from audits before `holdout_from`, save the model, and score every claim with it.
+
+    Name a saved model as `inputs.fraud_model` to score later claims without learning anew.
+    """
     workspace = Workspace(spark, data_dir, settings)
     resolved = workspace.stored_prescriptions(*RULE_COLUMNS, "drug_code", "quantity")
     facts = fraud.claim_facts(workspace.table("claims"), resolved, settings.window)
-    verdicts = fraud.verdicts(workspace.table("claim_reviews"))
+    verdicts = audits.verdicts(workspace.table("claim_reviews"))
     labels = verdicts.withColumn("data_split", _data_split("reviewed_at", settings))
-    model = fraud.FraudModel.fit(facts, labels.where(F.col("data_split") == "train"))
-    model.save(workspace.output("fraud_model"))
+    if saved := settings.inputs.get("fraud_model"):
+        model = fraud.FraudModel.load(spark, saved)
+    else:
+        model = fraud.FraudModel.fit(facts, labels.where(F.col("data_split") == "train"))
+        model.save(workspace.output("fraud_model"))
     scores = model.score(facts).join(labels, "id", "left").fillna("unlabelled", "data_split")
     return scores.select("id", "data_split", "score")
 
@@ -31,7 +38,10 @@ def claim_fraud_scores(
 def expected_claim_amounts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn prices from claims before `holdout_from`, save them, and price every matched claim."""
+    """Learn prices from claims before `holdout_from`, save them, and price every matched claim.
+
+    Name saved prices as `inputs.price_model` to price later claims without learning anew.
+    """
     workspace = Workspace(spark, data_dir, settings)
     claims = workspace.table("claims").where(F.col("amount") > 0)
     resolved = workspace.stored_prescriptions(*PRESCRIPTION_ORDER, "patient_id", *PRICE_INPUTS)
@@ -41,8 +51,11 @@ def expected_claim_amounts(
         .withColumn("data_split", _data_split("created_at", settings))
         .select("id", "amount", "data_split", *[f"match.{name}" for name in PRICE_INPUTS])
     )
-    model = PriceModel.fit(billed.where(F.col("data_split") == "train"))
-    model.save(workspace.output("price_model"))
+    if saved := settings.inputs.get("price_model"):
+        model = PriceModel.load(spark, saved)
+    else:
+        model = PriceModel.fit(billed.where(F.col("data_split") == "train"))
+        model.save(workspace.output("price_model"))
     return model.predict(billed).drop(*PRICE_INPUTS)
 
 

@@ -45,7 +45,8 @@ def pharmacy_order_details(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give dose, quantity, timing, route and order control of prescriptions as typed columns."""
-    return messages.order_details(_records(spark, data_dir, settings))
+    details = messages.order_details(_records(spark, data_dir, settings))
+    return details.drop("ts", "patient_id", "rxe_drug")
 
 
 def hl7_observations(

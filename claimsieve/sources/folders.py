@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsieve.session import hadoop_path, materialize, shuffle_partitions
+from claimsieve.session import hadoop_path, materialize
 
 log = logging.getLogger(__name__)
 
@@ -93,13 +93,13 @@ def write_report(lines: DataFrame, path: str, single_file: bool = False) -> Data
     return spark.read.csv(path, schema=lines.schema, header=True)
 
 
-def clustered_by_day(rows: DataFrame, day: str, key: str) -> DataFrame:
-    """Arrange rows so that a day is written by few tasks, but a very large day by many."""
-    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), day, key)
+def clustered_by_day(rows: DataFrame, day: str) -> DataFrame:
+    """Arrange rows so that a day is written by one task, but a very large day by many."""
+    return rows.hint("rebalance", day)
 
 
 def replace_days(
-    rows: DataFrame, path: str, day: str, key: str, days: Iterable[date | None] | None = None
+    rows: DataFrame, path: str, day: str, days: Iterable[date | None] | None = None
 ) -> DataFrame:
     """Replace the chosen `days`, or all, of a table with a folder per day; read all of it back.
 
@@ -116,7 +116,7 @@ def replace_days(
     if outdated:
         rows = materialize(rows)
         outdated -= {folder(row[day]) for row in rows.select(day).distinct().collect()}
-    writer = replacing(clustered_by_day(rows, day, key), path, day)
+    writer = replacing(clustered_by_day(rows, day), path, day)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     for name in outdated:
         replace_table(rows.drop(day).limit(0), f"{path}/{name}")
