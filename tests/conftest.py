@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,10 @@ from tests.rows import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+CASES_AT_ONCE = 6
+# Tests are short, so compiling quickly pays more than compiling well.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,8 +23,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "claimsieve tests",
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and not on the hour, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -30,6 +38,26 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def start_cases(request, spark) -> Iterator[Callable[[Callable, Callable], dict[str, Future]]]:
+    """Starts `run(session, **parameters)` for all selected cases of a parametrized `test`.
+
+    A small job spends its time planning on one core, so several run at once, each in a session of
+    its own. The outcomes are keyed by the names of the cases.
+    """
+    pool = ThreadPoolExecutor(CASES_AT_ONCE)
+
+    def start(test: Callable, run: Callable) -> dict[str, Future]:
+        cases = [case for case in request.session.items if case.function is test]
+        return {
+            case.name: pool.submit(run, spark.newSession(), **case.callspec.params)
+            for case in cases
+        }
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def set_conf(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes settings of the session for one test."""

@@ -9,12 +9,21 @@ from tests.comparison import assert_matches_statement, physical_plan
 STATED = [name for name in JOBS if has_statement(name)]
 
 
+@pytest.fixture(scope="module")
+def outcomes(start_cases, sample_dir, odd_dir, empty_dir):
+    data_dirs = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(session, tables, name):
+        result = JOBS[name](session, data_dirs[tables])
+        plan = physical_plan(result)
+        assert_matches_statement(result, name, data_dirs[tables])
+        for slow_path in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+            assert slow_path not in plan
+
+    return start_cases(test_job_matches_its_statement, compare)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert_matches_statement(result, name, data_dir)
-    for slow_path in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_path not in plan
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job_matches_its_statement(outcomes, request, tables, name):
+    outcomes[request.node.name].result()
