@@ -131,9 +131,15 @@ def segment_count(text: Column | str, segment_id: str | None = None) -> Column:
 def unwrap(text: Column | str) -> Column:
     """The body of a message; empty if it has no segments."""
     lines = F.concat(F.lit("\r"), F.replace(text, F.lit("\n"), F.lit("\r")))
-    flush = F.when(_has_margin(text), F.regexp_replace(lines, rf"\r{_MARGIN}", "\r"))
-    whole_segments = F.regexp_replace(flush.otherwise(lines), rf"\r(?!{_SEGMENT_START})", "")
-    return F.regexp_replace(whole_segments, r"\A[^\r]+", "")
+    # One pass removes all margins, and every line end but those that group 1 finds at a segment.
+    margin = _INDENTED.margin
+    indented = rf"\r(?:(?={margin}{_SEGMENT_START})(?<=(\r)))?{margin}"
+    flush = F.regexp_replace(lines, rf"\r(?!{_SEGMENT_START})", "")
+    return (
+        F.when(_has_margin(text), F.regexp_replace(lines, indented, "$1"))
+        .when(F.rlike(text, F.lit(rf"\A{_SEGMENT_START}")), flush)
+        .otherwise(F.regexp_replace(flush, r"\A[^\r]+", ""))
+    )
 
 
 def body_value(body: Column | str, address: str) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -46,11 +46,15 @@ def smallest(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows grouped by the columns `by` and ascending in the columns `order`, which has no ties."""
+    """Rows grouped by the columns `by` and ascending in the columns `order`, which has no ties.
+
+    `is_sliced` picks the rows of the groups that are cut into slices; it is None if none is.
+    """
 
     frame: DataFrame
     by: Sequence[str]
     order: Sequence[str]
+    is_sliced: Column | None = None
 
     @classmethod
     def balanced(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Self:
@@ -61,11 +65,8 @@ class Ordered:
         if not cuts:
             return cls(rows, by, order)
         position = F.struct(key_hash(by).alias("key_hash"), *order)
-        kind = ArrayType(rows.select(position).schema[0].dataType)
-        ascending = F.from_json(F.lit(f"[{','.join(cuts)}]"), kind, EXACT_JSON)
         is_hot = key_hash(by).isin([key for key, count in shares.items() if count > 1])
-        slice_no = F.when(is_hot, _bisect(ascending, len(cuts), position))
-        return cls(rows.withColumn(_SLICE, slice_no), by, order)
+        return cls(_with_slice(rows, position, cuts), by, order, is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -81,39 +82,36 @@ class Ordered:
         return self._scan(folds, F.desc)
 
     def _scan(self, folds: dict[str, Fold], direction: Callable[[str], Column]) -> Self:
-        def preceding(by: Sequence[Column | str], order: Sequence[str]):
+        def preceding(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
             window = Window.partitionBy(*by).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
         own = {name: fold.aggregate(fold.value) for name, fold in folds.items()}
-        if _SLICE not in self.frame.columns:
+        if self.is_sliced is None:
             whole = preceding(self.by, self.order)
             results = {name: column.over(whole) for name, column in own.items()}
             return replace(self, frame=self.frame.withColumns(results))
 
+        # The hash gives this window a key even where the whole table is one group.
+        across = preceding(["_key_hash", *self.by], [_SLICE])
+        so_far = [fold.aggregate(name).over(across).alias(name) for name, fold in folds.items()]
+        this_slice = F.struct(*self.by, _SLICE)
         # One row per slice, and `share_marks` bounds the slices, so this is safe to broadcast.
-        group = F.struct(*self.by, F.col(_SLICE).isNotNull().alias("_is_hot"))
-        across = preceding(["_group"], ["_of_slice"])
         carried = (
-            self.frame.where(F.col(_SLICE).isNotNull())
+            self.frame.where(self.is_sliced)
             .groupBy(*self.by, _SLICE)
-            .agg(*[column.alias(name) for name, column in own.items()])
-            .withColumns({"_group": group, "_of_slice": F.col(_SLICE)})
-            .select(
-                "_group",
-                "_of_slice",
-                F.struct(
-                    *[fold.aggregate(name).over(across).alias(name) for name, fold in folds.items()]
-                ).alias("_carried"),
+            .agg(
+                F.max(key_hash(self.by)).alias("_key_hash"),
+                *[column.alias(name) for name, column in own.items()],
             )
+            .select(this_slice.alias("_of_slice"), F.struct(*so_far).alias("_carried"))
         )
         within = preceding([*self.by, _SLICE], self.order)
         results = {
             name: fold.merge(F.col(f"_carried.{name}"), own[name].over(within))
             for name, fold in folds.items()
         }
-        same_slice = (group == F.col("_group")) & (F.col(_SLICE) == F.col("_of_slice"))
-        joined = self.frame.join(F.broadcast(carried), same_slice, "left")
+        joined = self.frame.join(F.broadcast(carried), this_slice == F.col("_of_slice"), "left")
         return replace(self, frame=joined.withColumns(results).drop(*carried.columns))
 
 
@@ -128,12 +126,17 @@ def with_place(rows: DataFrame, order: Sequence[Column], **folds: Fold) -> DataF
     return counted.withColumn("place", F.zeroifnull("place") + 1).drop(*keys)
 
 
-def _bisect(ascending: Column, length: int, target: Column) -> Column:
-    """How many items of a sorted array are at most `target`, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(length.bit_length()))])
+def _with_slice(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add each row's slice: how many of the ascending JSON `cuts` are at or before its `position`.
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(ascending, passed + step - 1) <= target
-        return F.when(reached, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search that finds one bit of the number per projection, so that Spark compiles
+    it. Do not filter on the slice: pushing that filter down would double it at every step.
+    """
+    rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+    kind = ArrayType(rows.schema["_position"].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cuts[(1 << bit) - 1 :: 2 << bit])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), kind, EXACT_JSON), _SLICE)
+        in_upper_half = F.when(middle <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + in_upper_half)
+    return rows.drop("_position")

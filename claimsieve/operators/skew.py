@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from claimsieve.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.claimsieve.broadcastLimitBytes"
+MIN_SHARE_SETTING = "spark.claimsieve.minShareRows"
 EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _BROADCAST_LIMIT = 32 * 1024 * 1024
+_MIN_SHARE_ROWS = 10_000
 _SHARES_PER_TASK = 4
 _MAX_SHARES = 16_384
 _SAMPLES_PER_SHARE = 16
@@ -24,14 +26,19 @@ _MERGE_LANES = 256
 def share_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Row]:
     """Sampled rows that divide the table, sorted by key hash and `order`, into equal shares.
 
-    A share is a quarter of a task's due, so a key that owns two marks is worth splitting. There
-    are about `_MAX_SHARES` marks at most, whatever the table's size. Each has the `key_hash` and
-    the whole sort key as JSON, in `position`.
+    A share is a quarter of what a task would get from an even shuffle, so a key that owns two
+    marks is worth splitting. Keys of a few thousand rows never are, which sets a least size for
+    shares. There are about `_MAX_SHARES` marks at most, whatever the table's size. Each has the
+    `key_hash` and the whole sort key as JSON, in `position`.
     """
-    shares = min(_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SHARES)
+    spark, size = rows.sparkSession, rows.count()
+    least_rows = int(spark.conf.get(MIN_SHARE_SETTING, str(_MIN_SHARE_ROWS))) if keys else 1
+    shares = min(_SHARES_PER_TASK * shuffle_partitions(spark), _MAX_SHARES, size // least_rows)
+    if shares < 2:
+        return []
     wanted = shares * _SAMPLES_PER_SHARE
     sample = (
-        rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+        rows.sample(min(1.0, wanted / size), seed=0)
         .select(key_hash(keys).alias("key_hash"), *order)
         .orderBy("key_hash", *order)
         .limit(2 * wanted)

@@ -8,10 +8,19 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds artifacts, so a stream and its batches can share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Messages compress well and are costly to parse, so one megabyte is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _scoped_tables: ContextVar[list[tuple]] = ContextVar("scoped_tables")
@@ -21,12 +30,7 @@ def build_session(
     app_name: str = "claimsieve", master: str | None = None, conf: dict[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Master, memory and partitions normally come from spark-submit."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=conf or {})
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in _SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:

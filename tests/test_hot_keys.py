@@ -59,6 +59,26 @@ def test_a_whole_table_is_ranked_without_passing_through_one_task(table, rows):
     assert busiest_task_share(ranked.where("place > 0")) < 0.2
 
 
+def test_thousands_of_slices_are_found_by_compiled_code(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "1000")
+    ranked = with_place(spark.range(SIZE), [F.col("id")])
+    set_conf("spark.sql.shuffle.partitions", str(TASKS))
+    assert rows_of(ranked, "place", "id") == [(n + 1, n) for n in range(SIZE)]
+    assert "lambdafunction" not in physical_plan(ranked)
+
+
+def test_groups_that_a_task_handles_with_ease_are_left_whole(table, set_conf):
+    def running_sums():
+        return Ordered.balanced(table, ["key"], ["id"]).earlier(sum=total(F.col("time"))).rows
+
+    sliced = running_sums()
+    set_conf(skew.MIN_SHARE_SETTING, str(SIZE))
+    whole = running_sums()
+    assert "Join" in physical_plan(sliced)
+    assert "Join" not in physical_plan(whole)
+    assert rows_of(whole) == rows_of(sliced)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, table, rows, how):
     labels = {"hot": "h", None: "n", **{f"k{n}": str(n) for n in range(450)}}
