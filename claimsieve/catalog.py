@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from claimsieve.plans import billing, claims, drugs, duplicates, learning, messages, patients, stores
+from claimsieve.plans import (
+    billing,
+    claims,
+    drugs,
+    duplicates,
+    learning,
+    messages,
+    patients,
+    stores,
+)
 from claimsieve.streaming import claims as claim_streams
 from claimsieve.streaming import duplicates as duplicate_streams
 from claimsieve.streaming import messages as message_streams

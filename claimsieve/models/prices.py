@@ -51,7 +51,7 @@ class PriceModel:
         return cls(materialize(rates))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add a positive `expected_amount` to rows with `PRICE_INPUTS`, any of which may be null."""
+        """Add a positive `expected_amount` to rows with `PRICE_INPUTS`, which may be null."""
         found = rows
         for level, name in enumerate(_LEVELS):
             rates = self.rates.where(F.col("level") == level).select("key", "rate")

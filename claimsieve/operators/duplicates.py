@@ -16,7 +16,7 @@ from claimsieve.functions.text import ascii_lower, sorted_set
 from claimsieve.functions.times import DAY, HOUR
 from claimsieve.operators.ordered import Ordered, largest, smallest
 from claimsieve.operators.skew import salted_join
-from claimsieve.operators.synonyms import resolve_synonyms
+from claimsieve.operators.synonyms import resolve_synonyms, with_edited_group
 from claimsieve.session import materialize
 
 CASE = ("patient_id", "grp")
@@ -77,14 +77,14 @@ def duplicate_rx_any_case(resolved: DataFrame, dictionary: DataFrame) -> DataFra
     )
 
 
-def dictionary_impact(resolved: DataFrame, new_dictionary: DataFrame) -> DataFrame:
-    """The cases of `duplicate_rx` that another dictionary would open, close or alter."""
+def dictionary_impact(resolved: DataFrame, changes: DataFrame) -> DataFrame:
+    """The cases of `duplicate_rx` that edits of the dictionary would open, close or alter."""
 
     def case_under(version: int) -> Column:
         drugs = sorted_set(F.when(F.col("version") == version, F.col("rxe_drug")))
         return F.when(F.size(drugs) > 1, drugs).otherwise(F.array())
 
-    both = resolve_synonyms(resolved, new_dictionary, group="new_grp")
+    both = with_edited_group(resolved, changes)
     versions = F.posexplode(F.array("grp", "new_grp")).alias("version", "grp")
     effect = (
         F.when(~has_several_names("old_drugs"), "opened")
@@ -300,7 +300,8 @@ def _burst_pairs(bursts: DataFrame, reach: int) -> DataFrame:
     return (
         earlier.join(later, [*CASE, "period"])
         .where(first.burst.rxe_drug != second.burst.rxe_drug)
-        .where((first.start <= second.end) & (times.micros_between(first.end, second.start) < reach))
+        .where(first.start <= second.end)
+        .where(times.micros_between(first.end, second.start) < reach)
         .select(
             *CASE,
             F.explode(sides).alias("side", "burst"),

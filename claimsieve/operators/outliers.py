@@ -40,10 +40,15 @@ def report_columns() -> list[Column]:
     return [money.format_amount("amount").alias("amt"), F.lit("true").alias("flagged")]
 
 
-def suspicious_claims(claims: DataFrame, k: float = 1.0) -> DataFrame:
-    """The lines of the report, largest amount first: `id`, `patient_id`, `amt`, `flagged`."""
+def suspicious_claims(claims: DataFrame, k: float = 1.0, single_file: bool = False) -> DataFrame:
+    """The lines of the report, largest amount first: `id`, `patient_id`, `amt`, `flagged`.
+
+    With `single_file` the claims are still scanned in parallel, but one task sorts all lines. That
+    suits only reports that people will open by hand.
+    """
     flagged = mark_suspicious(claims, k).where("above_bound")
-    return flagged.orderBy(F.desc("amount"), "id").select("id", "patient_id", *report_columns())
+    sort = flagged.repartition(1).sortWithinPartitions if single_file else flagged.orderBy
+    return sort(F.desc("amount"), "id").select("id", "patient_id", *report_columns())
 
 
 def suspicious_patients(claims: DataFrame, k: float = 1.0) -> DataFrame:

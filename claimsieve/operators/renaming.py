@@ -15,10 +15,11 @@ def substitute_drug(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     `outcome` is `rewritten`, or `unlisted_drug` or `no_alternative` if there is no `new_text`.
     """
+    outcome = F.when(F.size("alternatives") > 0, "rewritten").otherwise("no_alternative")
     choices = alternative_names(dictionary).select(
         F.col("drug_name").alias("old_drug"),
         F.get("alternatives", 0).alias("new_drug"),
-        F.when(F.size("alternatives") > 0, "rewritten").otherwise("no_alternative").alias("outcome"),
+        outcome.alias("outcome"),
     )
     old_drug = computed_once(hl7.first_drug("text").alias("old_drug"))
     messages = patient_messages(records).select("message_id", "text", old_drug)

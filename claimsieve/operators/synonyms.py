@@ -43,12 +43,10 @@ def drug_groups(dictionary: DataFrame) -> DataFrame:
     return dictionary.groupBy("drug_name").agg(F.min_by("grp", "idx").alias("grp"))
 
 
-def resolve_synonyms(
-    rows: DataFrame, dictionary: DataFrame, name: str = "rxe_drug", group: str = "grp"
-) -> DataFrame:
-    """Add the `group` of the drug in column `name`, and `is_listed`. Works on streams too."""
+def resolve_synonyms(rows: DataFrame, dictionary: DataFrame, name: str = "rxe_drug") -> DataFrame:
+    """Add the `grp` of the drug in column `name`, and `is_listed`. Works on streams too."""
     found = lookup(rows, drug_groups(dictionary).toDF(name, "_listed_in"), [name])
-    resolved = {group: F.coalesce("_listed_in", name), "is_listed": F.isnotnull("_listed_in")}
+    resolved = {"grp": F.coalesce("_listed_in", name), "is_listed": F.isnotnull("_listed_in")}
     return found.withColumns(resolved).drop("_listed_in")
 
 
@@ -116,6 +114,13 @@ def latest_edits(changes: DataFrame) -> DataFrame:
     )
 
 
+def with_edited_group(resolved: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add `new_grp`, the group that each prescription would have after the edits."""
+    edited = latest_edits(changes).select("drug_name", F.coalesce("grp", "drug_name"))
+    found = lookup(resolved, edited.toDF("rxe_drug", "new_grp"), ["rxe_drug"])
+    return found.withColumn("new_grp", F.coalesce("new_grp", "grp"))
+
+
 def apply_edits(dictionary: DataFrame, changes: DataFrame) -> DataFrame:
     """The dictionary after the edits. A moved name keeps its position; new names go last."""
     edits = latest_edits(changes)

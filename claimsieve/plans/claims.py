@@ -20,8 +20,8 @@ def suspicious_claims_report(
     workspace = Workspace(spark, data_dir, settings)
     claims = workspace.table("claims")
     claims.printSchema()
-    lines = outliers.suspicious_claims(claims, settings.k)
-    return folders.write_report(lines, workspace.output("suspicious_claims"), settings.single_file)
+    lines = outliers.suspicious_claims(claims, settings.k, settings.single_file)
+    return folders.write_report(lines, workspace.output("suspicious_claims"))
 
 
 def claim_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

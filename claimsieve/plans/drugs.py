@@ -77,7 +77,8 @@ def synonym_dictionary_merge(
 ) -> DataFrame:
     """Apply pending edits to the dictionary, and regroup the stored prescriptions accordingly.
 
-    The result lists the prescriptions whose group this run changed.
+    Both tables start from the inputs and then keep the edits of every run. The result lists the
+    prescriptions whose group this run changed.
     """
     workspace = Workspace(spark, data_dir, settings)
     changes = workspace.table("synonym_changes")
@@ -86,7 +87,8 @@ def synonym_dictionary_merge(
 
     schema = TABLES["drug_synonyms"]
     dictionary = folders.VersionedTable(spark, workspace.output("drug_synonyms"), schema)
-    dictionary.commit(synonyms.apply_edits(workspace.table("drug_synonyms"), changes))
+    unedited = dictionary.read() if dictionary.version() else workspace.table("drug_synonyms")
+    dictionary.commit(synonyms.apply_edits(unedited, changes))
 
     table = folders.VersionedTable(spark, workspace.output("prescriptions"), PRESCRIPTIONS)
     stored = table.read() if table.version() else workspace.stored_prescriptions("*")

@@ -41,9 +41,8 @@ def dictionary_change_impact(
 ) -> DataFrame:
     """Preview the duplicate cases that the pending dictionary edits would open, close or alter."""
     workspace = Workspace(spark, data_dir, settings)
-    dictionary, changes = workspace.table("drug_synonyms"), workspace.table("synonym_changes")
-    edited = materialize(synonyms.apply_edits(dictionary, changes))
-    return duplicates.dictionary_impact(workspace.prescriptions(), edited)
+    changes = workspace.table("synonym_changes")
+    return duplicates.dictionary_impact(workspace.prescriptions(), changes)
 
 
 def duplicate_rx_hourly_backfill(

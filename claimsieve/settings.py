@@ -1,5 +1,6 @@
 """Job settings, and their loading from a TOML file and `name=value` overrides."""
 
+import math
 import os
 import re
 import tomllib
@@ -73,6 +74,9 @@ class Stream:
     def __post_init__(self) -> None:
         if self.follow and self.final:
             raise SettingsError("a stream cannot both follow its input and treat it as final")
+        sizes = self.files_per_batch, self.records_per_batch
+        if any(size is not None and size < 1 for size in sizes):
+            raise SettingsError("files_per_batch and records_per_batch must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -95,6 +99,8 @@ class Settings:
     stream: Stream = field(default_factory=Stream)
 
     def __post_init__(self) -> None:
+        if not math.isfinite(self.k):
+            raise SettingsError(f"k must be a number, not {self.k}")
         if self.feed_mode not in ("k", "d", "kd"):
             raise SettingsError(f"feed_mode must be k, d or kd, not {self.feed_mode!r}")
         if self.window < timedelta(seconds=1):
@@ -114,10 +120,7 @@ DEFAULTS = Settings()
 
 def load_settings(path: str | None = None, overrides: Iterable[str] = ()) -> Settings:
     """Settings from a TOML file, then from overrides such as `stream.lateness=2 hours`."""
-    values: dict[str, Any] = {}
-    if path:
-        with open(path, "rb") as file:
-            values = tomllib.load(file)
+    values = _read_toml(path) if path else {}
     for override in overrides:
         name, equals, text = override.partition("=")
         if not equals:
@@ -126,6 +129,8 @@ def load_settings(path: str | None = None, overrides: Iterable[str] = ()) -> Set
         target = values
         for section in sections:
             target = target.setdefault(section, {})
+            if not isinstance(target, dict):
+                raise SettingsError(f"unknown setting {name}")
         target[key] = text
     if "database" in values and "password" not in values["database"]:
         if PASSWORD_VARIABLE not in os.environ:
@@ -134,6 +139,14 @@ def load_settings(path: str | None = None, overrides: Iterable[str] = ()) -> Set
     return _section(Settings, values, prefix="")
 
 
+def _read_toml(path: str) -> dict[str, Any]:
+    try:
+        with open(path, "rb") as file:
+            return tomllib.load(file)
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise SettingsError(f"cannot read {path}: {error}") from error
+
+
 def _section(kind: type, values: Mapping[str, Any], prefix: str) -> Any:
     declared = {item.name: item.type for item in fields(kind)}
     converted = {}

@@ -78,14 +78,13 @@ def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> D
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def write_report(lines: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+def write_report(lines: DataFrame, path: str) -> DataFrame:
     """Write sorted `lines` as CSV with a header in place of an earlier report; read them back.
 
-    In the order of their names, the files of the folder continue each other. `single_file` puts
-    all lines through one task, and so suits only reports that people will open by hand.
+    In the order of their names, the files of the folder continue each other.
     """
     spark = lines.sparkSession
-    writer = replacing(lines.coalesce(1) if single_file else lines, path)
+    writer = replacing(lines, path)
     if entries(spark, path):
         log.warning("Replacing the earlier report in %s", path)
     writer.csv(path, header=True)

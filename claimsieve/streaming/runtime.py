@@ -56,7 +56,7 @@ class StreamJob:
         return rows.unionByName(signal, allowMissingColumns=True)
 
     def with_watermark(self, rows: DataFrame, ts: str) -> DataFrame:
-        """`rows` with the allowed lateness as their watermark, which a final run takes to the end."""
+        """`rows` with the allowed lateness as their watermark; a final run takes it to the end."""
         lateness = times.interval(self._settings.lateness)
         return self.with_end_of_input(rows, ts).withWatermark(ts, lateness)
 
@@ -75,8 +75,11 @@ class StreamJob:
 
         self._add(rows.writeStream.foreachBatch(handle_and_tidy), query)
 
-    def run(self) -> None:
-        """Run the queries until they have caught up or, when following, until they are stopped."""
+    def run(self) -> list[StreamingQuery]:
+        """Run the queries until they have caught up or, when following, until they are stopped.
+
+        The ended queries are returned for their progress reports.
+        """
         end_marker = f"{self._end_folder}/end.txt"
         if self._end_folder and folders.exists(self._spark, end_marker):
             log.warning("A final run has closed %s; new rows are too late", self._checkpoints)
@@ -85,7 +88,7 @@ class StreamJob:
             if self._settings.files_per_batch or self._settings.records_per_batch:
                 self._run_queries()
             folders.write_marker(self._spark, end_marker, str(END_OF_TIME_MICROS))
-        self._run_queries()
+        return self._run_queries()
 
     def _add(self, writer: DataStreamWriter, query: str) -> None:
         if self._settings.follow:
@@ -94,7 +97,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         self._writers.append(writer.option("checkpointLocation", f"{self._checkpoints}/{query}"))
 
-    def _run_queries(self) -> None:
+    def _run_queries(self) -> list[StreamingQuery]:
         limit = self._settings.stop_after if self._settings.follow else None
         deadline = time.monotonic() + (limit.total_seconds() if limit else math.inf)
         queries: list[StreamingQuery] = []
@@ -110,6 +113,7 @@ class StreamJob:
             for query in queries:
                 query.stop()
                 _report_late_rows(query)
+        return queries
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:

@@ -73,7 +73,7 @@ class Workspace:
     def require_arrival_order(self) -> None:
         """Stop a job that needs message ids to rise in order of arrival, where they do not."""
         if self._is_on_kafka("hl7_messages"):
-            raise SettingsError("Kafka orders no records across partitions: set inputs.hl7_messages")
+            raise SettingsError("Kafka has no order across partitions: set inputs.hl7_messages")
 
     def output(self, name: str) -> str:
         """The path of an output."""
@@ -110,4 +110,7 @@ class Workspace:
             return table.folder(version) if version else table.path
         if not self.data_dir:
             raise SettingsError(f"give a data folder or set inputs.{name}")
-        return f"{self.data_dir}/{name}.parquet"
+        path = f"{self.data_dir}/{name}.parquet"
+        if not folders.exists(self.spark, path):
+            raise SettingsError(f"there is no table {path}")
+        return path

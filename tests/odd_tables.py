@@ -24,6 +24,7 @@ OTHER_KEYS = ["00000099", " 0000007", "A&1", "é:1", "0000040", "0000041"]
 DOCTORS = ["", "01", "1", "0000099", "d:2", "D3", "D4", "D5"]
 
 _BORDER = datetime(2024, 3, 31, 21, tzinfo=UTC)
+_NUMBERS = ["30", "30", "007", "2.5", "", "1-2", ".5", "5.", "1e3", " 5", "٣", "0", "4~5"]
 _JUNK = [
     b"",
     b"junk",
@@ -115,7 +116,7 @@ def _segments(draw: random.Random) -> list[str]:
         return draw.choice(choices)
 
     def number() -> str:
-        return any_of("30", "30", "007", "2.5", "", "1-2", ".5", "5.", "1e3", " 5", "٣", "0", "4~5")
+        return draw.choice(_NUMBERS)
 
     def order() -> list[str]:
         start = any_of("202402291230", "202302291230", "000001010000", "202401012400", "2024", "")
@@ -133,7 +134,8 @@ def _segments(draw: random.Random) -> list[str]:
     town = any_of("1 Way^^Skel", "1 Way^^Molè^ZZ", "")
     unit = any_of("cm", "in", "kg", "lb^pound", "KG", "")
     optional = {
-        f"MSH|^~\\&|APP|{any_of('North', 'Süd^1', '')}|||1||{any_of('RDE', 'ADT^A01')}|7^1|P|2.3": 0.9,
+        f"MSH|^~\\&|APP|{any_of('North', 'Süd^1', '')}|||1||{any_of('RDE', 'ADT^A01')}"
+        "|7^1|P|2.3": 0.9,
         f"PID||{_patient_key(draw)}^^^7|{any_of('8', '')}||{name}||{any_of('1975', '1976', '')}"
         f"|{any_of('F', 'M', '')}|||{town}": 0.95,
         "PID||0000001": 0.05,

@@ -46,6 +46,12 @@ def test_the_deviation_is_that_of_the_population_and_ignores_a_shift(spark):
         assert stats.bound == pytest.approx(stats.mean_amount + 2 * stats.sd_amount, rel=1e-14)
 
 
+def test_the_rule_takes_amounts_as_floats_too(spark):
+    claims = frame(spark, "claims", claim_rows([42] * 9 + ["1344.5"]))
+    lines = outliers.suspicious_claims(claims.withColumn("amount", claims.amount.cast("double")))
+    assert rows_of(lines, "id", "amt") == [(10, "1,344.50")]
+
+
 def test_applying_the_rule_reads_only_needed_columns_and_joins_nothing(spark, sample_dir):
     plan = physical_plan(outliers.suspicious_claims(spark.read.parquet(f"{sample_dir}/claims.*")))
     assert "ReadSchema: struct<amount:decimal(38,18)>" in plan
