@@ -45,14 +45,18 @@ def patient_measures(claims: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def peer_groups(measures: DataFrame, groups: int = 5) -> DataFrame:
     """Add each patient's k-means `peer_group` and `distance` from the mean of that group."""
-    # A fixed layout makes the clustering's random start, and so its result, repeatable.
-    tasks = shuffle_partitions(measures.sparkSession)
     patients = materialize(measures)
     if patients.isEmpty():
         return patients.withColumns({"peer_group": F.lit(0), "distance": F.lit(0.0)})
     points = patients.withColumn("point", _standardised(patients, PEER_MEASURES)[0])
-    weighted = points.groupBy("point").count().repartition(tasks, "point")
-    training = weighted.sortWithinPartitions("point").withColumn("features", array_to_vector("point"))
+    # A fixed layout makes the clustering's random start, and so its result, repeatable.
+    training = (
+        points.groupBy("point")
+        .count()
+        .repartition(shuffle_partitions(measures.sparkSession), "point")
+        .sortWithinPartitions("point")
+        .withColumn("features", array_to_vector("point"))
+    )
 
     axes = range(len(PEER_MEASURES))
     mean_point = F.array(*[F.avg(F.col("point")[axis]) for axis in axes])

@@ -6,6 +6,7 @@ whose names are resolved to a `grp`. The sets of names they collect are bounded
 synonym set, however many prescriptions a patient has.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,8 @@ CASE = ("patient_id", "grp")
 PRESCRIPTION_ORDER = ("ts", "message_id", "rxe_no")
 RULE_COLUMNS = (*PRESCRIPTION_ORDER, *CASE, "rxe_drug")
 
+SWEEP_WINDOWS = (timedelta(minutes=1), timedelta(minutes=10), HOUR, DAY, 7 * DAY, 30 * DAY)
+
 _BURSTS_PER_WINDOW = 60
 
 
@@ -157,6 +160,30 @@ def with_partner(
     return _nearest_other_name(Ordered.balanced(resolved, by, PRESCRIPTION_ORDER), window, True)
 
 
+def window_sweep(resolved: DataFrame, windows: Sequence[timedelta] = SWEEP_WINDOWS) -> DataFrame:
+    """For each of the `windows`, how many duplicates it finds and how many patients have them.
+
+    A prescription's partner is its nearest, so one search with the longest window serves all.
+    """
+    seconds = F.lit([window // timedelta(seconds=1) for window in windows]).cast("array<bigint>")
+    each_window = F.explode(seconds).alias("window_seconds")
+    found = (
+        with_partner(resolved, max(windows))
+        .where(F.isnotnull("partner"))
+        .select("patient_id", times.micros_between("partner.ts", "ts").alias("gap"), each_window)
+        .where(F.col("gap") < F.col("window_seconds") * 1_000_000)
+    )
+    every_window = resolved.sparkSession.range(1).select(each_window)
+    return (
+        found.unionByName(every_window, allowMissingColumns=True)
+        .groupBy("window_seconds")
+        .agg(
+            F.count("patient_id").alias("duplicate_count"),
+            F.count_distinct("patient_id").alias("duplicate_patients"),
+        )
+    )
+
+
 def involved_prescriptions(resolved: DataFrame, window: timedelta = HOUR) -> DataFrame:
     """Prescriptions with another name within `window` before or after; twice if both hold."""
     timeline = Ordered.balanced(resolved, CASE, PRESCRIPTION_ORDER)

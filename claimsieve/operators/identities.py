@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from claimsieve.functions import hl7
 from claimsieve.functions.text import sorted_set
 from claimsieve.operators.components import connected_components
-from claimsieve.operators.messages import explode_segments, patient_messages
+from claimsieve.operators.messages import (
+    RECORD_COLUMNS,
+    explode_segments,
+    parse,
+    patient_messages,
+    without_tombstones,
+)
 from claimsieve.operators.skew import salted_join
 from claimsieve.operators.synonyms import resolve_synonyms
 from claimsieve.session import materialize, shuffle_partitions
@@ -98,6 +104,31 @@ def identity_conflicts(records: DataFrame) -> DataFrame:
     return patients.where(F.col("identity_count") > 1)
 
 
+def recovered_prescriptions(records: DataFrame) -> DataFrame:
+    """The drugs of messages without a patient, given to the patient whom their internal id means.
+
+    An internal id (PID-3.1) means a patient if all messages that carry both agree on who that is.
+    `support_count` is the number of those messages.
+    """
+    internal, patient = "patient_id_internal", F.col("patient_id")
+    drugs = F.when(patient.isNull(), hl7.drugs("text")).alias("drugs")
+    messages = materialize(
+        parse(without_tombstones(records), "patient_id", internal)
+        .where(F.isnotnull(internal))
+        .select("message_id", "ts", patient, internal, drugs)
+    )
+    owners = (
+        messages.groupBy(internal)
+        .agg(F.min(patient), F.max(patient), F.count(patient))
+        .toDF(internal, "patient_id", "last_patient_id", "support_count")
+        .where(patient == F.col("last_patient_id"))
+    )
+    nameless = messages.where(patient.isNull()).drop("patient_id")
+    orders = explode_segments(nameless, "rxe_no", rxe_drug=F.col("drugs")).drop("drugs")
+    recovered = salted_join(orders.where(F.isnotnull("rxe_drug")), owners, [internal])
+    return recovered.select(*RECORD_COLUMNS, internal, "support_count")
+
+
 def detail_updates(records: DataFrame) -> DataFrame:
     """What each message says about its patient, every detail stamped with when it was said."""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import hl7
 from claimsieve.functions.text import pad_patient_id
+from claimsieve.operators.messages import HEADER, computed_once
 from claimsieve.operators.skew import lookup, salted_join
 from claimsieve.session import materialize
 
@@ -95,6 +96,25 @@ def render_messages(orders: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def misread_orders(rendered: DataFrame) -> DataFrame:
+    """The rendered orders whose message, when parsed, gives another patient or drug, or none."""
+    read_back = computed_once(
+        hl7.value("raw", HEADER["patient_id"]).alias("read_patient"),
+        hl7.first_drug("raw").alias("read_drug"),
+    )
+    problem = (
+        F.when(~F.col("read_patient").eqNullSafe(F.col("patient_key")), "other_patient")
+        .when(F.col("read_drug").isNull(), "no_drug")
+        .when(F.col("read_drug") != F.col("drug_name"), "other_drug")
+    )
+    return (
+        rendered.where(F.col("reason").isNull())
+        .select("order_id", "template_id", "patient_key", "drug_name", read_back)
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def as_records(rendered: DataFrame, topic: str) -> DataFrame:
     """The rendered messages as topic records. Their key keeps a patient's messages in order."""
     return rendered.where(F.col("reason").isNull()).select(

@@ -26,6 +26,9 @@ HEADER = {
     "earlier_patient_id": "MRG-1.1",
 }
 
+RECORD_COLUMNS = ("message_id", "rxe_no", "ts", "patient_id", "rxe_drug")
+QUARANTINE_COLUMNS = ("message_id", "ts", "reason", "message_type", "raw", "msg_value")
+
 # Units of observations, each with its metric unit and the factor that converts to it.
 METRIC_UNITS = {"cm": ("cm", 1.0), "in": ("cm", 2.54), "kg": ("kg", 1.0), "lb": ("kg", 0.45359237)}
 
@@ -143,40 +146,34 @@ def diagnose(records: DataFrame, *header: str) -> DataFrame:
 
 def hl7_quarantine(records: DataFrame) -> DataFrame:
     """The records that yield no prescription, with the reason, their text and their bytes."""
-    return rejected(diagnose(records))
+    return _with_text(diagnose(records).dropna(subset="reason")).select(*QUARANTINE_COLUMNS)
 
 
 def triage(records: DataFrame) -> DataFrame:
     """Prescriptions and unusable messages from a single pass; see `accepted` and `rejected`.
 
-    A prescription is a row with a null `reason`. A message without any is one row with its
-    reason and its bytes. Tombstones are skipped.
+    A prescription is a row with the `outcome` accepted. A message without any is one row with the
+    outcome quarantined and the `QUARANTINE_COLUMNS`. Tombstones are skipped.
     """
     usable = F.col("reason").isNull()
     diagnosed = diagnose(without_tombstones(records))
     rows = explode_segments(diagnosed, "rxe_no", rxe_drug=F.col("drugs")).select(
-        "message_id",
-        "rxe_no",
-        "ts",
-        "patient_id",
-        "rxe_drug",
+        *RECORD_COLUMNS,
+        F.when(usable, "accepted").otherwise("quarantined").alias("outcome"),
         "reason",
         F.when(~usable, F.col("msg_value")).alias("msg_value"),
     )
-    return rows.where(~usable | F.col("rxe_drug").isNotNull())
+    return _with_text(rows.where(~usable | F.col("rxe_drug").isNotNull()))
 
 
 def accepted(triaged: DataFrame) -> DataFrame:
     """The prescriptions among the rows of `triage`."""
-    return triaged.where(F.col("reason").isNull()).drop("reason", "msg_value")
+    return triaged.where(F.col("outcome") == "accepted").select(*RECORD_COLUMNS)
 
 
 def rejected(triaged: DataFrame) -> DataFrame:
     """The quarantine rows among the rows of `triage`."""
-    unusable = triaged.where(F.col("reason").isNotNull())
-    parsed = parse(unusable.select("message_id", "ts", "reason", "msg_value"), "message_type")
-    raw = F.col("text").alias("raw")
-    return parsed.select("message_id", "ts", "reason", "message_type", raw, "msg_value")
+    return triaged.where(F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 
 def hl7_segments(records: DataFrame) -> DataFrame:
@@ -274,3 +271,8 @@ def observations(records: DataFrame) -> DataFrame:
     metric_unit = F.coalesce(*[F.when(unit == name, to[0]) for name, to in METRIC_UNITS.items()])
     converted = rows.withColumn("metric_value", hl7.plain_number("obs_text") * factor)
     return converted.withColumn("metric_unit", F.when(F.isnotnull("metric_value"), metric_unit))
+
+
+def _with_text(rows: DataFrame) -> DataFrame:
+    texts = rows.withColumn("raw", hl7.message_text("msg_value"))
+    return texts.withColumn("message_type", hl7.value("raw", HEADER["message_type"]))

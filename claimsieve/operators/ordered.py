@@ -64,8 +64,8 @@ class Ordered:
         cuts = [mark.position for mark in marks if shares[mark.key_hash] > 1]
         if not cuts:
             return cls(rows, by, order)
-        position = F.struct(key_hash(by).alias("key_hash"), *order)
         is_hot = key_hash(by).isin([key for key, count in shares.items() if count > 1])
+        position = F.when(is_hot, F.struct(key_hash(by).alias("key_hash"), *order))
         return cls(_with_slice(rows, position, cuts), by, order, is_hot)
 
     @property
@@ -137,6 +137,6 @@ def _with_slice(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataF
     for bit in reversed(range(len(cuts).bit_length())):
         middles = ",".join(cuts[(1 << bit) - 1 :: 2 << bit])
         middle = F.get(F.from_json(F.lit(f"[{middles}]"), kind, EXACT_JSON), _SLICE)
-        in_upper_half = F.when(middle <= F.col("_position"), 1).otherwise(0)
+        in_upper_half = F.when(F.col("_position") >= middle, 1).otherwise(0)
         rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + in_upper_half)
     return rows.drop("_position")

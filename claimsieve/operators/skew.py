@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from claimsieve.session import shuffle_partitions
+from claimsieve.session import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.claimsieve.broadcastLimitBytes"
 MIN_SHARE_SETTING = "spark.claimsieve.minShareRows"
@@ -72,7 +72,12 @@ def salted_join(
 
 
 def lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """`salted_join`, but without a shuffle if `details` measures small enough to broadcast."""
+    """`salted_join`, but without a shuffle if `details` measures small enough to broadcast.
+
+    A stream gets a copy of `details`, so that the measure holds however long it runs.
+    """
+    if facts.isStreaming:
+        details = materialize(details)
     limit = int(details.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
     size = details.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if (size or 0) <= limit:

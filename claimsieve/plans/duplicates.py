@@ -76,6 +76,14 @@ def duplicate_rx_pairs(
     return duplicates.duplicate_rx_pairs(resolved, settings.window)
 
 
+def duplicate_window_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show what the duplicate rule finds within a minute up to thirty days, to choose `window`."""
+    resolved = Workspace(spark, data_dir, settings).stored_prescriptions(*RULE_COLUMNS)
+    return duplicates.window_sweep(resolved)
+
+
 def renamed_message_copies(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -29,6 +29,14 @@ def patient_identity_clusters(
     return identities.identity_clusters(Workspace(spark, data_dir, settings).table("hl7_messages"))
 
 
+def recovered_prescriptions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Recover prescriptions quarantined for lack of a patient, by the internal id in PID-3."""
+    records = Workspace(spark, data_dir, settings).table("hl7_messages")
+    return identities.recovered_prescriptions(records)
+
+
 def duplicate_rx_across_identities(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -80,6 +80,14 @@ TABLES = {
         msg_key=BinaryType(),
         msg_value=BinaryType(),
     ),
+    "message_records": _schema(
+        message_id=_ID,
+        rxe_no=IntegerType(),
+        ts=_TIME,
+        patient_id=_TEXT,
+        rxe_drug=_TEXT,
+        outcome=_TEXT,
+    ),
     "drug_synonyms": _schema(idx=_ID, drug_name=_TEXT, grp=_TEXT),
     "synonym_changes": _schema(
         change_id=_ID, changed_at=_TIME, change_kind=_TEXT, drug_name=_TEXT, grp=_TEXT

@@ -173,7 +173,7 @@ class VersionedTable:
 
 
 class UpsertTable:
-    """A keyed table that a stream updates, at a cost that follows the batch, not the table.
+    """A keyed table that a stream updates without rewriting it for every batch.
 
     `fold` must reduce any rows to one per key, in a shape that can be folded again. Each batch
     stores only its own folded changes; every `merge_every` batches these are folded into a new

@@ -21,20 +21,26 @@ from claimsieve.workspace import Workspace
 
 # The end of the input has no message id; with this one it arrives after everything else.
 _LAST_MESSAGE_ID = 2**63 - 1
+_PERIODS_PER_LATENESS = 16
 
 
 def duplicate_rx_alert_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Alert when a patient gets one drug under two names within a clock hour, or other `window`."""
+    """Alert when a patient gets one drug under two names within a clock hour, or other `window`.
+
+    Messages without a prescription are quarantined, unless `inputs.message_records` names the
+    output of `message_records_stream`, which has done so already.
+    """
     workspace = Workspace(spark, data_dir, settings)
     job, path = StreamJob(workspace, "window_alerts"), workspace.output("window_alerts")
     resolved = job.with_watermark(workspace.prescription_stream(), "ts")
     alerts = duplicates.duplicate_rx_windowed(resolved, settings.window)
     job.append_to(path, alerts)
-    records = messages.without_tombstones(workspace.stream("hl7_messages"))
-    quarantine = workspace.output("window_alerts_quarantine")
-    job.append_to(quarantine, messages.hl7_quarantine(records), query="quarantine")
+    if "message_records" not in settings.inputs:
+        records = messages.without_tombstones(workspace.stream("hl7_messages"))
+        quarantine = workspace.output("window_alerts_quarantine")
+        job.append_to(quarantine, messages.hl7_quarantine(records), query="quarantine")
     job.run()
     return folders.read_table(spark, path, alerts.schema)
 
@@ -59,15 +65,17 @@ def duplicate_rx_pairs_stream(
 
     A self-join of the stream would pair up all of a busy patient's prescriptions. Instead, the
     state just holds each prescription, under a key of its own, until its period is complete. It
-    is then released together with the period before, and the batch rule finds the partners.
+    is then released together with the `window` before, and the batch rule finds the partners.
     """
     workspace = Workspace(spark, data_dir, settings)
     job, path = StreamJob(workspace, "partner_alerts"), workspace.output("partner_alerts")
     window = settings.window
-    two_periods = F.window("ts", times.interval(2 * window), times.interval(window))
+    # The longer the periods, the fewer rows are held twice, and a long wait hides the added delay.
+    period = max(window, settings.stream.lateness // _PERIODS_PER_LATENESS)
+    with_lead_in = F.window("ts", times.interval(window + period), times.interval(period))
     released = (
         job.with_watermark(workspace.prescription_stream(), "ts")
-        .groupBy(two_periods, F.struct(*RULE_COLUMNS).alias("prescription"))
+        .groupBy(with_lead_in, F.struct(*RULE_COLUMNS).alias("prescription"))
         .count()
         .select(F.col("window.end").alias("period_end"), "prescription.*")
     )
@@ -75,7 +83,7 @@ def duplicate_rx_pairs_stream(
     def alert(batch: DataFrame, batch_id: int) -> None:
         complete = materialize(batch)
         if not complete.isEmpty():
-            write_batch(_partner_alerts(complete, window), path, batch_id)
+            write_batch(_partner_alerts(complete, window, period), path, batch_id)
 
     job.for_each_batch(released, alert)
     job.run()
@@ -116,9 +124,9 @@ def duplicate_rx_late_cutoff_stream(
     )
 
 
-def _partner_alerts(released: DataFrame, window: timedelta) -> DataFrame:
-    """The duplicates of each released period; the period before it only supplies partners."""
-    in_own_period = times.micros_between("ts", "period_end") <= times.micros(window)
+def _partner_alerts(released: DataFrame, window: timedelta, period: timedelta) -> DataFrame:
+    """The duplicates of each released period; the window before it only supplies partners."""
+    in_own_period = times.micros_between("ts", "period_end") <= times.micros(period)
     partnered = duplicates.with_partner(released, window, by=("period_end", *CASE))
     return partnered.where(in_own_period & F.isnotnull("partner")).select(
         "message_id",

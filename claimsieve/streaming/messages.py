@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsieve.operators import identities, messages, topic
-from claimsieve.session import materialize
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources import folders
 from claimsieve.streaming.runtime import StreamJob, write_batch
@@ -23,8 +23,7 @@ def message_monitor_stream(
     texts = messages.message_values(workspace.stream("hl7_messages"))
 
     def store_and_show(batch: DataFrame, batch_id: int) -> None:
-        stored = write_batch(batch, path, batch_id)
-        stored.orderBy("message_id").show(TEXTS_SHOWN, truncate=False, vertical=True)
+        _show_first_texts(write_batch(batch, path, batch_id), batch_id)
 
     job.for_each_batch(texts, store_and_show)
     job.run()
@@ -34,19 +33,18 @@ def message_monitor_stream(
 def message_records_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Parse messages into a table of prescriptions, and quarantine those that have none."""
+    """Parse messages into a table of prescriptions, and quarantine those that have none.
+
+    The two outputs are the partitions `outcome=accepted` and `outcome=quarantined` of one folder,
+    so a batch shows in both at once or in neither. Name that folder as `inputs.message_records`,
+    and the alert streams follow it, which spares each of them reading and parsing the topic.
+    """
     workspace = Workspace(spark, data_dir, settings)
     job, path = StreamJob(workspace, "records"), workspace.output("message_records")
     triaged = messages.triage(workspace.stream("hl7_messages"))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(batch)
-        write_batch(messages.accepted(parsed), path, batch_id)
-        write_batch(messages.rejected(parsed), workspace.output("records_quarantine"), batch_id)
-
-    job.for_each_batch(triaged, store)
+    job.append_to(path, triaged, partition="outcome")
     job.run()
-    return folders.read_table(spark, path, messages.accepted(triaged).schema)
+    return messages.accepted(folders.read_table(spark, path, triaged.schema))
 
 
 def message_dedup_stream(
@@ -84,6 +82,15 @@ def consumer_progress_stream(
     return _keep_up_to_date(workspace, "consumer_ledger", entries, topic.fold_ledger)
 
 
+def _show_first_texts(stored: DataFrame, batch_id: int) -> None:
+    # Finding the ids first lets the second scan skip nearly all of the texts.
+    last_id = stored.orderBy("message_id").limit(TEXTS_SHOWN).agg(F.max("message_id")).first()[0]
+    first = stored.where(F.col("message_id") <= last_id).orderBy("message_id")
+    print(f"Batch {batch_id}")
+    for message_id, raw in first.select("message_id", "raw").take(TEXTS_SHOWN):
+        print(f"{message_id}: {raw!r}")
+
+
 def _keep_up_to_date(
     workspace: Workspace, name: str, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -60,9 +60,12 @@ class StreamJob:
         lateness = times.interval(self._settings.lateness)
         return self.with_end_of_input(rows, ts).withWatermark(ts, lateness)
 
-    def append_to(self, path: str, rows: DataFrame, query: str = "main") -> None:
+    def append_to(
+        self, path: str, rows: DataFrame, query: str = "main", partition: str | None = None
+    ) -> None:
         """Add a query that writes each of the `rows` exactly once to a Parquet table."""
-        self._add(rows.writeStream.format("parquet").option("path", path), query)
+        writer = rows.writeStream.format("parquet").option("path", path)
+        self._add(writer.partitionBy(partition) if partition else writer, query)
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], query: str = "main"

@@ -1,10 +1,12 @@
 """Where one run of a job finds its inputs and leaves its outputs."""
 
+from contextlib import suppress
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.operators.messages import hl7_records
+from claimsieve.operators import messages
 from claimsieve.operators.synonyms import resolve_synonyms, synonym_dim
 from claimsieve.schemas import PRESCRIPTIONS, TABLES, require_schema
 from claimsieve.session import hadoop_path, materialize, scratch_folder
@@ -40,9 +42,10 @@ class Workspace:
             limit = settings.stream.records_per_batch
             return kafka.stream_messages_kafka(self.spark, settings.topic, limit)
         path = self._input_path(name)
-        file_system, location = hadoop_path(self.spark, path)
-        if file_system.listFiles(location, True).hasNext():
+        # A folder that waits for its first file has no schema to check yet.
+        with suppress(AnalysisException):
             require_schema(self.spark.read.parquet(path), TABLES[name], name)
+        file_system, location = hadoop_path(self.spark, path)
         if file_system.isFile(location):
             # The file source takes a folder or a pattern, so a lone file becomes a pattern.
             path = f"{location.getParent()}/{{{location.getName()}}}"
@@ -59,11 +62,18 @@ class Workspace:
 
     def parsed_prescriptions(self) -> DataFrame:
         """The prescriptions in the messages, resolved with the dictionary."""
-        return self._resolved(self.table("hl7_messages"))
+        records = messages.hl7_records(self.table("hl7_messages"))
+        return resolve_synonyms(records, self.table("drug_synonyms")).select(*PRESCRIPTIONS.names)
+
+    def record_stream(self) -> DataFrame:
+        """Prescriptions as they come: from `inputs.message_records`, or parsed afresh."""
+        if "message_records" in self.settings.inputs:
+            return messages.accepted(self.stream("message_records"))
+        return messages.hl7_records(self.stream("hl7_messages")).select(*messages.RECORD_COLUMNS)
 
     def prescription_stream(self) -> DataFrame:
-        """`parsed_prescriptions` as a stream, with the dictionary as it is at the start."""
-        return self._resolved(self.stream("hl7_messages"))
+        """The `record_stream`, resolved with the dictionary as it is at the start."""
+        return resolve_synonyms(self.record_stream(), self.table("drug_synonyms"))
 
     def stored_prescriptions(self, *columns: str) -> DataFrame:
         """Some columns of `prescriptions`, parsed only once however often they are read."""
@@ -94,10 +104,6 @@ class Workspace:
     def _output_dir(self) -> str:
         return self.settings.output_dir or scratch_folder(self.spark, "output")
 
-    def _resolved(self, records: DataFrame) -> DataFrame:
-        resolved = resolve_synonyms(hl7_records(records), self.table("drug_synonyms"))
-        return resolved.select(*PRESCRIPTIONS.names)
-
     def _is_on_kafka(self, name: str) -> bool:
         is_redirected = name in self.settings.inputs
         return name == "hl7_messages" and bool(self.settings.topic.servers) and not is_redirected

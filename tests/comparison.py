@@ -15,10 +15,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     if columns:
         result = result.select(list(columns))
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = zip(*[column.to_pylist() for column in table.columns])
-    exact = [not pa.types.is_floating(field.type) for field in table.schema]
-    last_the_floats = sorted(range(len(exact)), key=lambda index: not exact[index])
-    return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in last_the_floats])
+    table = table.rename_columns([str(index) for index in range(table.num_columns)])
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    floats_last = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    in_order = table.sort_by([(field.name, "ascending") for field in floats_last])
+    return list(zip(*[column.to_pylist() for column in in_order.columns]))
 
 
 def run_sql(query: str, data_dir: str) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from claimsieve.schemas import TABLES
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
-INPUTS = [name for name in TABLES if name != "prescriptions"]
+INPUTS = [name for name in TABLES if name not in ("prescriptions", "message_records")]
 
 
 def at(minutes: float = 0, **more: float) -> datetime:

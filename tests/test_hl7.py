@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import hl7
 from claimsieve.operators import messages
-from tests.comparison import physical_plan, rows_of
-from tests.rows import at, frame, message, record
+from claimsieve.plans.stores import misread_orders
+from claimsieve.statements import statement
+from tests.comparison import physical_plan, rows_of, run_sql
+from tests.rows import at, frame, message, record, write_tables
 
 WRAPPED = (
     "|MSH|^~\\&|APP|Test Clinic|||20240101000007||RDE|1|P|2.3||\n"
@@ -82,6 +84,29 @@ def test_expressions_agree_with_reading_line_by_line(spark):
         assert drugs == [re.match("[A-Za-z]*", name or "")[0] or None for name in wanted[-1]]
 
 
+def test_misread_orders_are_those_that_fail_the_round_trip(spark, any_dir):
+    sent = run_sql(
+        f"""SELECT DISTINCT order_id, drug_name, raw
+        FROM ({statement("messages_publish")}) JOIN rx_orders USING (order_id)""",
+        any_dir,
+    )
+    wanted = []
+    for order_id, typed, text in rows_of(sent):
+        (name,) = values_by_hand(segments_by_hand(text), "RXE-2.2")
+        read = re.match("[A-Za-z]*", name or "")[0] or None
+        if read != typed:
+            wanted.append((order_id, read, "other_drug" if read else "no_drug"))
+    assert rows_of(misread_orders(spark, any_dir), "order_id", "read_drug", "problem") == wanted
+
+
+def test_a_template_that_misplaces_the_patient_is_noticed(spark, tmp_path):
+    templates = [(1, "PID|{patient}|1\rRXE||1^{drug}"), (2, "PID||{patient}\rRXE||1^{drug}")]
+    orders = [(number, at(), 7, "Adol", number) for number in (1, 2)]
+    data = write_tables(tmp_path, rx_orders=orders, message_templates=templates)
+    found = rows_of(misread_orders(spark, data), "order_id", "read_patient", "problem")
+    assert found == [(1, "1", "other_patient")]
+
+
 def test_line_ends_margins_and_wraps_do_not_change_a_record(spark):
     layouts = [WRAPPED, WRAPPED.replace("\n", "\r\n"), WRAPPED[1:].replace("\n       |", "\r")]
     parsed = messages.hl7_records(records_of(spark, *layouts))

@@ -10,12 +10,13 @@ from pathlib import Path
 import pytest
 
 from claimsieve.catalog import JOBS
-from claimsieve.operators import duplicates
+from claimsieve.operators import duplicates, messages
 from claimsieve.schemas import TABLES
 from claimsieve.settings import Settings, Stream
+from claimsieve.statements import statement
 from claimsieve.streaming.runtime import StreamJob
 from claimsieve.workspace import Workspace
-from tests.comparison import assert_matches_statement, rows_of
+from tests.comparison import assert_matches_statement, rows_of, run_sql
 from tests.odd_tables import odd_tables
 from tests.rows import at, claim_rows, deliver, message, record, write_tables
 
@@ -43,7 +44,7 @@ def in_arrival_order(table, rows):
 def crash_before_last_commit(output_dir):
     """Leave the checkpoints as if the job had died just after writing its last batch."""
     for commits in Path(output_dir).glob("checkpoints/*/*/commits"):
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        last = max((int(file.name) for file in commits.iterdir() if file.name.isdigit()), default=0)
         for file in commits.iterdir():
             if file.name.strip(".").split(".")[0] == str(last):
                 file.unlink()
@@ -102,6 +103,24 @@ def test_an_alert_waits_for_the_lateness_and_later_messages_are_dropped(spark, t
     assert rows_of(quarantine, "message_id", "reason") == [(4, "no_drug")]
 
 
+def test_one_parsing_stream_feeds_an_alert_stream_across_a_crash(spark, odd_dir, tmp_path):
+    tables = odd_tables()
+    records, parsed = tables["hl7_messages"], f"{tmp_path}/out/message_records"
+    data = write_tables(tmp_path, drug_synonyms=tables["drug_synonyms"])
+    inputs = {"message_records": parsed, "drug_synonyms": f"{data}/drug_synonyms.parquet"}
+    for delivery in ([], records):
+        deliver(tmp_path, "hl7_messages", delivery)
+        JOBS["message_records_stream"](spark, data, resumable(tmp_path))
+        crash_before_last_commit(tmp_path / "out")
+        settings = replace(resumable(tmp_path, final=bool(delivery)), inputs=inputs)
+        alerts = JOBS["duplicate_rx_alert_stream"](spark, None, settings)
+    assert_matches_statement(alerts, "duplicate_rx_alert_stream", odd_dir)
+
+    unusable = f"FROM ({statement('hl7_quarantine')}) WHERE reason <> 'tombstone'"
+    quarantine = messages.rejected(spark.read.parquet(parsed)).drop("msg_value")
+    assert rows_of(quarantine) == rows_of(run_sql(unusable, odd_dir))
+
+
 def test_a_late_prescription_joins_two_episodes(spark, tmp_path):
     prescribe(tmp_path, (1, 0, "Lortab"), (2, 100, "Norco"))
     prescribe(tmp_path, (3, 50, "Lortab"))
