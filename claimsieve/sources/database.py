@@ -1,7 +1,8 @@
 """The claims table of a relational database, read and written in parallel through JDBC."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from claimsieve.settings import Database
 
 _ROWS_PER_READ = 5_000_000
 _RANGES_PER_PROBE = 256
+_ALWAYS = "1 = 1"
+_COLUMNS = ", ".join(CLAIMS.names)
 
 
 class _IdRange(NamedTuple):
@@ -42,23 +45,21 @@ def open_claims_jdbc(spark: SparkSession, database: Database) -> DataFrame:
     return require_schema(_read(spark, database, database.table), CLAIMS, database.table)
 
 
-def read_claims_jdbc(
-    spark: SparkSession, database: Database, between: tuple[int, int] | None = None
-) -> DataFrame:
-    """All claims, or those with an id `between` two, read over `database.connections` at once.
+def read_claims_jdbc(spark: SparkSession, database: Database) -> DataFrame:
+    """All claims, read over `database.connections` at once.
 
     Each reader gets id ranges with about equally many rows, however sparse or uneven the ids.
     """
     open_claims_jdbc(spark, database)
-    scope = "id BETWEEN {} AND {}".format(*between) if between else "1 = 1"
-    cuts = id_cuts(spark, database, scope)
-    lower = [scope, *(f"{scope} AND id >= {cut}" for cut in cuts)]
-    upper = [*(f" AND id < {cut}" for cut in cuts), ""]
-    rows = _read(spark, database, database.table, [a + b for a, b in zip(lower, upper)])
+    cuts = id_cuts(spark, database)
+    lower = [_ALWAYS, *(f"id >= {cut}" for cut in cuts)]
+    upper = [*(f"id < {cut}" for cut in cuts), _ALWAYS]
+    ranges = [f"{start} AND {end}" for start, end in zip(lower, upper)]
+    rows = _read(spark, database, database.table, ranges)
     return require_schema(rows, CLAIMS, database.table).coalesce(database.connections)
 
 
-def id_cuts(spark: SparkSession, database: Database, scope: str = "1 = 1") -> list[int]:
+def id_cuts(spark: SparkSession, database: Database) -> list[int]:
     """Ascending ids that divide the rows into even shares.
 
     The database counts the rows in stretches of its key index, and overfull stretches are counted
@@ -73,7 +74,7 @@ def id_cuts(spark: SparkSession, database: Database, scope: str = "1 = 1") -> li
         )
         return sorted(_IdRange(*row) for row in _read(spark, database, query).collect())
 
-    pending = count(scope, "0")
+    pending = count(_ALWAYS, "0")
     if not pending:
         return []
     share = min(-(-pending[0].rows // database.connections), _ROWS_PER_READ)
@@ -93,39 +94,59 @@ def id_cuts(spark: SparkSession, database: Database, scope: str = "1 = 1") -> li
 def write_claims_jdbc(claims: DataFrame, database: Database, table: str | None = None) -> None:
     """Append claims in batches of `database.batch_size`. Each task commits all its rows or none.
 
-    A column that `claims` lacks, such as `created_at`, is left to the database's default.
+    A column that `claims` lacks, such as `created_at`, is left to the database's default. A task
+    that is lost after its commit writes its rows again; `append_claims_jdbc` is safe from that.
     """
     claims.write.option("numPartitions", database.connections).jdbc(
         connection_url(database), table or database.table, "append", connection_options(database)
     )
 
 
-def merge_claims_jdbc(changed: DataFrame, database: Database) -> None:
-    """Insert or update claims by id, all or none of them. Updates leave `created_at` alone.
+def append_claims_jdbc(claims: DataFrame, database: Database) -> None:
+    """Insert the claims whose id is new, all or none of them."""
+    with _staged(claims, database) as staging:
+        _execute(claims.sparkSession, database, _insert_new(database.table, staging))
 
-    The rows go to a new staging table in parallel; one MERGE statement then applies them.
-    """
-    spark, staging = changed.sparkSession, f"claims_staging_{uuid.uuid4().hex}"
-    columns = ", ".join(CLAIMS.names)
-    _execute(
-        spark,
-        database,
-        f"CREATE TABLE {staging} AS SELECT {columns} FROM {database.table} WITH NO DATA",
-    )
-    try:
-        write_claims_jdbc(changed, database, staging)
+
+def merge_claims_jdbc(changed: DataFrame, database: Database) -> None:
+    """Insert or update claims by id, all or none of them. Updates leave `created_at` alone."""
+    table = database.table
+    with _staged(changed, database) as staging:
+        assignments = ", ".join(
+            f"{name} = (SELECT MAX(sent.{name}) FROM {staging} sent WHERE sent.id = {table}.id)"
+            for name in ("patient_id", "amount")
+        )
         _execute(
-            spark,
+            changed.sparkSession,
             database,
-            f"MERGE INTO {database.table} held USING {staging} sent ON held.id = sent.id "
-            "WHEN MATCHED THEN UPDATE SET patient_id = sent.patient_id, amount = sent.amount "
-            f"WHEN NOT MATCHED THEN INSERT ({columns}) "
-            "VALUES (sent.id, sent.patient_id, sent.amount, sent.created_at)",
+            f"CREATE INDEX {staging}_id ON {staging} (id)",
+            f"UPDATE {table} SET {assignments} WHERE id IN (SELECT id FROM {staging})",
+            _insert_new(table, staging),
         )
+
+
+@contextmanager
+def _staged(claims: DataFrame, database: Database) -> Iterator[str]:
+    """The name of a new table, filled in parallel. A task that ran twice leaves its rows twice."""
+    spark, staging = claims.sparkSession, f"claims_staging_{uuid.uuid4().hex}"
+    # Checking the table also has Spark load the database's JDBC classes.
+    open_claims_jdbc(spark, database)
+    create = f"CREATE TABLE {staging} AS SELECT {_COLUMNS} FROM {database.table} WITH NO DATA"
+    _execute(spark, database, create)
+    try:
+        write_claims_jdbc(claims, database, staging)
+        yield staging
     finally:
         _execute(spark, database, f"DROP TABLE {staging}")
 
 
+def _insert_new(table: str, staging: str) -> str:
+    return (
+        f"INSERT INTO {table} ({_COLUMNS}) SELECT DISTINCT {_COLUMNS} FROM {staging} sent "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {table} held WHERE held.id = sent.id)"
+    )
+
+
 def _read(
     spark: SparkSession, database: Database, table: str, predicates: list[str] | None = None
 ) -> DataFrame:
@@ -133,12 +154,17 @@ def _read(
     return spark.read.jdbc(url, table, predicates=predicates, properties=options)
 
 
-def _execute(spark: SparkSession, database: Database, statement: str) -> None:
-    """Run one statement as a transaction of its own."""
-    # Resolving the table has Spark load the database's JDBC classes.
-    open_claims_jdbc(spark, database)
+def _execute(spark: SparkSession, database: Database, *statements: str) -> None:
+    """Run the statements as one transaction."""
     properties = spark._jvm.java.util.Properties()
     properties.putAll(connection_options(database))
     manager = spark._jvm.java.sql.DriverManager
     with closing(manager.getConnection(connection_url(database), properties)) as connection:
-        connection.createStatement().execute(statement)
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+        except BaseException:
+            connection.rollback()
+            raise
+        connection.commit()

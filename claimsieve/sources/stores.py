@@ -52,15 +52,11 @@ class DatabaseClaims:
         return materialize(database.read_claims_jdbc(self._spark, self._settings))
 
     def append(self, claims: DataFrame) -> None:
-        low, high = claims.agg(F.min("id"), F.max("id")).first()
-        if low is not None:
-            held = database.read_claims_jdbc(self._spark, self._settings, between=(low, high))
-            new = materialize(claims.join(held, "id", "left_anti"))
-            database.write_claims_jdbc(new, self._settings)
+        database.append_claims_jdbc(claims, self._settings)
 
     def merge(self, merged: DataFrame) -> None:
         changed = merged.where(F.col("outcome") != "unchanged").select(*CLAIMS.names)
-        database.merge_claims_jdbc(materialize(changed), self._settings)
+        database.merge_claims_jdbc(changed, self._settings)
 
 
 class Outbox:

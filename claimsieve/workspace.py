@@ -1,5 +1,6 @@
 """Where one run of a job finds its inputs and leaves its outputs."""
 
+import logging
 from contextlib import suppress
 from functools import cached_property
 
@@ -14,6 +15,8 @@ from claimsieve.settings import Settings, SettingsError
 from claimsieve.sources import folders, kafka
 from claimsieve.sources.stores import ClaimsStore, DatabaseClaims, FolderClaims, Outbox
 
+log = logging.getLogger(__name__)
+
 
 class Workspace:
     """Inputs are the Parquet tables `<data_dir>/<name>.parquet`, unless the settings name another
@@ -102,7 +105,9 @@ class Workspace:
 
     @cached_property
     def _output_dir(self) -> str:
-        return self.settings.output_dir or scratch_folder(self.spark, "output")
+        folder = self.settings.output_dir or scratch_folder(self.spark, "output")
+        log.info("Outputs go to %s", folder)
+        return folder
 
     def _is_on_kafka(self, name: str) -> bool:
         is_redirected = name in self.settings.inputs

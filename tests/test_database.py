@@ -102,6 +102,15 @@ def test_claims_without_a_time_get_that_of_the_database(spark, new_database):
     assert min(stored) >= (start,)
 
 
+@pytest.mark.parametrize(
+    ("write", "amount"), [(jdbc.append_claims_jdbc, 10), (jdbc.merge_claims_jdbc, 11)]
+)
+def test_rows_of_a_task_that_ran_twice_are_stored_once(spark, new_database, write, amount):
+    database = new_database(claim_rows([10]))
+    write(frame(spark, "claims", claim_rows([11, 20]) * 2), database)
+    assert rows_of(jdbc.open_claims_jdbc(spark, database)) == claim_rows([amount, 20])
+
+
 def test_a_merge_that_fails_changes_nothing(spark, new_database):
     claims = claim_rows([10, 20])
     database = new_database(claims)

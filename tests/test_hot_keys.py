@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimsieve.operators import skew
 from claimsieve.operators.components import connected_components
 from claimsieve.operators.ordered import Ordered, largest, smallest, total, with_place
+from claimsieve.session import materialize
 from tests.comparison import physical_plan, rows_of
 
 SIZE, TASKS = 6000, 16
@@ -29,7 +30,8 @@ def table(spark, rows, set_conf):
     set_conf("spark.sql.shuffle.partitions", str(TASKS))
     set_conf("spark.sql.adaptive.enabled", "false")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return spark.createDataFrame(pa.table(list(zip(*rows)), ["id", "key", "time"]))
+    columns = pa.table(list(zip(*rows)), ["id", "key", "time"])
+    return materialize(spark.createDataFrame(columns))
 
 
 def busiest_task_share(result):
