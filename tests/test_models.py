@@ -169,6 +169,18 @@ def test_peer_groups_are_tight_and_distances_lead_to_their_means(spark, request,
     assert (own**2).mean() <= 0.4 * (points**2).sum(axis=1).mean()
 
 
+def test_auditors_find_more_fraud_among_the_most_unusual_patients(spark, sample_dir):
+    ranked = JOBS["patient_anomaly_ranking"](spark, sample_dir).toArrow().to_pandas()
+    verdicts = run_sql(
+        """SELECT printf('%07d', patient_id) AS patient_key, avg(is_fraud::INT) AS fraud_share
+        FROM claims JOIN claim_reviews ON id = claim_id GROUP BY ALL""",
+        sample_dir,
+    )
+    audited = ranked.merge(verdicts.to_pandas())
+    most_unusual = audited[audited.place <= len(ranked) / 20]
+    assert most_unusual.fraud_share.mean() > 1.5 * audited.fraud_share.mean()
+
+
 def test_an_odd_combination_of_ordinary_habits_ranks_first(spark):
     draw = random.Random(0)
     visits = [draw.randrange(1, 30) for _ in range(500)]
