@@ -60,9 +60,12 @@ def peer_groups(measures: DataFrame, groups: int = 5) -> DataFrame:
 
     axes = range(len(PEER_MEASURES))
     mean_point = F.array(*[F.avg(F.col("point")[axis]) for axis in axes])
+    # Spark's block solver fails where there are fewer different points than groups.
+    clustering = KMeans(
+        k=groups, weightCol="count", initSteps=groups - 1, maxIter=100, tol=0.01, solver="row"
+    )
     for seed in range(_CLUSTERING_ATTEMPTS):
-        clustering = KMeans(k=groups, seed=seed, weightCol="count", initSteps=groups - 1)
-        centres = clustering.setMaxIter(100).setTol(0.01).fit(training).clusterCenters()
+        centres = clustering.setSeed(seed).fit(training).clusterCenters()
         distances = _distances("point", centres)
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         assigned = points.withColumn("peer_group", nearest.cast("int"))

@@ -62,10 +62,14 @@ def without_retries(records: DataFrame) -> DataFrame:
 
     Works on streams too, where a watermark on `ts` says how long to wait for copies.
     """
-    sets = records.groupBy("ts", "msg_value").agg(
-        F.min("message_id").alias("message_id"), F.count("msg_value").alias("copy_count")
+    # A stream's first watermark is time zero. The window keeps records stamped zero ahead of it.
+    same_time = F.window("ts", "1 second"), F.unix_micros("ts").alias("micros")
+    return (
+        records.groupBy(*same_time, "msg_value")
+        .agg(F.min("message_id").alias("message_id"), F.count("msg_value").alias("copy_count"))
+        .where(F.col("copy_count") > 0)
+        .select("message_id", F.timestamp_micros("micros").alias("ts"), "copy_count", "msg_value")
     )
-    return sets.where(F.col("copy_count") > 0).select("message_id", "ts", "copy_count", "msg_value")
 
 
 def archive_rows(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsieve.session import hadoop_path, materialize
+from claimsieve.session import hadoop_path, materialize, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,7 @@ _SPARK_OUTPUT = re.compile(
     r"part-.*|\..*\.crc|_SUCCESS|_temporary|\.spark-staging-.*|_version_\d+|_draft_\w{32}"
 )
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_DAY_ROWS = 100_000
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
@@ -109,13 +110,17 @@ def replace_days(
     def folder(value: date | None) -> str:
         return f"{day}={value or _NULL_PARTITION}"
 
-    outdated = {name for name in entries(spark, path) if name.startswith(f"{day}=")}
+    rows = materialize(rows)
+    sizes = {folder(value): size for value, size in rows.groupBy(day).count().collect()}
+    outdated = {name for name in entries(spark, path) if name.startswith(f"{day}=")} - set(sizes)
     if days is not None:
         outdated &= set(map(folder, days))
-    if outdated:
-        rows = materialize(rows)
-        outdated -= {folder(row[day]) for row in rows.select(day).distinct().collect()}
-    writer = replacing(clustered_by_day(rows, day), path, day)
+    if max(sizes.values(), default=0) > _SMALL_DAY_ROWS:
+        arranged = clustered_by_day(rows, day)
+    else:
+        # Going by bytes, Spark would leave one task to open the files of all these days in turn.
+        arranged = rows.repartition(min(len(sizes), shuffle_partitions(spark)) or 1, day)
+    writer = replacing(arranged, path, day)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     for name in outdated:
         replace_table(rows.drop(day).limit(0), f"{path}/{name}")

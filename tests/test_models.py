@@ -169,6 +169,16 @@ def test_peer_groups_are_tight_and_distances_lead_to_their_means(spark, request,
     assert (own**2).mean() <= 0.4 * (points**2).sum(axis=1).mean()
 
 
+@pytest.mark.parametrize("different", [1, 3, 5])
+def test_few_different_patients_each_get_a_group_of_their_own(spark, different):
+    measure = F.col("patient_id") % different
+    rows = spark.range(30).toDF("patient_id")
+    peers = patients.peer_groups(rows.withColumns(dict.fromkeys(patients.PEER_MEASURES, measure)))
+    groups, distances = zip(*rows_of(peers, "peer_group", "distance"))
+    assert set(groups) == set(range(different))
+    assert distances == pytest.approx([0] * 30, abs=1e-9)
+
+
 def test_auditors_find_more_fraud_among_the_most_unusual_patients(spark, sample_dir):
     ranked = JOBS["patient_anomaly_ranking"](spark, sample_dir).toArrow().to_pandas()
     verdicts = run_sql(

@@ -3,7 +3,7 @@
 import json
 import random
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -129,6 +129,14 @@ def test_a_late_prescription_joins_two_episodes(spark, tmp_path):
     assert rows_of(alerts, "first_ts", "last_ts", "rx_count") == [(at(), at(100), 3)]
 
 
+def test_retries_from_a_producer_whose_clock_is_unset_are_not_lost(spark, tmp_path):
+    zero = datetime(1970, 1, 1, tzinfo=UTC)
+    deliver(tmp_path, "hl7_messages", [record(2, zero, "text"), record(1, zero, "text")])
+    JOBS["message_dedup_stream"](spark, str(tmp_path), resumable(tmp_path, final=True))
+    kept = spark.read.parquet(f"{tmp_path}/out/distinct_messages")
+    assert rows_of(kept) == [(1, zero, 2, b"text")]
+
+
 def test_closed_windows_leave_the_state(spark, tmp_path):
     prescribe(tmp_path, *[(hour, 60 * hour, "Lortab") for hour in range(100)])
     settings = replace(resumable(tmp_path, lateness=LATENESS), starter_dictionary=True)
