@@ -167,6 +167,11 @@ def plain_number(text: Column | str) -> Column:
     return extract(text, r"\A([0-9]+(?:\.[0-9]+)?)\z").cast("double")
 
 
+def listed(text: Column | str) -> Column:
+    """The non-empty items of a list with commas, in order; none for null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), ","), "")
+
+
 def local_minute(text: Column | str) -> Column:
     """Twelve digits from year to minute as a local time; null unless they form a real one."""
     digits = extract(text, r"\A(?!0000)([0-9]{12})\z")

@@ -235,11 +235,6 @@ def early_refills(orders: DataFrame, window: timedelta = HOUR, share: float = 0.
     )
 
 
-def supply_days() -> Column:
-    """How long an order lasts at one unit per giving time; null if it is taken as needed."""
-    return F.try_divide("quantity", F.size("give_times")).alias("supply_days")
-
-
 def duplicate_rx_pairs(
     resolved: DataFrame, window: timedelta = HOUR, tile_rows: int = 512
 ) -> DataFrame:

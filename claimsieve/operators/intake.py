@@ -23,7 +23,8 @@ def judge_for_append(submissions: DataFrame, stored: DataFrame) -> DataFrame:
     stored is recognised by its values and still counts as accepted, so a rerun judges alike.
     """
     checked = materialize(check_submissions(submissions.distinct()))
-    values = ["patient_id", "amount", "created_at"]
+    touched = _with_ids(stored, checked.select(F.col("claim_id").alias("id")).distinct())
+    held = touched.select("id", F.struct("patient_id", "amount", "created_at"))
     offered = F.struct("patient_id", "amount", F.col("sent_at").alias("created_at"))
     winners = (
         checked.where(F.col("reason").isNull())
@@ -32,7 +33,7 @@ def judge_for_append(submissions: DataFrame, stored: DataFrame) -> DataFrame:
             F.min("submission_id").alias("winner"),
             F.min_by(offered, "submission_id").alias("offered"),
         )
-        .join(stored.select("id", F.struct(*values)).toDF("claim_id", "held"), "claim_id", "left")
+        .join(held.toDF("claim_id", "held"), "claim_id", "left")
         .select("claim_id", "winner", (F.col("held") != F.col("offered")).alias("is_taken"))
     )
     conflict = F.when(F.col("is_taken"), "id_exists").when(
@@ -63,21 +64,23 @@ def latest_versions(submissions: DataFrame) -> DataFrame:
     )
 
 
-def merge_claims(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """The stored claims with `versions` merged in, each `inserted`, `updated` or `unchanged`."""
+def claim_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """The claims that `versions` would add or alter, with the `outcome` inserted or updated.
+
+    An updated claim keeps its `created_at`.
+    """
     values = F.struct("patient_id", "amount")
-    old = stored.select("id", values.alias("old"), "created_at")
-    new = versions.select("id", values.alias("new"), F.col("created_at").alias("first_sent"))
+    old = _with_ids(stored, versions).select("id", values, "created_at").toDF("id", "old", "since")
     is_new = F.col("old").isNull()
-    outcome = F.when(is_new, "inserted").when(F.col("old") != F.col("new"), "updated")
     return (
-        old.join(new, "id", "full")
-        .withColumn("current", F.coalesce("new", "old"))
+        versions.join(old, "id", "left")
+        .where(~values.eqNullSafe(F.col("old")))
         .select(
             "id",
-            "current.*",
-            F.when(is_new, F.col("first_sent")).otherwise(F.col("created_at")).alias("created_at"),
-            outcome.otherwise("unchanged").alias("outcome"),
+            "patient_id",
+            "amount",
+            F.when(is_new, F.col("created_at")).otherwise(F.col("since")).alias("created_at"),
+            F.when(is_new, "inserted").otherwise("updated").alias("outcome"),
         )
     )
 
@@ -133,3 +136,11 @@ def order_claims(orders: DataFrame) -> DataFrame:
         "amount",
         F.col("ordered_at").alias("created_at"),
     )
+
+
+def _with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored claims with these ids.
+
+    An outer join would always shuffle the whole store. Here Spark can broadcast ids that are few.
+    """
+    return stored.join(ids, "id", "left_semi")

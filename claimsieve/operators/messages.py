@@ -238,25 +238,31 @@ def order_details(records: DataFrame) -> DataFrame:
     messages = patient_messages(records).withColumn("stretches", F.split(marked, "\n"))
     orders = explode_drugs(messages).withColumn("order", F.get("stretches", "rxe_no"))
     controls = hl7.values(F.get("stretches", F.col("rxe_no") - 1), "ORC-1")
-    times = F.split(F.coalesce(of_order("RXE-1.2.2"), F.lit("")), ",")
     return orders.select(
         "message_id",
         "rxe_no",
-        "ts",
-        "patient_id",
-        "rxe_drug",
         of_order("RXE-2.1").alias("drug_code"),
         hl7.plain_number(of_order("RXE-3")).alias("dose"),
         of_order("RXE-5.1").alias("dose_unit"),
         hl7.plain_number(of_order("RXE-10")).alias("quantity"),
         of_order("RXE-1.2.1").alias("frequency"),
-        F.array_remove(times, "").alias("give_times"),
+        hl7.listed(of_order("RXE-1.2.2")).alias("give_times"),
         hl7.local_minute(of_order("RXE-1.4")).alias("start_at"),
         hl7.joined(F.try_element_at(controls, F.lit(-1))).alias("order_control"),
         of_order("RXR-1.2").alias("route"),
     )
 
 
+def order_supplies(records: DataFrame) -> DataFrame:
+    """Prescriptions with `supply_days`, how long each lasts at one unit per giving time.
+
+    That is null for a drug that is taken as needed.
+    """
+    orders = explode_drugs(patient_messages(records), quantity="RXE-10", times="RXE-1.2.2")
+    days = F.try_divide(hl7.plain_number("quantity"), F.size(hl7.listed("times")))
+    return orders.select(*RECORD_COLUMNS, days.alias("supply_days"))
+
+
 def observations(records: DataFrame) -> DataFrame:
     """One row per OBX segment of a patient's message; lengths and weights also in metric units."""
     addresses = {"obs_code": "OBX-3.1", "obs_text": "OBX-5", "obs_unit": "OBX-6.1"}

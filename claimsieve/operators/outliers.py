@@ -47,8 +47,13 @@ def suspicious_claims(claims: DataFrame, k: float = 1.0, single_file: bool = Fal
     suits only reports that people will open by hand.
     """
     flagged = mark_suspicious(claims, k).where("above_bound")
-    sort = flagged.repartition(1).sortWithinPartitions if single_file else flagged.orderBy
-    return sort(F.desc("amount"), "id").select("id", "patient_id", *report_columns())
+    order = F.desc("amount"), "id"
+    if single_file:
+        in_order = flagged.repartition(1).sortWithinPartitions(*order)
+    else:
+        # A sort samples its input first. After this small shuffle, that needs no third scan.
+        in_order = flagged.repartition("id").orderBy(*order)
+    return in_order.select("id", "patient_id", *report_columns())
 
 
 def suspicious_patients(claims: DataFrame, k: float = 1.0) -> DataFrame:

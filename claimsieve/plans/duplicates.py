@@ -119,9 +119,8 @@ def multi_doctor_patients(
 def early_refills(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find renewals of a drug, by any name, while over a quarter of the last supply is left."""
     workspace = Workspace(spark, data_dir, settings)
-    details = messages.order_details(workspace.table("hl7_messages"))
-    resolved = synonyms.resolve_synonyms(details, workspace.table("drug_synonyms"))
-    orders = materialize(resolved.select(*RULE_COLUMNS, duplicates.supply_days()))
+    supplies = messages.order_supplies(workspace.table("hl7_messages"))
+    orders = materialize(synonyms.resolve_synonyms(supplies, workspace.table("drug_synonyms")))
     return duplicates.early_refills(orders, settings.window)
 
 

@@ -130,12 +130,14 @@ def replace_days(
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` is not in `stored`. Appending only these makes a load repeatable.
 
-    Only the range of keys that `rows` span is looked up, which for rising ids is a small part.
+    Only the range of keys that `rows` span is looked up. For rising ids that range is usually
+    empty, and then nothing is shuffled.
     """
     if stored.isEmpty():
         return rows
     low, high = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(stored.where(F.col(key).between(low, high)).select(key), key, "left_anti")
+    in_range = stored.where(F.col(key).between(low, high)).select(key)
+    return rows if in_range.isEmpty() else rows.join(in_range, key, "left_anti")
 
 
 def append_new(rows: DataFrame, path: str, key: str) -> None:

@@ -3,7 +3,6 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimsieve.schemas import CLAIMS, PUBLISHED_RECORDS
 from claimsieve.session import materialize
@@ -20,8 +19,8 @@ class ClaimsStore(Protocol):
     def append(self, claims: DataFrame) -> None:
         """Add those of the `claims`, which differ in id, whose id is not stored yet."""
 
-    def merge(self, merged: DataFrame) -> None:
-        """Take over the result of `intake.merge_claims`, wholly or not at all."""
+    def merge(self, claims: DataFrame) -> None:
+        """Store the `claims` in place of any with their ids, all of them or none."""
 
 
 class FolderClaims:
@@ -38,8 +37,8 @@ class FolderClaims:
     def append(self, claims: DataFrame) -> None:
         folders.append_new(claims, self._table.folder(self._table.version()), "id")
 
-    def merge(self, merged: DataFrame) -> None:
-        self._table.commit(merged)
+    def merge(self, claims: DataFrame) -> None:
+        self._table.commit(self.read().join(claims, "id", "left_anti").unionByName(claims))
 
 
 class DatabaseClaims:
@@ -54,9 +53,8 @@ class DatabaseClaims:
     def append(self, claims: DataFrame) -> None:
         database.append_claims_jdbc(claims, self._settings)
 
-    def merge(self, merged: DataFrame) -> None:
-        changed = merged.where(F.col("outcome") != "unchanged").select(*CLAIMS.names)
-        database.merge_claims_jdbc(changed, self._settings)
+    def merge(self, claims: DataFrame) -> None:
+        database.merge_claims_jdbc(claims, self._settings)
 
 
 class Outbox:

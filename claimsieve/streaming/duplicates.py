@@ -21,7 +21,6 @@ from claimsieve.workspace import Workspace
 
 # The end of the input has no message id; with this one it arrives after everything else.
 _LAST_MESSAGE_ID = 2**63 - 1
-_PERIODS_PER_LATENESS = 16
 
 
 def duplicate_rx_alert_stream(
@@ -69,9 +68,7 @@ def duplicate_rx_pairs_stream(
     """
     workspace = Workspace(spark, data_dir, settings)
     job, path = StreamJob(workspace, "partner_alerts"), workspace.output("partner_alerts")
-    window = settings.window
-    # The longer the periods, the fewer rows are held twice, and a long wait hides the added delay.
-    period = max(window, settings.stream.lateness // _PERIODS_PER_LATENESS)
+    window, period = settings.window, job.holding_period(settings.window)
     with_lead_in = F.window("ts", times.interval(window + period), times.interval(period))
     released = (
         job.with_watermark(workspace.prescription_stream(), "ts")

@@ -5,6 +5,7 @@ import math
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 # Later than any real instant, yet far from overflowing when a window is added to it.
 END_OF_TIME_MICROS = 2**62
 
+_PERIODS_PER_LATENESS = 16
+
 # These apply to the job's queries unless the session says otherwise.
 _STREAMING_DEFAULTS = {
     # State lives on disk, so it can outgrow the executors' memory.
@@ -60,6 +63,14 @@ class StreamJob:
         lateness = times.interval(self._settings.lateness)
         return self.with_end_of_input(rows, ts).withWatermark(ts, lateness)
 
+    def holding_period(self, window: timedelta) -> timedelta:
+        """How much time to release at once, where rows are judged by others within `window`.
+
+        Rows near a border are held for both periods, so longer periods need less state. They also
+        delay alerts, which is kept to a small part of the allowed lateness.
+        """
+        return max(window, self._settings.lateness // _PERIODS_PER_LATENESS)
+
     def append_to(
         self, path: str, rows: DataFrame, query: str = "main", partition: str | None = None
     ) -> None:

@@ -57,6 +57,7 @@ def test_applying_the_rule_reads_only_needed_columns_and_joins_nothing(spark, sa
     assert "ReadSchema: struct<amount:decimal(38,18)>" in plan
     assert "ReadSchema: struct<id:bigint,patient_id:bigint,amount:decimal(38,18)>" in plan
     assert "Join" not in plan
+    assert plan.index("rangepartitioning") < plan.index("hashpartitioning") < plan.index("Filter")
 
 
 def test_the_report_is_ordered_by_number_and_replaces_an_earlier_one(spark, tmp_path, caplog):

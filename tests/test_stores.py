@@ -1,5 +1,6 @@
 """Tables in folders: loads that are repeated or interrupted, and the scratch space."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,12 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from claimsieve.operators import intake
 from claimsieve.plans import stores as jobs
 from claimsieve.schemas import CLAIMS
 from claimsieve.session import materialize, scratch_folder, scratch_scope
 from claimsieve.settings import Settings, Topic
 from claimsieve.sources import folders
-from tests.comparison import assert_matches_statement, rows_of
+from tests.comparison import assert_matches_statement, physical_plan, rows_of
 from tests.odd_tables import odd_tables
 from tests.rows import at, claim_rows, frame, write_tables
 
@@ -43,6 +45,12 @@ def test_merging_again_leaves_the_store_as_it_is(spark, odd_dir, tmp_path):
     assert second == [(*claim, "unchanged") for claim in first]
 
 
+def test_a_few_corrections_are_judged_without_shuffling_the_store(spark):
+    stored = spark.range(10**9).selectExpr("id", "id patient_id", "42.0 amount", "now() created_at")
+    changes = intake.claim_changes(stored.to(CLAIMS), frame(spark, "claims", claim_rows([43])))
+    assert re.search("BroadcastHashJoin .*LeftSemi, BuildRight", physical_plan(changes))
+
+
 def test_an_order_is_published_once_or_set_aside(spark, tmp_path):
     orders = [(1, at(), 7, "A$1", 1), (2, at(), None, "A", 1), (3, at(), 7, "", 1)]
     orders += [orders[0], (4, at(), 7, "A", 9)]

@@ -1,5 +1,6 @@
 """Streams across stops, crashes and late arrivals. All rows are made up for these tests."""
 
+import itertools
 import json
 import random
 from dataclasses import replace
@@ -163,6 +164,28 @@ def test_a_claim_waits_for_a_message_feed_that_lags_behind(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/undated_claims"), "id") == [(4,)]
 
 
+def test_the_borders_of_holding_periods_hide_no_neighbour(spark, tmp_path):
+    draw, reach = random.Random(0), 7
+    minutes = sorted(draw.choices(range(3000), k=400))
+    prescribed = [(n, minute, draw.choice(["Adol", "Norco"])) for n, minute in enumerate(minutes)]
+    prescribe(tmp_path, *prescribed)
+    deliver(tmp_path, "claims", [(minute, 1, Decimal(42), at(minute)) for minute in range(3000)])
+    stream = Stream(lateness=timedelta(hours=4))
+    settings = Settings(window=timedelta(minutes=reach), starter_dictionary=True, stream=stream)
+
+    unbacked = JOBS["unbacked_claims_stream"](spark, str(tmp_path), settings)
+    backed = {minute + gap for minute in minutes for gap in range(1 - reach, reach)}
+    assert rows_of(unbacked, "id") == [(minute,) for minute in range(3000) if minute not in backed]
+
+    partners = {
+        second[0]: first[0]
+        for first, second in itertools.combinations(prescribed, 2)
+        if second[1] - first[1] < reach and first[2] != second[2]
+    }
+    alerts = JOBS["duplicate_rx_pairs_stream"](spark, str(tmp_path), settings)
+    assert rows_of(alerts, "message_id", "partner_message_id") == sorted(partners.items())
+
+
 def test_submissions_are_judged_by_the_bound_of_the_first_run(spark, tmp_path):
     submissions = [(1, at(), 11, 1, Decimal(50)), (2, at(), 12, None, Decimal(50))]
     data = write_tables(tmp_path, claims=claim_rows([10, 20]), claim_submissions=submissions)
