@@ -18,7 +18,7 @@ from claimsieve.functions.times import DAY, HOUR
 from claimsieve.operators.ordered import Ordered, largest, smallest
 from claimsieve.operators.skew import salted_join
 from claimsieve.operators.synonyms import resolve_synonyms, with_edited_group
-from claimsieve.session import materialize
+from claimsieve.session import materialize, shuffle_partitions
 
 CASE = ("patient_id", "grp")
 PRESCRIPTION_ORDER = ("ts", "message_id", "rxe_no")
@@ -256,20 +256,23 @@ def duplicate_rx_pairs(
         F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"),
     )
     sides = materialize(salted_join(rows, _burst_pairs(bursts, reach), [*CASE, "burst"]))
+    tile = [*CASE, "pair", "first_tile", "second_tile"]
 
     def side(own: str, other: str) -> DataFrame:
-        return sides.where(F.col("side") == own).select(
+        copies = sides.where(F.col("side") == own).select(
             *CASE,
             "pair",
             F.pmod(F.hash("message_id", "rxe_no"), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
             F.struct(*PRESCRIPTION_ORDER).alias(own),
         )
+        # Left to itself, Spark would size the tasks by this small input, not by the pairs.
+        return copies.repartition(shuffle_partitions(resolved.sparkSession), *tile)
 
     gap = times.micros_between("first.ts", "second.ts")
     return (
         side("first", "second")
-        .join(side("second", "first"), [*CASE, "pair", "first_tile", "second_tile"])
+        .join(side("second", "first"), tile)
         .where((F.col("first") < F.col("second")) & (gap < reach))
         .select(
             F.col("first.message_id").alias("first_message_id"),

@@ -1,4 +1,4 @@
-"""Joins and top-k selections that stay balanced when one key holds much of a table.
+"""Joins, writes and top-k selections that stay balanced when one key holds much of a table.
 
 Samples only decide how work is spread over tasks. They never affect which rows come out.
 """
@@ -64,8 +64,7 @@ def salted_join(
     spread = F.lit(_SHARES_PER_TASK**2) if facts.isStreaming else _spread(facts, on)
     if spread is None:
         return _join(facts, details, on, how)
-    # A salt made of the row's own values is the same when a lost task is run again.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), spread))
+    salted = facts.withColumn("_salt", _salt(facts, spread))
     alike = details.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
     copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
@@ -85,6 +84,17 @@ def lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "
     return salted_join(facts, details, on, how)
 
 
+def clustered_by(rows: DataFrame, key: str) -> DataFrame:
+    """Give the rows of a key to one task, but those of a hot key to many.
+
+    Unlike Spark's rebalancing this goes by rows, not by bytes, since copies of a row compress to
+    almost nothing. The key column is read more than once.
+    """
+    spread = _spread(rows, [key])
+    salt = [] if spread is None else [_salt(rows, spread)]
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key, *salt)
+
+
 def merge_lane() -> Column:
     """A grouping key that merges the partial results of very many tasks in two steps."""
     return F.spark_partition_id() % _MERGE_LANES
@@ -113,6 +123,11 @@ def _spread(facts: DataFrame, on: Sequence[str]) -> Column | None:
     return F.coalesce(*choices, F.lit(1))
 
 
+def _salt(rows: DataFrame, spread: Column) -> Column:
+    """Made of the row's own values, so that it is the same when a lost task is run again."""
+    return F.pmod(F.hash(*rows.columns), spread)
+
+
 def _join(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     other = {key: f"_other_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()]

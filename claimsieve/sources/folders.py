@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsieve.session import hadoop_path, materialize, shuffle_partitions
+from claimsieve.operators.skew import clustered_by
+from claimsieve.session import hadoop_path, materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,6 @@ _SPARK_OUTPUT = re.compile(
     r"part-.*|\..*\.crc|_SUCCESS|_temporary|\.spark-staging-.*|_version_\d+|_draft_\w{32}"
 )
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_DAY_ROWS = 100_000
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
@@ -93,11 +93,6 @@ def write_report(lines: DataFrame, path: str) -> DataFrame:
     return spark.read.csv(path, schema=lines.schema, header=True)
 
 
-def clustered_by_day(rows: DataFrame, day: str) -> DataFrame:
-    """Arrange rows so that a day is written by one task, but a very large day by many."""
-    return rows.hint("rebalance", day)
-
-
 def replace_days(
     rows: DataFrame, path: str, day: str, days: Iterable[date | None] | None = None
 ) -> DataFrame:
@@ -111,16 +106,12 @@ def replace_days(
         return f"{day}={value or _NULL_PARTITION}"
 
     rows = materialize(rows)
-    sizes = {folder(value): size for value, size in rows.groupBy(day).count().collect()}
-    outdated = {name for name in entries(spark, path) if name.startswith(f"{day}=")} - set(sizes)
+    outdated = {name for name in entries(spark, path) if name.startswith(f"{day}=")}
     if days is not None:
         outdated &= set(map(folder, days))
-    if max(sizes.values(), default=0) > _SMALL_DAY_ROWS:
-        arranged = clustered_by_day(rows, day)
-    else:
-        # Going by bytes, Spark would leave one task to open the files of all these days in turn.
-        arranged = rows.repartition(min(len(sizes), shuffle_partitions(spark)) or 1, day)
-    writer = replacing(arranged, path, day)
+    if outdated:
+        outdated -= {folder(row[day]) for row in rows.select(day).distinct().collect()}
+    writer = replacing(clustered_by(rows, day), path, day)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     for name in outdated:
         replace_table(rows.drop(day).limit(0), f"{path}/{name}")

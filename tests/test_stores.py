@@ -76,8 +76,7 @@ def test_overlapping_loads_archive_each_message_once_with_its_bytes(spark, odd_d
     assert rows_of(stored, "message_id", "ts", "msg_value") == sorted(sent)
 
 
-def test_a_very_large_day_is_written_by_several_tasks(spark, tmp_path, set_conf):
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+def test_a_very_large_day_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(200_000, numPartitions=4).withColumn("day", F.lit(at().date()))
     assert folders.replace_days(rows, str(tmp_path), "day").count() == 200_000
     assert len(list(tmp_path.glob("day=2024-03-01/part-*"))) > 1
