@@ -70,8 +70,8 @@ def peer_groups(measures: DataFrame, groups: int = 5) -> DataFrame:
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         assigned = points.withColumn("peer_group", nearest.cast("int"))
         means = dict(assigned.groupBy("peer_group").agg(mean_point).collect())
-        # A centre can end up without patients; another start then gives all groups members.
-        if len(means) == len(centres):
+        # A start can yield too few centres, or one without patients; another one then follows.
+        if len(means) == groups or len(means) == training.count():
             break
     to_means = _distances("point", [means.get(group, at) for group, at in enumerate(centres)])
     return assigned.withColumn("distance", to_means[F.col("peer_group")]).drop("point")

@@ -32,12 +32,18 @@ def build_session(
     """A session for the jobs. Master, memory and partitions normally come from spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
+    for name, value in (_SQL_DEFAULTS | machine_defaults(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a session on one machine, where Spark's 200 partitions only add overhead."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if _is_local(spark) else {}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,7 +57,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="claimsieve-"))
         shared = context.getCheckpointDir()
@@ -92,3 +98,7 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that serves `path`, and the path in that system's own type."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

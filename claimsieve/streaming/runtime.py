@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsieve.functions import times
-from claimsieve.session import scratch_scope
+from claimsieve.session import machine_defaults, scratch_scope
 from claimsieve.sources import folders
 from claimsieve.workspace import Workspace
 
@@ -138,9 +138,10 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Queries copy the session's settings when they start, so these need not stay in it."""
-    unset = [name for name in _STREAMING_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = _STREAMING_DEFAULTS | machine_defaults(spark)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STREAMING_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

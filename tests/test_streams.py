@@ -227,13 +227,18 @@ def test_a_following_stream_takes_up_files_that_arrive_while_it_runs(spark, tmp_
     assert spark.streams.active == []
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
-    setting = "spark.sql.streaming.stateStore.providerClass"
+def test_state_is_kept_on_disk_per_core_without_changing_the_session(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    partitions = "spark.sql.shuffle.partitions"
+    session = spark.newSession()
+    session.conf.unset(partitions)
     deliver(tmp_path, "claims", claim_rows([1]))
-    JOBS["claim_stats_stream"](spark, str(tmp_path), resumable(tmp_path))
+    JOBS["claim_stats_stream"](session, str(tmp_path), resumable(tmp_path))
     offsets = (tmp_path / "out/checkpoints/weekly_stats/main/offsets/0").read_text().splitlines()
-    assert "RocksDB" in json.loads(offsets[1])["conf"][setting]
-    assert spark.conf.get(setting, None) is None
+    used = json.loads(offsets[1])["conf"]
+    assert "RocksDB" in used[provider]
+    assert int(used[partitions]) == spark.sparkContext.defaultParallelism
+    assert [session.conf.get(name, None) for name in (provider, partitions)] == [None, None]
 
 
 @pytest.mark.parametrize(("mode", "store"), [("k", "published_messages"), ("d", "claims_store")])
