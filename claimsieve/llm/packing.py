@@ -94,7 +94,9 @@ def sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataF
     Sequences are filled up to `capacity` with `pad_id`, unless their length is a power of two.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    rows = packed.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), in_order.alias("pieces"))
+    rows = packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("tokens"), in_order.alias("pieces")
+    )
     missing = F.when(F.bit_count("tokens") == 1, 0).otherwise(capacity - F.col("tokens"))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), missing))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, piece: F.concat(head, piece))

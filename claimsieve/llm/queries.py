@@ -2,14 +2,29 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import packing, sharding, simhash, urls
+from claimsieve.llm import (
+    decontamination,
+    language,
+    licenses,
+    lm_scoring,
+    neighbours,
+    packing,
+    pii,
+    sharding,
+    simhash,
+    urls,
+)
+from claimsieve.llm.license_templates import CATEGORIES
+from claimsieve.llm.pii_examples import starter_examples
 from claimsieve.llm.tasks import text_of
 from claimsieve.session import hadoop_path, materialize
 
 SHARDS = 24
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Host, path and verdict.
@@ -35,6 +50,30 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(tasks, "doc_id") if is_small_file and tasks > 1 else docs
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that must not get into training data."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the well-formed ones."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    tagger = pii.train_pii_tagger(starter_examples(spark))
+    return pii.find_pii(read_documents(spark, data_dir).select("doc_id", "text"), tagger).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERNS],
+        F.sha2(joined(of_kind(*pii.PATTERNS)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, along a Hilbert curve over language, source and size."""
     text = text_of("text").cast("binary")
@@ -58,12 +97,33 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other embeddings of every fiftieth id, among all embeddings."""
+    index = neighbours.build_index(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    asking = index.entries.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(index, asking, NEIGHBOURS)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, in hex, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contaminated documents, with a row for each benchmark item that they leak."""
+    docs = read_documents(spark, data_dir)
+    return decontamination.find_leaks(docs, read_benchmark(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them is held out, to measure accuracy."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", _held_out(3, 1))
+    model = language.train_language_model(docs.where(~F.col("held_out")))
+    predicted = language.identify_language(docs.drop("lang"), model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_documents(spark, data_dir))
@@ -85,3 +145,40 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
     judged = urls.judge_urls(pages, spark.createDataFrame(URL_RULES, urls.RULE_SCHEMA))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, the categories of their terms, and where the notices stand."""
+    categories = F.create_map(*[F.lit(name) for pair in CATEGORIES.items() for name in pair])
+    found = F.col("notices.license")
+
+    def listed(names: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(names)), ",")
+
+    return licenses.scan_licenses(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        listed(found).alias("licenses"),
+        listed(F.transform(found, lambda license_id: categories[license_id])).alias("categories"),
+        "notices",
+    )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of the corpus. A tenth of them is held out."""
+    docs = read_documents(spark, data_dir)
+    model = lm_scoring.train_corpus_model(docs.where(~_held_out(10, 0)))
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id",
+        _held_out(10, 0),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether the checksum of a document's id puts it into `fold`. A null id is in no fold."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % folds).eqNullSafe(fold).alias("held_out")

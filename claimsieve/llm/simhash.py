@@ -97,7 +97,9 @@ def fingerprint_links(
     A cell with over `tile_rows` points is cut into slices, and each two slices meet in a tile.
     """
     if 64 % segment_bits or not 0 <= max_distance < 64 // segment_bits or segment_bits > 32:
-        raise ValueError("the 64 bits must divide into more segments than max_distance, two at least")
+        raise ValueError(
+            "the 64 bits must divide into more segments than max_distance, two at least"
+        )
     grid = F.explode(F.lit(np.array(_grid_masks(prints.count(), max_distance, segment_bits))))
     cell = F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid")))
     cells = (

@@ -44,11 +44,11 @@ def judge_urls(
     The pages are not shuffled, unless the rules have over `max_trie_chars` characters. Then they
     are too many to broadcast, and are joined by host instead, with the same result.
     """
-    rules = rules.select(
-        _lower("host").alias("host"), text_of("path").alias("path"), text_of("verdict").alias("verdict")
-    )
+    rules = rules.select(_lower("host"), text_of("path"), text_of("verdict"))
+    rules = rules.toDF("host", "path", "verdict")
     is_faulty = (F.col("host") == "") | ~F.col("verdict").isin(*VERDICTS)
-    size, faults = rules.agg(F.sum(F.length("host") + F.length("path")), F.count_if(is_faulty)).first()
+    chars = F.sum(F.length("host") + F.length("path"))
+    size, faults = rules.agg(chars, F.count_if(is_faulty)).first()
     if faults or default not in VERDICTS:
         raise ValueError(f"every rule needs a host, and every verdict must be one of {VERDICTS}")
 
@@ -122,7 +122,9 @@ def _match_in_trie(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def _match_by_join(pages: DataFrame, rules: DataFrame) -> DataFrame:
     pages = materialize(pages.drop("rule"))
     labels = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
-    domains = F.transform(labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count))
+    domains = F.transform(
+        labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count)
+    )
     urls = pages.select("host", "path").distinct().withColumn("domain", F.explode(domains))
     rule = F.concat("host", "path")
     match = F.struct(F.length(rule), F.length("host"), "verdict", rule).cast(_MATCH_TYPE)
