@@ -35,6 +35,21 @@ URL_RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
+# What `url_verdicts` returns, in DuckDB's SQL, by trying every rule on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules(site, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parts AS (
+  SELECT page_id,
+    translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+    regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+  FROM pages)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN LATERAL (
+  SELECT site || prefix AS rule, verdict FROM rules
+  WHERE ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+  ORDER BY length(rule) DESC, length(site) DESC, verdict DESC LIMIT 1) ON true
+"""
 
 _ROW_GROUP_BYTES = 128 << 20
 _TASK_BYTES = 1 << 20
