@@ -2,6 +2,7 @@
 
 from decimal import Context, Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -20,12 +21,33 @@ EXACT = Context(prec=2 * MONEY.precision)
 _ONE_DIGIT_SPARE = DecimalType(MONEY.precision - 1, MONEY.scale)
 _LARGEST = Decimal(f"{'9' * MONEY.precision}e-{MONEY.scale}")
 
+# An amount from this size on is split into whole units, which fit a long, and an exact rest.
+_HUGE = 2.0**20
+_UNIT = 16
+_UNIT_MODULI = (2**10, 2**35)
+
 
 def literal(amount: Decimal | None) -> Column:
     """A constant amount. One beyond the type's range becomes the largest, which nothing exceeds."""
     return F.lit(None if amount is None else f"{min(amount, _LARGEST):f}").cast(MONEY)
 
 
+def from_float(number: Column | str) -> Column:
+    """The shortest decimal that reads back as the same float or double, half-even to 18 places.
+
+    So a 32-bit 0.1 becomes 0.1. The result is null for NaN, infinities and numbers too large.
+    """
+
+    # Before version 19, Java prints some numbers with more digits than they need.
+    @F.arrow_udf("string")
+    def shortest(numbers: pa.Array) -> pa.Array:
+        return pa.array(numbers.to_numpy(zero_copy_only=False).astype(str), pa.string())
+
+    digits = shortest(number)
+    fraction = F.bround(digits.try_cast(DecimalType(38, 37)), MONEY.scale).cast(MONEY)
+    return F.when(F.abs(number) < 1, fraction).when(F.abs(number) < 1e21, digits.try_cast(MONEY))
+
+
 def format_amount(amount: Column | str) -> Column:
     """An amount as report text: two decimals, half to even, commas between thousands."""
     return F.format_number(F.bround(amount, 2), 2)
@@ -48,33 +70,85 @@ def exact_subtract(left: Column, right: Column) -> Column:
     return F.coalesce(exact, (left - right).cast(MONEY))
 
 
+def difference(left: Column, right: Column) -> Column:
+    """`left` less `right` as a double, subtracted before any digit is lost."""
+    exact = left.try_cast(_ONE_DIGIT_SPARE) - right.try_cast(_ONE_DIGIT_SPARE)
+    return F.coalesce(exact.cast("double"), (left - right).cast("double"))
+
+
 def moments(amount: Column | str = "amount") -> list[Column]:
-    """Aggregates `claim_count`, `mean_amount` and `sd_amount` (population deviation)."""
+    """Aggregates `claim_count`, `mean_amount`, `exact_mean` and `sd_amount` (of the population).
+
+    They come with `unit_sum` and `rest_sum`, which can be added up and turned into `means` again.
+    No sum overflows, and amounts that differ by cents keep their deviation however huge they are.
+    """
     amount = F.col(amount) if isinstance(amount, str) else amount
     value, count = amount.cast("double"), F.count(amount)
-    deviation = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+    is_ordinary = F.abs(value) < _HUGE
+    units = F.when(is_ordinary, 0).otherwise((value / _UNIT).cast("long"))
+    beyond_units = exact_subtract(amount, _of_units((value / _UNIT).cast("long")))
+    rest = F.when(is_ordinary, value).otherwise(beyond_units.cast("double"))
+
+    # Taking the units modulo some number shifts all amounts alike, unless they lie across a
+    # multiple of it. Amounts that are close together cannot also lie across a half multiple.
+    lowest, highest = F.min(units), F.max(units)
+    deviation = F.when(F.min(amount) == F.max(amount), 0.0)
+    for modulus in _UNIT_MODULI:
+        for offset in (modulus // 2, 0):
+            low, high, own = (
+                F.pmod(n + offset, modulus) - modulus // 2 for n in (lowest, highest, units)
+            )
+            is_shifted_alike = highest - high == lowest - low
+            deviation = deviation.when(is_shifted_alike, F.stddev_pop(own * _UNIT + rest))
+
+    unit_sum = F.sum(units.cast(DecimalType(24)))
+    rest_sum = F.sum(F.when(is_ordinary, amount.cast(MONEY)).otherwise(beyond_units))
     return [
         count.alias("claim_count"),
-        F.try_divide(F.sum(amount), count).cast("double").alias("mean_amount"),
-        deviation.alias("sd_amount"),
+        *means(count, unit_sum, rest_sum),
+        deviation.otherwise(F.stddev_pop(value)).alias("sd_amount"),
+        unit_sum.alias("unit_sum"),
+        rest_sum.alias("rest_sum"),
     ]
 
 
+def means(count: Column, unit_sum: Column, rest_sum: Column) -> list[Column]:
+    """`mean_amount` as a double and `exact_mean` as an amount, from the sums of `moments`."""
+    spare_units = _of_units(F.try_mod(unit_sum, count)).cast(_ONE_DIGIT_SPARE)
+    fraction = F.try_divide(rest_sum.cast(_ONE_DIGIT_SPARE) + spare_units, count)
+    mean = _capped_sum(_of_units(F.call_function("div", unit_sum, count)), fraction)
+    return [mean.cast("double").alias("mean_amount"), mean.alias("exact_mean")]
+
+
 def bound(k: float | Column) -> Column:
     """The outlier bound of a row of `moments`: the mean plus `k` deviations."""
     return F.col("mean_amount") + F.col("sd_amount") * k
 
 
-def cutoff(k: float | Column) -> Column:
-    """`bound` as an amount to compare claims with.
+def cutoff(k: float | Column, clearance: float = 0.0) -> Column:
+    """`bound` plus `clearance`, as an amount to compare claims with.
 
     It is raised by the floating-point noise, so that a claim exactly on the bound, like the
     larger of only two, is not above it. Being a decimal, it can be pushed into a file scan.
     """
-    noise = (F.abs("mean_amount") + F.abs(F.col("sd_amount") * k)) * FLOAT_NOISE
-    return (bound(k) + noise).try_cast(MONEY)
+    reach = F.col("sd_amount") * k
+    # The size of the numbers that the deviation was computed from.
+    magnitude = F.least(F.abs("mean_amount"), _HUGE + F.col("sd_amount") * 2.0**30)
+    margin = reach + (magnitude + F.abs(reach)) * FLOAT_NOISE + clearance
+    return _capped_sum(F.col("exact_mean"), margin.try_cast(MONEY))
 
 
 def clears_bound() -> Column:
     """Whether a row's `amount` exceeds its `bound` by more than `CLEARANCE`."""
     return F.col("amount").cast("double") - F.col("bound") > CLEARANCE
+
+
+def _of_units(units: Column) -> Column:
+    return units.cast(DecimalType(19)) * _UNIT
+
+
+def _capped_sum(left: Column, right: Column) -> Column:
+    """Like `exact_add`, but beyond the type's range this is the largest amount of that sign."""
+    exact = left.try_cast(_ONE_DIGIT_SPARE) + right.try_cast(_ONE_DIGIT_SPARE)
+    largest = F.when(left > 0, literal(_LARGEST)).when(left < 0, literal(_LARGEST.copy_negate()))
+    return F.coalesce(exact, (left + right).try_cast(MONEY), F.when(right.isNotNull(), largest))

@@ -11,19 +11,24 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.functions.times import HOUR
+from claimsieve.functions.times import DAY, HOUR
 from claimsieve.models.prices import PRICE_INPUTS, PriceModel
 from claimsieve.operators import billing
 from claimsieve.session import materialize
 from claimsieve.sources import folders
 
 
+def lookback(window: timedelta = HOUR) -> timedelta:
+    """How long before a claim the claims and prescriptions can lie that its facts depend on."""
+    return max(DAY, 2 * window)
+
+
 def claim_facts(claims: DataFrame, resolved: DataFrame, window: timedelta = HOUR) -> DataFrame:
     """A stored table of the claims with all that the model knows about them, labels aside."""
     billed = materialize(billing.with_previous_bill(claims))
     matched = billing.with_match(billed, billing.mark_duplicates(resolved, window), window)
     of_match = [f"match.{name}" for name in (*PRICE_INPUTS, "is_duplicate")]
-    return materialize(matched.select("id", "amount", "created_at", "previous_id", *of_match))
+    return materialize(matched.select(*claims.columns, "previous_id", *of_match))
 
 
 @dataclass(frozen=True)
@@ -49,11 +54,12 @@ class FraudModel:
         weights = dict(zip(signs, map(float, fitted.coefficients)))
         return cls(prices, {"intercept": fitted.intercept, **weights})
 
-    def score(self, facts: DataFrame) -> DataFrame:
-        """The `id` and the fraud probability `score` of each row of `claim_facts`."""
+    def score(self, facts: DataFrame, *kept: str) -> DataFrame:
+        """The `id`, the `kept` columns and the fraud probability `score` of `claim_facts`."""
         terms = _signs() | {"intercept": F.lit(1.0)}
         log_odds = sum(terms[name] * weight for name, weight in self.weights.items())
-        return self.prices.predict(facts).select("id", (1 / (1 + F.exp(-log_odds))).alias("score"))
+        probability = 1 / (1 + F.exp(-log_odds))
+        return self.prices.predict(facts).select("id", *kept, probability.alias("score"))
 
     def save(self, path: str) -> None:
         """Store the model in place of an earlier one."""
@@ -62,6 +68,11 @@ class FraudModel:
         folders.replace_table(spark.createDataFrame(weights).coalesce(1), f"{path}/weights")
         self.prices.save(f"{path}/prices")
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether `save` has stored a whole model there."""
+        return folders.exists(spark, f"{path}/prices/_SUCCESS")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """A model stored by `save`."""

@@ -5,11 +5,15 @@ them in one pass to the count, mean and variance of narrow bins, from which ever
 computed (Verbeek, Nunnink and Vlassis, "Accelerated EM-based clustering of large data sets").
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MIN_DEVIATION = 0.01
 
 # Logarithms of amounts lie between -42 and 47, so there are fewer than 18,000 bins.
@@ -86,4 +90,6 @@ def _climb(
         gain, likelihood = share @ either - likelihood, share @ either
         if step >= _MIN_STEPS and gain < _TOLERANCE:
             break
+    else:
+        log.warning("The mixture was still improving after %d steps", _MAX_STEPS)
     return likelihood, np.hstack([weight, centre, deviation]).T

@@ -1,5 +1,6 @@
 """Patients compared with each other: peer groups, and a ranking by how unusual they are."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,6 +14,8 @@ from claimsieve.functions.text import pad_patient_id
 from claimsieve.operators.ordered import with_place
 from claimsieve.session import materialize, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 PEER_MEASURES = ("claim_count", "billed_amount", "group_count")
 HABITS = (
     "claim_count",
@@ -24,7 +27,7 @@ HABITS = (
     "doctor_count",
 )
 
-_CLUSTERING_ATTEMPTS = 8
+_CLUSTERING_STEPS = 100
 # Added to the diagonal of the habits' correlations, so that near-copies among them do no harm.
 _RIDGE = 0.05
 
@@ -61,18 +64,24 @@ def peer_groups(measures: DataFrame, groups: int = 5) -> DataFrame:
     axes = range(len(PEER_MEASURES))
     mean_point = F.array(*[F.avg(F.col("point")[axis]) for axis in axes])
     # Spark's block solver fails where there are fewer different points than groups.
-    clustering = KMeans(
-        k=groups, weightCol="count", initSteps=groups - 1, maxIter=100, tol=0.01, solver="row"
-    )
-    for seed in range(_CLUSTERING_ATTEMPTS):
-        centres = clustering.setSeed(seed).fit(training).clusterCenters()
+    clustering = KMeans(k=groups, weightCol="count", initSteps=groups - 1, solver="row", seed=0)
+    fitted = clustering.setMaxIter(_CLUSTERING_STEPS).setTol(0.01).fit(training)
+    if fitted.summary.numIter == _CLUSTERING_STEPS:
+        log.warning("The peer groups were still moving after %d steps", _CLUSTERING_STEPS)
+    centres = fitted.clusterCenters()
+    while True:
         distances = _distances("point", centres)
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         assigned = points.withColumn("peer_group", nearest.cast("int"))
         means = dict(assigned.groupBy("peer_group").agg(mean_point).collect())
-        # A start can yield too few centres, or one without patients; another one then follows.
         if len(means) == groups or len(means) == training.count():
             break
+        # A centre that lies on a patient never loses that patient, so this ends after a few turns.
+        log.warning(
+            "A peer group is empty; it starts anew at the patient farthest from all centres"
+        )
+        farthest = points.orderBy(F.array_min(distances).desc(), "point").first().point
+        centres = [*(centres[group] for group in sorted(means)), np.array(farthest)]
     to_means = _distances("point", [means.get(group, at) for group, at in enumerate(centres)])
     return assigned.withColumn("distance", to_means[F.col("peer_group")]).drop("point")
 

@@ -1,5 +1,6 @@
 """Windowed duplicate alerts under a lateness limit that is applied message by message."""
 
+import json
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
@@ -9,9 +10,19 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import times
 from claimsieve.operators.duplicates import CASE, case_summary, has_several_names, merged_summary
-from claimsieve.operators.topic import with_newest_before
+from claimsieve.operators.ordered import Ordered, largest
 from claimsieve.session import materialize
 
+_BEFORE_ALL_TIMES = -(2**63)
+
+
+class Clocks(NamedTuple):
+    """In microseconds: each lane's `newest` credible and `last` time, and the slowest clock."""
+
+    newest: dict[str, int] = {}
+    last: dict[str, int] = {}
+    common: int = _BEFORE_ALL_TIMES
+
 
 class Step(NamedTuple):
     """What a batch of arrivals leads to."""
@@ -19,6 +30,7 @@ class Step(NamedTuple):
     alerts: DataFrame
     dropped: DataFrame
     still_open: DataFrame
+    clocks: Clocks
 
 
 @dataclass(frozen=True)
@@ -27,20 +39,21 @@ class Cutoff:
 
     Messages that arrive for it afterwards are dropped. Since arrival goes by `message_id`, the
     outcome is the same however the arrivals are cut into batches.
+
+    A time closes nothing if it is more than `max_leap` ahead of the arrival before it, or of the
+    present; nor does the very first. Where ids are in order only among those with the same
+    remainder by `lanes`, each lane has a clock of its own, and an alert waits for the slowest.
     """
 
     window: timedelta
     lateness: timedelta
+    max_leap: timedelta
+    lanes: int = 1
 
-    def advance(self, open_windows: DataFrame, arrivals: DataFrame) -> Step:
+    def advance(self, open_windows: DataFrame, clocks: Clocks, arrivals: DataFrame) -> Step:
         """Add a stored batch of prescriptions to the windows that the step before left open."""
         key = ["window_start", *CASE]
-        newest = F.greatest("newest_before", _clock(open_windows))
-        judged = materialize(
-            with_newest_before(arrivals)
-            .withColumn("window_start", times.slot_start("ts", self.window))
-            .withColumn("is_late", F.coalesce(self._is_closed_at(newest), F.lit(False)))
-        )
+        judged = materialize(self._judged(arrivals, clocks))
         windows = materialize(
             judged.where(~F.col("is_late"))
             .groupBy(*key)
@@ -50,11 +63,13 @@ class Cutoff:
             .agg(*merged_summary())
             .select(*open_windows.columns)
         )
-        is_closed = self._is_closed_at(_clock(windows))
+        clocks = _moved_on(clocks, judged)
+        is_closed = self._is_closed_at(F.lit(clocks.common))
         return Step(
             alerts=windows.where(is_closed & has_several_names()),
             dropped=judged.where("is_late").select(*arrivals.columns),
             still_open=windows.where(~is_closed),
+            clocks=clocks,
         )
 
     def account(self, alerts: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -72,10 +87,38 @@ class Cutoff:
             F.zeroifnull("dropped_messages").alias("dropped_messages"),
         )
 
+    def _judged(self, arrivals: DataFrame, clocks: Clocks) -> DataFrame:
+        """Add `lane`, `arrival`, `window_start`, `is_late`, and the time if it is `credible`."""
+        micros, leap = F.unix_micros("ts"), times.micros(self.max_leap)
+        lane = F.pmod("message_id", self.lanes).cast("string")
+        arrival = F.struct("message_id", "rxe_no", micros.alias("micros"))
+        rows = arrivals.withColumns({"lane": lane, "arrival": arrival})
+
+        step = micros - F.coalesce("previous.micros", _of_lane(clocks.last))
+        # A time that only repeats the one before is no more credible than that one was.
+        is_credible = (step != 0) & (step <= leap) & (micros - F.unix_micros(F.now()) <= leap)
+        clock = F.greatest("newest", _of_lane(clocks.newest), F.lit(clocks.common))
+        return (
+            Ordered.balanced(rows, ["lane"], ["message_id", "rxe_no"])
+            .earlier(previous=largest(F.col("arrival")))
+            .earlier(newest=largest(F.when(is_credible, micros)))
+            .rows.withColumn("window_start", times.slot_start("ts", self.window))
+            .withColumn("credible", F.when(is_credible, micros))
+            .withColumn("is_late", self._is_closed_at(clock))
+        )
+
     def _is_closed_at(self, clock: Column) -> Column:
-        return times.shifted("window_start", self.window + self.lateness) <= clock
+        return F.unix_micros("window_start") + times.micros(self.window + self.lateness) <= clock
+
+
+def _of_lane(values: dict[str, int]) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), "map<string, long>"), "lane")
 
 
-def _clock(windows: DataFrame) -> Column:
-    """The newest time seen. The window of that prescription is always still open."""
-    return windows.agg(F.max("last_ts")).scalar()
+def _moved_on(clocks: Clocks, judged: DataFrame) -> Clocks:
+    newest, last = dict(clocks.newest), dict(clocks.last)
+    lanes = judged.groupBy("lane").agg(F.max("credible"), F.max("arrival").micros)
+    for lane, credible, latest in lanes.collect():
+        before, last[lane] = newest.get(lane, _BEFORE_ALL_TIMES), latest
+        newest[lane] = before if credible is None else max(before, credible)
+    return Clocks(newest, last, max(clocks.common, min(newest.values(), default=clocks.common)))

@@ -7,10 +7,10 @@ from claimsieve.functions import hl7
 from claimsieve.functions.text import sorted_set
 from claimsieve.operators.components import connected_components
 from claimsieve.operators.messages import (
-    RECORD_COLUMNS,
     explode_segments,
     parse,
     patient_messages,
+    prescriptions_in,
     without_tombstones,
 )
 from claimsieve.operators.skew import salted_join
@@ -105,17 +105,17 @@ def identity_conflicts(records: DataFrame) -> DataFrame:
 
 
 def recovered_prescriptions(records: DataFrame) -> DataFrame:
-    """The drugs of messages without a patient, given to the patient whom their internal id means.
+    """The records of messages without a patient, given to the patient their internal id means.
 
     An internal id (PID-3.1) means a patient if all messages that carry both agree on who that is.
     `support_count` is the number of those messages.
     """
     internal, patient = "patient_id_internal", F.col("patient_id")
-    drugs = F.when(patient.isNull(), hl7.drugs("text")).alias("drugs")
+    text = F.when(patient.isNull(), F.col("text")).alias("text")
     messages = materialize(
         parse(without_tombstones(records), "patient_id", internal)
         .where(F.isnotnull(internal))
-        .select("message_id", "ts", patient, internal, drugs)
+        .select("message_id", "ts", patient, internal, text)
     )
     owners = (
         messages.groupBy(internal)
@@ -123,10 +123,8 @@ def recovered_prescriptions(records: DataFrame) -> DataFrame:
         .toDF(internal, "patient_id", "last_patient_id", "support_count")
         .where(patient == F.col("last_patient_id"))
     )
-    nameless = messages.where(patient.isNull()).drop("patient_id")
-    orders = explode_segments(nameless, "rxe_no", rxe_drug=F.col("drugs")).drop("drugs")
-    recovered = salted_join(orders.where(F.isnotnull("rxe_drug")), owners, [internal])
-    return recovered.select(*RECORD_COLUMNS, internal, "support_count")
+    nameless = prescriptions_in(messages.where(patient.isNull()).drop(internal))
+    return salted_join(nameless.drop("patient_id"), owners.drop("last_patient_id"), [internal])
 
 
 def detail_updates(records: DataFrame) -> DataFrame:

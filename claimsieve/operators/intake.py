@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions import hl7
+from claimsieve.functions import hl7, money
 from claimsieve.functions.text import pad_patient_id
 from claimsieve.operators.messages import HEADER, computed_once
 from claimsieve.operators.skew import lookup, salted_join
-from claimsieve.session import materialize
+from claimsieve.schemas import MONEY
 
 
 def check_submissions(submissions: DataFrame) -> DataFrame:
@@ -16,16 +16,30 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
     return submissions.withColumn("reason", F.when(lacks_value, "missing_value"))
 
 
-def judge_for_append(submissions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each different submission with the `reason` why it cannot be appended, or null.
+def convert_amounts(claims: DataFrame) -> DataFrame:
+    """Add the `exact_amount` of a floating-point `amount`, or the `reason` why it has none."""
+    amount = F.col("amount")
+    is_exact = claims.schema["amount"].dataType == MONEY
+    reason = (
+        F.when(amount.isNull(), "missing_amount")
+        .when(F.isnan(amount), "not_a_number")
+        .when(F.abs(amount) == float("inf"), "infinite")
+        .when(F.col("exact_amount").isNull(), "too_large")
+    )
+    converted = claims.withColumn("exact_amount", amount if is_exact else money.from_float(amount))
+    return converted.withColumn("reason", reason)
+
 
-    The first complete submission of a new claim id wins. One that an earlier run has already
-    stored is recognised by its values and still counts as accepted, so a rerun judges alike.
+def judge_for_append(checked: DataFrame, stored: DataFrame, origins: DataFrame) -> DataFrame:
+    """Complete the `reason` why a submission cannot be appended; it stays null if it can.
+
+    `checked` is a stored table of different, checked submissions. The first complete one of a new
+    claim id wins. `origins` has the `submission_id` by which earlier loads stored each `id`; such a
+    submission still counts as accepted, so a rerun judges alike.
     """
-    checked = materialize(check_submissions(submissions.distinct()))
-    touched = _with_ids(stored, checked.select(F.col("claim_id").alias("id")).distinct())
-    held = touched.select("id", F.struct("patient_id", "amount", "created_at"))
+    held = stored.select("id", F.struct("patient_id", "amount", "created_at"))
     offered = F.struct("patient_id", "amount", F.col("sent_at").alias("created_at"))
+    is_own = F.col("origin").eqNullSafe(F.col("winner")) & (F.col("held") == F.col("offered"))
     winners = (
         checked.where(F.col("reason").isNull())
         .groupBy("claim_id")
@@ -34,13 +48,14 @@ def judge_for_append(submissions: DataFrame, stored: DataFrame) -> DataFrame:
             F.min_by(offered, "submission_id").alias("offered"),
         )
         .join(held.toDF("claim_id", "held"), "claim_id", "left")
-        .select("claim_id", "winner", (F.col("held") != F.col("offered")).alias("is_taken"))
+        .join(origins.toDF("claim_id", "origin"), "claim_id", "left")
+        .select("claim_id", "winner", (F.isnotnull("held") & ~is_own).alias("is_taken"))
     )
     conflict = F.when(F.col("is_taken"), "id_exists").when(
         F.col("submission_id") != F.col("winner"), "id_repeated"
     )
     judged = salted_join(checked, winners, ["claim_id"], "left")
-    return judged.select(*submissions.columns, F.coalesce("reason", conflict).alias("reason"))
+    return judged.withColumn("reason", F.coalesce("reason", conflict)).select(*checked.columns)
 
 
 def as_claims(submissions: DataFrame) -> DataFrame:
@@ -65,7 +80,7 @@ def latest_versions(submissions: DataFrame) -> DataFrame:
 
 
 def claim_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """The claims that `versions` would add or alter, with the `outcome` inserted or updated.
+    """The claims that `versions` would add or alter, with their `old` patient and amount, if any.
 
     An updated claim keeps its `created_at`.
     """
@@ -80,11 +95,26 @@ def claim_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
             "patient_id",
             "amount",
             F.when(is_new, F.col("created_at")).otherwise(F.col("since")).alias("created_at"),
-            F.when(is_new, "inserted").otherwise("updated").alias("outcome"),
+            "old",
         )
     )
 
 
+def with_outcome(claims: DataFrame, originals: DataFrame) -> DataFrame:
+    """Add the `outcome` inserted, updated or unchanged.
+
+    `originals` has the values that changed claims had at first, and nulls for those that are new.
+    """
+    values = F.struct("patient_id", "amount")
+    outcome = (
+        F.when(F.isnull("original") | (F.col("original") == values), "unchanged")
+        .when(F.isnull("original.amount"), "inserted")
+        .otherwise("updated")
+    )
+    compared = claims.join(originals.select("id", values.alias("original")), "id", "left")
+    return compared.select(*claims.columns, outcome.alias("outcome"))
+
+
 def render_messages(orders: DataFrame, templates: DataFrame) -> DataFrame:
     """Add each order's `patient_key` and message text `raw`, or the `reason` why it has none."""
     reason = (

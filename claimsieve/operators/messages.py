@@ -1,6 +1,6 @@
 """From topic records to texts, segments, fields and prescriptions.
 
-Everything here works row by row, without a shuffle, on tables and streams alike. The functions
+Nearly all of this works row by row, without a shuffle, on tables and streams alike. The functions
 offer more columns than most callers need; Spark computes only those that are selected.
 """
 
@@ -104,9 +104,12 @@ def explode_drugs(parsed: DataFrame, **addresses: str) -> DataFrame:
 
 def hl7_records(records: DataFrame) -> DataFrame:
     """One row per prescription: an RXE segment that names a drug, in a message with a patient."""
-    messages = patient_messages(records).select(
-        "*", header_value("patient_id_internal"), header_value("doctor_id")
-    )
+    return prescriptions_in(patient_messages(records))
+
+
+def prescriptions_in(parsed: DataFrame) -> DataFrame:
+    """One row per RXE segment that names a drug, in parsed messages with their `patient_id`."""
+    messages = parsed.select("*", header_value("patient_id_internal"), header_value("doctor_id"))
     orders = explode_drugs(messages, drug_code="RXE-2.1", drug_text="RXE-2.2", quantity="RXE-10")
     return orders.select(
         "message_id",
@@ -256,11 +259,17 @@ def order_details(records: DataFrame) -> DataFrame:
 def order_supplies(records: DataFrame) -> DataFrame:
     """Prescriptions with `supply_days`, how long each lasts at one unit per giving time.
 
-    That is null for a drug that is taken as needed.
+    That is null for a drug that is taken as needed. A message that was sent again byte for byte
+    supplies nothing more, so only its first sending counts; finding that takes a shuffle.
     """
-    orders = explode_drugs(patient_messages(records), quantity="RXE-10", times="RXE-1.2.2")
+    messages = patient_messages(records).withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
+    orders = explode_drugs(messages, quantity="RXE-10", times="RXE-1.2.2")
     days = F.try_divide(hl7.plain_number("quantity"), F.size(hl7.listed("times")))
-    return orders.select(*RECORD_COLUMNS, days.alias("supply_days"))
+    return (
+        orders.groupBy("digest", "rxe_no", "patient_id", "rxe_drug", days.alias("supply_days"))
+        .agg(F.min(F.struct("ts", "message_id")).alias("first"))
+        .select("first.message_id", "rxe_no", "first.ts", "patient_id", "rxe_drug", "supply_days")
+    )
 
 
 def observations(records: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ SWEEP_FACTORS = tuple(map(Decimal, ("0.5", "1.0", "1.5", "2.0", "3.0", "4.0", "6
 
 def claim_stats(claims: DataFrame, k: float = 1.0) -> DataFrame:
     """One row: `claim_count`, `mean_amount`, `sd_amount` and `bound`."""
-    return claims.agg(*money.moments()).withColumn("bound", money.bound(k))
+    stats = claims.agg(*money.moments())
+    return stats.select("claim_count", "mean_amount", "sd_amount", money.bound(k).alias("bound"))
 
 
 def claim_threshold(claims: DataFrame, k: float = 1.0) -> DataFrame:

@@ -1,5 +1,6 @@
 """The state of the message topic: damage, lateness, retries, volume and the archive's rows."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from claimsieve.functions import hl7, times
 from claimsieve.operators.messages import diagnose, explode_segments, parse, without_tombstones
 from claimsieve.operators.ordered import Ordered, largest
+from claimsieve.operators.skew import lookup
 from claimsieve.operators.synonyms import resolve_synonyms
 
+RETRY_WINDOW = timedelta(seconds=1)
 ARCHIVE_HEADER = ("sender", "message_type", "control_id", "hl7_version", "patient_id", "doctor_id")
 
 
@@ -42,32 +45,36 @@ def quality_by_sender(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def with_newest_before(rows: DataFrame) -> DataFrame:
-    """Add `newest_before`, the latest `ts` of all rows that arrived earlier by `message_id`."""
-    arrivals = Ordered.balanced(rows, [], ["message_id"])
-    return arrivals.earlier(newest_before=largest(F.col("ts"))).rows
+def late_messages(
+    records: DataFrame, allowed: timedelta = timedelta(minutes=10), by_partition: bool = False
+) -> DataFrame:
+    """Records that arrived after one whose time is more than `allowed` ahead of their own.
 
-
-def late_messages(records: DataFrame, allowed: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Records that arrived after one whose time is more than `allowed` ahead of their own."""
+    Arrival goes by `message_id`, over all records or else only within each partition.
+    """
+    rows = records.select("message_id", "partition_no", "ts")
+    arrivals = Ordered.balanced(rows, ["partition_no"] if by_partition else [], ["message_id"])
     return (
-        with_newest_before(records.select("message_id", "partition_no", "ts"))
-        .withColumn("late_micros", times.micros_between("ts", "newest_before"))
+        arrivals.earlier(newest_before=largest(F.col("ts")))
+        .rows.withColumn("late_micros", times.micros_between("ts", "newest_before"))
         .where(F.col("late_micros") > times.micros(allowed))
     )
 
 
 def without_retries(records: DataFrame) -> DataFrame:
-    """One row per set of records with equal time and bytes: its first id, and its size.
+    """One row per set of messages with equal time and bytes: its first id, and its size.
 
-    Works on streams too, where a watermark on `ts` says how long to wait for copies.
+    Works on streams too, where a watermark on `ts` says how long to wait for copies. The state's
+    key is a digest, so looking up a long message costs no more than a short one.
     """
-    # A stream's first watermark is time zero. The window keeps records stamped zero ahead of it.
-    same_time = F.window("ts", "1 second"), F.unix_micros("ts").alias("micros")
+    same_time = F.window("ts", times.interval(RETRY_WINDOW)), F.unix_micros("ts").alias("micros")
     return (
-        records.groupBy(*same_time, "msg_value")
-        .agg(F.min("message_id").alias("message_id"), F.count("msg_value").alias("copy_count"))
-        .where(F.col("copy_count") > 0)
+        records.groupBy(*same_time, F.unhex(F.sha2("msg_value", 256)))
+        .agg(
+            F.min("message_id").alias("message_id"),
+            F.count("*").alias("copy_count"),
+            F.first("msg_value").alias("msg_value"),
+        )
         .select("message_id", F.timestamp_micros("micros").alias("ts"), "copy_count", "msg_value")
     )
 
@@ -106,3 +113,36 @@ def fold_ledger(entries: DataFrame) -> DataFrame:
         F.min("first_message_id").alias("first_message_id"),
         F.max("last_message_id").alias("last_message_id"),
     )
+
+
+def position_entries(records: DataFrame) -> DataFrame:
+    """Each record as the position of a consumer that has read only it, for `fold_positions`."""
+    read_count = F.lit(1).cast("long").alias("read_count")
+    return records.select(
+        "topic", "partition_no", read_count, F.col("message_id").alias("last_message_id")
+    )
+
+
+def fold_positions(entries: DataFrame) -> DataFrame:
+    """Sum up positions to one per topic and partition."""
+    return entries.groupBy("topic", "partition_no").agg(
+        F.sum("read_count").alias("read_count"), F.max("last_message_id").alias("last_message_id")
+    )
+
+
+def consumer_lag(records: DataFrame, positions: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """For each of the `groups` and each partition, its position and the records beyond it.
+
+    `positions` has a `group_name`. The records are scanned once for all groups.
+    """
+    place = ["group_name", "topic", "partition_no"]
+    names = F.explode(F.lit(list(groups)).cast("array<string>")).alias("group_name")
+    is_waiting = F.isnull("last_message_id") | (F.col("message_id") > F.col("last_message_id"))
+    return (
+        lookup(records.select(names, "topic", "partition_no", "message_id", "ts"), positions, place)
+        .groupBy(*place, F.zeroifnull("read_count").alias("read_count"), "last_message_id")
+        .agg(
+            F.count_if(is_waiting).alias("lag_count"),
+            F.min(F.when(is_waiting, F.col("ts"))).alias("oldest_waiting_ts"),
+        )
+    )

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import times
 from claimsieve.operators import audits, baselines, billing, distribution, outliers
+from claimsieve.schemas import CLAIMS, require_schema
+from claimsieve.session import materialize
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources import folders
+from claimsieve.sources.tables import KeyedTable
 from claimsieve.workspace import Workspace
 
 
@@ -32,23 +35,28 @@ def claim_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def claim_stats_incremental(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add new monthly loads to a stored summary, and give the overall bound after each load.
+    """Add new claims to a stored summary by month, and give the overall bound after each month.
 
-    Whole months arrive in ascending order, after the undated claims. Only months later than the
-    last one in the summary are read, so a load that is delivered again is ignored.
+    Only files that no earlier run has absorbed are read. Claims of any month may come at any time,
+    and one that is delivered again, in whatever file, is known by its id and counts once.
     """
     workspace = Workspace(spark, data_dir, settings)
     claims, path = workspace.table("claims"), workspace.output("claim_loads")
-    schema = baselines.load_summaries(claims).schema
-    progress = F.count("*"), F.add_months(F.max("load_month"), 1)
-    loads, next_month = folders.read_table(spark, path, schema).agg(*progress).first()
-    if next_month:
-        claims = claims.where(F.col("created_at") >= times.midnight(next_month))
-    elif loads:
-        claims = claims.where(F.col("created_at").isNotNull())
-    # One row per month, and as one file they are stored all together or not at all.
-    baselines.load_summaries(claims).coalesce(1).write.mode("append").parquet(path)
-    return baselines.stats_after_each_load(folders.read_table(spark, path, schema), settings.k)
+    summary = folders.VersionedTable(
+        spark, f"{path}/summary", baselines.load_summaries(claims).schema
+    )
+    files = folders.unrecorded_files(claims, f"{path}/files")
+    if paths := [file.path for file in files.collect()]:
+        # The number moves on with the summary, so a load that was cut short is summed up next time.
+        load_no = summary.version() + 1
+        load = require_schema(spark.read.parquet(*paths), CLAIMS, "claims")
+        load = load.drop("patient_id").withColumn("load_no", F.lit(load_no))
+        absorbed = KeyedTable(spark, f"{path}/claims", load.schema, "id")
+        absorbed.append(materialize(load.dropDuplicates(["id"])))
+        added = baselines.load_summaries(absorbed.read().where(F.col("load_no") == load_no))
+        summary.commit(baselines.merged_summaries(summary.read(), added))
+        files.write.mode("append").parquet(f"{path}/files")
+    return baselines.stats_after_each_load(summary.read(), settings.k)
 
 
 def claims_by_amount(

@@ -1,15 +1,20 @@
 """Jobs that use and maintain the dictionary of drug names."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.operators import drug_names, renaming, synonyms
 from claimsieve.operators.messages import hl7_records
 from claimsieve.schemas import PRESCRIPTIONS, TABLES
+from claimsieve.session import materialize
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources import folders
+from claimsieve.sources.tables import BucketedTable
 from claimsieve.workspace import Workspace
 
+# The stored prescriptions are dealt into this many buckets by the name of their drug.
+_NAME_BUCKETS = 64
+
 
 def resolved_prescriptions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -20,8 +25,8 @@ def resolved_prescriptions(
     sake it also holds the doctor, drug code and quantity.
     """
     workspace = Workspace(spark, data_dir, settings)
-    table = folders.VersionedTable(spark, workspace.output("prescriptions"), PRESCRIPTIONS)
-    table.commit(workspace.parsed_prescriptions())
+    table = BucketedTable(spark, workspace.output("prescriptions"), PRESCRIPTIONS)
+    table.replace(materialize(workspace.parsed_prescriptions()), _name_bucket())
     return table.read().drop("doctor_id", "drug_code", "quantity")
 
 
@@ -78,7 +83,7 @@ def synonym_dictionary_merge(
     """Apply pending edits to the dictionary, and regroup the stored prescriptions accordingly.
 
     Both tables start from the inputs and then keep the edits of every run. The result lists the
-    prescriptions whose group this run changed.
+    prescriptions whose group this run changed. Only the buckets with a changed name are rewritten.
     """
     workspace = Workspace(spark, data_dir, settings)
     changes = workspace.table("synonym_changes")
@@ -90,11 +95,17 @@ def synonym_dictionary_merge(
     unedited = dictionary.read() if dictionary.version() else workspace.table("drug_synonyms")
     dictionary.commit(synonyms.apply_edits(unedited, changes))
 
-    table = folders.VersionedTable(spark, workspace.output("prescriptions"), PRESCRIPTIONS)
-    stored = table.read() if table.version() else workspace.stored_prescriptions("*")
-    before = stored.withColumnRenamed("grp", "old_grp")
-    regrouped = synonyms.resolve_synonyms(before, dictionary.read())
-    table.commit(regrouped)
+    table = BucketedTable(spark, workspace.output("prescriptions"), PRESCRIPTIONS)
+    if table.exists:
+        outdated = _outdated_buckets(table.read(), dictionary.read())
+        before = table.read(outdated)
+    else:
+        outdated, before = None, materialize(workspace.regular_prescriptions())
+    regrouped = synonyms.resolve_synonyms(
+        before.withColumnRenamed("grp", "old_grp"), dictionary.read()
+    )
+    if outdated or not table.exists:
+        table.replace(regrouped, _name_bucket(), outdated, filled=outdated)
     return regrouped.where(F.col("grp") != F.col("old_grp")).select(
         "message_id", "rxe_no", "rxe_drug", "old_grp", F.col("grp").alias("new_grp")
     )
@@ -126,3 +137,15 @@ def heavy_prescription_keys(
     """Find the patients, doctors and drug names with an outsized share of all prescriptions."""
     records = Workspace(spark, data_dir, settings).table("hl7_messages")
     return drug_names.heavy_keys(hl7_records(records))
+
+
+def _name_bucket() -> Column:
+    return F.pmod(F.xxhash64("rxe_drug"), _NAME_BUCKETS)
+
+
+def _outdated_buckets(stored: DataFrame, dictionary: DataFrame) -> set[int]:
+    """The buckets that hold a name which `dictionary` resolves otherwise than it is stored."""
+    resolution = F.struct("grp", "is_listed")
+    names = stored.select("rxe_drug", resolution.alias("stored_as")).distinct()
+    changed = synonyms.resolve_synonyms(names, dictionary).where(resolution != F.col("stored_as"))
+    return {row[0] for row in changed.select(_name_bucket()).distinct().collect()}

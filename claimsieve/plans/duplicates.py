@@ -23,7 +23,7 @@ def duplicate_rx_report(
     triaged = materialize(messages.triage(records))
     folders.replace_table(messages.rejected(triaged), workspace.output("duplicate_rx_quarantine"))
     resolved = synonyms.resolve_synonyms(messages.accepted(triaged), dictionary)
-    cases = duplicates.duplicate_rx(resolved)
+    cases = duplicates.duplicate_rx(workspace.with_recovered(resolved))
     return folders.replace_table(cases, workspace.output("duplicate_rx"))
 
 

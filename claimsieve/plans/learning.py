@@ -35,6 +35,24 @@ def claim_fraud_scores(
     return scores.select("id", "data_split", "score")
 
 
+def fraud_model_training(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Learn and save a fraud model from what is dated before `holdout_from`; list its weights.
+
+    Name the output `scoring_model` as `inputs.fraud_model` of `claim_scoring_stream`.
+    """
+    workspace, cutoff = Workspace(spark, data_dir, settings), midnight(settings.holdout_from)
+    claims = workspace.table("claims").where(F.col("created_at") < cutoff)
+    reviews = workspace.table("claim_reviews").where(F.col("reviewed_at") < cutoff)
+    resolved = workspace.prescriptions().where(F.col("ts") < cutoff)
+    resolved = materialize(resolved.select(*RULE_COLUMNS, "drug_code", "quantity"))
+    facts = fraud.claim_facts(claims, resolved, settings.window)
+    path = workspace.output("scoring_model")
+    fraud.FraudModel.fit(facts, audits.verdicts(reviews)).save(path)
+    return spark.read.parquet(f"{path}/weights")
+
+
 def expected_claim_amounts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -67,8 +67,8 @@ def feed_quality_by_sender(
 def late_messages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List records that came over ten minutes late, as a guide to setting `stream.lateness`."""
     workspace = Workspace(spark, data_dir, settings)
-    workspace.require_arrival_order()
-    return topic.late_messages(workspace.table("hl7_messages"))
+    by_partition = workspace.is_on_kafka("hl7_messages")
+    return topic.late_messages(workspace.table("hl7_messages"), by_partition=by_partition)
 
 
 def _records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

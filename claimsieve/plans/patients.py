@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.operators import billing, identities
+from claimsieve.operators.messages import RECORD_COLUMNS
+from claimsieve.operators.synonyms import resolve_synonyms
 from claimsieve.settings import DEFAULTS, Settings
+from claimsieve.sources import folders
 from claimsieve.workspace import Workspace
 
 
@@ -32,9 +35,16 @@ def patient_identity_clusters(
 def recovered_prescriptions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Recover prescriptions quarantined for lack of a patient, by the internal id in PID-3."""
-    records = Workspace(spark, data_dir, settings).table("hl7_messages")
-    return identities.recovered_prescriptions(records)
+    """Recover prescriptions quarantined for lack of a patient, by the internal id in PID-3.
+
+    With `recover_prescriptions` set, the batch rules take them in. Name this job's output as
+    `inputs.recovered_prescriptions` to spare each of them the search.
+    """
+    workspace = Workspace(spark, data_dir, settings)
+    found = identities.recovered_prescriptions(workspace.table("hl7_messages"))
+    resolved = resolve_synonyms(found, workspace.table("drug_synonyms"))
+    stored = folders.replace_table(resolved, workspace.output("recovered_prescriptions"))
+    return stored.select(*RECORD_COLUMNS, "patient_id_internal", "support_count", "grp")
 
 
 def duplicate_rx_across_identities(

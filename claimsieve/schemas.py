@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     ShortType,
@@ -29,6 +30,15 @@ def _schema(**columns: DataType) -> StructType:
 
 
 CLAIMS = _schema(id=_ID, patient_id=_ID, amount=MONEY, created_at=_TIME)
+CLAIM_LOG = StructType(
+    [*CLAIMS, *_schema(claim_count=LongType(), bound=DoubleType(), above_bound=BooleanType())]
+)
+CLAIM_SCORES = _schema(id=_ID, patient_id=_ID, amount=MONEY, score=DoubleType())
+CLAIM_ORIGINS = _schema(id=_ID, submission_id=_ID)
+ORIGINAL_VALUES = _schema(id=_ID, patient_id=_ID, amount=MONEY)
+GROUP_POSITIONS = _schema(
+    topic=_TEXT, partition_no=IntegerType(), read_count=LongType(), last_message_id=_ID
+)
 THRESHOLD = _schema(threshold=MONEY)
 PUBLISHED_RECORDS = _schema(order_id=_ID, topic=_TEXT, msg_key=BinaryType(), msg_value=BinaryType())
 PRESCRIPTIONS = _schema(
@@ -127,6 +137,15 @@ def require_schema(rows: DataFrame, declared: StructType, source: str) -> DataFr
     return rows.to(declared)
 
 
+def float_claims_schema(found: StructType) -> StructType:
+    """`CLAIMS`, but with the type of the amount in `found` if that is a floating-point number."""
+    kinds = {field.name: field.dataType for field in CLAIMS}
+    for field in found:
+        if field.name.lower() == "amount" and field.dataType in (FloatType(), DoubleType()):
+            kinds["amount"] = field.dataType
+    return _schema(**kinds)
+
+
 def _widens(actual: DataType, wanted: DataType) -> bool:
     if actual in _INTEGERS and wanted in _INTEGERS:
         return _INTEGERS.index(actual) <= _INTEGERS.index(wanted)

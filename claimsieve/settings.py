@@ -12,6 +12,7 @@ from typing import Any, get_args, get_origin
 
 PASSWORD_VARIABLE = "CLAIMSIEVE_DATABASE_PASSWORD"
 
+_GROUP_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _DURATION = re.compile(r"(\d+(?:\.\d+)?) *(millisecond|second|minute|hour|day|week)s?")
 
 
@@ -42,15 +43,23 @@ class Database:
 
 @dataclass(frozen=True)
 class Topic:
-    """The message topic. Without `servers`, folders of records stand in for Kafka."""
+    """The message topic. Without `servers`, folders of records stand in for Kafka.
+
+    `group` is the consumer group under which a job reads.
+    """
 
     servers: str | None = None
     name: str = "hl7"
+    group: str | None = None
     retries: int = 3
     linger_ms: int = 3
     compression: str = "snappy"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.group is not None and not _GROUP_NAME.fullmatch(self.group):
+            raise SettingsError(f"topic.group must be like {_GROUP_NAME.pattern}")
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -59,7 +68,8 @@ class Stream:
     A stream stops when it has caught up with its input, unless `follow` keeps it polling every
     `interval`, for good or until `stop_after`. `final` declares that no more input will ever
     come, which closes all open windows; left unset, it holds for runs that cannot be resumed
-    anyway because they have no `output_dir`.
+    anyway because they have no `output_dir`. A time more than `max_leap` ahead of the others is
+    taken for a wrong clock: its row is kept, but closes no window.
     """
 
     follow: bool = False
@@ -68,12 +78,15 @@ class Stream:
     final: bool | None = None
     lateness: timedelta = timedelta(days=7)
     cutoff_lateness: timedelta = timedelta(minutes=10)
+    max_leap: timedelta = timedelta(days=30)
     files_per_batch: int | None = None
     records_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.follow and self.final:
             raise SettingsError("a stream cannot both follow its input and treat it as final")
+        if self.max_leap < timedelta(seconds=1):
+            raise SettingsError("max_leap must be at least one second")
         sizes = self.files_per_batch, self.records_per_batch
         if any(size is not None and size < 1 for size in sizes):
             raise SettingsError("files_per_batch and records_per_batch must be at least 1")
@@ -91,6 +104,8 @@ class Settings:
     single_file: bool = False
     feed_mode: str = "kd"
     starter_dictionary: bool = False
+    float_amounts: bool = False
+    recover_prescriptions: bool = False
     inputs: Mapping[str, str] = field(default_factory=dict)
     output_dir: str | None = None
     outputs: Mapping[str, str] = field(default_factory=dict)

@@ -3,15 +3,22 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from dataclasses import replace
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from claimsieve.schemas import CLAIMS, require_schema
+from claimsieve.session import materialize
 from claimsieve.settings import Database
 
 _ROWS_PER_READ = 5_000_000
-_RANGES_PER_PROBE = 256
+_MAX_READS = 4096
+_STRETCHES_PER_READ = 16
+_MIN_STRETCHES = 256
+_RUNS_PER_PROBE = 32
 _ALWAYS = "1 = 1"
 _COLUMNS = ", ".join(CLAIMS.names)
 
@@ -40,55 +47,84 @@ def connection_options(database: Database) -> dict[str, str]:
     return options | dict(database.options)
 
 
-def open_claims_jdbc(spark: SparkSession, database: Database) -> DataFrame:
+def table_schema(spark: SparkSession, database: Database) -> StructType:
+    """The columns of the claims table, as the database declares them."""
+    return _read(spark, database, database.table).schema
+
+
+def open_claims_jdbc(
+    spark: SparkSession, database: Database, schema: StructType = CLAIMS
+) -> DataFrame:
     """The checked table over one connection; for reads with a narrow filter, which is pushed."""
-    return require_schema(_read(spark, database, database.table), CLAIMS, database.table)
+    return require_schema(_read(spark, database, database.table), schema, database.table)
 
 
-def read_claims_jdbc(spark: SparkSession, database: Database) -> DataFrame:
-    """All claims, read over `database.connections` at once.
+def read_claims_jdbc(
+    spark: SparkSession, database: Database, schema: StructType = CLAIMS, after: int | None = None
+) -> DataFrame:
+    """All claims, or those with an id `after` some, read over `database.connections` at once.
 
-    Each reader gets id ranges with about equally many rows, however sparse or uneven the ids.
+    Each reader gets id ranges with about equally many rows, however sparse or uneven the ids. Ids
+    beyond the largest at the time of this call are left for a later read.
     """
-    open_claims_jdbc(spark, database)
-    cuts = id_cuts(spark, database)
-    lower = [_ALWAYS, *(f"id >= {cut}" for cut in cuts)]
-    upper = [*(f"id < {cut}" for cut in cuts), _ALWAYS]
-    ranges = [f"{start} AND {end}" for start, end in zip(lower, upper)]
+    whole = open_claims_jdbc(spark, database, schema)
+    if not (cuts := id_cuts(spark, database, after)):
+        return whole.limit(0)
+    lower = [_ALWAYS if after is None else f"id > {after}", *(f"id > {cut}" for cut in cuts)]
+    ranges = [f"{start} AND id <= {cut}" for start, cut in zip(lower, cuts)]
     rows = _read(spark, database, database.table, ranges)
-    return require_schema(rows, CLAIMS, database.table).coalesce(database.connections)
+    return require_schema(rows, schema, database.table).coalesce(database.connections)
 
 
-def id_cuts(spark: SparkSession, database: Database) -> list[int]:
-    """Ascending ids that divide the rows into even shares.
+def find_claims_jdbc(ids: DataFrame, database: Database) -> DataFrame:
+    """A copy of the claims with these values of `id`, which the database joins to its key."""
+    with _staged(ids.select("id").dropna().distinct(), database) as staging:
+        joined = f"{staging} sent JOIN {database.table} held ON held.id = sent.id"
+        wanted = replace(database, table=f"(SELECT held.* FROM {joined}) wanted")
+        return materialize(read_claims_jdbc(ids.sparkSession, wanted).distinct())
 
-    The database counts the rows in stretches of its key index, and overfull stretches are counted
-    again more finely. No ids but the ends of the stretches leave the database.
+
+def id_cuts(spark: SparkSession, database: Database, after: int | None = None) -> list[int]:
+    """The last id of each of some even shares of the rows, ascending; `_MAX_READS` at most.
+
+    The database counts the rows in stretches of its key index, several per share. Evenly spread
+    ids take two queries, however many they are. Runs of overfull stretches are counted again more
+    finely, many in one query. No ids but the ends of the stretches leave the database.
     """
 
-    def count(condition: str, stretch: str) -> list[_IdRange]:
-        query = (
-            "(SELECT MIN(id) AS low_id, MAX(id) AS high_id, COUNT(*) AS row_count FROM "
+    def count(runs: list[tuple[str, str]]) -> list[_IdRange]:
+        counts = " UNION ALL ".join(
+            "SELECT MIN(id) AS low_id, MAX(id) AS high_id, COUNT(*) AS row_count FROM "
             f"(SELECT id, {stretch} AS stretch FROM {database.table} WHERE {condition}) ids "
-            "GROUP BY stretch) stretches"
+            "GROUP BY stretch"
+            for condition, stretch in runs
         )
-        return sorted(_IdRange(*row) for row in _read(spark, database, query).collect())
+        return [_IdRange(*row) for row in _read(spark, database, f"({counts}) stretches").collect()]
+
+    def is_overfull(stretch: _IdRange) -> bool:
+        return stretch.rows > max(share // 4, 1) and stretch.low < stretch.high
 
-    pending = count(_ALWAYS, "0")
-    if not pending:
+    def finer(run: list[_IdRange]) -> tuple[str, str]:
+        parts = max(_STRETCHES_PER_READ * sum(own.rows for own in run) // share, _MIN_STRETCHES)
+        width = sum(own.high - own.low for own in run) // parts + 1
+        return f"id BETWEEN {run[0].low} AND {run[-1].high}", f"id / {width}"
+
+    if not (stretches := count([(_ALWAYS if after is None else f"id > {after}", "0")])):
         return []
-    share = min(-(-pending[0].rows // database.connections), _ROWS_PER_READ)
+    _, last_id, rows = stretches[0]
+    share = max(min(-(-rows // database.connections), _ROWS_PER_READ), -(-rows // _MAX_READS))
+    while runs := [finer(list(run)) for is_due, run in groupby(stretches, is_overfull) if is_due]:
+        stretches = [stretch for stretch in stretches if not is_overfull(stretch)]
+        for start in range(0, len(runs), _RUNS_PER_PROBE):
+            stretches += count(runs[start : start + _RUNS_PER_PROBE])
+        stretches.sort()
+
     cuts, passed = [], 0
-    while pending:
-        low, high, rows = pending.pop()
-        if rows > max(share // 4, 1) and low < high:
-            width = (high - low) // _RANGES_PER_PROBE + 1
-            pending += reversed(count(f"id BETWEEN {low} AND {high}", f"id / {width}"))
-            continue
+    for stretch in stretches[:-1]:
+        passed += stretch.rows
         if passed >= share * (len(cuts) + 1):
-            cuts.append(low)
-        passed += rows
-    return cuts
+            cuts.append(stretch.high)
+    return [*cuts, last_id]
 
 
 def write_claims_jdbc(claims: DataFrame, database: Database, table: str | None = None) -> None:
@@ -131,7 +167,8 @@ def _staged(claims: DataFrame, database: Database) -> Iterator[str]:
     spark, staging = claims.sparkSession, f"claims_staging_{uuid.uuid4().hex}"
     # Checking the table also has Spark load the database's JDBC classes.
     open_claims_jdbc(spark, database)
-    create = f"CREATE TABLE {staging} AS SELECT {_COLUMNS} FROM {database.table} WITH NO DATA"
+    columns = ", ".join(claims.columns)
+    create = f"CREATE TABLE {staging} AS SELECT {columns} FROM {database.table} WITH NO DATA"
     _execute(spark, database, create)
     try:
         write_claims_jdbc(claims, database, staging)

@@ -1,15 +1,18 @@
 """Tables in folders, on any file system that Spark can reach, written so that reruns are safe.
 
-Nothing here deletes a path. Earlier output gives way only through Spark's overwrite mode, and
-only after a check that the folder holds nothing but files that Spark wrote.
+Earlier output gives way only through Spark's overwrite mode, and only after a check that the folder
+holds nothing but files that Spark wrote.
 """
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from datetime import date
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +24,12 @@ from claimsieve.session import hadoop_path, materialize
 log = logging.getLogger(__name__)
 
 _SPARK_OUTPUT = re.compile(
-    r"part-.*|\..*\.crc|_SUCCESS|_temporary|\.spark-staging-.*|_version_\d+|_draft_\w{32}"
+    r"part-.*|\..*\.crc|_SUCCESS|_temporary|\.spark-staging-.*|_version_\d+|_draft_\w{32}|_buckets"
 )
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE_IDENTITY = (
+    StructType().add("path", "string").add("length", "long").add("modificationTime", "timestamp")
+)
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
@@ -46,8 +52,34 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     _, draft = hadoop_path(spark, f"{location.getParent()}/_draft_{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(bytearray(text, "utf-8"))
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    move(spark, draft.toString(), path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, location = hadoop_path(spark, target)
+    _, origin = hadoop_path(spark, source)
+    if file_system.exists(location) or not file_system.rename(origin, location):
+        raise OSError(f"could not create {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only the code that has just made it, in this run, may call this."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.delete(location, True)
+
+
+def size(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The bytes in some folders."""
+    places = (hadoop_path(spark, path) for path in paths)
+    return sum(file_system.getContentSummary(own).getLength() for file_system, own in places)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -58,17 +90,40 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns of `schema` from a Parquet folder; no rows if it has not been written yet."""
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_folders(spark, [path] if exists(spark, path) else [], schema)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The columns of `schema` from any number of Parquet folders."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths).select(*schema.names)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).limit(0)
 
 
+def stream_tree(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files at any depth under a folder, which is made if need be, as they appear."""
+    make_folder(spark, path)
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def publish_folder(rows: DataFrame, path: str) -> None:
+    """Write `rows` as a new Parquet folder, whose files all appear at once."""
+    draft = f"{path.rpartition('/')[0]}/_draft"
+    replacing(rows, draft).parquet(draft)
+    move(rows.sparkSession, draft, path)
+
+
+def require_only(spark: SparkSession, path: str, names: re.Pattern) -> None:
+    """Refuse a folder that holds anything but entries with such `names`."""
+    for name in entries(spark, path):
+        if not names.fullmatch(name):
+            raise FileExistsError(f"{path} is not an earlier output: it holds {name}")
+
+
 def replacing(rows: DataFrame, path: str, partition: str | None = None) -> DataFrameWriter:
     """A writer in overwrite mode, provided that `path` holds nothing but earlier Spark output."""
-    for name in entries(rows.sparkSession, path):
-        if not _SPARK_OUTPUT.fullmatch(name) and not name.startswith(f"{partition}="):
-            raise FileExistsError(f"{path} is not an earlier output: it holds {name}")
+    require_only(rows.sparkSession, path, re.compile(f"{_SPARK_OUTPUT.pattern}|{partition}=.*"))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(partition) if partition else writer
 
@@ -131,10 +186,17 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows if in_range.isEmpty() else rows.join(in_range, key, "left_anti")
 
 
-def append_new(rows: DataFrame, path: str, key: str) -> None:
-    """Append those `rows`, which differ in `key`, that the table does not hold yet."""
-    stored = read_table(rows.sparkSession, path, rows.schema)
-    not_yet_in(rows, stored, key).write.mode("append").parquet(path)
+def unrecorded_files(table: DataFrame, record_path: str) -> DataFrame:
+    """A stored list of the files behind `table` that the list at `record_path` does not have.
+
+    A file is known by its `path`, size and time of change.
+    """
+    spark, identity = table.sparkSession, _FILE_IDENTITY.names
+    recorded = read_table(spark, record_path, _FILE_IDENTITY)
+    if not (paths := list(map(unquote, table.inputFiles()))):
+        return recorded.limit(0)
+    files = spark.read.format("binaryFile").load(paths).select(*identity)
+    return materialize(files.join(recorded, identity, "left_anti"))
 
 
 class VersionedTable:
@@ -163,49 +225,16 @@ class VersionedTable:
         """The rows of the current version."""
         return read_table(self.spark, self.folder(self.version()), self.schema)
 
-    def commit(self, rows: DataFrame) -> None:
+    def notes(self) -> dict[str, Any]:
+        """The JSON values that were committed with the current version."""
+        version = self.version()
+        return json.loads(version and read_marker(self.spark, self._marker(version)) or "{}")
+
+    def commit(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows`, which may derive from `read()`, the next version."""
         version = self.version() + 1
         replace_table(rows.select(*self.schema.names), self.folder(version))
-        write_marker(self.spark, f"{self.folder(version)}/_version_{version}")
-
+        write_marker(self.spark, self._marker(version), json.dumps(notes))
 
-class UpsertTable:
-    """A keyed table that a stream updates without rewriting it for every batch.
-
-    `fold` must reduce any rows to one per key, in a shape that can be folded again. Each batch
-    stores only its own folded changes; every `merge_every` batches these are folded into a new
-    version of the base table. Readers fold the base with the changes made since.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        fold: Callable[[DataFrame], DataFrame],
-        merge_every: int = 32,
-    ):
-        self.base = VersionedTable(spark, f"{path}/base", schema)
-        self.changes_path = f"{path}/changes"
-        self.fold, self.merge_every = fold, merge_every
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Take in a micro-batch. One that is delivered again replaces itself, so it counts once."""
-        if batch_id < self._merged_batches():
-            return
-        turn = batch_id % self.merge_every
-        stamped = self.fold(changes).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        replace_table(stamped, f"{self.changes_path}/turn={turn}")
-        if turn == self.merge_every - 1:
-            self.base.commit(self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        schema = StructType(list(self.base.schema)).add("batch_id", "long")
-        changes = read_table(self.base.spark, self.changes_path, schema)
-        unmerged = changes.where(F.col("batch_id") >= self._merged_batches()).drop("batch_id")
-        return self.fold(self.base.read().unionByName(unmerged))
-
-    def _merged_batches(self) -> int:
-        return self.base.version() * self.merge_every
+    def _marker(self, version: int) -> str:
+        return f"{self.folder(version)}/_version_{version}"

@@ -15,10 +15,10 @@ def consumer_options(topic: Topic, records_per_batch: int | None = None) -> dict
         "kafka.bootstrap.servers": topic.servers,
         "subscribe": topic.name,
         "startingOffsets": "earliest",
-        "groupIdPrefix": "claimsieve",
         # Several tasks share a partition that a constant or very busy key has overfilled.
         "maxRecordsPerPartition": "500000",
     }
+    options |= {"kafka.group.id": topic.group} if topic.group else {"groupIdPrefix": "claimsieve"}
     if records_per_batch:
         options["maxOffsetsPerTrigger"] = str(records_per_batch)
     return options | dict(topic.options)

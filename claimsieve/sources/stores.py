@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.schemas import CLAIMS, PUBLISHED_RECORDS
 from claimsieve.session import materialize
 from claimsieve.settings import Database, Topic
-from claimsieve.sources import database, folders, kafka
+from claimsieve.sources import database, kafka
+from claimsieve.sources.tables import KeyedTable
 
 
 class ClaimsStore(Protocol):
     """Claims by id."""
 
     def read(self) -> DataFrame:
-        """The claims as they are now; later writes do not show in the result."""
+        """All claims."""
+
+    def holding(self, ids: DataFrame) -> DataFrame:
+        """A copy of the claims whose `id` is in a stored table, found without reading all."""
 
     def append(self, claims: DataFrame) -> None:
         """Add those of the `claims`, which differ in id, whose id is not stored yet."""
@@ -27,18 +31,21 @@ class FolderClaims:
     """A `ClaimsStore` in a folder. It starts with the claims of `initial`, or empty."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        self._table = folders.VersionedTable(spark, path, CLAIMS)
-        if not self._table.version():
-            self._table.commit(self._table.read() if initial is None else initial)
+        self._table = KeyedTable(spark, path, CLAIMS, "id")
+        if not self._table.ranges.exists:
+            self._table.merge(self._table.read() if initial is None else initial)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def holding(self, ids: DataFrame) -> DataFrame:
+        return materialize(self._table.holding(ids))
+
     def append(self, claims: DataFrame) -> None:
-        folders.append_new(claims, self._table.folder(self._table.version()), "id")
+        self._table.append(claims)
 
     def merge(self, claims: DataFrame) -> None:
-        self._table.commit(self.read().join(claims, "id", "left_anti").unionByName(claims))
+        self._table.merge(claims)
 
 
 class DatabaseClaims:
@@ -48,7 +55,10 @@ class DatabaseClaims:
         self._spark, self._settings = spark, settings
 
     def read(self) -> DataFrame:
-        return materialize(database.read_claims_jdbc(self._spark, self._settings))
+        return database.read_claims_jdbc(self._spark, self._settings)
+
+    def holding(self, ids: DataFrame) -> DataFrame:
+        return database.find_claims_jdbc(ids, self._settings)
 
     def append(self, claims: DataFrame) -> None:
         database.append_claims_jdbc(claims, self._settings)
@@ -65,16 +75,15 @@ class Outbox:
     """
 
     def __init__(self, spark: SparkSession, path: str, topic: Topic):
-        self._spark, self._path, self._topic = spark, path, topic
+        self._published, self._topic = KeyedTable(spark, path, PUBLISHED_RECORDS, "order_id"), topic
 
     def read(self) -> DataFrame:
         """The records published so far."""
-        return folders.read_table(self._spark, self._path, PUBLISHED_RECORDS)
+        return self._published.read()
 
     def publish(self, records: DataFrame) -> None:
         """Publish those of the `records`, which differ in order, that are not published yet."""
-        new = folders.not_yet_in(records, self.read(), "order_id")
         if self._topic.servers:
-            new = materialize(new)
-            kafka.write_messages_kafka(new, self._topic)
-        new.write.mode("append").parquet(self._path)
+            records = materialize(self._published.lacking(records))
+            kafka.write_messages_kafka(records, self._topic)
+        self._published.append(records)

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from claimsieve.functions import times
 from claimsieve.operators import cutoff, duplicates, messages
 from claimsieve.operators.duplicates import CASE, RULE_COLUMNS
+from claimsieve.operators.synonyms import resolve_synonyms
 from claimsieve.schemas import PARTNER_ALERTS, WINDOW_CASES
 from claimsieve.session import materialize
 from claimsieve.settings import DEFAULTS, Settings
-from claimsieve.sources import folders
-from claimsieve.streaming.runtime import StreamJob, write_batch
+from claimsieve.sources import folders, kafka
+from claimsieve.sources.tables import BatchTable
+from claimsieve.streaming.runtime import StreamJob
+from claimsieve.streaming.windowed import WindowedJob, holding_period
 from claimsieve.workspace import Workspace
 
-# The end of the input has no message id; with this one it arrives after everything else.
-_LAST_MESSAGE_ID = 2**63 - 1
-
 
 def duplicate_rx_alert_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -32,16 +32,13 @@ def duplicate_rx_alert_stream(
     output of `message_records_stream`, which has done so already.
     """
     workspace = Workspace(spark, data_dir, settings)
-    job, path = StreamJob(workspace, "window_alerts"), workspace.output("window_alerts")
-    resolved = job.with_watermark(workspace.prescription_stream(), "ts")
+    job = WindowedJob(workspace, "window_alerts", settings.window)
+    if "message_records" in settings.inputs:
+        resolved = job.in_time_order(messages=workspace.prescription_stream())
+    else:
+        resolved = job.in_time_order("window_alerts_quarantine", messages=_triaged(workspace))
     alerts = duplicates.duplicate_rx_windowed(resolved, settings.window)
-    job.append_to(path, alerts)
-    if "message_records" not in settings.inputs:
-        records = messages.without_tombstones(workspace.stream("hl7_messages"))
-        quarantine = workspace.output("window_alerts_quarantine")
-        job.append_to(quarantine, messages.hl7_quarantine(records), query="quarantine")
-    job.run()
-    return folders.read_table(spark, path, alerts.schema)
+    return job.run_into(workspace.output("window_alerts"), alerts)
 
 
 def duplicate_rx_sessions_stream(
@@ -49,12 +46,10 @@ def duplicate_rx_sessions_stream(
 ) -> DataFrame:
     """Alert on episodes with several names of one drug; a pause of `window` ends an episode."""
     workspace = Workspace(spark, data_dir, settings)
-    job, path = StreamJob(workspace, "session_alerts"), workspace.output("session_alerts")
-    resolved = job.with_watermark(workspace.prescription_stream(), "ts")
+    job = WindowedJob(workspace, "session_alerts", step=None)
+    resolved = job.in_time_order(messages=workspace.prescription_stream())
     alerts = duplicates.duplicate_rx_sessions(resolved, settings.window)
-    job.append_to(path, alerts)
-    job.run()
-    return folders.read_table(spark, path, alerts.schema)
+    return job.run_into(workspace.output("session_alerts"), alerts)
 
 
 def duplicate_rx_pairs_stream(
@@ -67,11 +62,12 @@ def duplicate_rx_pairs_stream(
     is then released together with the `window` before, and the batch rule finds the partners.
     """
     workspace = Workspace(spark, data_dir, settings)
-    job, path = StreamJob(workspace, "partner_alerts"), workspace.output("partner_alerts")
-    window, period = settings.window, job.holding_period(settings.window)
+    window, period = settings.window, holding_period(settings.window, settings.stream)
+    job = WindowedJob(workspace, "partner_alerts", period)
+    alerts = BatchTable(spark, workspace.output("partner_alerts"), PARTNER_ALERTS)
     with_lead_in = F.window("ts", times.interval(window + period), times.interval(period))
     released = (
-        job.with_watermark(workspace.prescription_stream(), "ts")
+        job.in_time_order(messages=workspace.prescription_stream())
         .groupBy(with_lead_in, F.struct(*RULE_COLUMNS).alias("prescription"))
         .count()
         .select(F.col("window.end").alias("period_end"), "prescription.*")
@@ -80,11 +76,11 @@ def duplicate_rx_pairs_stream(
     def alert(batch: DataFrame, batch_id: int) -> None:
         complete = materialize(batch)
         if not complete.isEmpty():
-            write_batch(_partner_alerts(complete, window, period), path, batch_id)
+            alerts.write(_partner_alerts(complete, window, period), batch_id)
 
     job.for_each_batch(released, alert)
     job.run()
-    return folders.read_table(spark, path, PARTNER_ALERTS)
+    return alerts.read()
 
 
 def duplicate_rx_late_cutoff_stream(
@@ -95,30 +91,53 @@ def duplicate_rx_late_cutoff_stream(
     Spark's own watermark moves only between batches and does not say which messages it drops.
     This job applies `operators.cutoff` instead, and stores the dropped prescriptions so that
     their days can be backfilled. The result has a row of `row_kind` alert for each alert, and one
-    of kind dropped, with `dropped_messages`, for each window that lost any.
+    of kind dropped, with `dropped_messages`, for each window that lost any. On Kafka, each
+    partition has a clock of its own.
     """
     workspace = Workspace(spark, data_dir, settings)
-    workspace.require_arrival_order()
     job = StreamJob(workspace, "cutoff_alerts")
-    alerts, dropped = workspace.output("cutoff_alerts"), workspace.output("cutoff_dropped")
+    arrivals = workspace.prescription_stream().select(*RULE_COLUMNS)
+    alerts = BatchTable(spark, workspace.output("cutoff_alerts"), WINDOW_CASES)
+    dropped = BatchTable(spark, workspace.output("cutoff_dropped"), arrivals.schema)
     state = folders.VersionedTable(spark, workspace.output("cutoff_open_windows"), WINDOW_CASES)
-    rule = cutoff.Cutoff(settings.window, settings.stream.cutoff_lateness)
+    lanes = kafka.MAX_PARTITIONS if workspace.is_on_kafka("hl7_messages") else 1
+    limits = settings.stream.cutoff_lateness, settings.stream.max_leap
+    rule = cutoff.Cutoff(settings.window, *limits, lanes)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        # The open windows are committed last, so their version says which batches are done.
-        if batch_id >= state.version():
-            step = rule.advance(state.read(), materialize(batch))
-            write_batch(step.alerts, alerts, batch_id)
-            write_batch(step.dropped, dropped, batch_id)
-            state.commit(step.still_open)
-
-    arrivals = job.with_end_of_input(workspace.prescription_stream().select(*RULE_COLUMNS), "ts")
-    job.for_each_batch(arrivals.fillna({"message_id": _LAST_MESSAGE_ID}), advance)
+        # The open windows are committed last, so their notes say which batches are done.
+        notes = state.notes()
+        if batch_id < notes.get("batches", 0):
+            return
+        if notes.get("is_closed"):
+            job.refuse_after_final_run(batch)
+            return
+        step = rule.advance(
+            state.read(), cutoff.Clocks(*notes.get("clocks", [])), materialize(batch)
+        )
+        alerts.write(step.alerts, batch_id)
+        dropped.write(step.dropped, batch_id)
+        state.commit(step.still_open, batches=batch_id + 1, clocks=step.clocks)
+
+    job.for_each_batch(arrivals, advance)
     job.run()
-    return rule.account(
-        folders.read_table(spark, alerts, WINDOW_CASES),
-        folders.read_table(spark, dropped, arrivals.schema),
+    if settings.input_is_final and not (notes := state.notes()).get("is_closed"):
+        alerts.write(state.read().where(duplicates.has_several_names()), notes.get("batches", 0))
+        state.commit(state.read().limit(0), **notes, is_closed=True)
+    return rule.account(alerts.read(), dropped.read())
+
+
+def _triaged(workspace: Workspace) -> DataFrame:
+    """From one reading of the topic: its prescriptions, and the other messages to set `aside`."""
+    is_usable = F.col("outcome") == "accepted"
+    rows = messages.triage(workspace.stream("hl7_messages")).withColumns(
+        {
+            "ts": F.when(is_usable, F.col("ts")),
+            "aside": F.when(~is_usable, F.struct(*messages.QUARANTINE_COLUMNS)),
+        }
     )
+    rows = rows.select(*messages.RECORD_COLUMNS, "aside")
+    return resolve_synonyms(rows, workspace.table("drug_synonyms"))
 
 
 def _partner_alerts(released: DataFrame, window: timedelta, period: timedelta) -> DataFrame:

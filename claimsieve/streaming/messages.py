@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.operators import identities, messages, topic
+from claimsieve.schemas import GROUP_POSITIONS
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources import folders
-from claimsieve.streaming.runtime import StreamJob, write_batch
+from claimsieve.sources.tables import BatchTable, UpsertTable
+from claimsieve.streaming.runtime import StreamJob
+from claimsieve.streaming.windowed import WindowedJob
 from claimsieve.workspace import Workspace
 
 TEXTS_SHOWN = 10
+DEFAULT_GROUP = "monitor"
 
 
 def message_monitor_stream(
@@ -19,15 +23,50 @@ def message_monitor_stream(
 ) -> DataFrame:
     """Store the text of every message, and print the first ten of each batch."""
     workspace = Workspace(spark, data_dir, settings)
-    job, path = StreamJob(workspace, "monitor"), workspace.output("message_texts")
+    job = StreamJob(workspace, "monitor")
     texts = messages.message_values(workspace.stream("hl7_messages"))
+    stored = BatchTable(spark, workspace.output("message_texts"), texts.schema)
 
     def store_and_show(batch: DataFrame, batch_id: int) -> None:
-        _show_first_texts(write_batch(batch, path, batch_id), batch_id)
+        _show_first_texts(stored.write(batch, batch_id), batch_id)
 
     job.for_each_batch(texts, store_and_show)
     job.run()
-    return folders.read_table(spark, path, texts.schema)
+    return stored.read()
+
+
+def message_print_stream(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Print the first ten texts of each batch, and store only how far `topic.group` has read.
+
+    Each group resumes by itself. The result is its position in every partition.
+    """
+    workspace, group = Workspace(spark, data_dir, settings), settings.topic.group or DEFAULT_GROUP
+    job, positions = StreamJob(workspace, f"group_{group}"), _positions(workspace, group)
+
+    def show_and_count(batch: DataFrame, batch_id: int) -> None:
+        _show_first_texts(messages.message_values(batch), batch_id)
+        positions.upsert(topic.position_entries(batch), batch_id)
+
+    # A group that has read nothing yet has a lag all the same.
+    folders.make_folder(spark, f"{workspace.output('consumer_groups')}/{group}")
+    job.for_each_batch(workspace.stream("hl7_messages"), show_and_count)
+    job.run()
+    return positions.read()
+
+
+def consumer_group_lag(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show what each group of `message_print_stream` has read and has waiting, moving nothing."""
+    workspace = Workspace(spark, data_dir, settings)
+    groups = folders.entries(spark, workspace.output("consumer_groups"))
+    positions = folders.read_folders(spark, [], GROUP_POSITIONS).withColumn("group_name", F.lit(""))
+    for group in groups:
+        own = _positions(workspace, group).read()
+        positions = positions.unionByName(own.withColumn("group_name", F.lit(group)))
+    return topic.consumer_lag(workspace.table("hl7_messages"), positions, groups)
 
 
 def message_records_stream(
@@ -55,12 +94,11 @@ def message_dedup_stream(
     A message is written, with its bytes and its number of copies, when no copy can come any more.
     """
     workspace = Workspace(spark, data_dir, settings)
-    job, path = StreamJob(workspace, "dedup"), workspace.output("distinct_messages")
+    job = WindowedJob(workspace, "dedup", topic.RETRY_WINDOW)
     records = messages.without_tombstones(workspace.stream("hl7_messages"))
-    kept = topic.without_retries(job.with_watermark(records, "ts"))
-    job.append_to(path, kept)
-    job.run()
-    return folders.read_table(spark, path, kept.schema).drop("msg_value")
+    in_order = job.in_time_order(messages=records.select("message_id", "ts", "msg_value"))
+    kept = job.run_into(workspace.output("distinct_messages"), topic.without_retries(in_order))
+    return kept.drop("msg_value")
 
 
 def patient_directory_stream(
@@ -82,20 +120,25 @@ def consumer_progress_stream(
     return _keep_up_to_date(workspace, "consumer_ledger", entries, topic.fold_ledger)
 
 
-def _show_first_texts(stored: DataFrame, batch_id: int) -> None:
+def _show_first_texts(texts: DataFrame, batch_id: int) -> None:
     # Finding the ids first lets the second scan skip nearly all of the texts.
-    last_id = stored.orderBy("message_id").limit(TEXTS_SHOWN).agg(F.max("message_id")).first()[0]
-    first = stored.where(F.col("message_id") <= last_id).orderBy("message_id")
+    last_id = texts.orderBy("message_id").limit(TEXTS_SHOWN).agg(F.max("message_id")).first()[0]
+    first = texts.where(F.col("message_id") <= last_id).orderBy("message_id")
     print(f"Batch {batch_id}")
     for message_id, raw in first.select("message_id", "raw").take(TEXTS_SHOWN):
         print(f"{message_id}: {raw!r}")
 
 
+def _positions(workspace: Workspace, group: str) -> UpsertTable:
+    path = f"{workspace.output('consumer_groups')}/{group}"
+    return UpsertTable(workspace.spark, path, GROUP_POSITIONS, topic.fold_positions)
+
+
 def _keep_up_to_date(
     workspace: Workspace, name: str, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Upsert a stream into the output `name`. The table is all the state, so nothing is late."""
-    table = folders.UpsertTable(workspace.spark, workspace.output(name), changes.schema, fold)
+    table = UpsertTable(workspace.spark, workspace.output(name), changes.schema, fold)
     job = StreamJob(workspace, name)
     job.for_each_batch(changes, table.upsert)
     job.run()

@@ -1,28 +1,20 @@
 """Starting, resuming and ending the streaming queries of a job."""
 
-import logging
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsieve.functions import times
 from claimsieve.session import machine_defaults, scratch_scope
-from claimsieve.sources import folders
+from claimsieve.settings import SettingsError, Stream
+from claimsieve.sources.tables import Bookmark
 from claimsieve.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-# Later than any real instant, yet far from overflowing when a window is added to it.
-END_OF_TIME_MICROS = 2**62
-
-_PERIODS_PER_LATENESS = 16
-
 # These apply to the job's queries unless the session says otherwise.
 _STREAMING_DEFAULTS = {
     # State lives on disk, so it can outgrow the executors' memory.
@@ -35,48 +27,28 @@ _STREAMING_DEFAULTS = {
 }
 
 
+class CheckpointError(SettingsError):
+    """A stream cannot go on from its checkpoint without losing rows or counting them twice."""
+
+
 class StreamJob:
     """The queries of one job. Each keeps its progress and state under the output `checkpoints`,
     so that a later run with the same `output_dir` continues where this one stopped.
     """
 
     def __init__(self, workspace: Workspace, name: str):
-        self._spark, self._settings = workspace.spark, workspace.settings.stream
-        self._is_final = workspace.settings.input_is_final
-        self._checkpoints = f"{workspace.output('checkpoints')}/{name}"
-        self._end_folder: str | None = None
+        self.checkpoints = f"{workspace.output('checkpoints')}/{name}"
+        self._workspace, self._spark = workspace, workspace.spark
+        self._settings = workspace.settings.stream
         self._writers: list[DataStreamWriter] = []
-
-    def with_end_of_input(self, rows: DataFrame, ts: str) -> DataFrame:
-        """`rows`, followed in a final run by one row that has nothing but the end of time in `ts`.
-
-        Windows close only when later rows arrive, so without it the last ones never would.
-        """
-        self._end_folder = f"{self._checkpoints}/end_of_input"
-        folders.make_folder(self._spark, self._end_folder)
-        end = F.timestamp_micros(F.col("value").cast("long")).alias(ts)
-        signal = self._spark.readStream.text(self._end_folder).select(end)
-        return rows.unionByName(signal, allowMissingColumns=True)
-
-    def with_watermark(self, rows: DataFrame, ts: str) -> DataFrame:
-        """`rows` with the allowed lateness as their watermark; a final run takes it to the end."""
-        lateness = times.interval(self._settings.lateness)
-        return self.with_end_of_input(rows, ts).withWatermark(ts, lateness)
-
-    def holding_period(self, window: timedelta) -> timedelta:
-        """How much time to release at once, where rows are judged by others within `window`.
-
-        Rows near a border are held for both periods, so longer periods need less state. They also
-        delay alerts, which is kept to a small part of the allowed lateness.
-        """
-        return max(window, self._settings.lateness // _PERIODS_PER_LATENESS)
+        self._refusal: CheckpointError | None = None
 
     def append_to(
         self, path: str, rows: DataFrame, query: str = "main", partition: str | None = None
     ) -> None:
         """Add a query that writes each of the `rows` exactly once to a Parquet table."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        self._add(writer.partitionBy(partition) if partition else writer, query)
+        writer = self._writer(rows, query).format("parquet").option("path", path)
+        self._writers.append(writer.partitionBy(partition) if partition else writer)
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], query: str = "main"
@@ -87,69 +59,97 @@ class StreamJob:
             with scratch_scope():
                 handle(batch, batch_id)
 
-        self._add(rows.writeStream.foreachBatch(handle_and_tidy), query)
+        self._writers.append(self._writer(rows, query).foreachBatch(handle_and_tidy))
 
     def run(self) -> list[StreamingQuery]:
         """Run the queries until they have caught up or, when following, until they are stopped.
 
         The ended queries are returned for their progress reports.
         """
-        end_marker = f"{self._end_folder}/end.txt"
-        if self._end_folder and folders.exists(self._spark, end_marker):
-            log.warning("A final run has closed %s; new rows are too late", self._checkpoints)
-        elif self._end_folder and self._is_final:
-            # The end may share a batch with the last rows, but must not overtake any.
-            if self._settings.files_per_batch or self._settings.records_per_batch:
-                self._run_queries()
-            folders.write_marker(self._spark, end_marker, str(END_OF_TIME_MICROS))
-        return self._run_queries()
-
-    def _add(self, writer: DataStreamWriter, query: str) -> None:
-        if self._settings.follow:
-            writer = writer.trigger(processingTime=times.interval(self._settings.interval))
-        else:
-            writer = writer.trigger(availableNow=True)
-        self._writers.append(writer.option("checkpointLocation", f"{self._checkpoints}/{query}"))
-
-    def _run_queries(self) -> list[StreamingQuery]:
-        limit = self._settings.stop_after if self._settings.follow else None
-        deadline = time.monotonic() + (limit.total_seconds() if limit else math.inf)
+        self._require_same_sources()
+        if not self._settings.follow:
+            return self._run_queries(writer.trigger(availableNow=True) for writer in self._writers)
+        interval = times.interval(self._settings.interval)
+        writers = [writer.trigger(processingTime=interval) for writer in self._writers]
+        return self._run_queries(writers, _deadline(self._settings))
+
+    def refuse_after_final_run(self, batch: DataFrame) -> None:
+        """End the job without consuming `batch`, if it has rows: no window is open for them."""
+        if not batch.isEmpty():
+            self._refusal = CheckpointError(
+                f"a final run has closed {self.checkpoints}: new input needs another output_dir"
+            )
+            raise self._refusal
+
+    def _writer(self, rows: DataFrame, query: str) -> DataStreamWriter:
+        return rows.writeStream.option("checkpointLocation", f"{self.checkpoints}/{query}")
+
+    def _require_same_sources(self) -> None:
+        """Spark knows files by their path, so it would take moved input as new."""
+        sources = Bookmark(self._spark, f"{self.checkpoints}/sources")
+        if not sources.updates:
+            sources.update(**self._workspace.followed)
+        elif sources.values != self._workspace.followed:
+            raise CheckpointError(
+                f"{self.checkpoints} follows {sources.values}, not {self._workspace.followed}"
+            )
+
+    def _start(self, writer: DataStreamWriter, required: Mapping[str, str]) -> StreamingQuery:
+        defaults = _STREAMING_DEFAULTS | machine_defaults(self._spark)
+        unset = {
+            name: own for name, own in defaults.items() if not self._spark.conf.get(name, None)
+        }
+        with _session_settings(self._spark, unset | required):
+            return writer.start()
+
+    def _run_queries(
+        self, writers: Iterable[DataStreamWriter], deadline: float = math.inf
+    ) -> list[StreamingQuery]:
         queries: list[StreamingQuery] = []
         try:
-            with _streaming_defaults(self._spark):
-                for writer in self._writers:
-                    queries.append(writer.start())
+            for writer in writers:
+                queries.append(self._start(writer, {}))
             # Waiting in turns notices at once when any of the queries fails.
             running = queries
             while running and time.monotonic() < deadline:
                 running = [query for query in running if not query.awaitTermination(1)]
+        except StreamingQueryException:
+            if self._refusal:
+                raise self._refusal from None
+            raise
         finally:
             for query in queries:
                 query.stop()
-                _report_late_rows(query)
         return queries
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Add a micro-batch to a table, and read it back. Written again, it replaces itself."""
-    return folders.replace_table(rows, f"{path}/batch_id={batch_id}")
+def polls(settings: Stream) -> Iterator[None]:
+    """The moments to look for input: once, or when following every `interval` until the end."""
+    deadline = _deadline(settings)
+    while True:
+        due = time.monotonic() + settings.interval.total_seconds()
+        yield
+        if not settings.follow or max(due, time.monotonic()) >= deadline:
+            return
+        time.sleep(max(due - time.monotonic(), 0))
+
+
+def _deadline(settings: Stream) -> float:
+    limit = settings.stop_after
+    return time.monotonic() + (limit.total_seconds() if limit else math.inf)
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Queries copy the session's settings when they start, so these need not stay in it."""
-    defaults = _STREAMING_DEFAULTS | machine_defaults(spark)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def _report_late_rows(query: StreamingQuery) -> None:
-    steps = [step for progress in query.recentProgress for step in progress.stateOperators]
-    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
-        log.warning("The last batches dropped %d groups of rows as too late", dropped)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,9 +1,14 @@
 -- with: prescriptions
-WITH arrivals AS (
+WITH steps AS (
+    SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (ORDER BY message_id, rxe_no) AS step
+    FROM prescriptions
+), arrivals AS (
     SELECT *, timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS window_start,
            window_start + INTERVAL 1 HOUR AS window_end,
-           max(ts) OVER (ORDER BY message_id) >= window_end + INTERVAL 10 MINUTE AS is_late
-    FROM prescriptions
+           max(if(step <> 0 AND step <= 30 * 86400e6 AND ts <= now() + INTERVAL 30 DAY, ts, NULL))
+               OVER (ORDER BY message_id, rxe_no) AS clock,
+           coalesce(clock >= window_end + INTERVAL 10 MINUTE, false) AS is_late
+    FROM steps
 )
 SELECT 'alert' AS row_kind, window_start, window_end, patient_id, grp,
        list(DISTINCT rxe_drug ORDER BY rxe_drug) AS drugs, count(*) AS rx_count,

@@ -7,13 +7,14 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.operators import messages
+from claimsieve.operators import identities, messages
 from claimsieve.operators.synonyms import resolve_synonyms, synonym_dim
-from claimsieve.schemas import PRESCRIPTIONS, TABLES, require_schema
+from claimsieve.schemas import PRESCRIPTIONS, TABLES, float_claims_schema, require_schema
 from claimsieve.session import hadoop_path, materialize, scratch_folder
 from claimsieve.settings import Settings, SettingsError
-from claimsieve.sources import folders, kafka
+from claimsieve.sources import database, folders, kafka
 from claimsieve.sources.stores import ClaimsStore, DatabaseClaims, FolderClaims, Outbox
+from claimsieve.sources.tables import BucketedTable
 
 log = logging.getLogger(__name__)
 
@@ -21,48 +22,96 @@ log = logging.getLogger(__name__)
 class Workspace:
     """Inputs are the Parquet tables `<data_dir>/<name>.parquet`, unless the settings name another
     path, the claims database or a Kafka topic. Outputs go to `<output_dir>/<name>`; without an
-    `output_dir`, each run gets a new folder in the shared scratch space.
+    `output_dir`, each run gets a new folder in the shared scratch space. `followed` tells where
+    each input that has been opened as a stream comes from.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, settings: Settings):
         self.spark, self.data_dir, self.settings = spark, data_dir, settings
+        self.followed: dict[str, str] = {}
 
     def table(self, name: str) -> DataFrame:
         """An input, checked against its declared schema. It does not change while the job runs."""
-        if self._is_on_kafka(name):
+        if self.is_on_kafka(name):
             return materialize(kafka.read_messages_kafka(self.spark, self.settings.topic))
-        if name not in self.settings.inputs:
-            if name == "claims" and self.settings.database:
-                return DatabaseClaims(self.spark, self.settings.database).read()
-            if name == "drug_synonyms" and self.settings.starter_dictionary:
-                return synonym_dim(self.spark)
-        return require_schema(self.spark.read.parquet(self._input_path(name)), TABLES[name], name)
+        if self._is_in_database(name):
+            return materialize(database.read_claims_jdbc(self.spark, self.settings.database))
+        is_redirected = name in self.settings.inputs
+        if name == "drug_synonyms" and self.settings.starter_dictionary and not is_redirected:
+            return synonym_dim(self.spark)
+        return require_schema(self._files(name), TABLES[name], name)
+
+    def float_claims(self) -> DataFrame:
+        """The claims, whose amounts may be floating-point numbers if `float_amounts` is set."""
+        if not self.settings.float_amounts:
+            return self.table("claims")
+        if self._is_in_database("claims"):
+            schema = float_claims_schema(database.table_schema(self.spark, self.settings.database))
+            return materialize(
+                database.read_claims_jdbc(self.spark, self.settings.database, schema)
+            )
+        rows = self._files("claims")
+        return require_schema(rows, float_claims_schema(rows.schema), "claims")
+
+    def current_version(self, name: str) -> DataFrame | None:
+        """An input that names another job's output with versions by its top folder; else None."""
+        if path := self.settings.inputs.get(name):
+            if (bucketed := BucketedTable(self.spark, path, TABLES[name])).exists:
+                return bucketed.read()
+            table = folders.VersionedTable(self.spark, path, TABLES[name])
+            if version := table.version():
+                return self.spark.read.parquet(table.folder(version))
+        return None
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream from its earliest row: the topic, or files as they appear."""
         settings = self.settings
-        if self._is_on_kafka(name):
+        if self.is_on_kafka(name):
+            self.followed[name] = f"the topic {settings.topic.name}"
             limit = settings.stream.records_per_batch
             return kafka.stream_messages_kafka(self.spark, settings.topic, limit)
+        if self._is_in_database(name):
+            raise SettingsError("run claims_database_stream, and name its log as inputs.claims")
+        if self.current_version(name) is not None:
+            raise SettingsError(f"inputs.{name} is replaced by versions and cannot be followed")
         path = self._input_path(name)
         # A folder that waits for its first file has no schema to check yet.
         with suppress(AnalysisException):
             require_schema(self.spark.read.parquet(path), TABLES[name], name)
         file_system, location = hadoop_path(self.spark, path)
+        self.followed[name] = file_system.makeQualified(location).toString()
         if file_system.isFile(location):
             # The file source takes a folder or a pattern, so a lone file becomes a pattern.
             path = f"{location.getParent()}/{{{location.getName()}}}"
-        reader = self.spark.readStream.schema(TABLES[name])
+        # By default Spark skips a file that was last changed a week before the newest one.
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
         if settings.stream.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", settings.stream.files_per_batch)
         return reader.parquet(path)
 
     def prescriptions(self) -> DataFrame:
-        """Resolved prescriptions: the stored table `inputs.prescriptions`, or parsed afresh."""
+        """Resolved prescriptions: the regular ones, `with_recovered` ones."""
+        return self.with_recovered(self.regular_prescriptions())
+
+    def with_recovered(self, resolved: DataFrame) -> DataFrame:
+        """`resolved` and, if `recover_prescriptions` is set, the `recovered_prescriptions`."""
+        if not self.settings.recover_prescriptions:
+            return resolved
+        return resolved.unionByName(self.recovered_prescriptions().select(*resolved.columns))
+
+    def regular_prescriptions(self) -> DataFrame:
+        """Those of messages with a patient: the stored `inputs.prescriptions`, or parsed afresh."""
         if "prescriptions" in self.settings.inputs:
             return self.table("prescriptions")
         return self.parsed_prescriptions()
 
+    def recovered_prescriptions(self) -> DataFrame:
+        """Those of messages without a patient: `inputs.recovered_prescriptions`, or found anew."""
+        if "recovered_prescriptions" in self.settings.inputs:
+            return self.spark.read.parquet(self.settings.inputs["recovered_prescriptions"])
+        recovered = identities.recovered_prescriptions(self.table("hl7_messages"))
+        return resolve_synonyms(recovered, self.table("drug_synonyms"))
+
     def parsed_prescriptions(self) -> DataFrame:
         """The prescriptions in the messages, resolved with the dictionary."""
         records = messages.hl7_records(self.table("hl7_messages"))
@@ -81,12 +130,13 @@ class Workspace:
     def stored_prescriptions(self, *columns: str) -> DataFrame:
         """Some columns of `prescriptions`, parsed only once however often they are read."""
         rows = self.prescriptions().select(*columns)
-        return rows if "prescriptions" in self.settings.inputs else materialize(rows)
+        is_stored = "prescriptions" in self.settings.inputs
+        return rows if is_stored and not self.settings.recover_prescriptions else materialize(rows)
 
-    def require_arrival_order(self) -> None:
-        """Stop a job that needs message ids to rise in order of arrival, where they do not."""
-        if self._is_on_kafka("hl7_messages"):
-            raise SettingsError("Kafka has no order across partitions: set inputs.hl7_messages")
+    def is_on_kafka(self, name: str) -> bool:
+        """Whether an input is the live topic, whose ids are in order only within a partition."""
+        is_redirected = name in self.settings.inputs
+        return name == "hl7_messages" and bool(self.settings.topic.servers) and not is_redirected
 
     def output(self, name: str) -> str:
         """The path of an output."""
@@ -109,16 +159,17 @@ class Workspace:
         log.info("Outputs go to %s", folder)
         return folder
 
-    def _is_on_kafka(self, name: str) -> bool:
+    def _is_in_database(self, name: str) -> bool:
         is_redirected = name in self.settings.inputs
-        return name == "hl7_messages" and bool(self.settings.topic.servers) and not is_redirected
+        return name == "claims" and bool(self.settings.database) and not is_redirected
+
+    def _files(self, name: str) -> DataFrame:
+        current = self.current_version(name)
+        return self.spark.read.parquet(self._input_path(name)) if current is None else current
 
     def _input_path(self, name: str) -> str:
         if name in self.settings.inputs:
-            # Another job's versioned output can be named as an input by its top folder.
-            table = folders.VersionedTable(self.spark, self.settings.inputs[name], TABLES[name])
-            version = table.version()
-            return table.folder(version) if version else table.path
+            return self.settings.inputs[name]
         if not self.data_dir:
             raise SettingsError(f"give a data folder or set inputs.{name}")
         path = f"{self.data_dir}/{name}.parquet"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.catalog import JOBS
 from claimsieve.schemas import SchemaError
-from claimsieve.settings import Database, Settings, SettingsError
+from claimsieve.settings import Database, Settings, SettingsError, Stream
 from claimsieve.sources import database as jdbc
 from tests.comparison import assert_matches_statement, physical_plan, rows_of
 from tests.odd_tables import odd_tables
@@ -123,12 +123,45 @@ def test_a_merge_that_fails_changes_nothing(spark, new_database):
 @pytest.mark.parametrize(
     "name", ["suspicious_claims_report", "claims_load", "claims_upsert", "order_feed_stream"]
 )
-def test_jobs_work_on_a_database_and_can_be_run_again(spark, new_database, odd_dir, name):
+def test_jobs_work_on_a_database_and_can_be_run_again(spark, new_database, odd_dir, tmp_path, name):
     database = new_database([] if name == "order_feed_stream" else odd_tables()["claims"])
-    settings = Settings(database=database)
+    settings = Settings(database=database, outputs={"upsert_originals": str(tmp_path)})
     assert_matches_statement(JOBS[name](spark, odd_dir, settings), name, odd_dir)
     stored = rows_of(jdbc.open_claims_jdbc(spark, database))
-    again = JOBS[name](spark, odd_dir, settings)
+    assert_matches_statement(JOBS[name](spark, odd_dir, settings), name, odd_dir)
     assert rows_of(jdbc.open_claims_jdbc(spark, database)) == stored
-    if name == "claims_upsert":
-        assert rows_of(again) == [(*claim, "unchanged") for claim in stored]
+
+
+def test_the_probes_do_not_grow_with_the_table(spark, new_database, monkeypatch):
+    database, read, queries = new_database(claim_rows([42] * 6000)), jdbc._read, []
+    monkeypatch.setattr(jdbc, "_ROWS_PER_READ", 10)
+    monkeypatch.setattr(jdbc, "_read", lambda *query: queries.append(query) or read(*query))
+    assert jdbc.id_cuts(spark, database) == list(range(10, 6001, 10))
+    assert len(queries) == 2
+
+
+def test_the_database_looks_up_only_the_wanted_ids(spark, new_database):
+    claims = claim_rows(range(20))
+    wanted = spark.createDataFrame([(3,), (3,), (None,), (17,), (99,)], "id long")
+    assert rows_of(jdbc.find_claims_jdbc(wanted, new_database(claims))) == [claims[2], claims[16]]
+
+
+def test_a_followed_database_feeds_other_streams_through_its_log(spark, new_database, tmp_path):
+    huge = Decimal(10**12)
+    claims = [
+        (n, 1, huge + Decimal(cents) / 100, at(-n)) for n, cents in [
+            (-9, 1), (0, 3), (4, 2), (70, 10)
+        ]
+    ]
+    settings = Settings(database=new_database(), output_dir=str(tmp_path))
+    follower = replace(settings, inputs={"claims": str(tmp_path / "claims_log")})
+    for commit in (claims[:2], [], claims[2:]):
+        jdbc.write_claims_jdbc(frame(spark, "claims", commit), settings.database)
+        log = JOBS["claims_database_stream"](spark, None, settings)
+        last = Stream(final=commit == claims[2:])
+        weeks = JOBS["claim_stats_stream"](spark, None, replace(follower, stream=last))
+    assert [row[:4] for row in rows_of(log)] == claims
+    assert rows_of(log, "claim_count", "above_bound") == [
+        (1, False), (2, False), (3, False), (4, True)
+    ]
+    assert max(rows_of(weeks, "claim_count", "sd_amount")) == (4, pytest.approx(0.125**0.5 / 10))

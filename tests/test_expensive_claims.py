@@ -1,16 +1,19 @@
 """The expensive-claim rule, its reports, and what happens when they are made again."""
 
+import itertools
+import random
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from claimsieve.operators import distribution, outliers
+from claimsieve.functions import money
+from claimsieve.operators import baselines, distribution, outliers
 from claimsieve.plans import claims as jobs
 from claimsieve.settings import Settings
 from tests.comparison import assert_matches_statement, physical_plan, rows_of
-from tests.rows import at, claim_rows, frame, write_tables
+from tests.rows import at, claim_rows, deliver, frame, write_tables
 
 
 def report_lines(output_dir):
@@ -46,6 +49,34 @@ def test_the_deviation_is_that_of_the_population_and_ignores_a_shift(spark):
         assert stats.bound == pytest.approx(stats.mean_amount + 2 * stats.sd_amount, rel=1e-14)
 
 
+@pytest.mark.parametrize("shift", [0, 2**20, 2**13 + 10**12, 10**15, -(2**38), 2**60, 10**20 - 1])
+def test_cents_keep_their_deviation_and_their_outlier_under_any_shift(spark, shift):
+    amounts = [shift + Decimal(cents) / 100 for cents in (-2, -1, 0, 2)]
+    claims = frame(spark, "claims", claim_rows(amounts)).repartition(3)
+    stats = outliers.claim_stats(claims).first()
+    assert stats.sd_amount == pytest.approx(2.1875**0.5 / 100, rel=1e-8)
+    assert stats.mean_amount == pytest.approx(shift - 0.0025, rel=1e-15)
+    assert rows_of(outliers.suspicious_claims(claims), "id") == [(4,)]
+
+
+def test_the_deviation_is_precise_at_every_size_and_spread(spark):
+    draw, groups = random.Random(0), {}
+    for size, spread in itertools.product(range(0, 20), range(0, 19, 2)):
+        centre = draw.randrange(-(10**size), 10**size)
+        cents = [draw.randrange(-(10 ** (spread + 2)), 10 ** (spread + 2)) for _ in range(2)]
+        groups[len(groups)] = [centre + Decimal(own) / 100 for own in cents]
+    rows = [(0, group, amount, at(days=group)) for group, own in groups.items() for amount in own]
+    claims = frame(spark, "claims", rows)
+    found = rows_of(
+        claims.groupBy("patient_id").agg(*money.moments()), "patient_id", "exact_mean", "sd_amount"
+    )
+    assert found == [
+        (group, (first + second) / 2, pytest.approx(float(abs(first - second)) / 2, rel=1e-7))
+        for group, (first, second) in groups.items()
+    ]
+    assert rows_of(baselines.daily_outliers(claims)) == []
+
+
 def test_the_rule_takes_amounts_as_floats_too(spark):
     claims = frame(spark, "claims", claim_rows([42] * 9 + ["1344.5"]))
     lines = outliers.suspicious_claims(claims.withColumn("amount", claims.amount.cast("double")))
@@ -119,6 +150,27 @@ def test_each_load_counts_once_and_earlier_loads_are_not_needed_again(spark, tmp
     assert_matches_statement(stats, "claim_stats_incremental", everything)
 
 
+def test_loads_in_any_order_and_a_stop_midway_equal_a_fresh_calculation(
+    spark, tmp_path, monkeypatch
+):
+    times = [at(), at(days=9000), at(days=20), None, at(days=-40), None]
+    claims = [(n, 1, Decimal(n * n - 3), ts) for n, ts in enumerate(times)]
+    data, settings = write_tables(tmp_path / "a b"), Settings(output_dir=str(tmp_path / "out"))
+    deliver(tmp_path / "a b", "claims", claims[:2])
+    jobs.claim_stats_incremental(spark, data, settings)
+    deliver(tmp_path / "a b", "claims", claims[1:4])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(baselines, "merged_summaries", None)
+        jobs.claim_stats_incremental(spark, data, settings)
+    deliver(tmp_path / "a b", "claims", claims[4:] * 2)
+    jobs.claim_stats_incremental(spark, data, settings)
+    monkeypatch.setattr(baselines, "merged_summaries", None)
+    stats = jobs.claim_stats_incremental(spark, data, settings)
+    assert_matches_statement(
+        stats, "claim_stats_incremental", write_tables(tmp_path, claims=claims)
+    )
+
+
 def test_the_median_is_exact_among_amounts_that_floats_cannot_tell_apart(spark):
     amounts = [f"42.{digit:018}" for digit in (1, 2, 3, 4, 5)] + ["42.000000000000000019", 10**15]
     flagged = distribution.robust_outliers(frame(spark, "claims", claim_rows(amounts)))

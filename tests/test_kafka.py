@@ -4,11 +4,11 @@ import pytest
 
 from claimsieve.catalog import JOBS
 from claimsieve.schemas import PUBLISHED_RECORDS, TABLES
-from claimsieve.settings import Settings, SettingsError, Topic
+from claimsieve.settings import Settings, Topic
 from claimsieve.sources import kafka
 from claimsieve.sources.stores import Outbox
 from tests.comparison import rows_of
-from tests.rows import at, frame, record
+from tests.rows import at, deliver, frame, message, record
 
 TOPIC = Topic(servers="kafka.example.org:9092", options={"kafka.security.protocol": "SSL"})
 
@@ -29,6 +29,11 @@ def test_the_topic_is_read_from_its_earliest_record():
     }
 
 
+def test_a_named_group_replaces_the_generated_one():
+    options = kafka.consumer_options(Topic(servers=TOPIC.servers, group="audit"))
+    assert options["kafka.group.id"] == "audit" and "groupIdPrefix" not in options
+
+
 def test_the_producer_retries_lingers_and_compresses():
     assert kafka.producer_options(TOPIC) == {
         "kafka.bootstrap.servers": TOPIC.servers,
@@ -73,7 +78,25 @@ def test_a_record_counts_as_published_only_once_kafka_took_it(records, tmp_path,
     assert attempts == [[(5,)], [(5,)], []]
 
 
-@pytest.mark.parametrize("name", ["late_messages", "duplicate_rx_late_cutoff_stream"])
-def test_jobs_that_need_one_order_of_arrival_refuse_the_live_topic(spark, name):
-    with pytest.raises(SettingsError, match="across partitions"):
-        JOBS[name](spark, None, Settings(topic=TOPIC))
+def test_on_the_live_topic_each_partition_has_a_clock_of_its_own(spark, tmp_path, monkeypatch):
+    # Partition 0 runs five hours ahead of partition 1, and has the only late message.
+    partitions = [
+        [(300, "Adol"), (301, "Adol"), (7, "Hycet")], [(4, "Adol"), (5, "Adol"), (6, "Norco")]
+    ]
+    records = [
+        (offset * kafka.MAX_PARTITIONS + n, "hl7", n, at(minute), None, message("1", drug))
+        for n, sent in enumerate(partitions)
+        for offset, (minute, drug) in enumerate(sent)
+    ]
+    deliver(tmp_path, "hl7_messages", records)
+    path, schema = str(tmp_path / "hl7_messages.parquet"), TABLES["hl7_messages"]
+    for name, reader in (("read", spark.read), ("stream", spark.readStream)):
+        rows = reader.schema(schema).parquet(path)
+        monkeypatch.setattr(kafka, f"{name}_messages_kafka", lambda *_, rows=rows: rows)
+
+    settings = Settings(topic=TOPIC, starter_dictionary=True)
+    assert rows_of(JOBS["late_messages"](spark, None, settings), "ts") == [(at(7),)]
+    account = JOBS["duplicate_rx_late_cutoff_stream"](spark, None, settings)
+    assert rows_of(account, "row_kind", "window_start", "rx_count") == [
+        ("alert", at(), 3), ("dropped", at(), 1)
+    ]

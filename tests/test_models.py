@@ -6,21 +6,25 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from claimsieve.catalog import JOBS
-from claimsieve.models import mixture, patients
+from claimsieve.models import fraud, mixture, patients
 from claimsieve.models.prices import PriceModel
-from claimsieve.settings import Settings
+from claimsieve.settings import Settings, Stream
 from claimsieve.statements import statement
+from claimsieve.workspace import Workspace
 from tests.comparison import rows_of, run_sql
-from tests.rows import claim_rows, frame
+from tests.rows import claim_rows, deliver, frame, write_tables
+from tests.test_streams import crash_before_last_commit
 
 # The key of each model's result, and SQL for the keys that it must have.
 KEYS = {
     "claim_fraud_scores": "SELECT id FROM claims",
     "expected_claim_amounts": f"""SELECT id FROM ({statement("claim_prescription_match")})
         WHERE amount > 0 AND message_id IS NOT NULL""",
+    "claim_scoring_stream": "SELECT id FROM claims WHERE created_at >= '2024-06-01 00:00:00Z'",
     "patient_peer_groups": "SELECT DISTINCT patient_id FROM claims",
     "patient_anomaly_ranking": f"""SELECT printf('%07d', patient_id) AS patient_key FROM claims
         UNION SELECT patient_id FROM ({statement("hl7_records")})""",
@@ -78,6 +82,50 @@ def test_fraud_scores_beat_the_amount_on_later_audits(spark, sample_dir, empty_d
     assert [row[1] for row in rows_of(again, "id", "score")] == pytest.approx(list(scored.score))
 
 
+def test_streamed_scores_are_those_of_the_saved_model_on_whole_tables(spark, sample_dir, tmp_path):
+    def sample(table, condition="true"):
+        return rows_of(run_sql(f"FROM {table} WHERE {condition}", sample_dir))
+
+    saved = str(tmp_path / "scoring_model")
+    JOBS["fraud_model_training"](spark, sample_dir, Settings(output_dir=str(tmp_path)))
+    data = write_tables(tmp_path, drug_synonyms=sample("drug_synonyms"))
+    # The second run is pointed to a model that does not exist, and must not need it.
+    for side, model in (("<", saved), (">=", f"{saved}_other")):
+        for table, ts in (("claims", "created_at"), ("hl7_messages", "ts")):
+            deliver(tmp_path, table, sample(table, f"{ts} {side} '2024-06-20 12:00:00Z'"))
+        stream, out = Stream(final=side == ">="), str(tmp_path / "out")
+        settings = Settings(output_dir=out, inputs={"fraud_model": model}, stream=stream)
+        scores = JOBS["claim_scoring_stream"](spark, data, settings)
+        crash_before_last_commit(out)
+
+    tables = Workspace(spark, sample_dir, Settings())
+    facts = fraud.claim_facts(tables.table("claims"), tables.stored_prescriptions("*"))
+    later = facts.where("created_at >= TIMESTAMP '2024-06-01 00:00:00Z'")
+    expected = fraud.FraudModel.load(spark, saved).score(later, "patient_id", "amount")
+    assert rows_of(scores) == rows_of(expected)
+
+    verdicts = "SELECT claim_id AS id, arg_max(is_fraud, review_id) AS is_fraud FROM claim_reviews"
+    labels = run_sql(f"{verdicts} WHERE is_fraud IS NOT NULL GROUP BY id", sample_dir).to_pandas()
+    audited = scores.toArrow().to_pandas().merge(labels, on="id")
+    is_fraud, amount = audited.is_fraud, audited.amount.astype(float)
+    assert area_under_curve(audited.score, is_fraud) > area_under_curve(amount, is_fraud)
+    assert ((is_fraud - audited.score) ** 2).mean() < 0.7 * is_fraud.var()
+
+
+def test_an_empty_peer_group_starts_anew_at_a_patient(spark, monkeypatch, caplog):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.zeros(3), np.full(3, 99.0)])
+    measures = spark.range(40).selectExpr("id patient_id", "id claim_count", "id billed_amount")
+    grouped = patients.peer_groups(measures.withColumn("group_count", F.lit(1)))
+    assert {group for group, in rows_of(grouped, "peer_group")} == set(range(5))
+    assert "peer group is empty" in caplog.text
+
+
+def test_a_mixture_that_has_not_settled_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(mixture, "_MAX_STEPS", 3)
+    mixture.amount_mixture(frame(spark, "claims", claim_rows([1, 2, 3, 500])))
+    assert "still improving" in caplog.text
+
+
 def test_prices_predict_later_claims_far_better_than_the_median(spark, sample_dir):
     priced = JOBS["expected_claim_amounts"](spark, sample_dir).toArrow().to_pandas()
     amount, is_train = priced.amount.astype(float), priced.data_split == "train"

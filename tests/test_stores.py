@@ -1,5 +1,6 @@
 """Tables in folders: loads that are repeated or interrupted, and the scratch space."""
 
+import math
 import re
 from decimal import Decimal
 from pathlib import Path
@@ -9,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.operators import intake
+from claimsieve.plans import claims as claim_jobs
+from claimsieve.plans import drugs as drug_jobs
 from claimsieve.plans import stores as jobs
-from claimsieve.schemas import CLAIMS
+from claimsieve.schemas import CLAIMS, SchemaError
 from claimsieve.session import materialize, scratch_folder, scratch_scope
 from claimsieve.settings import Settings, Topic
-from claimsieve.sources import folders
+from claimsieve.sources import folders, tables
 from tests.comparison import assert_matches_statement, physical_plan, rows_of
 from tests.odd_tables import odd_tables
-from tests.rows import at, claim_rows, frame, write_tables
+from tests.rows import at, claim_rows, deliver, frame, message, record, write_tables
 
 
 def test_each_submission_is_stored_or_rejected_and_a_rerun_agrees(spark, tmp_path):
@@ -38,11 +41,138 @@ def test_each_submission_is_stored_or_rejected_and_a_rerun_agrees(spark, tmp_pat
         ]
 
 
-def test_merging_again_leaves_the_store_as_it_is(spark, odd_dir, tmp_path):
+def test_a_submission_that_equals_a_stored_claim_is_still_rejected(spark, tmp_path):
+    submissions = [(number, at(1), 1, 1, Decimal(42)) for number in (1, 2)]
+    data = write_tables(tmp_path / "in", claims=claim_rows([42]), claim_submissions=submissions)
+    for _ in range(2):
+        jobs.claims_load(spark, data, Settings(output_dir=str(tmp_path)))
+        rejects = spark.read.parquet(str(tmp_path / "load_rejects"))
+        assert rows_of(rejects, "submission_id", "reason") == [(1, "id_exists"), (2, "id_exists")]
+
+
+def test_merging_again_leaves_the_store_and_the_outcomes_as_they_are(spark, odd_dir, tmp_path):
     settings = Settings(output_dir=str(tmp_path))
-    first = rows_of(jobs.claims_upsert(spark, odd_dir, settings), *CLAIMS.names)
-    second = rows_of(jobs.claims_upsert(spark, odd_dir, settings))
-    assert second == [(*claim, "unchanged") for claim in first]
+    first = rows_of(jobs.claims_upsert(spark, odd_dir, settings))
+    assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
+    assert rows_of(jobs.claims_upsert(spark, odd_dir, settings)) == first
+    stored = Settings(inputs={"claims": str(tmp_path / "claims_store")})
+    assert claim_jobs.claim_stats(spark, None, stored).first().claim_count == len(first)
+
+
+@pytest.mark.parametrize(
+    ("kind", "converted"),
+    [
+        ("float", {0.1: "0.1", 16777217.0: "16777216", 2.5e-18: "2e-18", -1.17549435e-38: "0"}),
+        ("double", {2e-3: "0.002", 3.5e-18: "4e-18", 2.0**62: "4611686018427388000", -0.0: "0"}),
+    ],
+)
+def test_float_amounts_are_imported_only_on_request(spark, tmp_path, kind, converted):
+    reasons = {
+        None: "missing_amount", math.nan: "not_a_number", -math.inf: "infinite", 1e20: "too_large"
+    }
+    rows = [(n, 1, amount, None) for n, amount in enumerate([*converted, *reasons])]
+    schema = f"id long, patient_id long, amount {kind}, created_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "claims.parquet"))
+    with pytest.raises(SchemaError, match=f"amount is {kind}"):
+        jobs.float_claims_import(spark, str(tmp_path))
+
+    settings = Settings(output_dir=str(tmp_path), float_amounts=True)
+    imported = jobs.float_claims_import(spark, str(tmp_path), settings)
+    assert rows_of(imported, "id", "amount") == list(enumerate(map(Decimal, converted.values())))
+    rejects = spark.read.parquet(str(tmp_path / "import_rejects"))
+    assert rows_of(rejects, "id", "reason") == list(enumerate(reasons.values(), 4))
+    exact = Settings(inputs={"claims": str(tmp_path / "imported_claims")})
+    assert claim_jobs.claim_stats(spark, None, exact).first().claim_count == 4
+
+
+def test_a_write_reads_and_changes_only_the_key_ranges_it_touches(spark, tmp_path, set_conf):
+    def rows(*keys, value=1):
+        return spark.createDataFrame([(key, value) for key in keys], "id long, value int")
+
+    set_conf(tables.ROWS_PER_RANGE_SETTING, "128")
+    table = tables.KeyedTable(spark, str(tmp_path), rows().schema, "id")
+    for start in range(-512, 512, 256):
+        table.append(rows(*range(start, start + 256), value=0))
+    table = tables.KeyedTable(spark, str(tmp_path), rows().schema, "id")
+    assert table.lacking(rows(512, 513)).inputFiles() == []
+    probed = table.lacking(rows(5, 512)).inputFiles()
+    assert probed and all("/bucket=0/" in file for file in probed)
+
+    table.append(rows(5, 512))
+    before = set(table.read().inputFiles())
+    table.merge(rows(130, 2**40 + 900))
+    assert all("/bucket=1/" in file for file in before - set(table.read().inputFiles()))
+    assert table.read().count() == 1026
+    assert rows_of(table.read().where("value = 1"), "id") == [(130,), (512,), (2**40 + 900,)]
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.merge(rows(0, 300).withColumn("value", F.expr("int(7 div (id - 300))")))
+    assert rows_of(table.holding(rows(0, 300, 999))) == [(0, 0), (300, 0)]
+
+
+def test_small_changes_leave_a_large_base_alone(spark, tmp_path):
+    def batch(start, end, value):
+        return spark.range(start, end, numPartitions=1).select(
+            F.xxhash64("id").alias("key"), F.lit(value).alias("value")
+        )
+
+    def fold(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+    table = tables.UpsertTable(spark, str(tmp_path), batch(0, 0, 0).schema, fold, merge_every=1)
+    table.upsert(batch(0, 50_000, 0), 0)
+    base = table.tiers.folders([0])
+    for number in range(1, 6):
+        table.upsert(batch(number * 100, number * 100 + 100, 1), number)
+        assert table.tiers.folders([0]) == base
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (50_000, 500)
+    table.upsert(batch(30_000, 60_000, 1), 6)
+    assert table.tiers.folders() == table.tiers.folders([0]) != base
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (60_000, 30_500)
+
+
+def test_finished_batches_are_rolled_up_and_read_once_even_after_a_stop(spark, tmp_path):
+    table = tables.BatchTable(spark, str(tmp_path), spark.range(0).schema, roll_every=3)
+    for batch_id in (0, 1, 2, 2, 4, 5):
+        table.write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert {path.name for path in tmp_path.iterdir()} == {
+        "batch_id=0-2", "batch_id=4", "batch_id=5"
+    }
+    spark.range(1, 2).write.parquet(str(tmp_path / "batch_id=1"))
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (4,), (5,)]
+
+
+def test_a_log_shows_committed_rows_after_a_stop_and_no_others(spark, tmp_path, monkeypatch):
+    def reopened():
+        return tables.AppendLog(spark, str(tmp_path), spark.range(0).schema)
+
+    def stop(*_, **__):
+        raise ConnectionError
+
+    for number, step in enumerate([(tables.AppendLog, "_reveal"), (tables.Bookmark, "update")]):
+        log = reopened()
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(*step, stop)
+            log.append(spark.range(number, number + 1), last=number)
+    assert (rows_of(reopened().read()), reopened().notes["last"]) == ([(0,)], 0)
+
+
+def test_an_edit_rewrites_only_the_prescriptions_stored_with_its_name(spark, tmp_path):
+    sent = [
+        record(n, at(), message("0000001", drug)) for n, drug in enumerate(
+            ["Adol", "Norco", "Hycet"]
+        )
+    ]
+    data = write_tables(tmp_path, hl7_messages=sent)
+    settings = Settings(output_dir=str(tmp_path / "out"), starter_dictionary=True)
+
+    def merge():
+        changed = rows_of(drug_jobs.synonym_dictionary_merge(spark, data, settings))
+        return changed, len(list(tmp_path.glob("out/prescriptions/*/*/part-*")))
+
+    assert merge() == ([], 3)
+    deliver(tmp_path, "synonym_changes", [(1, at(), "put", "Norco", "other")])
+    assert merge() == ([(1, 1, "Norco", "hydrocodone", "other")], 4)
+    assert merge() == ([], 4)
 
 
 def test_a_few_corrections_are_judged_without_shuffling_the_store(spark):
@@ -99,7 +229,7 @@ def test_replayed_upserts_count_once_before_and_after_a_merge(spark, tmp_path):
         return rows.groupBy("key").agg(F.sum("id").alias("id"))
 
     batch = spark.range(1, 4).withColumn("key", F.col("id") % 2)
-    table = folders.UpsertTable(spark, str(tmp_path), fold(batch).schema, fold, merge_every=2)
+    table = tables.UpsertTable(spark, str(tmp_path), fold(batch).schema, fold, merge_every=2)
     for batch_id in (0, 0, 1, 1, 2, 2, 3, 4):
         table.upsert(batch, batch_id)
         assert rows_of(table.read()) == [(0, 2 * (batch_id + 1)), (1, 4 * (batch_id + 1))]

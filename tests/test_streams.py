@@ -13,15 +13,16 @@ import pytest
 from claimsieve.catalog import JOBS
 from claimsieve.operators import duplicates, messages
 from claimsieve.schemas import TABLES
-from claimsieve.settings import Settings, Stream
-from claimsieve.statements import statement
+from claimsieve.settings import Settings, Stream, Topic
+from claimsieve.statements import has_statement, statement
 from claimsieve.streaming.runtime import StreamJob
+from claimsieve.streaming.windowed import WindowedJob
 from claimsieve.workspace import Workspace
 from tests.comparison import assert_matches_statement, rows_of, run_sql
 from tests.odd_tables import odd_tables
 from tests.rows import at, claim_rows, deliver, message, record, write_tables
 
-STREAMS = [name for name in JOBS if name.endswith("_stream")]
+STREAMS = [name for name in JOBS if name.endswith("_stream") and has_statement(name)]
 TIME_COLUMNS = {
     "hl7_messages": "ts",
     "claims": "created_at",
@@ -100,6 +101,8 @@ def test_an_alert_waits_for_the_lateness_and_later_messages_are_dropped(spark, t
     assert "too late" not in caplog.text
     assert alerts_after((7, 8, "Hycet")) == [(at(), 3)]
     assert "too late" in caplog.text
+    late = spark.read.parquet(f"{settings.output_dir}/late_rows/window_alerts")
+    assert rows_of(late, "message_id", "ts", "rxe_drug") == [(7, at(8), "Hycet")]
     quarantine = spark.read.parquet(f"{settings.output_dir}/window_alerts_quarantine")
     assert rows_of(quarantine, "message_id", "reason") == [(4, "no_drug")]
 
@@ -142,8 +145,8 @@ def test_closed_windows_leave_the_state(spark, tmp_path):
     prescribe(tmp_path, *[(hour, 60 * hour, "Lortab") for hour in range(100)])
     settings = replace(resumable(tmp_path, lateness=LATENESS), starter_dictionary=True)
     workspace = Workspace(spark, str(tmp_path), settings)
-    job = StreamJob(workspace, "windows")
-    resolved = job.with_watermark(workspace.prescription_stream(), "ts")
+    job = WindowedJob(workspace, "windows", settings.window)
+    resolved = job.in_time_order(messages=workspace.prescription_stream())
     job.append_to(workspace.output("alerts"), duplicates.duplicate_rx_windowed(resolved))
     (query,) = job.run()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 3
@@ -206,6 +209,27 @@ def test_the_monitor_shows_ten_texts_of_a_batch_but_stores_all(spark, tmp_path,
     assert [n for n in range(1, 13) if f"text {n:02}" in shown] == list(range(1, 11))
 
 
+def test_printing_groups_resume_by_themselves_and_store_no_message(spark, tmp_path, capsys):
+    def read_as(group):
+        settings = replace(resumable(tmp_path), topic=Topic(group=group))
+        JOBS["message_print_stream"](spark, str(tmp_path), settings)
+
+    deliver(tmp_path, "hl7_messages", [record(3, at(), "first text"), record(9, at(), None)])
+    read_as("slow")
+    read_as("quick")
+    crash_before_last_commit(tmp_path / "out")
+    deliver(tmp_path, "hl7_messages", [record(n, at(-n), f"text {n}") for n in (12, 15, 16)])
+    read_as("quick")
+    assert "'text 16'" in capsys.readouterr().out
+    assert not any(b"text 16" in file.read_bytes() for file in tmp_path.glob("out/**/*.parquet"))
+    assert rows_of(JOBS["consumer_group_lag"](spark, str(tmp_path), resumable(tmp_path))) == [
+        ("quick", "hl7", 0, 4, 15, 0, None),
+        ("quick", "hl7", 1, 1, 16, 0, None),
+        ("slow", "hl7", 0, 2, 9, 2, at(-15)),
+        ("slow", "hl7", 1, 0, None, 1, at(-16)),
+    ]
+
+
 def test_a_following_stream_takes_up_files_that_arrive_while_it_runs(spark, tmp_path):
     deliver(tmp_path, "hl7_messages", [record(0, at(), "first")])
     interval, limit = timedelta(milliseconds=100), timedelta(minutes=1)
