@@ -90,7 +90,7 @@ def fit_crf(
             tokens = ranges(bounds[some], lengths[some])
             gradient = crf.gradient(features[:, tokens], labels[tokens], bounds_of(lengths[some]))
             for values, slope, square in zip(crf, gradient, squares):
-                slope -= WEIGHT_PENALTY / updates * values
+                slope = slope - WEIGHT_PENALTY / updates * values
                 square += slope**2
                 values += LEARNING_RATE * slope / np.sqrt(square)
     return ChainCrf(*(values.astype(np.float32) for values in crf))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from claimsieve.llm.arrays import bounds_of, lists, owners, ranges, run_at, run_bounds, structs
 from claimsieve.llm.tasks import broadcast, map_texts, text_of
 from claimsieve.llm.text import Chars, folded
+from claimsieve.operators.skew import lookup
 from claimsieve.session import materialize
 
 MAX_INDEX_CHARS = 2_000_000
@@ -70,9 +71,8 @@ def find_leaks(
     """
     found, parts = [], _part_count(benchmark, max_index_chars)
     for index in _indexes(benchmark, rule, parts):
-        leaks = docs.select("doc_id", _leaks(index).alias("leaks")).select(
-            "doc_id", F.inline("leaks")
-        )
+        listed = docs.select("doc_id", _leaks(index).alias("leaks"))
+        leaks = listed.select("doc_id", F.inline("leaks"))
         found.append(leaks if parts == 1 else materialize(leaks))
     return reduce(DataFrame.unionByName, found)
 
@@ -84,11 +84,14 @@ def drop_contaminated(
     max_index_chars: int = MAX_INDEX_CHARS,
 ) -> DataFrame:
     """The whole rows of `docs` in which `find_leaks` finds nothing."""
-    parts = _part_count(benchmark, max_index_chars)
-    for index in _indexes(benchmark, rule, parts):
-        clean = docs.where(F.size(_leaks(index)) == 0)
-        docs = clean if parts == 1 else materialize(clean)
-    return docs
+    if _part_count(benchmark, max_index_chars) == 1:
+        (index,) = _indexes(benchmark, rule, 1)
+        return docs.where(F.size(_leaks(index)) == 0)
+    # The scans of several parts note only digests, so that the documents are written once.
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(text_of("text"), 256).alias("doc_id"))
+    leaks = find_leaks(rows.select("doc_id", "row.text"), benchmark, rule, max_index_chars)
+    leaking = materialize(leaks.groupBy("doc_id").count())
+    return lookup(rows, leaking, ["doc_id"]).where(F.isnull("count")).select("row.*")
 
 
 class PassageIndex:
