@@ -11,6 +11,7 @@ Within a slot of the model, tokens share its probability by their smoothed count
 a distribution over the whole vocabulary and one unknown word.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import lists, structs
 from claimsieve.llm.maxent import MaxentModel
-from claimsieve.llm.tasks import broadcast, map_texts, text_chunks, text_of
+from claimsieve.llm.tasks import broadcast, limit_batches, map_texts, text_chunks, text_of
 from claimsieve.llm.text import ascii_words
 from claimsieve.session import materialize, shuffle_partitions
 
@@ -37,9 +38,9 @@ STEPS = 6
 # No word is empty, so the empty word can be the end mark.
 _END = ""
 _MAX_FREQUENT_WORD_BYTES = 64
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2_200_000
 _COUNTED_WORDS_AT_ONCE = 1_000_000
-_BLOCK_WEIGHTS = 1 << 13
+_BLOCK_COUNTS = 1 << 14
 _PARTIAL_SCORES = "tokens long, known long, log_counts double, gain double, rare array<string>"
 
 
@@ -67,6 +68,7 @@ def train_corpus_model(
     Each feature has 2 ** `hash_bits` rows of weights for either choice. `docs` is scanned once to
     count and once per step. Without any row, the model gives every text the probability one.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(text_of("text").alias("text"), F.xxhash64("doc_id", "text").alias("seed"))
     partial_counts = docs.select("text").mapInArrow(_count_words, "word string, count long")
     vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
@@ -170,42 +172,39 @@ def _gradient_counts(
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // steps)
     blocks = (
         batch.coalesce(tasks)
-        .mapInArrow(partial(_tally, model=shared), "block long, places binary, counts binary")
+        .mapInArrow(partial(_tally, model=shared), "block long, counts binary")
         .repartition("block")
         .mapInArrow(_sum_blocks, "block long, counts binary")
         .toArrow()
     )
     shared.destroy()
-    counts = np.zeros((-(-maxent.weights.size // _BLOCK_WEIGHTS), 2 * _BLOCK_WEIGHTS), np.float32)
+    counts = np.zeros((-(-2 * maxent.weights.size // _BLOCK_COUNTS), _BLOCK_COUNTS), np.float32)
     for block, sums in zip(*blocks.columns):
         counts[block.as_py()] = np.frombuffer(sums.as_buffer(), np.float32)
     return counts.reshape(-1, 2)[: maxent.weights.size]
 
 
 def _tally(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    """For each block of weights, the places and values of a task's counts that are not zero."""
+    """For each block of weights, a task's counts."""
     maxent, frequent = model.value
     counts = np.zeros(2 * maxent.weights.size, np.uint32)
     for rows in text_chunks(batches, _CHUNK_BYTES):
         _, numbers, bounds = _token_numbers(rows["text"], frequent)
         maxent.tally(numbers, bounds, rows["seed"].to_numpy(), counts)
-    blocks = np.split(counts, range(2 * _BLOCK_WEIGHTS, len(counts), 2 * _BLOCK_WEIGHTS))
-    yield pa.record_batch(
-        {
-            "block": np.arange(len(blocks)),
-            "places": [np.flatnonzero(block).astype(np.uint16).tobytes() for block in blocks],
-            "counts": [block[block > 0].tobytes() for block in blocks],
-        }
-    )
+    blocks = np.pad(counts, (0, -len(counts) % _BLOCK_COUNTS)).reshape(-1, _BLOCK_COUNTS)
+    # Nearly all counts are small, so they compress well once their bytes are grouped by rank.
+    packed = [
+        pa.compress(block[:, None].view(np.uint8).T.tobytes(), "zstd", True) for block in blocks
+    ]
+    yield pa.record_batch({"block": np.arange(len(blocks)), "counts": packed})
 
 
 def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
+    sums = defaultdict(partial(np.zeros, _BLOCK_COUNTS, np.int64))
     for batch in batches:
-        for block, places, counts in zip(*batch.to_pydict().values()):
-            if block not in sums:
-                sums[block] = np.zeros(2 * _BLOCK_WEIGHTS, np.int64)
-            sums[block][np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint32)
+        for block, packed in zip(*batch.to_pydict().values()):
+            planes = np.frombuffer(pa.decompress(packed, 4 * _BLOCK_COUNTS, "zstd"), np.uint8)
+            sums[block] += planes.reshape(4, -1).T.ravel().view(np.uint32)
     for block, total in sums.items():
         yield pa.record_batch({"block": [block], "counts": [total.astype(np.float32).tobytes()]})
 

@@ -21,7 +21,7 @@ from claimsieve.session import materialize, shuffle_partitions
 
 CAPACITY = 4096
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 5 << 20
 _PLAN_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
 
 

@@ -15,6 +15,8 @@ CHUNK_BYTES = 1 << 19
 BROADCAST_LIMIT_BYTES = 256 << 20
 # Counted on top of each text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 # The code of this subpackage travels with the tasks, so executors need not install it.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -25,6 +27,15 @@ def text_of(column: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session says otherwise.
+
+    The JVM and the Python worker hold several copies of a batch, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, none larger than `chunk_bytes` plus its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -49,7 +60,9 @@ def map_texts(
         for texts in batches:
             for chunk in chunks(texts, chunk_bytes):
                 yield function(chunk)
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text_of(text))
 
@@ -61,6 +74,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
         for chunk in chunks(batch["text"], chunk_bytes):
             yield batch.slice(start, len(chunk))
             start += len(chunk)
+    pa.default_memory_pool().release_unused()
 
 
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
