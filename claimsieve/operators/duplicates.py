@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions import times
 from claimsieve.functions.text import ascii_lower, sorted_set
 from claimsieve.functions.times import DAY, HOUR
-from claimsieve.operators.ordered import Ordered, largest, smallest
+from claimsieve.operators.ordered import Ordered, largest
 from claimsieve.operators.skew import salted_join
 from claimsieve.operators.synonyms import resolve_synonyms, with_edited_group
 from claimsieve.session import materialize, shuffle_partitions
@@ -342,10 +342,6 @@ def _prescription() -> Column:
 
 
 def _nearest_other_name(timeline: Ordered, window: timedelta, look_back: bool) -> DataFrame:
-    scan, nearest = (Ordered.earlier, largest) if look_back else (Ordered.later, smallest)
-    at_switch = F.when(F.col("neighbour.rxe_drug") != F.col("rxe_drug"), F.col("neighbour"))
-    neighbours = scan(timeline, neighbour=nearest(_prescription()))
-    rows = scan(neighbours, inherited=nearest(at_switch)).rows
-    other = F.coalesce(at_switch, "inherited")
-    is_close = F.abs(times.micros_between(other.ts, "ts")) < times.micros(window)
-    return rows.withColumn("partner", F.when(is_close, other)).drop("neighbour", "inherited")
+    rows = timeline.with_nearest_other("partner", "rxe_drug", look_back)
+    is_close = F.abs(times.micros_between("partner.ts", "ts")) < times.micros(window)
+    return rows.withColumn("partner", F.when(is_close, F.col("partner")))

@@ -10,6 +10,7 @@ import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -81,11 +82,43 @@ class Ordered:
         """Add a column for each fold, taken over the rows of the group after each row."""
         return self._scan(folds, F.desc)
 
-    def _scan(self, folds: dict[str, Fold], direction: Callable[[str], Column]) -> Self:
-        def preceding(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            window = Window.partitionBy(*by).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
+    def with_nearest_other(self, name: str, label: str, look_back: bool = True) -> DataFrame:
+        """The rows with `name`: the nearest row before or after each that has another `label`.
+
+        That is a struct of the order columns and the label, of which a group must have few values.
+        All rows in a run of one label have the same answer, the row next to the run. Each slice
+        needs only two rows from the others, which both come from one summary.
+        """
+        direction, nearest = (F.asc, F.max) if look_back else (F.desc, F.min)
+        own = F.struct(*self.order, label)
+
+        def scan(rows: DataFrame, by: Sequence[str], beside: Column, other: Column) -> DataFrame:
+            window = _preceding(by, self.order, direction)
+            rows = rows.withColumn("_beside", F.coalesce(nearest(own).over(window), beside))
+            at_switch = F.when(F.col("_beside")[label] != F.col(label), F.col("_beside"))
+            found = F.coalesce(at_switch, nearest(at_switch).over(window), other)
+            return rows.withColumn(name, found).drop("_beside")
 
+        if self.is_sliced is None:
+            return scan(self.frame, self.by, F.lit(None), F.lit(None))
+        ends = (
+            self.frame.where(self.is_sliced)
+            .groupBy(*self.by, _SLICE, label)
+            .agg(nearest(own).alias("_end"))
+            .select(*self.by, _SLICE, "_end.*")
+        )
+        before = Window.partitionBy(*self.by).orderBy(direction(_SLICE))
+        pair = F.struct(own.alias("beside"), F.col(name).alias("other"))
+        carried = nearest(pair).over(before.rangeBetween(Window.unboundedPreceding, -1))
+        summaries = scan(ends, self.by, F.lit(None), F.lit(None))
+        summaries = summaries.select(*self.by, _SLICE, carried.alias("_carried")).distinct()
+        rows, carried = self._with_carried(summaries), F.col("_carried")
+        return scan(rows, [*self.by, _SLICE], carried.beside, carried.other).drop(
+            "_carried", _SLICE
+        )
+
+    def _scan(self, folds: dict[str, Fold], direction: Callable[[str], Column]) -> Self:
+        preceding = partial(_preceding, direction=direction)
         own = {name: fold.aggregate(fold.value) for name, fold in folds.items()}
         if self.is_sliced is None:
             whole = preceding(self.by, self.order)
@@ -95,8 +128,6 @@ class Ordered:
         # The hash gives this window a key even where the whole table is one group.
         across = preceding(["_key_hash", *self.by], [_SLICE])
         so_far = [fold.aggregate(name).over(across).alias(name) for name, fold in folds.items()]
-        this_slice = F.struct(*self.by, _SLICE)
-        # One row per slice, and `share_marks` bounds the slices, so this is safe to broadcast.
         carried = (
             self.frame.where(self.is_sliced)
             .groupBy(*self.by, _SLICE)
@@ -104,15 +135,23 @@ class Ordered:
                 F.max(key_hash(self.by)).alias("_key_hash"),
                 *[column.alias(name) for name, column in own.items()],
             )
-            .select(this_slice.alias("_of_slice"), F.struct(*so_far).alias("_carried"))
+            .select(*self.by, _SLICE, F.struct(*so_far).alias("_carried"))
         )
         within = preceding([*self.by, _SLICE], self.order)
         results = {
             name: fold.merge(F.col(f"_carried.{name}"), own[name].over(within))
             for name, fold in folds.items()
         }
-        joined = self.frame.join(F.broadcast(carried), this_slice == F.col("_of_slice"), "left")
-        return replace(self, frame=joined.withColumns(results).drop(*carried.columns))
+        return replace(
+            self, frame=self._with_carried(carried).withColumns(results).drop("_carried")
+        )
+
+    def _with_carried(self, summaries: DataFrame) -> DataFrame:
+        """The frame, each row with what is `_carried` into its slice."""
+        this_slice = F.struct(*self.by, _SLICE)
+        # One row per slice, and `share_marks` bounds the slices, so this is safe to broadcast.
+        carried = F.broadcast(summaries.select(this_slice.alias("_of_slice"), "_carried"))
+        return self.frame.join(carried, this_slice == F.col("_of_slice"), "left").drop("_of_slice")
 
 
 def with_place(rows: DataFrame, order: Sequence[Column], **folds: Fold) -> DataFrame:
@@ -126,6 +165,13 @@ def with_place(rows: DataFrame, order: Sequence[Column], **folds: Fold) -> DataF
     return counted.withColumn("place", F.zeroifnull("place") + 1).drop(*keys)
 
 
+def _preceding(
+    by: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
+) -> WindowSpec:
+    window = Window.partitionBy(*by).orderBy(*map(direction, order))
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _with_slice(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
     """Add each row's slice: how many of the ascending JSON `cuts` are at or before its `position`.
 

@@ -68,7 +68,7 @@ def late_messages(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """List records that came over ten minutes late, as a guide to setting `stream.lateness`."""
     workspace = Workspace(spark, data_dir, settings)
     by_partition = workspace.is_on_kafka("hl7_messages")
-    return topic.late_messages(workspace.table("hl7_messages"), by_partition=by_partition)
+    return topic.late_messages(workspace.record_times(), by_partition=by_partition)
 
 
 def _records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -28,7 +28,11 @@ def message_monitor_stream(
     stored = BatchTable(spark, workspace.output("message_texts"), texts.schema)
 
     def store_and_show(batch: DataFrame, batch_id: int) -> None:
-        _show_first_texts(stored.write(batch, batch_id), batch_id)
+        written = stored.write(batch, batch_id)
+        # Finding the ids first lets the second scan skip nearly all of the texts.
+        first = written.orderBy("message_id").limit(TEXTS_SHOWN)
+        last_id = first.agg(F.max("message_id")).first()[0]
+        _show_first_texts(written.where(F.col("message_id") <= last_id), batch_id)
 
     job.for_each_batch(texts, store_and_show)
     job.run()
@@ -66,7 +70,7 @@ def consumer_group_lag(
     for group in groups:
         own = _positions(workspace, group).read()
         positions = positions.unionByName(own.withColumn("group_name", F.lit(group)))
-    return topic.consumer_lag(workspace.table("hl7_messages"), positions, groups)
+    return topic.consumer_lag(workspace.record_times(), positions, groups)
 
 
 def message_records_stream(
@@ -121,12 +125,8 @@ def consumer_progress_stream(
 
 
 def _show_first_texts(texts: DataFrame, batch_id: int) -> None:
-    # Finding the ids first lets the second scan skip nearly all of the texts.
-    last_id = texts.orderBy("message_id").limit(TEXTS_SHOWN).agg(F.max("message_id")).first()[0]
-    first = texts.where(F.col("message_id") <= last_id).orderBy("message_id")
-    print(f"Batch {batch_id}")
-    for message_id, raw in first.select("message_id", "raw").take(TEXTS_SHOWN):
-        print(f"{message_id}: {raw!r}")
+    first = texts.orderBy("message_id").select("message_id", "raw").take(TEXTS_SHOWN)
+    print(f"Batch {batch_id}", *(f"{message_id}: {raw!r}" for message_id, raw in first), sep="\n")
 
 
 def _positions(workspace: Workspace, group: str) -> UpsertTable:

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ _ENDLESS_DELAY = f"{2 * _END_OF_TIME} microseconds"
 _FASTEST_WATERMARK_COUNTS = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 
+class _Clock(NamedTuple):
+    """The newest time with another one close before it, and later times that have yet to get one.
+
+    These wait only for the feed's next rows: those confirm a real pause, but no wrong time.
+    """
+
+    micros: int
+    unconfirmed: list[int]
+
+
 class WindowedJob(StreamJob):
     """A job whose queries read `in_time_order`.
 
@@ -65,7 +76,7 @@ class WindowedJob(StreamJob):
             self._spark,
             f"{self.checkpoints}/progress",
             spooled={},
-            newest={},
+            clocks={},
             horizon=-_TIME_LIMIT,
             borders=[],
             slices=0,
@@ -191,10 +202,12 @@ class WindowedJob(StreamJob):
         rows = self._read_spool(batches)
         is_due = F.col("micros").between(closed_until, _TIME_LIMIT - 1)
         due_count = self._store_the_rest(rows, is_due)
-        newest, horizon = {}, _END_OF_TIME
+        clocks, horizon = {}, _END_OF_TIME
         if not is_final:
-            newest = {feed: self._newest_times(rows, feed) for feed in self._feeds}
-            horizon = max(closed_until, min(map(self._horizon, newest.values())))
+            clocks = {feed: self._clock(rows, feed) for feed in self._feeds}
+            slowest = min(_now(), *(clock.micros for clock in clocks.values()))
+            complete_before = slowest - times.micros(self._settings.lateness)
+            horizon = max(closed_until, complete_before // self._step * self._step)
 
         # Slices are no larger than the batches that the settings ask for.
         slice_rows = _SLICE_ROWS_PER_TASK * shuffle_partitions(self._spark)
@@ -204,7 +217,7 @@ class WindowedJob(StreamJob):
             shares = [number / slices for number in range(1, slices)]
             cuts = rows.where(is_due).agg(F.percentile_approx("micros", shares)).first()[0]
         borders = [*sorted({closed_until, *cuts}), _TIME_LIMIT]
-        self._progress.update(spooled=batches, newest=newest, horizon=horizon, borders=borders)
+        self._progress.update(spooled=batches, clocks=clocks, horizon=horizon, borders=borders)
 
     def _store_the_rest(self, rows: DataFrame, is_due: Column) -> int:
         """Write the rows that are set aside or late to their outputs, and count the others."""
@@ -218,24 +231,23 @@ class WindowedJob(StreamJob):
             log.warning("%d rows came too late for %s; see the output late_rows", late, self._name)
         return due
 
-    def _newest_times(self, rows: DataFrame, feed: str) -> list[int]:
-        """The times that decide a feed's clock: the first and last of its latest stretches."""
-        leap = self._settings.max_leap
+    def _clock(self, rows: DataFrame, feed: str) -> _Clock:
+        """A feed's clock after the new `rows`. The ends of their latest stretches decide it."""
+        before = _Clock(*self._progress["clocks"].get(feed, (-_TIME_LIMIT, [])))
+        leap = times.micros(self._settings.max_leap)
         stretches = (
-            rows.where((F.col("feed") == feed) & (F.col("micros") <= _now() + times.micros(leap)))
-            .groupBy(times.slot("ts", leap).alias("stretch"))
+            rows.where((F.col("feed") == feed) & (F.col("micros") <= _now() + leap))
+            .groupBy(times.slot("ts", self._settings.max_leap).alias("stretch"))
             .agg(F.min("micros"), F.max("micros"))
             .orderBy(F.desc("stretch"))
         )
-        found = {micros for row in stretches.take(_CLOCK_CANDIDATES) for micros in row[1:]}
-        return sorted(found.union(self._progress["newest"].get(feed, [])))[-_CLOCK_CANDIDATES:]
-
-    def _horizon(self, newest: list[int]) -> int:
-        """Before when a feed is complete. A time far ahead of all others does not count."""
-        leap, lateness = map(times.micros, (self._settings.max_leap, self._settings.lateness))
-        credible = [later for earlier, later in pairwise(newest) if later - earlier <= leap]
-        clock = min(max(credible, default=-_TIME_LIMIT), _now())
-        return (clock - lateness) // self._step * self._step
+        if not (found := {end for row in stretches.take(_CLOCK_CANDIDATES) for end in row[1:]}):
+            return before
+        steps = pairwise(sorted({*found, before.micros, *before.unconfirmed}))
+        micros = max(
+            [before.micros, *(later for earlier, later in steps if later - earlier <= leap)]
+        )
+        return _Clock(micros, [own for own in found if own > micros])
 
     def _feed_slices(self) -> None:
         """Pass the planned slices to the queries one by one, going on where a stop came."""

@@ -41,6 +41,13 @@ class Workspace:
             return synonym_dim(self.spark)
         return require_schema(self._files(name), TABLES[name], name)
 
+    def record_times(self) -> DataFrame:
+        """The records without their bytes, which spares copying those from the live topic."""
+        if self.is_on_kafka("hl7_messages"):
+            records = kafka.read_messages_kafka(self.spark, self.settings.topic)
+            return materialize(records.drop("msg_key", "msg_value"))
+        return self.table("hl7_messages").drop("msg_key", "msg_value")
+
     def float_claims(self) -> DataFrame:
         """The claims, whose amounts may be floating-point numbers if `float_amounts` is set."""
         if not self.settings.float_amounts:

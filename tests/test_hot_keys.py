@@ -54,6 +54,21 @@ def test_scans_of_sliced_groups_equal_scans_of_whole_groups(table, rows):
     assert busiest_task_share(scanned.where(F.coalesce("sum", "least") >= 0)) < 0.2
 
 
+@pytest.mark.parametrize("look_back", [True, False])
+def test_the_nearest_other_label_is_found_across_slices_in_two_scans(table, rows, look_back):
+    labelled = table.withColumn("label", F.expr("if(id % 701 < 2, id % 701, 2)"))
+    timeline = Ordered.balanced(labelled, ["key"], ["id"])
+    found = timeline.with_nearest_other("other", "label", look_back)
+    wanted, last_seen = [], {}
+    for n, key, _ in rows if look_back else reversed(rows):
+        seen, label = last_seen.setdefault(key, {}), min(n % 701, 2)
+        others = [own for other, own in seen.items() if other != label]
+        wanted.append((n, (max if look_back else min)(others, default=None)))
+        seen[label] = n
+    assert physical_plan(found).count("FileScan") == 2
+    assert rows_of(found, "id", "other.id") == sorted(wanted)
+
+
 def test_a_whole_table_is_ranked_without_passing_through_one_task(table, rows):
     ranked = with_place(table, [-F.col("time"), F.col("id")])
     in_order = sorted(rows, key=lambda row: (-row[2], row[0]))
