@@ -6,6 +6,7 @@ capacity whatever the corpus. Spark then numbers the pieces of each length, and
 sequence and offset in the plan by that number.
 """
 
+import logging
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -19,6 +20,8 @@ from claimsieve.llm.tasks import broadcast, map_texts
 from claimsieve.llm.tokens import ID_BYTES, TextEncoder
 from claimsieve.session import materialize, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 CAPACITY = 4096
 
 _CHUNK_BYTES = 5 << 20
@@ -56,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Pieces need a `length` from 1 to `capacity`; all their other columns are carried along.
     Sequences are numbered from 0, and offsets leave no gaps. Repeated pieces each get a place. The
-    result does not depend on how the pieces are partitioned.
+    result does not depend on how the pieces are partitioned. Where too few short pieces are at hand
+    to fill the gaps beside long ones, cut the documents at a fraction of `capacity`.
     """
     # Pieces of one length are numbered in many lanes, as most pieces may have the same length.
     lanes = shuffle_partitions(pieces.sparkSession)
@@ -164,5 +168,7 @@ def _plan_table(histogram: Mapping[int, int], capacity: int) -> pa.Table:
             rows.append((length, first_rank, taken[length], sequence, copies, offset))
             offset += length * copies
         sequence += repeats
+    tokens = sum(length * count for length, count in histogram.items())
+    log.info("%d sequences hold %d tokens of a possible %d", sequence, tokens, sequence * capacity)
     schema = pa.schema([(name, pa.int64()) for name in _PLAN_COLUMNS])
     return pa.Table.from_pylist([dict(zip(_PLAN_COLUMNS, row)) for row in rows], schema)
