@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from claimsieve.operators.ordered import total, with_place
 from claimsieve.operators.skew import EXACT_JSON
@@ -44,24 +44,22 @@ def hilbert_shards(
     load = (F.greatest(weight, F.lit(1)) if weight else F.lit(1)).cast("long")
     size, whole_load = rows.agg(F.count("*"), F.sum(load)).first()
 
-    axes = [f"axis_{number}" for number in range(len(dimensions))]
+    axes = {f"axis_{number}": name for number, name in enumerate(dimensions)}
+    borders = _cell_borders(rows.select(*dimensions).toDF(*axes), size, bits)
     cells = rows.select(
         F.struct("*").alias("row"),
         F.col(key).alias("key"),
         load.alias("load"),
-        *[F.lit(0).cast("long").alias(axis) for axis in axes],
+        *[F.lit(0).cast("long").alias(name) for name in ("curve_index", *borders)],
     )
-    borders = [_cell_borders(rows, dimension, size, bits) for dimension in dimensions]
-    # A binary search among the borders, which settles one bit of every cell per projection.
+    # A binary search among the borders, which settles one bit of a cell per projection.
     for step in (1 << bit for bit in reversed(range(bits))):
-        cells = cells.withColumns(
-            {
-                axis: F.col(axis)
-                + F.when(F.col("row")[name] >= F.get(lows, F.col(axis) + step), step).otherwise(0)
-                for axis, name, lows in zip(axes, dimensions, borders)
-            }
-        )
-    on_curve = materialize(with_curve_index(cells, axes, bits).drop(*axes))
+        for axis, lows in borders.items():
+            is_beyond = F.col("row")[axes[axis]] >= F.get(lows, F.col(axis) + step)
+            cells = cells.withColumn(axis, F.col(axis) + F.when(is_beyond, step).otherwise(0))
+    if borders:
+        cells = with_curve_index(cells, list(borders), bits)
+    on_curve = materialize(cells.drop(*borders))
     placed = with_place(on_curve, [F.col("curve_index"), F.col("key")], before=total(F.col("load")))
     return (
         _cut_runs(placed, shards, whole_load or 1, is_weighted=weight is not None)
@@ -117,25 +115,36 @@ def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return sharded.groupBy("shard").agg(F.count("*").alias("row_count"), *ends)
 
 
-def _cell_borders(rows: DataFrame, dimension: str, size: int, bits: int) -> Column:
-    """A constant array with, for each cell, the smallest value in it or in a later cell.
+def _cell_borders(values: DataFrame, size: int, bits: int) -> dict[str, Column]:
+    """For each column, a constant array with the smallest value in each cell or a later one.
 
     A value's cell is the exact quantile of its middle row, so a frequent value has one to itself.
+    The values of all columns are counted and ranked together. One without any is left out.
     """
-    counts = rows.groupBy(F.col(dimension).alias("value")).count()
-    ranked = with_place(materialize(counts), [F.col("value")], before=total(F.col("count")))
-    quantile = (F.zeroifnull("before") + F.col("count") / 2) / max(size, 1)
-    occupied = (
-        ranked.groupBy(F.floor(quantile * (1 << bits)).alias("cell"))
-        .agg(F.min("value").alias("value"))
-        .where(F.col("value").isNotNull())
-        .select("cell", F.to_json(F.struct("value"), EXACT_JSON))
+    axis = F.explode(F.sequence(F.lit(0), F.lit(len(values.columns) - 1))).alias("axis")
+    own = [
+        F.when(F.col("axis") == n, F.col(name)).alias(name) for n, name in enumerate(values.columns)
+    ]
+    counts = materialize(values.select(axis, "*").groupBy("axis", *own).count())
+    ranked = with_place(
+        counts, [*map(F.col, ["axis", *values.columns])], before=total(F.col("count"))
+    )
+    middle = F.zeroifnull("before") - F.col("axis").cast("long") * size + F.col("count") / 2
+    occupied = sorted(
+        ranked.groupBy("axis", F.floor(middle / max(size, 1) * (1 << bits)))
+        .agg(F.to_json(F.min(F.struct(*values.columns)), EXACT_JSON))
+        .collect()
     )
-    borders: list[str] = []
-    for cell, value in sorted(occupied.collect()):
-        borders += [value] * (cell + 1 - len(borders))
-    kind = ArrayType(StructType([counts.schema["value"]]))
-    return F.from_json(F.lit(f"[{','.join(borders)}]"), kind, EXACT_JSON)["value"]
+    borders: list[list[str]] = [[] for _ in values.columns]
+    for number, cell, value in occupied:
+        # Nulls stay in cell 0 and need no border.
+        if value != "{}":
+            borders[number] += [value] * (cell + 1 - len(borders[number]))
+    return {
+        name: F.from_json(F.lit(f"[{','.join(lows)}]"), ArrayType(values.schema), EXACT_JSON)[name]
+        for name, lows in zip(values.columns, borders)
+        if lows
+    }
 
 
 def _cut_runs(placed: DataFrame, shards: int, whole_load: int, is_weighted: bool) -> DataFrame:

@@ -76,3 +76,9 @@ def test_weighted_shards_are_within_the_largest_weight_of_the_mean(odd_rows):
 def test_fewer_rows_than_shards(spark, size):
     sharded = sharding.hilbert_shards(spark.range(size), ["id"], 24, key="id")
     assert list(assert_runs_in_curve_order(sharded).values()) == [1] * size
+
+
+def test_dimensions_without_any_value_leave_the_order_to_the_key(spark):
+    rows = spark.range(6).withColumns({name: F.lit(None).cast("string") for name in "abc"})
+    sharded = sharding.hilbert_shards(rows, list("abc"), 2, key="id")
+    assert rows_of(sharded, "id", "shard", "slot") == [(n, *divmod(n, 3)) for n in range(6)]
