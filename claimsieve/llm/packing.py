@@ -1,6 +1,6 @@
 """Packing documents into training sequences by minimum bin slack.
 
-A document is cut only where it is longer than a sequence. Which pieces share a sequence depends on
+Documents are cut into pieces no more than they must be. Which pieces share a sequence depends on
 their lengths alone, so the plan is made from the histogram of all lengths, whose size is the
 capacity whatever the corpus. Spark then numbers the pieces of each length, and each piece finds its
 sequence and offset in the plan by that number.
@@ -9,11 +9,11 @@ sequence and offset in the plan by that number.
 import logging
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.llm.tasks import broadcast, map_texts
@@ -23,11 +23,44 @@ from claimsieve.session import materialize, shuffle_partitions
 log = logging.getLogger(__name__)
 
 CAPACITY = 4096
+MAX_PADDING = 0.02
 
+_Pattern = tuple[Counter[int], int]
 _CHUNK_BYTES = 5 << 20
 _PLAN_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    payload: Column | str = "ids",
+) -> DataFrame:
+    """`pack_pieces` of the `document_pieces`, carrying a `payload` made of the `ids` or just these.
+
+    A document is cut only where it is longer than a sequence, unless too few short pieces are at
+    hand to fill the gaps beside long ones. If that would waste over `max_padding` of the sequences,
+    the documents are read again, and cut at the largest fraction of `capacity` that avoids it.
+    """
+
+    def tickets_for(piece_tokens: int) -> tuple[DataFrame, dict[int, int]]:
+        pieces = document_pieces(docs, tokenizer_file, end_id, piece_tokens)
+        return _tickets(pieces.select("doc_id", "start", "length", payload, "doc_tokens"), capacity)
+
+    tickets, histogram = tickets_for(piece_tokens := capacity)
+    patterns = list(minimum_slack_patterns(histogram, capacity))
+    while piece_tokens > 1 and _padding(patterns, capacity) > max_padding:
+        piece_tokens = max(size for size in range(1, piece_tokens) if capacity % size == 0)
+        patterns = list(minimum_slack_patterns(_recut(histogram, piece_tokens), capacity))
+    if piece_tokens < capacity:
+        log.info("Cutting documents every %d tokens, to save padding", piece_tokens)
+        tickets, histogram = tickets_for(piece_tokens)
+        patterns = list(minimum_slack_patterns(histogram, capacity))
+    return _placed(tickets, patterns)
+
+
 def document_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY
 ) -> DataFrame:
@@ -59,37 +92,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Pieces need a `length` from 1 to `capacity`; all their other columns are carried along.
     Sequences are numbered from 0, and offsets leave no gaps. Repeated pieces each get a place. The
-    result does not depend on how the pieces are partitioned. Where too few short pieces are at hand
-    to fill the gaps beside long ones, cut the documents at a fraction of `capacity`.
+    result does not depend on how the pieces are partitioned.
     """
-    # Pieces of one length are numbered in many lanes, as most pieces may have the same length.
-    lanes = shuffle_partitions(pieces.sparkSession)
-    tickets = materialize(
-        pieces.drop("sequence_id", "offset")
-        .select(F.struct("*").alias("piece"), F.col("length").cast("long"))
-        .withColumn("ticket", F.shiftrightunsigned(F.xxhash64("piece"), 1))
-        .withColumn("lane", F.expr(f"ticket div {((1 << 63) - 1) // lanes}"))
-    )
-    if not tickets.where(~F.zeroifnull("length").between(1, capacity)).isEmpty():
-        raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    histogram = dict(tickets.groupBy("length").count().collect())
-    plan = pieces.sparkSession.createDataFrame(_plan_table(histogram, capacity))
-
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    lane_sizes = tickets.groupBy("length", "lane").count()
-    lane_starts = lane_sizes.select("length", "lane", (so_far - F.col("count")).alias("before"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("ticket"))
-    return (
-        tickets.join(lane_starts, ["length", "lane"])
-        .withColumn("rank", F.col("before") + in_lane - 1)
-        .join(F.broadcast(plan), "length")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) div copies AS sequence_id",
-            "first_offset + (rank - first_rank) % copies * length AS offset",
-        )
-    )
+    tickets, histogram = _tickets(pieces, capacity)
+    return _placed(tickets, minimum_slack_patterns(histogram, capacity))
 
 
 def sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -110,7 +116,7 @@ def sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataF
 
 def minimum_slack_patterns(
     histogram: Mapping[int, int], capacity: int
-) -> Iterator[tuple[Counter[int], int]]:
+) -> Iterator[_Pattern]:
     """Patterns (pieces per length) that use up the histogram, and how many sequences follow each.
 
     The longest piece left opens a sequence, as it is the hardest to place later, and the rest is
@@ -157,10 +163,65 @@ def _closest_fill(lengths: list[int], left: Counter[int], room: int) -> Counter[
     return chosen
 
 
-def _plan_table(histogram: Mapping[int, int], capacity: int) -> pa.Table:
+def _padding(patterns: list[_Pattern], capacity: int) -> float:
+    """The share of the sequences that a perfect packing would not need."""
+    used = sum(repeats for _, repeats in patterns)
+    tokens = sum(repeats * sum(pattern.elements()) for pattern, repeats in patterns)
+    needed = -(-tokens // capacity)
+    return (used - needed) / max(used, 1)
+
+
+def _recut(histogram: Mapping[int, int], piece_tokens: int) -> Counter[int]:
+    """The histogram once all pieces are cut every `piece_tokens`."""
+    shorter: Counter[int] = Counter()
+    for length, count in histogram.items():
+        shorter[piece_tokens] += length // piece_tokens * count
+        shorter[length % piece_tokens] += count
+    del shorter[0]
+    return shorter
+
+
+def _tickets(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[int, int]]:
+    """A stored table of each `piece` with a hash as its `ticket`, and the histogram of lengths."""
+    # Pieces of one length are numbered in many lanes, as most pieces may have the same length.
+    lanes = shuffle_partitions(pieces.sparkSession)
+    tickets = materialize(
+        pieces.drop("sequence_id", "offset")
+        .select(F.struct("*").alias("piece"), F.col("length").cast("long"))
+        .withColumn("ticket", F.shiftrightunsigned(F.xxhash64("piece"), 1))
+        .withColumn("lane", F.expr(f"ticket div {((1 << 63) - 1) // lanes}"))
+    )
+    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(tickets.groupBy(fitting_length).count().collect())
+    if None in histogram:
+        raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    return tickets, histogram
+
+
+def _placed(tickets: DataFrame, patterns: Iterable[_Pattern]) -> DataFrame:
+    """Number the pieces of each length by their tickets, and look the numbers up in the plan."""
+    plan = tickets.sparkSession.createDataFrame(_plan_table(patterns))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    lane_sizes = tickets.groupBy("length", "lane").count()
+    lane_starts = lane_sizes.select("length", "lane", (so_far - F.col("count")).alias("before"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("ticket"))
+    return (
+        tickets.join(lane_starts, ["length", "lane"])
+        .withColumn("rank", F.col("before") + in_lane - 1)
+        .join(F.broadcast(plan), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr(
+            "piece.*",
+            "first_sequence + (rank - first_rank) div copies AS sequence_id",
+            "first_offset + (rank - first_rank) % copies * length AS offset",
+        )
+    )
+
+
+def _plan_table(patterns: Iterable[_Pattern]) -> pa.Table:
     """For each length in each pattern, the ranks of the pieces that go there, and where that is."""
     rows, taken, sequence = [], Counter(), 0
-    for pattern, repeats in minimum_slack_patterns(histogram, capacity):
+    for pattern, repeats in patterns:
         offset = 0
         for length, copies in sorted(pattern.items(), reverse=True):
             first_rank = taken[length]
@@ -168,7 +229,5 @@ def _plan_table(histogram: Mapping[int, int], capacity: int) -> pa.Table:
             rows.append((length, first_rank, taken[length], sequence, copies, offset))
             offset += length * copies
         sequence += repeats
-    tokens = sum(length * count for length, count in histogram.items())
-    log.info("%d sequences hold %d tokens of a possible %d", sequence, tokens, sequence * capacity)
     schema = pa.schema([(name, pa.int64()) for name in _PLAN_COLUMNS])
     return pa.Table.from_pylist([dict(zip(_PLAN_COLUMNS, row)) for row in rows], schema)

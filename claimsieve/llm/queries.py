@@ -150,9 +150,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     The folder of the vocabulary defaults to the environment variable TOKENIZER_DIR.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.document_pieces(docs, tokenizer_file, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.pack_documents(docs, tokenizer_file, END_ID, payload=checksum)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

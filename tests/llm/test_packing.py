@@ -69,6 +69,17 @@ def test_documents_come_back_out_of_their_sequences(spark):
     assert list(restored.values()) == expected
 
 
+@pytest.mark.parametrize(("short_docs", "longest_piece"), [(40, 33), (0, 32)])
+def test_documents_are_cut_further_only_if_nothing_fills_their_gaps(
+    spark, short_docs, longest_piece
+):
+    docs = documents(spark, enumerate(["a " * 32] * 40 + ["b " * 30] * short_docs))
+    packed = packing.pack_documents(docs, str(vocabulary()), 2, capacity=64)
+    tokens = 33 * 40 + 31 * short_docs
+    summary = packed.agg(F.max("length"), F.sum(F.length("ids")) / 4, F.max("sequence_id")).first()
+    assert summary == (longest_piece, tokens, (tokens - 1) // 64)
+
+
 def test_repeated_pieces_of_a_hot_length_get_places_of_their_own(spark, set_conf):
     rows = [(n, 3, "old") for n in range(300)] + [(None, 7, None)] * 40 + [(1, 1, "")] * 80
     pieces = spark.createDataFrame(rows, "rank long, length int, offset string")
