@@ -27,6 +27,7 @@ from claimsieve.llm.arrays import lists, structs
 from claimsieve.llm.maxent import MaxentModel
 from claimsieve.llm.tasks import broadcast, limit_batches, map_texts, text_chunks, text_of
 from claimsieve.llm.text import ascii_words
+from claimsieve.operators.skew import salted_join
 from claimsieve.session import materialize, shuffle_partitions
 
 SMOOTHING = 0.1
@@ -102,10 +103,10 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     )
     scored = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    # A word that is rare in training may fill other texts; Spark then splits this skewed join.
+    # A word that is rare in training may still fill other texts.
+    rare_words = scored.select("row", F.posexplode("rare").alias("place", "word"))
     rare_sums = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.rare, "word")
+        salted_join(rare_words, model.rare, ["word"])
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),
