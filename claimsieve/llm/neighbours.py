@@ -40,7 +40,8 @@ RECALL = 0.98
 
 _LLOYD_STEPS = 12
 _TILE_ROWS = 1024
-_QUERIES_AT_ONCE = 64
+_CROWDED_CELL_FACTOR = 16
+_VISITS_AT_ONCE = 8192
 _ROUNDING = 1e-9
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -97,11 +98,7 @@ def build_index(embeddings: DataFrame, sample_rows: int = SAMPLE_ROWS) -> MultiI
         first, second = _half_distances(_matrix(vectors), shared.value)
         return pa.array(first.argmin(axis=1) * second.shape[1] + second.argmin(axis=1))
 
-    entries = materialize(usable.withColumn("cell", cell_of("embedding")))
-    counted = entries.groupBy("cell").count().toArrow()
-    sizes = np.zeros(math.prod(map(len, codebooks)), np.int64)
-    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    return MultiIndex(Cells(codebooks, sizes), entries)
+    return _stored_index(usable.withColumn("cell", cell_of("embedding")), codebooks)
 
 
 def calibrated_budget(
@@ -151,6 +148,7 @@ def search(
     many blocks. A block of queries meets only the blocks in which it visits a cell.
     """
     queries = materialize(_usable_queries(index, queries))
+    index = _without_surplus_copies(index, k + 1)
     budget = max(calibrated_budget(index, queries, k) if budget is None else budget, k + 1)
     layout = broadcast(queries.sparkSession, (index.cells, bounds_of(index.cells.sizes)))
 
@@ -185,8 +183,6 @@ class _Nearest:
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Compare the queries with these numbers to some entries."""
-        if len(ids) > _TILE_ROWS:
-            ids, vectors = _without_surplus_copies(ids, vectors, self.k + 1)
         for first in range(0, len(queries), _TILE_ROWS):
             for start in range(0, len(ids), _TILE_ROWS):
                 tile = slice(start, start + _TILE_ROWS)
@@ -227,31 +223,43 @@ class _Nearest:
         self.best_scores[touched], self.best_ids[touched] = scores[best], ids[best]
 
 
+def _stored_index(entries: DataFrame, codebooks: list[np.ndarray]) -> MultiIndex:
+    entries = materialize(entries)
+    counted = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(math.prod(map(len, codebooks)), np.int64)
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return MultiIndex(Cells(codebooks, sizes), entries)
+
+
+def _without_surplus_copies(index: MultiIndex, keep: int) -> MultiIndex:
+    """Equal vectors tie for every query, so only their `keep` smallest ids can ever be found.
+
+    Setting the others aside loses no neighbour. It is worth a shuffle where a cell is crowded.
+    """
+    codebooks, sizes = index.cells
+    if sizes.max() <= max(_CROWDED_CELL_FACTOR * sizes.mean(), _TILE_ROWS):
+        return index
+    findable = top_k(index.entries, ["embedding"], ["vec_id"], keep).drop("place")
+    return _stored_index(findable, codebooks)
+
+
 def _route(
     batches: Iterable[pa.RecordBatch], layout: Broadcast, budget: int, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """A row for each query and each block that holds part of a cell it visits."""
     cells, starts = layout.value
-    for batch in batches:
-        for first in range(0, len(batch), _QUERIES_AT_ONCE):
-            queries = batch.slice(first, _QUERIES_AT_ONCE)
-            blocks, visited, counts = [], [], []
-            for vector in _matrix(queries["embedding"]):
-                own = np.sort(np.fromiter(_within(cells.nearest_first(vector), budget), np.int32))
-                lowest, highest = starts[own] // block_rows, (starts[own + 1] - 1) // block_rows
-                reached, cell_counts = np.unique(
-                    ranges(lowest, highest - lowest + 1), return_counts=True
-                )
-                blocks.append(reached)
-                counts.append(cell_counts)
-                visited.append(np.repeat(own, highest - lowest + 1))
-            yield (
-                queries.take(owners(list(map(len, blocks))))
-                .append_column("block", np.concatenate(blocks))
-                .append_column(
-                    "cells", lists(bounds_of(np.concatenate(counts)), np.concatenate(visited))
-                )
-            )
+    for queries in batches:
+        for number, vector in enumerate(_matrix(queries["embedding"])):
+            visited = np.sort(np.fromiter(_within(cells.nearest_first(vector), budget), np.int32))
+            lowest = starts[visited] // block_rows
+            spanned = (starts[visited + 1] - 1) // block_rows - lowest + 1
+            blocks, counts = np.unique(ranges(lowest, spanned), return_counts=True)
+            by_block = lists(bounds_of(counts), np.repeat(visited, spanned))
+            for first in range(0, len(blocks), _VISITS_AT_ONCE):
+                some = slice(first, first + _VISITS_AT_ONCE)
+                visits = queries.take(np.full(len(blocks[some]), number))
+                visits = visits.append_column("block", blocks[some])
+                yield visits.append_column("cells", by_block[some])
 
 
 def _within(visits: Iterator[tuple[int, int]], budget: int) -> Iterator[int]:
@@ -354,13 +362,3 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
         np.add.at(sums, homes, points)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centroids
-
-
-def _without_surplus_copies(
-    ids: np.ndarray, vectors: np.ndarray, keep: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Equal vectors tie for every query, so only their `keep` smallest ids can be found."""
-    groups = np.unique(vectors, axis=0, return_inverse=True)[1]
-    order = np.lexsort((ids, groups))
-    kept = order[ranges(0, np.bincount(groups)) < keep]
-    return ids[kept], vectors[kept]
