@@ -101,10 +101,13 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.range(1).select(*nulls).limit(0)
 
 
-def stream_tree(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files at any depth under a folder, which is made if need be, as they appear."""
+def stream_tree(spark: SparkSession, path: str, subfolders: str, schema: StructType) -> DataFrame:
+    """The Parquet files, as they appear, at any depth in the `subfolders` that a pattern names.
+
+    Named this way, a subfolder may be removed while Spark is listing the files.
+    """
     make_folder(spark, path)
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).parquet(f"{path}/{subfolders}", recursiveFileLookup=True)
 
 
 def publish_folder(rows: DataFrame, path: str) -> None:

@@ -104,7 +104,7 @@ class WindowedJob(StreamJob):
 
         self._refreshers.append(log_new_claims)
         self._workspace.followed["claims"] = "a table with versions"
-        return folders.stream_tree(self._spark, path, CLAIMS)
+        return folders.stream_tree(self._spark, path, "bucket=*", CLAIMS)
 
     def in_time_order(self, aside_output: str | None = None, **feeds: DataFrame) -> DataFrame:
         """The rows of the `feeds` as one stream, with a watermark on their time `ts`.
@@ -128,7 +128,7 @@ class WindowedJob(StreamJob):
             self._aside = BatchTable(self._spark, output(aside_output), aside_schema)
 
         schema = _as_slice(spooled).schema
-        slices = folders.stream_tree(self._spark, f"{self.checkpoints}/slices", schema)
+        slices = folders.stream_tree(self._spark, f"{self.checkpoints}/slices", "[0-9]*", schema)
         slices = slices.withColumn("ts", F.timestamp_micros(F.col("micros") + self._shift))
         rows = slices.where(~F.col("is_tick")).withWatermark("ts", _ENDLESS_DELAY)
         # Spark does not push a filter on the time past the watermark, so ticks count and then go.
