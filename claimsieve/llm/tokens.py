@@ -2,7 +2,6 @@
 
 import os
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,8 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 MAX_MEMO_BYTES = 64 << 20
 
-_TEXTS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_SEPARATOR = " ` "
 _PROBE = " Two  words,\tit's 12\r\n3 é . "
 
 
@@ -51,21 +51,31 @@ class TextEncoder:
         places[wanted] = np.arange(len(wanted))
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(self.words) + np.arange(len(new))
-        self.word_ids = pa.concat_arrays([self.word_ids, self._tokenize(words.take(new))])
-        self.words = pa.concat_arrays([self.words, words.take(new)])
+        unknown = words.take(new)
+        groups = [unknown[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL)]
+        self.word_ids = pa.concat_arrays([self.word_ids, *map(self._tokenize_words, groups)])
+        self.words = pa.concat_arrays([self.words, unknown])
         return self.word_ids.take(places[:-1])
 
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Like `_tokenize`, but nearly twice as fast, as one line with a mark after each word."""
+        ids = self._ids(_SEPARATOR.join([*words.to_pylist(), ""]))
+        is_mark = np.isin(ids, self._separator_ids)
+        if len(self._separator_ids) != 1 or is_mark.sum() != len(words):
+            return self._tokenize(words)
+        return _packed(ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1)
+
     def _tokenize(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            offsets = (ID_BYTES * bounds_of(list(map(len, ids)))).astype(np.int32)
-            packed = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
-            parts.append(pa.Array.from_buffers(pa.binary(), len(ids), buffers))
-        return pa.concat_arrays(parts)
+        ids = list(map(self._ids, texts.to_pylist()))
+        return _packed(np.concatenate([np.zeros(0, ID_TYPE), *ids]), list(map(len, ids)))
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    @cached_property
+    def _separator_ids(self) -> np.ndarray:
+        return self._ids(_SEPARATOR)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -80,3 +90,10 @@ class TextEncoder:
     def _goes_by_word(self) -> bool:
         whole, *words = self._tokenize(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
         return whole == b"".join(words)
+
+
+def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of ids as an Arrow array of their bytes."""
+    offsets = (ID_BYTES * bounds_of(lengths)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

@@ -31,7 +31,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts_even_as_it_forgets(monkeypatch
     monkeypatch.setattr(tokens, "MAX_MEMO_BYTES", 2000)
     tokenizer, texts = Tokenizer.from_file(str(vocabulary(name))), TEXTS[1:]
     encoder = tokens.TextEncoder(tokenizer.to_str())
-    for some in (texts[:12], texts, texts[::-1], [""]):
+    for some in (texts[:12], texts, texts[::-1], [""], ["a `quoted` ` word"]):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
         assert list(map(unpacked, encoder.encode(pa.array(some)).to_pylist())) == expected
 
