@@ -138,11 +138,6 @@ def cutoff(k: float | Column, clearance: float = 0.0) -> Column:
     return _capped_sum(F.col("exact_mean"), margin.try_cast(MONEY))
 
 
-def clears_bound() -> Column:
-    """Whether a row's `amount` exceeds its `bound` by more than `CLEARANCE`."""
-    return F.col("amount").cast("double") - F.col("bound") > CLEARANCE
-
-
 def _of_units(units: Column) -> Column:
     return units.cast(DecimalType(19)) * _UNIT
 

@@ -176,3 +176,18 @@ def test_the_median_is_exact_among_amounts_that_floats_cannot_tell_apart(spark):
     flagged = distribution.robust_outliers(frame(spark, "claims", claim_rows(amounts)))
     limits = Decimal("42.000000000000000004"), Decimal("2e-18")
     assert rows_of(flagged, "id", "median_amount", "deviation") == [(6, *limits), (7, *limits)]
+
+
+def test_each_history_keeps_its_cents_however_large_the_amounts_of_its_patient(spark):
+    shifts = [0, 10**12, 10**15, -(10**18), 10**20 - 1]
+    rows = [
+        (10 * patient + n, patient, shift + Decimal(cents) / 100, at(n))
+        for patient, shift in enumerate(shifts)
+        for n, cents in enumerate([1, 2, 3, 2, 1, 5, 3])
+    ]
+    flagged = baselines.history_outliers(frame(spark, "claims", [*rows, (99, 0, None, at(-1))]))
+    bound = (1.8 + 0.56**0.5) / 100
+    assert rows_of(flagged, "id", "history_count", "bound") == [
+        (10 * patient + 5, 5, pytest.approx(shift + bound, rel=1e-14))
+        for patient, shift in enumerate(shifts)
+    ]
