@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import bounds_of, lists, owners, ranges, run_bounds
+from claimsieve.llm.parts import ASCII_BLANKS, text_parts
 from claimsieve.llm.tasks import map_texts
 from claimsieve.llm.text import ascii_words
 from claimsieve.operators.components import connected_components
@@ -138,6 +139,14 @@ def _first_of_component(prints: DataFrame, order: Column, max_distance: int) ->
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    leads = np.zeros((len(texts), 64))
+    for part in text_parts(texts, shingle_words - 1, ASCII_BLANKS):
+        leads[part.numbers] += _bit_leads(part.texts, shingle_words)
+    return pa.array(np.packbits(leads > 0).view(">i8").astype(np.int64))
+
+
+def _bit_leads(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """By text and bit, how many more of the shingles' hashes have it set than clear."""
     words, bounds = ascii_words(texts)
     line = pc.binary_join(lists([0, len(words)], words.cast(pa.binary())), b" ")[0].as_py()
     offsets = bounds_of(pc.binary_length(words).to_numpy() + 1)
@@ -155,8 +164,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
         np.bincount(256 * text_of + byte, minlength=256 * len(texts)).reshape(-1, 256) @ byte_bits
         for byte in np.frombuffer(hashes, np.uint8).reshape(-1, 8).T
     ]
-    is_set = 2 * np.hstack(votes) > counts[:, None]
-    return pa.array(np.packbits(is_set).view(">i8").astype(np.int64))
+    return 2 * np.hstack(votes) - counts[:, None]
 
 
 def _embedding(fingerprints: Column, segment_bits: int) -> Column:
