@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import run_at
 from claimsieve.llm.crf import ChainCrf, fit_crf
+from claimsieve.llm.parts import text_parts
 from claimsieve.llm.tasks import broadcast, map_texts, text_of
 from claimsieve.llm.word_shapes import FEATURE_COUNT, tokenize
 
 MAX_TRAINING_CHARS = 5_000_000
 
 _CHUNK_BYTES = 1 << 18
+# Where a very long text is tagged in parts, each sees about half as many words beyond its share.
+_SHARED_WORDS = 256
 _SPANS = "array<struct<kind:string, start:long, end:long>>"
 _Span = tuple[str, int, int]
 
@@ -121,11 +124,14 @@ def _all_spans(texts: pa.Array, tagger: PiiTagger) -> list[list[_Span]]:
     strict: list[list[_Span]] = [[] for _ in range(len(texts))]
     for number, span in _pattern_spans(texts):
         strict[number].append(span)
-    tagged: dict[int, list[_Span]] = {}
-    for number, span in _tagged_spans(texts, tagger):
-        tagged.setdefault(number, []).append(span)
+    tagged: dict[int, set[_Span]] = {}
+    for part in text_parts(texts, _SHARED_WORDS):
+        for in_part, (kind, start, end) in _tagged_spans(part.texts, tagger):
+            start, end = part.offset + start, part.offset + end
+            if start < part.own_end and end > part.own_start:
+                tagged.setdefault(part.numbers[in_part], set()).add((kind, start, end))
     for number, spans in tagged.items():
-        is_covered = np.zeros(spans[-1][2], bool)
+        is_covered = np.zeros(max(end for _, _, end in spans), bool)
         for _, start, end in strict[number]:
             is_covered[start:end] = True
         strict[number] += sorted(span for span in spans if not is_covered[span[1] : span[2]].all())
