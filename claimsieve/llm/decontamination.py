@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import bounds_of, lists, owners, ranges, run_at, run_bounds, structs
+from claimsieve.llm.parts import text_parts
 from claimsieve.llm.tasks import broadcast, map_texts, text_of
 from claimsieve.llm.text import Chars, folded
 from claimsieve.operators.skew import lookup
@@ -123,12 +124,7 @@ class PassageIndex:
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the list of the items that it leaks."""
-        chars, origins = folded(texts)
-        found = [np.empty((5, 0), np.int64)]
-        for bands in self._passing_bands(chars):
-            for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                found.append(self._aligned(chars, *bands[:, first : first + _BANDS_AT_ONCE]))
-        matches = np.hstack(found)
+        matches = np.hstack([np.empty((5, 0), np.int64), *self._matches(texts)])
         text, passage, start, end, edits = matches[:, np.lexsort(matches[1::-1])]
 
         item = self.items[passage]
@@ -136,13 +132,27 @@ class PassageIndex:
         is_new = np.diff(text * len(self.items) + passage, prepend=-1) != 0
         leaks = structs(
             item_id=self.item_ids.take(item[firsts]),
-            start=origins[np.minimum.reduceat(start, firsts)],
-            end=origins[np.maximum.reduceat(end, firsts) - 1] + 1,
+            start=np.minimum.reduceat(start, firsts),
+            end=np.maximum.reduceat(end, firsts),
             edits=np.minimum.reduceat(edits, firsts),
             item_share=np.add.reduceat(is_new, firsts) / self.passages_per_item[item[firsts]],
         )
         return lists(np.searchsorted(text[firsts], np.arange(len(texts) + 1)), leaks)
 
+    def _matches(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Columns of text, passage, start, end and edits, with places in the original texts."""
+        # A match is under twice as long as its passage, and a word takes two characters at least.
+        for part in text_parts(texts, self.rule.passage_chars):
+            chars, origins = folded(part.texts)
+            origins += part.offset
+            for bands in self._passing_bands(chars):
+                for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
+                    some = bands[:, first : first + _BANDS_AT_ONCE]
+                    text, passage, start, end, edits = self._aligned(chars, *some)
+                    yield np.stack(
+                        [part.numbers[text], passage, origins[start], origins[end - 1] + 1, edits]
+                    )
+
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
         """The bucket of the q-gram at each position. A collision only adds a hit."""
         hashes = np.zeros(max(len(codes) - self.rule.q + 1, 0), np.uint32)
