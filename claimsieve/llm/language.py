@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import owners, ranges, structs
+from claimsieve.llm.parts import text_parts
 from claimsieve.llm.tasks import CHUNK_BYTES, broadcast, map_texts, text_chunks, text_of
 from claimsieve.llm.text import SPACE, folded
 from claimsieve.operators.skew import top_k
@@ -177,9 +178,10 @@ def _mean_products(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's mean over its windows of their products with `vectors`, and if it has any."""
     sums, windows = np.zeros((len(texts), len(vectors))), np.zeros(len(texts))
-    for text_numbers, present, scale in _windows(texts):
-        np.add.at(sums, text_numbers, (vectors @ present[:, ngrams].T * scale).T)
-        np.add.at(windows, text_numbers, 1)
+    for part in text_parts(texts, shared_words=0):
+        for in_part, present, scale in _windows(part.texts):
+            np.add.at(sums, part.numbers[in_part], (vectors @ present[:, ngrams].T * scale).T)
+            np.add.at(windows, part.numbers[in_part], 1)
     return sums / np.maximum(windows, 1)[:, None], windows > 0
 
 
