@@ -16,10 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from claimsieve.llm.arrays import bounds_of, mixed, owners, ranges
 from claimsieve.llm.license_templates import TEMPLATES
+from claimsieve.llm.parts import Part, text_parts
 from claimsieve.llm.tasks import broadcast, map_texts
 from claimsieve.llm.text import SPACE, folded, span_hashes
 
@@ -73,6 +75,18 @@ class _Level(NamedTuple):
     into_text: np.ndarray
 
 
+class _Match(NamedTuple):
+    """A window with enough of a template, and where its shingles stand. The best sorts first."""
+
+    missing_share: float
+    minus_shingles: int
+    license: str
+    start: int
+    last_start: int
+    end: int
+    text: int
+
+
 class TemplateIndex:
     """The band keys and the shingles of templates."""
 
@@ -114,16 +128,15 @@ class TemplateIndex:
 
     def notices(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of its notices."""
-        shingles = _shingles(texts)
+        parts = text_parts(texts, (_WINDOW_BLOCKS << self.levels.max()) + SHINGLE_WORDS)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        is_taken = np.zeros(len(shingles.hashes), bool)
-        matches = set(self._verified(shingles, *self._candidates(shingles)))
-        for missing, _, license_id, first, last, text in sorted(matches):
-            if not is_taken[first : last + 1].any():
-                is_taken[first : last + 1] = True
-                found[text].append(
-                    (license_id, shingles.starts[first], shingles.ends[last], 1 - missing)
-                )
+        is_taken = [np.zeros(size, bool) for size in pc.binary_length(texts).to_pylist()]
+        for match in sorted({match for part in parts for match in self._verified(part)}):
+            place = is_taken[match.text][match.start : match.last_start + 1]
+            if not place.any():
+                place[:] = True
+                containment = 1 - match.missing_share
+                found[match.text].append((match.license, match.start, match.end, containment))
         fields = {"license": pa.string(), "start": pa.int64(), "end": pa.int64()}
         notice = pa.struct(fields | {"containment": pa.float64()})
         return pa.array([sorted(own, key=lambda row: row[1]) for own in found], pa.list_(notice))
@@ -155,10 +168,10 @@ class TemplateIndex:
                 )
         return np.unique(np.hstack(found), axis=1)
 
-    def _verified(
-        self, shingles: _Shingles, templates: np.ndarray, texts: np.ndarray, starts: np.ndarray
-    ) -> Iterator[tuple]:
-        """The windows that contain enough of their template, as tuples that sort best first."""
+    def _verified(self, part: Part) -> Iterator[_Match]:
+        """The candidate windows that contain enough of their template."""
+        shingles = _shingles(part.texts)
+        templates, texts, starts = self._candidates(shingles)
         widths = np.minimum(
             _WINDOW_BLOCKS << self.levels[templates], shingles.bounds[texts + 1] - starts
         )
@@ -172,8 +185,15 @@ class TemplateIndex:
         bounds = np.searchsorted(windows, np.arange(len(templates) + 1))
         for window in np.flatnonzero(shared >= self.needed[templates]):
             template, own = templates[window], positions[bounds[window] : bounds[window + 1]]
-            missing = 1 - shared[window] / self.sizes[template]
-            yield missing, -shared[window], self.licenses[template], own[0], own[-1], texts[window]
+            yield _Match(
+                missing_share=1 - shared[window] / self.sizes[template],
+                minus_shingles=-shared[window],
+                license=self.licenses[template],
+                start=part.offset + shingles.starts[own[0]],
+                last_start=part.offset + shingles.starts[own[-1]],
+                end=part.offset + shingles.ends[own[-1]],
+                text=part.numbers[texts[window]],
+            )
 
 
 def _shingles(texts: pa.Array) -> _Shingles:
