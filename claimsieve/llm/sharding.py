@@ -36,8 +36,8 @@ def hilbert_shards(
     sum is within the largest weight of the mean. Slots count a shard's rows from 0.
 
     Null is a dimension's smallest value. Weights below one, or null, count as one. Repeated rows
-    each get a slot. No task sorts more than its share, even if all rows lie in one cell. `rows` is
-    read several times: pass a stored table.
+    each get a slot, and ties keep the order of `rows`. No task sorts more than its share, even if
+    all rows have one cell and one key. `rows` is read several times: pass a stored table.
     """
     if not (1 <= shards <= MAX_SHARDS and bits <= MAX_BITS and 1 <= bits * len(dimensions) <= 63):
         raise ValueError(f"need 1 to {MAX_SHARDS} shards and 1 to {MAX_BITS} bits, 63 in all")
@@ -59,8 +59,10 @@ def hilbert_shards(
             cells = cells.withColumn(axis, F.col(axis) + F.when(is_beyond, step).otherwise(0))
     if borders:
         cells = with_curve_index(cells, list(borders), bits)
-    on_curve = materialize(cells.drop(*borders))
-    placed = with_place(on_curve, [F.col("curve_index"), F.col("key")], before=total(F.col("load")))
+    # Rows with one cell and key are told apart by a number. Being stored, it outlives a lost task.
+    on_curve = materialize(cells.drop(*borders).withColumn("tie", F.monotonically_increasing_id()))
+    order = [F.col("curve_index"), F.col("key"), F.col("tie")]
+    placed = with_place(on_curve, order, before=total(F.col("load")))
     return (
         _cut_runs(placed, shards, whole_load or 1, is_weighted=weight is not None)
         .select(

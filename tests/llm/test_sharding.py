@@ -72,6 +72,19 @@ def test_weighted_shards_are_within_the_largest_weight_of_the_mean(odd_rows):
     assert all(abs(load - sum(loads) / 5) < 200 for load in loads)
 
 
+@pytest.mark.parametrize("key", ["7", "null"])
+def test_rows_that_share_their_cell_and_key_are_spread_over_tasks(spark, set_conf, key):
+    set_conf("spark.sql.shuffle.partitions", "16")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3000).selectExpr(
+        f"if(id < 1500, {key}, id) AS doc_id", "greatest(id, 1500) AS size"
+    )
+    sharded = sharding.hilbert_shards(rows, ["size"], 24)
+    stored = materialize(sharded.withColumn("task", F.spark_partition_id()))
+    assert set(assert_runs_in_curve_order(stored).values()) == {125}
+    assert max(Counter(rows_of(stored, "task")).values()) < 750
+
+
 @pytest.mark.parametrize("size", [0, 3])
 def test_fewer_rows_than_shards(spark, size):
     sharded = sharding.hilbert_shards(spark.range(size), ["id"], 24, key="id")
