@@ -17,6 +17,10 @@ MAX_MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = " ` "
 _PROBE = " Two  words,\tit's 12\r\n3 é . "
+# A plain word is some letters of Latin-1, and then perhaps some stops.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_STOPS = ".,;:!?"
+_PLAIN_PROBE = [_LETTERS, "a", "camelCase.", f"Éclair{_STOPS}"]
 
 
 class TextEncoder:
@@ -25,6 +29,9 @@ class TextEncoder:
     A tokenizer that drops white space encodes each word by itself. For such a one, which a probe
     reveals, the encoder remembers the ids of the words it has met, up to `MAX_MEMO_BYTES`, and
     asks the tokenizer only for new ones. Any other tokenizer gets whole texts.
+
+    Two thirds of a tokenizer's time go into normalizing and splitting. If a second probe shows that
+    this merely respells each letter of a plain word, such words go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -52,12 +59,33 @@ class TextEncoder:
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(self.words) + np.arange(len(new))
         unknown = words.take(new)
-        groups = [unknown[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL)]
-        self.word_ids = pa.concat_arrays([self.word_ids, *map(self._tokenize_words, groups)])
+        self.word_ids = pa.concat_arrays([self.word_ids, self._tokenize_words(unknown)])
         self.words = pa.concat_arrays([self.words, unknown])
         return self.word_ids.take(places[:-1])
 
     def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        matches = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_STOPS}]*$")
+        is_plain = np.asarray(matches) & self._goes_by_letter
+        others = words.filter(~is_plain)
+        groups = [others[n : n + _WORDS_PER_CALL] for n in range(0, len(others), _WORDS_PER_CALL)]
+        ids = [*map(self._tokenize_line, groups), self._tokenize_plain(words.filter(is_plain))]
+        places = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.concat_arrays(ids).take(places)
+
+    def _tokenize_plain(self, words: pa.Array) -> pa.Array:
+        """The model's ids for the respelt letters of each word, and then those of its stops."""
+        tokenize, spellings, ids, bounds = self._tokenizer.model.tokenize, self._spellings, [], [0]
+        for letters in np.asarray(pc.ascii_rtrim(words, _STOPS)):
+            ids += [token.id for token in tokenize(letters.translate(spellings))]
+            bounds.append(len(ids))
+        stops = pc.utf8_ltrim(words, _LETTERS).dictionary_encode()
+        return pc.binary_join_element_wise(
+            _packed(np.array(ids, ID_TYPE), np.diff(bounds)),
+            self._tokenize(stops.dictionary).take(stops.indices),
+            b"",
+        )
+
+    def _tokenize_line(self, words: pa.Array) -> pa.Array:
         """Like `_tokenize`, but nearly twice as fast, as one line with a mark after each word."""
         ids = self._ids(_SEPARATOR.join([*words.to_pylist(), ""]))
         is_mark = np.isin(ids, self._separator_ids)
@@ -91,6 +119,27 @@ class TextEncoder:
         whole, *words = self._tokenize(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
         return whole == b"".join(words)
 
+    @cached_property
+    def _goes_by_letter(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) <= set(_LETTERS + _STOPS) for token in added):
+            return False
+        words = pa.array(_PLAIN_PROBE)
+        return self._tokenize_plain(words).equals(self._tokenize(words))
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What becomes of each letter on its way to the tokenizer's model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def respelt(letter: str) -> str:
+            normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+            if splitter is None:
+                return normal
+            return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+        return {ord(letter): respelt(letter) for letter in _LETTERS}
+
 
 def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Runs of ids as an Arrow array of their bytes."""

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from claimsieve.llm import packing, tokens
 from tests.comparison import rows_of
@@ -36,6 +36,33 @@ def test_the_encoder_gives_the_ids_of_whole_texts_even_as_it_forgets(monkeypatch
         assert list(map(unpacked, encoder.encode(pa.array(some)).to_pylist())) == expected
 
 
+def assert_encoded_like(tokenizer, texts):
+    encoded = tokens.TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list(map(unpacked, encoded.to_pylist())) == expected
+
+
+def test_plain_words_and_their_neighbours_get_the_tokenizers_own_ids():
+    signs = [*map(chr, range(384)), "\u030c", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    layouts = ["{}", "J{}", "{}ab", "Word{}.", "word.{}", "wo{}rd?!", "{0}{0},"]
+    texts = [layout.format(sign) for sign in signs for layout in layouts]
+    assert_encoded_like(Tokenizer.from_file(str(vocabulary())), texts)
+
+
+def test_plain_words_skip_the_tokenizers_splitting(monkeypatch):
+    monkeypatch.setattr(tokens.TextEncoder, "_tokenize_line", None)
+    texts = [f"{prose(200, lang=lang).title()}." for lang in ("en", "de", "fr")]
+    assert_encoded_like(Tokenizer.from_file(str(vocabulary())), texts)
+
+
+def test_a_tokenizer_that_cuts_plain_words_gets_them_whole():
+    extended, cutting = (Tokenizer.from_file(str(vocabulary())) for _ in range(2))
+    extended.add_tokens(["ingand"])
+    cutting.pre_tokenizer = pre_tokenizers.Split(Regex(r"\S{1,3}"), "removed", invert=True)
+    for tokenizer in (extended, cutting):
+        assert_encoded_like(tokenizer, ["singanddance, theingand", prose(200)])
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(1, 30), max_size=11))
 def test_every_sequence_is_the_fullest_that_holds_the_longest_piece(lengths):
