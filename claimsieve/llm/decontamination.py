@@ -1,11 +1,11 @@
 """Finding benchmark passages in documents, by q-gram filtering and banded alignment.
 
-Benchmark items are cut into overlapping passages. A document leaks a passage if some part of it is
-within the passage's edit budget, with case, punctuation and layout ignored.
+A passage starts at every character of a benchmark item. A document leaks a passage if some part of
+it is within the passage's edit budget, with case, punctuation and layout ignored.
 
 By the q-gram lemma, k edits leave at least m - q + 1 - kq of the q-grams of m characters intact,
-and these lie on k + 1 adjacent diagonals. Shared q-grams are counted in overlapping bands of
-diagonals, and only the bands that reach this bound are aligned. The filter loses no match; see
+and these lie on k + 1 adjacent diagonals. A count of shared q-grams slides along overlapping bands
+of diagonals, and only passages that reach this bound are aligned. The filter loses no match; see
 Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all ε-matches" (2006).
 """
 
@@ -32,13 +32,15 @@ _LEAKS = "array<struct<item_id:long, start:long, end:long, edits:long, item_shar
 _RADIX = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 2_000_000
 _BANDS_AT_ONCE = 4096
+# How the starts, ends and edits of several matches combine.
+_MATCH_FOLDS = (np.minimum, np.maximum, np.minimum)
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak.
 
-    Passages have `passage_chars` characters and overlap by half; a shorter item is one passage.
+    Every stretch of `passage_chars` characters of an item is a passage, as is a whole shorter item.
     Items under `min_chars` are ignored, as they turn up by chance. A passage's edit budget is
     `edit_share` of its length, but never so much that no q-gram need survive.
     """
@@ -96,62 +98,65 @@ def drop_contaminated(
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and where each hashed q-gram occurs in them."""
+    """Some benchmark items, and where each hashed q-gram occurs in them.
+
+    A passage is known by the place in `codes` where it starts, and a run of passages by its `first`
+    one and the `stop` after its last. A diagonal is a place in the texts minus one in `codes`.
+    """
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, rule: LeakRule):
         (self.codes, bounds), _ = folded(texts)
         self.item_ids, self.rule = item_ids, rule
-        sizes, step = np.diff(bounds) - 1, max(rule.passage_chars // 2, 1)
-        excess = np.maximum(sizes - rule.passage_chars, 0)
-        self.passages_per_item = np.where(sizes >= rule.min_chars, 1 - (-excess // step), 0)
-        self.items = owners(self.passages_per_item)
-        into_item = np.minimum(step * ranges(0, self.passages_per_item), excess[self.items])
-        self.starts = bounds[self.items] + into_item
-        self.lengths = np.minimum(sizes, rule.passage_chars)[self.items]
+        self.items, self.starts = owners(np.diff(bounds)).astype(np.int32), bounds[:-1]
+        sizes = np.diff(bounds) - 1
+        is_indexed = sizes >= rule.min_chars
+        self.lengths = np.clip(sizes, rule.min_chars, rule.passage_chars)
+        self.passages_per_item = np.where(is_indexed, sizes - self.lengths + 1, 0)
         self.budgets = rule.budget(self.lengths)
         self.needed_hits = self.lengths + 1 - rule.q * (self.budgets + 1)
+        self.fewest_hits = self.needed_hits[is_indexed].min(initial=rule.passage_chars)
         # Diagonals are counted in bins of 2 ** bin_bits, so that two bins hold any k + 1 of them.
         self.bin_bits = int(self.budgets.max(initial=1) - 1).bit_length()
 
-        grams = self.lengths - rule.q + 1
-        self.hash_bits = min(int(grams.sum()).bit_length() + 4, 23)
-        buckets = self._buckets(self.codes)[ranges(self.starts, grams)]
-        order = np.argsort(buckets, kind="stable")
-        self.gram_passages = owners(grams)[order].astype(np.int32)
-        self.gram_offsets = ranges(0, grams)[order].astype(np.int32)
+        grams = ranges(self.starts, np.where(is_indexed, sizes - rule.q + 1, 0))
+        self.hash_bits = min(len(grams).bit_length() + 4, 23)
+        buckets = self._buckets(self.codes)[grams]
+        self.gram_places = grams[np.argsort(buckets, kind="stable")].astype(np.int32)
         sizes = np.bincount(buckets, minlength=1 << self.hash_bits)
         self.is_occupied, self.bucket_bounds = sizes > 0, bounds_of(sizes).astype(np.int32)
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the list of the items that it leaks."""
-        matches = np.hstack([np.empty((5, 0), np.int64), *self._matches(texts)])
-        text, passage, start, end, edits = matches[:, np.lexsort(matches[1::-1])]
+        matches = np.hstack([np.empty((6, 0), np.int64), *self._matches(texts)])
+        text, first, stop, start, end, edits = _joined(matches, *_MATCH_FOLDS)
 
-        item = self.items[passage]
-        firsts = run_bounds(text * len(self.item_ids) + item)[:-1]
-        is_new = np.diff(text * len(self.items) + passage, prepend=-1) != 0
+        item = self.items[first]
+        heads = run_bounds(text * len(self.item_ids) + item)[:-1]
         leaks = structs(
-            item_id=self.item_ids.take(item[firsts]),
-            start=np.minimum.reduceat(start, firsts),
-            end=np.maximum.reduceat(end, firsts),
-            edits=np.minimum.reduceat(edits, firsts),
-            item_share=np.add.reduceat(is_new, firsts) / self.passages_per_item[item[firsts]],
+            item_id=self.item_ids.take(item[heads]),
+            start=np.minimum.reduceat(start, heads),
+            end=np.maximum.reduceat(end, heads),
+            edits=np.minimum.reduceat(edits, heads),
+            item_share=np.add.reduceat(stop - first, heads) / self.passages_per_item[item[heads]],
         )
-        return lists(np.searchsorted(text[firsts], np.arange(len(texts) + 1)), leaks)
+        return lists(np.searchsorted(text[heads], np.arange(len(texts) + 1)), leaks)
 
     def _matches(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Columns of text, passage, start, end and edits, with places in the original texts."""
+        """Columns of text, first, stop, start, end and edits, for runs of leaked passages.
+
+        Start and end are places in the original texts.
+        """
         # A match is under twice as long as its passage, and a word takes two characters at least.
         for part in text_parts(texts, self.rule.passage_chars):
             chars, origins = folded(part.texts)
             origins += part.offset
-            for bands in self._passing_bands(chars):
-                for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                    some = bands[:, first : first + _BANDS_AT_ONCE]
-                    text, passage, start, end, edits = self._aligned(chars, *some)
-                    yield np.stack(
-                        [part.numbers[text], passage, origins[start], origins[end - 1] + 1, edits]
-                    )
+            for candidates in self._candidates(chars):
+                lengths = self.lengths[self.items[candidates[1]]]
+                found, start, end, edits = self._aligned(chars, *candidates, lengths)
+                text, passage, _ = candidates[:, found]
+                span = origins[start], origins[end - 1] + 1
+                matches = np.stack([part.numbers[text], passage, passage + 1, *span, edits])
+                yield _joined(matches, *_MATCH_FOLDS)
 
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
         """The bucket of the q-gram at each position. A collision only adds a hit."""
@@ -161,61 +166,127 @@ class PassageIndex:
             hashes *= _RADIX
         return hashes >> (32 - self.hash_bits)
 
-    def _passing_bands(self, chars: Chars) -> Iterator[np.ndarray]:
-        """Columns of text, passage and lowest diagonal, for the bands that have enough hits."""
+    def _candidates(self, chars: Chars) -> Iterator[np.ndarray]:
+        """Columns of text, passage and lowest diagonal, for the passages that may match.
+
+        One common phrase lets dozens of neighbouring passages pass the count. None of them needs
+        fewer edits than the core that they all share, so the core is aligned first.
+        """
+        most = max(self.rule.passage_chars // 2, 1)
+        for positions, grams in self._hits(chars):
+            keys, firsts, stops = _joined(self._passing_runs(chars, positions, grams))
+            groups = -((firsts - stops) // most)
+            runs = owners(groups)
+            firsts = firsts[runs] + most * ranges(0, groups)
+            counts = np.minimum(stops[runs] - firsts, most)
+            bins, texts = np.divmod(keys[runs], len(chars.bounds))
+            # An alignment may stray into the bin on either side of that of its first hit.
+            diagonals = (bins - 1) << self.bin_bits
+            for text, first, count, diagonal in _batches(texts, firsts, counts, diagonals):
+                core_lengths = self.lengths[self.items[first]] - count + 1
+                found = self._aligned(chars, text, first + count - 1, diagonal, core_lengths)[0]
+                each = np.repeat(found, count[found])
+                yield from _batches(text[each], ranges(first[found], count[found]), diagonal[each])
+
+    def _hits(self, chars: Chars) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of shared q-grams in the texts and in `codes`, some at a time."""
         buckets = self._buckets(chars.codes)
         positions = np.flatnonzero(self.is_occupied.take(buckets))
         buckets = buckets.take(positions)
         firsts = self.bucket_bounds.take(buckets)
         counts = self.bucket_bounds[1:].take(buckets) - firsts
-        # With the texts moved apart, no band has hits of two texts.
-        gap = 2 * self.rule.passage_chars + (4 << self.bin_bits)
-        shifts = gap * np.arange(1, len(chars.bounds))
-        positions += np.repeat(shifts, np.diff(np.searchsorted(positions, chars.bounds)))
-        bins = (len(chars.codes) + gap * len(chars.bounds)) >> self.bin_bits
-
-        for some in _overlapping_slices(counts, overlap=2 * self.rule.passage_chars):
-            grams = ranges(firsts[some], counts[some])
-            diagonals = np.repeat(positions[some], counts[some]) - self.gram_offsets.take(grams)
-            hits = self.gram_passages.take(grams) * np.int64(bins) + (diagonals >> self.bin_bits)
-            hits.sort()
-            # A band of two bins has n hits if a hit and the n-th from it are one bin apart at most.
-            fewest = self.needed_hits.min()
-            lows = np.flatnonzero(hits[fewest - 1 :] - hits[: max(len(hits) - fewest + 1, 0)] <= 1)
-            bands = np.unique(hits[lows])
-            sizes = np.searchsorted(hits, bands + 2) - np.searchsorted(hits, bands)
-            passages, low_bins = np.divmod(bands[sizes >= self.needed_hits[bands // bins]], bins)
-            texts = run_at(chars.bounds[:-1] + shifts - gap // 2, low_bins << self.bin_bits)
-            # The alignment may begin in the bin below that of its first hit.
-            yield np.stack([texts, passages, ((low_bins - 1) << self.bin_bits) - shifts[texts]])
+        # Every hit counts in two bands.
+        for some in _overlapping_slices(2 * counts, overlap=2 * self.rule.passage_chars):
+            grams = self.gram_places.take(ranges(firsts[some], counts[some]))
+            yield np.repeat(positions[some], counts[some]), grams
+
+    def _passing_runs(self, chars: Chars, positions: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Columns of key, first and stop, for the runs of passages with enough hits in a band.
+
+        The key holds the bin and the text of the first of these hits.
+        """
+        # Hits are ordered by band, place in `codes` and lane, with a passage's room between bands.
+        band_size, lane_bits = len(self.codes) + self.rule.passage_chars, self.bin_bits + 1
+        diagonals, bin_size = positions - grams, 1 << self.bin_bits
+        hits = ((diagonals >> self.bin_bits) * band_size + grams) << lane_bits
+        hits += diagonals & (bin_size - 1)
+        hits = np.concatenate([hits, hits + (bin_size - (band_size << lane_bits))])
+        hits.sort()
+        places = hits >> lane_bits
+
+        # A passage has n hits if it holds both some hit and the n-th from it.
+        ahead = places[self.fewest_hits - 1 :]
+        lows = np.flatnonzero(ahead - places[: len(ahead)] <= self.rule.passage_chars - self.rule.q)
+        bands, grams = np.divmod(places[lows], band_size)
+        items = self.items[grams]
+        highs = lows + self.needed_hits[items] - 1
+        ends = places.take(highs, mode="clip") - bands * band_size + self.rule.q
+        firsts = np.maximum(ends - self.lengths[items], self.starts[items])
+        stops = np.minimum(grams + 1, self.starts[items] + self.passages_per_item[items])
+
+        passing = np.flatnonzero((highs < len(hits)) & (firsts < stops))
+        diagonals = bands[passing] * bin_size + hits[lows[passing]] % (2 * bin_size)
+        texts = run_at(chars.bounds, diagonals + grams[passing])
+        keys = (diagonals >> self.bin_bits) * len(chars.bounds) + texts
+        return np.stack([keys, firsts[passing], stops[passing]])
 
     def _aligned(
-        self, chars: Chars, texts: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self,
+        chars: Chars,
+        texts: np.ndarray,
+        firsts: np.ndarray,
+        diagonals: np.ndarray,
+        lengths: np.ndarray,
     ) -> np.ndarray:
-        """Columns of text, passage, start, end and edits, for the bands that hold a match.
+        """Columns of number, start, end and edits, for the stretches of `codes` that match.
 
-        All bands advance together, by one character of their passages at a time. A cell is the
+        All stretches advance together in their bands, by one character at a time. A cell is the
         edits times the band's width, plus the lane in which the alignment started.
         """
-        width, lengths = 3 << self.bin_bits, self.lengths[passages]
-        lanes = np.arange(width, dtype=np.int32)[:, None]
-        places = diagonals + np.arange(lengths.max() + width)[:, None]
+        width, rows = 3 << self.bin_bits, int(lengths.max())
+        places = diagonals + firsts + np.arange(rows + width)[:, None]
         low, high = chars.bounds[texts], chars.bounds[texts + 1]
         region = np.where(
             (low <= places) & (places < high), chars.codes.take(places, mode="clip"), 0
         )
 
-        cells = np.repeat(lanes, len(texts), axis=1)
-        for row in range(lengths.max()):
-            wanted = self.codes.take(self.starts[passages] + row, mode="clip")
-            step = cells + np.int32(width) * (region[row : row + width] != wanted)
-            np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
-            step = np.minimum.accumulate(step - width * lanes) + width * lanes
-            cells = np.where(row < lengths, step, cells)
-        edits, first_lanes = np.divmod(cells.min(axis=0), width)
-        starts = np.maximum(diagonals + first_lanes, low)
-        ends = np.minimum(diagonals + cells.argmin(axis=0) + lengths, high - 1)
-        return np.stack([texts, passages, starts, ends, edits])[:, edits <= self.budgets[passages]]
+        edit = np.min_scalar_type(width * (rows + 2 * width)).type(width)
+        cells = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(texts), axis=1)
+        last_cells = np.empty_like(cells)
+        for row in range(rows):
+            wanted = self.codes.take(firsts + row, mode="clip")
+            step = cells + edit * (region[row : row + width] != wanted)
+            np.minimum(step[:-1], cells[1:] + edit, out=step[:-1])
+            # Any number of inserted characters within the budget is a sum of these jumps.
+            for jump in (1 << bit for bit in range(self.bin_bits + 1)):
+                np.minimum(step[jump:], step[:-jump] + jump * edit, out=step[jump:])
+            cells, ending = step, np.flatnonzero(lengths == row + 1)
+            last_cells[:, ending] = cells[:, ending]
+        edits, first_lanes = np.divmod(last_cells.min(axis=0).astype(np.int64), width)
+        starts = np.maximum(places[0] + first_lanes, low)
+        ends = np.minimum(places[0] + last_cells.argmin(axis=0) + lengths, high - 1)
+        found = np.flatnonzero(edits <= self.budgets[self.items[firsts]])
+        return np.stack([found, starts[found], ends[found], edits[found]])
+
+
+def _joined(runs: np.ndarray, *folds: np.ufunc) -> np.ndarray:
+    """Columns of key, first and stop, with the runs of a key that touch or overlap made one.
+
+    Any further values of the joined runs are combined by `folds`.
+    """
+    runs = runs[:, np.lexsort(runs[1::-1])]
+    keys, firsts, stops = runs[:3]
+    lifts = owners(np.diff(run_bounds(keys))) * (stops.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.append(-1, stops + lifts))
+    heads = np.flatnonzero(firsts + lifts > reached[:-1])
+    folds = (np.minimum, np.minimum, np.maximum, *folds)
+    return np.stack([fold.reduceat(row, heads) for fold, row in zip(folds, runs, strict=True)])
+
+
+def _batches(*rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns of these rows, `_BANDS_AT_ONCE` at a time."""
+    for first in range(0, len(rows[0]), _BANDS_AT_ONCE):
+        yield np.stack([row[first : first + _BANDS_AT_ONCE] for row in rows])
 
 
 def _overlapping_slices(counts: np.ndarray, overlap: int) -> Iterator[slice]:

@@ -61,6 +61,40 @@ def test_the_filter_loses_no_match_of_the_full_table(monkeypatch, rule, hits_at_
             assert fewest_edits(items[leak["item_id"]], span) == leak["edits"]
 
 
+@pytest.mark.parametrize("at_once", [2_000_000, 50])
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(40, 12, 0.2, 4), LeakRule(30, 10, 0, 5)])
+def test_all_passages_of_long_items_match_as_in_the_full_table(monkeypatch, rule, at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(decontamination, "_BANDS_AT_ONCE", at_once)
+    draw, size = random.Random(at_once), rule.passage_chars
+    budget = int(rule.budget(np.array(size)))
+    items = ["".join(draw.choices("abcd", k=size + 45)), "ab" * (size // 2 + 2)]
+    # The quotes are made up for this test, and deliberately damaged.
+    texts = [items[0][: size // 2], items[0][size // 2 :], "", "ab" * size]
+    for at in range(46):
+        quote = damaged(items[0][at : at + size], draw.randint(0, 2 * budget + 1), draw)
+        texts.append("z" * draw.randint(0, 9) + quote + "z" * draw.randint(0, 9))
+
+    index = PassageIndex(pa.array(range(len(items))), pa.array(items), rule)
+    for text, leaks in zip(texts, index.leaks(pa.array(texts)).to_pylist()):
+        expected = []
+        for number, item in enumerate(items):
+            edits = [fewest_edits(item[at : at + size], text) for at in range(len(item) - size + 1)]
+            if min(edits) <= budget:
+                expected.append((number, min(edits), np.mean(np.array(edits) <= budget)))
+        assert [(leak["item_id"], leak["edits"], leak["item_share"]) for leak in leaks] == expected
+
+
+def test_a_quote_from_any_offset_of_a_long_item_is_a_leak(spark):
+    item, around = ITEMS[0][1], prose(20, "around", "fr")
+    quotes = [item[at : at + size] for size in (80, 90, 102) for at in range(len(item) - size + 1)]
+    docs = documents(spark, enumerate(f"{around} {quote} {around}" for quote in quotes))
+    benchmark = spark.createDataFrame(ITEMS, "item_id int, text string")
+    found = rows_of(decontamination.find_leaks(docs, benchmark), "doc_id", "item_id", "edits")
+    assert found == [(number, 1, 0) for number in range(len(quotes))]
+    assert rows_of(decontamination.drop_contaminated(docs, benchmark)) == []
+
+
 @pytest.mark.parametrize("max_index_chars", [decontamination.MAX_INDEX_CHARS, 150])
 def test_leaks_are_found_and_clean_documents_stay(spark, max_index_chars):
     long, short = ITEMS[0][1], ITEMS[1][1]
