@@ -4,9 +4,11 @@ Left to itself, Spark moves the watermark by the newest time it has read. That d
 which it has not read yet, lets one wrong time close every window, and keeps no dropped row. So a
 windowed job has two steps:
 
-1. Stateless intake queries read and parse everything that has arrived, into a spool.
+1. Stateless intake queries read and parse everything that has arrived, into a spool. It keeps the
+   rows that are due, late and set aside in separate folders.
 2. The spool is handed to the windowed query in slices of time, oldest first. Each slice carries a
    tick that says how far the watermark may go. The state holds one slice and the open windows.
+   A spool that fits into one slice is handed over by renaming its folders.
 
 A row is late only if its window was closed before it was stored. It then goes to the output
 `late_rows`, in a folder named after the job.
@@ -14,15 +16,15 @@ A row is late only if its window was closed before it was stored. It then goes t
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from claimsieve.functions import times
@@ -47,6 +49,8 @@ _SLICE_POLL = timedelta(milliseconds=50)
 # The rows' own watermark is kept endlessly far behind, so only the ticks count.
 _ENDLESS_DELAY = f"{2 * _END_OF_TIME} microseconds"
 _FASTEST_WATERMARK_COUNTS = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+# A task that writes to fewer folders than this does not have to sort its rows first.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 class _Clock(NamedTuple):
@@ -79,11 +83,13 @@ class WindowedJob(StreamJob):
             clocks={},
             horizon=-_TIME_LIMIT,
             borders=[],
+            moves_spool=False,
             slices=0,
         )
         self._refreshers: list[Callable[[], None]] = []
         self._queries: list[StreamingQuery] = []
-        self._own_spool: set[str] = set()
+        # The folders that this run has spooled, each with its number of due rows.
+        self._own_spool: dict[str, int] = {}
         self._own_slices: set[str] = set()
 
     def claims(self) -> DataFrame:
@@ -167,26 +173,52 @@ class WindowedJob(StreamJob):
                 query.stop()
         return self._queries
 
+    def _start(self, writer: DataStreamWriter, required: Mapping[str, str]) -> StreamingQuery:
+        return super()._start(writer, {**_WRITE_WITHOUT_SORTING, **required})
+
     def _spool(self, feed: str, batch: DataFrame, batch_id: int) -> None:
         if batch_id < self._planned_batches(feed):
             return
         if self._progress["horizon"] == _END_OF_TIME:
             self.refuse_after_final_run(batch)
         path = f"{self.checkpoints}/spool/{feed}/{batch_id}"
-        folders.replacing(batch, path).parquet(path)
-        self._own_spool.add(path)
+        fate, counted = self._fate(batch), Observation()
+        rows = batch.observe(counted, F.count_if(fate == "due").alias("due"))
+        rows = rows.withColumns({"is_tick": F.lit(False), "fate": fate})
+        folders.replacing(rows, path, "fate").parquet(path)
+        self._own_spool[path] = counted.get["due"]
+
+    def _fate(self, rows: DataFrame) -> Column:
+        """Whether a row that is not planned yet is `due`, to be set `aside`, or `late`."""
+        is_due = F.col("micros").between(self._progress["horizon"], _TIME_LIMIT - 1)
+        is_aside = F.isnotnull("aside") if self._aside and "aside" in rows.columns else F.lit(False)
+        return F.when(is_due, "due").when(is_aside, "aside").otherwise("late")
 
     def _planned_batches(self, feed: str) -> int:
         return self._progress["spooled"].get(feed, [0, 0])[1]
 
-    def _read_spool(self, batches: dict[str, list[int]]) -> DataFrame:
-        paths = [
+    def _spool_folders(self, batches: dict[str, list[int]]) -> list[str]:
+        return [
             f"{self.checkpoints}/spool/{feed}/{batch_id}"
             for feed, (first, end) in batches.items()
             for batch_id in range(first, end)
         ]
+
+    def _read_spool(self, spool: list[str], fate: str = "") -> DataFrame:
+        """The files that may hold rows of a `fate`, or all. Files that lie loose may hold any."""
+        paths = [
+            f"{folder}/{name}"
+            for folder in spool
+            for name in folders.entries(self._spark, folder)
+            if name.startswith((f"fate={fate}", "part-"))
+        ]
         return folders.read_folders(self._spark, paths, self._schema)
 
+    def _unplanned(self, spool: list[str], fate: str) -> DataFrame:
+        """The rows of one `fate` in a spool that is not planned yet."""
+        rows = self._read_spool(spool, fate)
+        return rows.where(self._fate(rows) == fate)
+
     def _plan_slices(self) -> None:
         """Store what of the new spool is late or has no time, and note how to slice the rest."""
         batches = {}
@@ -199,11 +231,11 @@ class WindowedJob(StreamJob):
         if not batch_count and (not is_final or closed_until == _END_OF_TIME):
             return
 
-        rows = self._read_spool(batches)
-        is_due = F.col("micros").between(closed_until, _TIME_LIMIT - 1)
-        due_count = self._store_the_rest(rows, is_due)
+        spool = self._spool_folders(batches)
+        due_count = self._store_the_rest(spool)
         clocks, horizon = {}, _END_OF_TIME
         if not is_final:
+            rows = self._read_spool(spool)
             clocks = {feed: self._clock(rows, feed) for feed in self._feeds}
             slowest = min(_now(), *(clock.micros for clock in clocks.values()))
             complete_before = slowest - times.micros(self._settings.lateness)
@@ -215,21 +247,30 @@ class WindowedJob(StreamJob):
         slices, cuts = min(wanted, due_count, _MAX_SLICES), []
         if slices > 1:
             shares = [number / slices for number in range(1, slices)]
-            cuts = rows.where(is_due).agg(F.percentile_approx("micros", shares)).first()[0]
+            cuts = self._unplanned(spool, "due").agg(F.percentile_approx("micros", shares)).first()[0]
         borders = [*sorted({closed_until, *cuts}), _TIME_LIMIT]
-        self._progress.update(spooled=batches, clocks=clocks, horizon=horizon, borders=borders)
+        self._progress.update(
+            spooled=batches,
+            clocks=clocks,
+            horizon=horizon,
+            borders=borders,
+            moves_spool=len(borders) == 2 and self._is_own(spool),
+        )
+
+    def _is_own(self, spool: list[str]) -> bool:
+        return all(folder in self._own_spool for folder in spool)
 
-    def _store_the_rest(self, rows: DataFrame, is_due: Column) -> int:
+    def _store_the_rest(self, spool: list[str]) -> int:
         """Write the rows that are set aside or late to their outputs, and count the others."""
-        is_aside = F.isnotnull("aside") if self._aside else F.lit(False)
-        is_late = ~is_aside & ~F.coalesce(is_due, F.lit(False))
-        due, aside, late = rows.agg(*map(F.count_if, (is_due, is_aside, is_late))).first()
-        if aside:
-            self._aside.write(rows.where(is_aside).select("aside.*"), self._progress["slices"])
-        if late:
-            self._late.write(rows.where(is_late).drop("micros", "aside"), self._progress["slices"])
-            log.warning("%d rows came too late for %s; see the output late_rows", late, self._name)
-        return due
+        aside, late = self._unplanned(spool, "aside"), self._unplanned(spool, "late")
+        if aside.inputFiles() and not aside.isEmpty():
+            self._aside.write(aside.select("aside.*"), self._progress["slices"])
+        if late.inputFiles() and (count := late.count()):
+            self._late.write(late.drop("micros", "aside"), self._progress["slices"])
+            log.warning("%d rows came too late for %s; see the output late_rows", count, self._name)
+        if self._is_own(spool):
+            return sum(self._own_spool[folder] for folder in spool)
+        return self._unplanned(spool, "due").count()
 
     def _clock(self, rows: DataFrame, feed: str) -> _Clock:
         """A feed's clock after the new `rows`. The ends of their latest stretches decide it."""
@@ -254,23 +295,46 @@ class WindowedJob(StreamJob):
         borders, horizon = self._progress["borders"], self._progress["horizon"]
         if len(borders) < 2:
             return
+        spool = self._spool_folders(self._progress["spooled"])
+        if self._progress["moves_spool"]:
+            self._feed_slice(partial(self._move_spool, spool, horizon), self._is_own(spool))
+        else:
+            self._cut_spool(spool, borders, horizon)
+        self._remove(self._own_spool)
+
+    def _move_spool(self, spool: list[str], horizon: int, path: str) -> None:
+        """Make the due rows the slice at `path`, all at once. A repeat moves what a stop left."""
+        draft = f"{self.checkpoints}/slices/_moved"
+        folders.replace_table(self._tick(horizon), f"{draft}/tick")
+        for number, folder in enumerate(spool):
+            if folders.exists(self._spark, due := f"{folder}/fate=due"):
+                folders.move(self._spark, due, f"{draft}/{number}")
+        folders.move(self._spark, draft, path)
+
+    def _cut_spool(self, spool: list[str], borders: list[int], horizon: int) -> None:
+        """Feed a copy of the due rows between each two `borders`."""
         with scratch_scope():
-            rows = _as_slice(self._read_spool(self._progress["spooled"]))
+            rows = _as_slice(self._read_spool(spool, "due"))
             if len(borders) > 2:
                 # In a sorted table, each slice can skip the row groups of all others.
                 rows = materialize(rows.orderBy("micros"))
             for low, high in pairwise(borders):
-                tick = (horizon if high == _TIME_LIMIT else min(high, horizon)) - self._tick_lag
-                self._feed_slice(rows.where(F.col("micros").between(low, high - 1)), tick)
-        self._remove(self._own_spool)
-
-    def _feed_slice(self, rows: DataFrame, tick: int) -> None:
+                tick = self._tick(horizon if high == _TIME_LIMIT else min(high, horizon))
+                part = rows.where(F.col("micros").between(low, high - 1))
+                part = part.unionByName(tick, allowMissingColumns=True)
+                self._feed_slice(partial(folders.publish_folder, part), is_own=True)
+
+    def _tick(self, complete_before: int) -> DataFrame:
+        micros = complete_before - self._tick_lag
+        tick = self._spark.range(micros, micros + 1, numPartitions=1).toDF("micros")
+        return tick.withColumn("is_tick", F.lit(True))
+
+    def _feed_slice(self, publish: Callable[[str], None], is_own: bool) -> None:
+        """Have the queries take the next slice. It `is_own` if this run writes all its files."""
         path = f"{self.checkpoints}/slices/{self._progress['slices']}"
         is_new = not folders.exists(self._spark, path)
         if is_new:
-            ticks = self._spark.range(tick, tick + 1, numPartitions=1).toDF("micros")
-            ticks = ticks.withColumn("is_tick", F.lit(True))
-            folders.publish_folder(rows.unionByName(ticks, allowMissingColumns=True), path)
+            publish(path)
         for writer in self._writers[len(self._queries) :]:
             pause = self._settings.interval if self._settings.follow else _SLICE_POLL
             writer = writer.trigger(processingTime=times.interval(pause))
@@ -285,16 +349,17 @@ class WindowedJob(StreamJob):
 
         # Spark looks at its last batch again when it resumes, so a slice stays until one follows.
         self._remove(self._own_slices)
-        if is_new:
+        if is_new and is_own:
             self._own_slices.add(path)
         if all(
             query.lastProgress and not query.lastProgress.numInputRows for query in self._queries
         ):
             self._remove(self._own_slices)
 
-    def _remove(self, own_paths: set[str]) -> None:
-        while own_paths:
-            folders.remove_own(self._spark, own_paths.pop())
+    def _remove(self, own_paths: set[str] | dict[str, int]) -> None:
+        for path in own_paths:
+            folders.remove_own(self._spark, path)
+        own_paths.clear()
 
 
 def holding_period(reach: timedelta, settings: Stream) -> timedelta:
