@@ -247,7 +247,8 @@ class WindowedJob(StreamJob):
         slices, cuts = min(wanted, due_count, _MAX_SLICES), []
         if slices > 1:
             shares = [number / slices for number in range(1, slices)]
-            cuts = self._unplanned(spool, "due").agg(F.percentile_approx("micros", shares)).first()[0]
+            due = self._unplanned(spool, "due")
+            cuts = due.agg(F.percentile_approx("micros", shares)).first()[0]
         borders = [*sorted({closed_until, *cuts}), _TIME_LIMIT]
         self._progress.update(
             spooled=batches,
@@ -305,7 +306,8 @@ class WindowedJob(StreamJob):
     def _move_spool(self, spool: list[str], horizon: int, path: str) -> None:
         """Make the due rows the slice at `path`, all at once. A repeat moves what a stop left."""
         draft = f"{self.checkpoints}/slices/_moved"
-        folders.replace_table(self._tick(horizon), f"{draft}/tick")
+        if not folders.exists(self._spark, f"{draft}/tick"):
+            folders.publish_folder(self._tick(horizon), f"{draft}/tick")
         for number, folder in enumerate(spool):
             if folders.exists(self._spark, due := f"{folder}/fate=due"):
                 folders.move(self._spark, due, f"{draft}/{number}")
