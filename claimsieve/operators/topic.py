Read each batch once in the monitors of consumer_group_lag

Symptom: Each print-only monitor fetched every record twice, with its bytes: once for the ten texts to show and once for its positions.
Evidence: On 758,801 records consumer_group_lag read 4,932,734 rows; each of its three monitor batches ran two scans of about 379,000 rows.
Fix: One aggregation gives the positions and the first ten messages. Only a row per topic partition and those ten messages reach Spark's driver, and only those ten are decoded.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 354 -> 320 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 5.01 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1261 -> 1004 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 46.06 -> 30.01 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 377 -> 335 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 5.01 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from claimsieve.functions import hl7, times
 from claimsieve.operators.messages import diagnose, explode_segments, parse, without_tombstones
@@ -115,11 +116,11 @@ def fold_ledger(entries: DataFrame) -> DataFrame:
     )
 
 
-def position_entries(records: DataFrame) -> DataFrame:
+def position_entries(records: DataFrame, *kept: str) -> DataFrame:
     """Each record as the position of a consumer that has read only it, for `fold_positions`."""
     read_count = F.lit(1).cast("long").alias("read_count")
     return records.select(
-        "topic", "partition_no", read_count, F.col("message_id").alias("last_message_id")
+        "topic", "partition_no", read_count, F.col("message_id").alias("last_message_id"), *kept
     )
 
 
@@ -130,6 +131,29 @@ def fold_positions(entries: DataFrame) -> DataFrame:
     )
 
 
+def reading_summary(records: DataFrame, count: int) -> DataFrame:
+    """From one pass over the `records`, the position in each partition and a row that `is_total`.
+
+    Only that row has `first_messages`: the `count` with the smallest ids, without tombstones. No
+    task holds more messages than that.
+    """
+    place, message = ["topic", "partition_no"], ["message_id", "ts", "msg_value"]
+    is_total = F.grouping_id() > 0
+    candidate = F.when(is_total & F.isnotnull("msg_value"), F.struct(*message))
+    # Spark 4.1 has no public name for its top-k aggregate.
+    first_messages = InternalFunction.collect_top_k(candidate, count, reverse=True)
+    return (
+        position_entries(records, *message)
+        .groupingSets([place, []], *place)
+        .agg(
+            F.sum("read_count").alias("read_count"),
+            F.max("last_message_id").alias("last_message_id"),
+            is_total.alias("is_total"),
+            first_messages.alias("first_messages"),
+        )
+    )
+
+
 def consumer_lag(records: DataFrame, positions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """For each of the `groups` and each partition, its position and the records beyond it.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.operators import identities, messages, topic
 from claimsieve.schemas import GROUP_POSITIONS
 from claimsieve.settings import DEFAULTS, Settings
-from claimsieve.sources import folders
+from claimsieve.sources import folders, kafka
 from claimsieve.sources.tables import BatchTable, UpsertTable
 from claimsieve.streaming.runtime import StreamJob
 from claimsieve.streaming.windowed import WindowedJob
@@ -17,6 +17,8 @@ from claimsieve.workspace import Workspace
 TEXTS_SHOWN = 10
 DEFAULT_GROUP = "monitor"
 
+_GROUPS_WITHOUT_SORTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 
 def message_monitor_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -50,8 +52,10 @@ def message_print_stream(
     job, positions = StreamJob(workspace, f"group_{group}"), _positions(workspace, group)
 
     def show_and_count(batch: DataFrame, batch_id: int) -> None:
-        _show_first_texts(messages.message_values(batch), batch_id)
-        positions.upsert(topic.position_entries(batch), batch_id)
+        summary = _read_once(batch)
+        first = summary.select(F.inline("first_messages"))
+        _show_first_texts(messages.message_values(first), batch_id)
+        positions.upsert(summary.where(~F.col("is_total")), batch_id)
 
     # A group that has read nothing yet has a lag all the same.
     folders.make_folder(spark, f"{workspace.output('consumer_groups')}/{group}")
@@ -124,6 +128,17 @@ def consumer_progress_stream(
     return _keep_up_to_date(workspace, "consumer_ledger", entries, topic.fold_ledger)
 
 
+def _read_once(batch: DataFrame) -> DataFrame:
+    """The batch's `reading_summary` as a local table: a row per partition, and the texts to show.
+
+    Every further action on the batch itself would fetch all of its bytes from the topic again.
+    """
+    # By default a task that meets 128 partitions sorts its records. The session is the query's own.
+    batch.sparkSession.conf.set(_GROUPS_WITHOUT_SORTING, kafka.MAX_PARTITIONS)
+    summary = topic.reading_summary(batch, TEXTS_SHOWN)
+    return batch.sparkSession.createDataFrame(summary.toArrow(), summary.schema).coalesce(1)
+
+
 def _show_first_texts(texts: DataFrame, batch_id: int) -> None:
     first = texts.orderBy("message_id").select("message_id", "raw").take(TEXTS_SHOWN)
     print(f"Batch {batch_id}", *(f"{message_id}: {raw!r}" for message_id, raw in first), sep="\n")
