Judge claims in one anti join in unbacked_claims_stream

Symptom: unbacked_claims_stream went through all released claims and prescriptions four times to judge the claims.
Evidence: On 146,020 input rows, judging read 607,744 rows: an emptiness probe, a count, a hot-key sample and both join sides. Prescriptions were tripled and then shuffled twice.
Fix: Store claims and prescriptions in separate folders, count the claims while writing, and anti join them by patient and stretch of time. Hot keys are still salted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1177 -> 998 s, shuffle 2.74 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.24 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9153 -> 4429 s, shuffle 18.17 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 27.49 -> 21.33 GB, longest task 408 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1286 -> 1022 s, shuffle 2.71 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.24 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,15 +23,18 @@ _SAMPLES_PER_SHARE = 16
 _MERGE_LANES = 256
 
 
-def share_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Row]:
+def share_marks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), size: int | None = None
+) -> list[Row]:
     """Sampled rows that divide the table, sorted by key hash and `order`, into equal shares.
 
     A share is a quarter of what a task would get from an even shuffle, so a key that owns two
     marks is worth splitting. Keys of a few thousand rows never are, which sets a least size for
     shares. There are about `_MAX_SHARES` marks at most, whatever the table's size. Each has the
-    `key_hash` and the whole sort key as JSON, in `position`.
+    `key_hash` and the whole sort key as JSON, in `position`. The rows are counted unless their
+    `size` is given.
     """
-    spark, size = rows.sparkSession, rows.count()
+    spark, size = rows.sparkSession, rows.count() if size is None else size
     least_rows = int(spark.conf.get(MIN_SHARE_SETTING, str(_MIN_SHARE_ROWS))) if keys else 1
     shares = min(_SHARES_PER_TASK * shuffle_partitions(spark), _MAX_SHARES, size // least_rows)
     if shares < 2:
@@ -54,20 +57,28 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def salted_join(
-    facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    details: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    conditions: Sequence[Column] = (),
+    size: int | None = None,
 ) -> DataFrame:
-    """Inner or left join of `facts` to `details`, which has few rows per key. Null keys match.
+    """Inner, left or anti join of `facts` to `details`, which has few rows per key.
+
+    Rows match if their keys are equal, null ones too, and they meet all further `conditions`.
 
     The facts of a hot key are spread over tasks in proportion to their number, and only the
-    details of such keys are copied. `facts` is read more than once, so pass a stored table.
+    details of such keys are copied. `facts` is read more than once, so pass a stored table, and
+    its number of rows as `size` if that is known.
     """
-    spread = F.lit(_SHARES_PER_TASK**2) if facts.isStreaming else _spread(facts, on)
+    spread = F.lit(_SHARES_PER_TASK**2) if facts.isStreaming else _spread(facts, on, size)
     if spread is None:
-        return _join(facts, details, on, how)
+        return _join(facts, details, on, how, conditions)
     salted = facts.withColumn("_salt", _salt(facts, spread))
     alike = details.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
     copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
+    return _join(salted, copies, [*on, "_salt"], how, conditions).drop("_salt")
 
 
 def lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -111,10 +122,10 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     return first_of_each(finalists.drop("_lane"), *by)
 
 
-def _spread(facts: DataFrame, on: Sequence[str]) -> Column | None:
+def _spread(facts: DataFrame, on: Sequence[str], size: int | None = None) -> Column | None:
     """Over how many tasks to spread a row's key, a power of two; None if no key is hot."""
-    hot_keys = defaultdict(list)
-    for key, shares in Counter(mark.key_hash for mark in share_marks(facts, on)).items():
+    hot_keys, marks = defaultdict(list), share_marks(facts, on, size=size)
+    for key, shares in Counter(mark.key_hash for mark in marks).items():
         if shares > 1:
             hot_keys[1 << shares.bit_length()].append(key)
     if not hot_keys:
@@ -128,7 +139,14 @@ def _salt(rows: DataFrame, spread: Column) -> Column:
     return F.pmod(F.hash(*rows.columns), spread)
 
 
-def _join(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _join(
+    facts: DataFrame,
+    details: DataFrame,
+    on: Sequence[str],
+    how: str,
+    conditions: Sequence[Column] = (),
+) -> DataFrame:
     other = {key: f"_other_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()]
-    return facts.join(details.withColumnsRenamed(other), same_key, how).drop(*other.values())
+    joined = facts.join(details.withColumnsRenamed(other), [*same_key, *conditions], how)
+    return joined.drop(*other.values())

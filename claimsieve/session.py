@@ -64,16 +64,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/claimsieve-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition: str | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them back.
 
     The table outlives any executor and cuts the lineage. As Parquet, it lets later passes read
     single columns and tells the planner its true size. It is removed when the application ends,
-    or the enclosing `scratch_scope`.
+    or the enclosing `scratch_scope`. A pass that filters on the column `partition` reads only
+    its own rows.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition)
     file_system, location = hadoop_path(spark, path)
     file_system.deleteOnExit(location)
     _scoped_tables.get([]).append((file_system, location))
